@@ -42,9 +42,8 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
         *file_columns, *map(position, schemas.BARS), F.slice("lines", 2, F.size("lines")).alias("body")
     )
     rows = lines.withColumn("cells", F.explode(F.transform(F.array_remove("body", ""), csv_cells)))
-    return rows.select(
-        *file_columns, *(typed_cell(F.get("cells", f"{field.name}_at"), field) for field in schemas.BARS)
-    )
+    cells = (typed_cell(F.expr(f"nullif(get(cells, {field.name}_at), '')"), field) for field in schemas.BARS)
+    return rows.select(*file_columns, *cells)
 
 
 def current_snapshot(files: DataFrame) -> DataFrame:

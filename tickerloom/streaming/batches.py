@@ -1,6 +1,6 @@
 """Starts a stream whose micro-batches are handled by batch code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,3 +27,14 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(labelled).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
