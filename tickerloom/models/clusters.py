@@ -26,7 +26,7 @@ def cluster_tickers(behaviour: DataFrame, clusters: int = 5) -> DataFrame:
     tickers = materialize(behaviour.sortWithinPartitions("ticker"))
     moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]
     overall = tickers.agg(F.count("*").alias("tickers"), *moments).first()
-    if overall["tickers"] == 0:
+    if not any(overall[name][1] for name in FEATURES):
         return tickers.withColumn("cluster", F.lit(0))
 
     def standardized(name: str) -> Column:

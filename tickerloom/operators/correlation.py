@@ -41,18 +41,16 @@ class Search:
     tile_series: int = TILE_SERIES
 
     @classmethod
-    def sized_for(
-        cls, series: int, threshold: float, miss_probability: float, tile_series: int = TILE_SERIES
-    ) -> "Search":
+    def sized_for(cls, series: int, threshold: float, miss_probability: float) -> "Search":
         """The search that copies each series the fewest times."""
-        tiles = math.ceil(series / tile_series)
+        tiles = math.ceil(series / TILE_SERIES)
         if tiles > 1 and miss_probability > 0 and 0 < threshold < 1:
             planes = math.ceil(math.log2(tiles)) + 1
             collision = (1 - math.acos(threshold) / math.pi) ** planes
             tables = math.ceil(math.log(miss_probability) / math.log1p(-collision))
             if tables < tiles:
-                return cls(planes, tables, tile_series)
-        return cls(tile_series=tile_series)
+                return cls(planes, tables)
+        return cls()
 
 
 def return_series(landed: DataFrame, last_day: date, days: int = 90, min_returns: int = 60) -> DataFrame:
@@ -83,11 +81,11 @@ def correlated_pairs(
     series: DataFrame,
     threshold: float = THRESHOLD,
     miss_probability: float = 1e-4,
-    tile_series: int = TILE_SERIES,
+    search: Search | None = None,
 ) -> DataFrame:
     """The pairs of tickers whose ``returns`` have a Pearson correlation of at least ``threshold``."""
     series = materialize(series)
-    search = Search.sized_for(series.count(), threshold, miss_probability, tile_series)
+    search = search or Search.sized_for(series.count(), threshold, miss_probability)
 
     def pairs(tile: pa.Table) -> pa.Table:
         left, right, correlation = _first_found_here(tile, _links(tile, threshold))
@@ -102,7 +100,7 @@ def correlated_groups(
     series: DataFrame,
     threshold: float = THRESHOLD,
     miss_probability: float = 1e-15,
-    tile_series: int = TILE_SERIES,
+    search: Search | None = None,
 ) -> DataFrame:
     """Each ticker with the least ticker and the size of the group that chains of correlated pairs put it in.
 
@@ -110,7 +108,7 @@ def correlated_groups(
     about a million links rather than half a trillion. A ``miss_probability`` of 0 rules out hashing.
     """
     series = materialize(series)
-    search = Search.sized_for(series.count(), threshold, miss_probability, tile_series)
+    search = search or Search.sized_for(series.count(), threshold, miss_probability)
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
