@@ -11,7 +11,6 @@ from tests.builders import TODAY, as_bars, bars, frame, history, landed_row
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators import indicators
-from tickerloom.operators.bars import newest_bars
 from tickerloom.operators.indicators import ALL, STATE, BarColumns, add_indicators, rolling, smoothing
 from tickerloom.sources import schemas
 
@@ -135,11 +134,10 @@ def test_wanted_bars_get_the_values_of_the_whole_history(spark, odd_rows, whole)
 @pytest.mark.parametrize("days_back", [140, 125, 30, 1])
 def test_resuming_from_the_last_bars_equals_the_whole_history(spark, odd_rows, whole, days_back):
     split = TODAY - timedelta(days=days_back)
-    fresh = bars(spark, odd_rows).withColumn(STATE, F.lit(None).cast(indicators.state_type()))
-    first = indicators.resume_indicators(fresh.where(F.col("date") <= split))
-    tails = frame(spark, rows_of(newest_bars(first, indicators.lookback())), fresh.schema)
-    resumed = indicators.resume_indicators(tails.unionByName(fresh.where(F.col("date") > split)))
-    assert [row for row in exact_rows(resumed) if row[1] > split] == [row for row in whole if row[1] > split]
+    marked = bars(spark, odd_rows).withColumn("is_new", F.col("date") > split)
+    ends = indicators.with_state(marked.where("NOT is_new"), "is_new", keep_last=indicators.lookback())
+    rest = ends.select(*marked.columns, STATE).unionByName(marked.where("is_new"), allowMissingColumns=True)
+    assert exact_rows(indicators.indicators_where(rest, "is_new")) == [row for row in whole if row[1] > split]
 
 
 def test_periods_and_columns_are_parameters(spark):
@@ -168,10 +166,10 @@ def test_bad_choices_are_refused(spark):
 @pytest.mark.parametrize("rows", [1, 2, 3, 7, 16, 50])
 def test_rolling_statistics_equal_sliding_frames(spark, rows):
     statistics = [kind("close", rows) for kind in (rolling.Sum, rolling.Least, rolling.Greatest, rolling.Oldest)]
-    moments = rolling.Moments("close", rows)
+    moments = rolling.Deviation("close", rows)
     order = "PARTITION BY ticker ORDER BY date"
     sliding = ["sum", "min", "max", "first", "avg", "stddev_pop"]
-    names = [*(statistic.name for statistic in statistics), f"{moments.name}.mean", f"{moments.name}.deviation"]
+    names = [*(statistic.name for statistic in statistics), f"{moments.name}_mean", moments.name]
     compared = rolling.with_rolling(bars(spark, history("A", 70)), order, [*statistics, moments]).selectExpr(
         f"row_number() OVER ({order}) AS n",
         f"array({', '.join(names)}) AS blockwise",

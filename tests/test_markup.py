@@ -16,6 +16,7 @@ FRAGMENTS = [
     OPEN_CARD,
     "<ARTICLE CLASS='wide  post-card-inline'>",
     "<article class=post-card-inline>",
+    '<article class="post-card-inline post-card-inline" class="second">',
     '<article class="post-card-inline-ad">',
     '<article data-kind="post-card-inline">',
     '<a class="post-card-inline__title-link" href="/a?x=1&amp;y=2">',
@@ -41,8 +42,12 @@ FRAGMENTS = [
 ]
 
 
+def cards_of(html: str | None) -> list[tuple]:
+    return next(find_cards([html]))
+
+
 def only_card(html: str) -> dict:
-    (raw,) = find_cards(html)
+    (raw,) = cards_of(html)
     return dict(zip(RAW_FIELDS, raw))
 
 
@@ -50,7 +55,7 @@ def only_card(html: str) -> dict:
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40))
 def test_agrees_with_a_tree_from_the_standard_parser(fragments):
     html = "<li>" + OPEN_CARD + "".join(fragments)
-    assert find_cards(html) == plain_news.raw_cards(html)
+    assert cards_of(html) == plain_news.raw_cards(html)
 
 
 def test_an_unclosed_element_ends_with_its_parent():
@@ -71,12 +76,12 @@ def test_a_page_may_be_cut_off_anywhere(ending):
 
 @pytest.mark.parametrize("html", [None, "", "plain text", "<article>Checking</article>"])
 def test_pages_without_cards(html):
-    assert find_cards(html) == []
+    assert cards_of(html) == []
 
 
 @pytest.mark.parametrize("noise", ["<a ", '<a b="', "<", "<div>", "</b>", "<!--", "<script>", "<i></b>", OPEN_CARD])
 def test_hostile_pages_take_linear_time(noise):
     started = time.perf_counter()
-    find_cards(OPEN_CARD + noise * 50_000)
-    find_cards((noise + "<p>text<a>") * 20_000)
+    cards_of(OPEN_CARD + noise * 50_000)
+    cards_of((noise + "<p>text<a>") * 20_000)
     assert time.perf_counter() - started < 5

@@ -1,12 +1,16 @@
 """The price jobs from end to end: what they write, and that stops and reruns do no harm."""
 
+from datetime import date
+
 import pytest
 
-from tests.builders import NOON, Stop, as_bars, at, history, landed, march, stop, universe_of
+from tests.builders import NOON, Stop, as_bars, at, bars, history, landed, march, stop, universe_of
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.plain_indicators import with_indicators
+from tickerloom.operators.indicators import add_indicators
 from tickerloom.operators.screening import Screens
 from tickerloom.plans.prices import add_new_tickers, apply_corrections, backfill, catch_up, daily_update
+from tickerloom.plans.tails import Tails
 
 SCREENS = Screens(min_rows=40)
 GAP_DAY = "2024-03-01"
@@ -22,6 +26,12 @@ def day_of(row):
     return row["date"]
 
 
+def rows_for(stored, added):
+    """The added bars with indicators over both lists."""
+    keys = {(bar["ticker"], bar["date"]) for bar in as_bars(added)}
+    return [row for row in with_indicators(as_bars(stored + added)) if (row["ticker"], row["date"]) in keys]
+
+
 def run_backfill(spark, prices, snapshot):
     coins, rows = universe_of(spark, "A", "B", "SHORT"), STORED + history("SHORT", 39) + history("A", 1, march(11))
     return backfill(coins, landed(spark, rows), prices, snapshot, NOON, SCREENS)
@@ -54,8 +64,7 @@ def test_daily_rows_continue_the_history_and_stored_rows_never_change(spark, tab
 
     run = daily_update(landed(spark, added + added + ignored), prices, snapshot, at(12))
 
-    keys = {(bar["ticker"], bar["date"]) for bar in as_bars(added)}
-    expected = [row for row in with_indicators(as_bars(STORED + added)) if (row["ticker"], row["date"]) in keys]
+    expected = rows_for(STORED, added)
     assert (run.skipped, run.tickers) == (False, 2)
     assert_same_rows(run.appended, expected)
     assert_same_rows(prices.read(), before + expected)
@@ -101,6 +110,46 @@ def test_catching_up_skips_sunday_and_makes_up_for_it(spark, tables):
     assert_same_rows(tables[0].read(), with_indicators(as_bars(STORED + history("A", 8, march(18)))))
 
 
+class TestTails:
+    OLD_GAP = history("LONG", 1, date(2023, 10, 1))
+    RECENT_GAP = history("LONG", 1, march(6))
+    STORED = history("LONG", 4) + history("LONG", 156, march(5)) + history("LONG", 50, date(2023, 9, 30))
+    STORED += history("YOUNG", 20)
+
+    @pytest.fixture
+    def run_day(self, spark, catalog):
+        """Runs the daily job with tails of 34 + 6 bars, once these have been built by a run without new bars."""
+        catalog.prices().replace(add_indicators(bars(spark, self.STORED)))
+        catalog.snapshot().replace(bars(spark, self.STORED))
+
+        def run(fetched, prices=None):
+            tables = prices or catalog.prices(), catalog.snapshot()
+            return daily_update(landed(spark, fetched), *tables, at(20), tails=Tails(catalog, reach=6)).appended
+
+        assert run([]).isEmpty()
+        return run
+
+    def test_bars_within_reach_need_nothing_from_the_table(self, catalog, run_day):
+        unreadable = catalog.prices()
+        unreadable.read = unreadable.no_rows
+        first = self.RECENT_GAP + history("LONG", 2, march(12)) + history("YOUNG", 1, date(2020, 1, 1))
+        second = history("LONG", 1, march(13))
+        assert_same_rows(run_day(first + history("LONG", 3), unreadable), rows_for(self.STORED, first))
+        assert_same_rows(run_day(second, unreadable), rows_for(self.STORED + first, second))
+        assert_same_rows(catalog.snapshot().read(), newest(self.STORED + first + second))
+
+    def test_bars_beyond_reach_fall_back_on_the_table(self, run_day):
+        added = self.OLD_GAP + history("LONG", 1, march(11))
+        assert_same_rows(run_day(added + self.STORED), rows_for(self.STORED, added))
+
+    def test_a_write_by_another_job_makes_the_tails_void(self, spark, catalog, run_day):
+        corrected = history("LONG", 50, date(2023, 9, 30), volume=1)
+        apply_corrections(landed(spark, corrected), catalog.prices())
+        stored = list({(row["symbol"], row["date"]): row for row in self.STORED + corrected}.values())
+        added = history("LONG", 1, march(11))
+        assert_same_rows(run_day(added), rows_for(stored, added))
+
+
 def test_new_tickers_are_added_once_even_across_a_stop(spark, catalog, tables):
     prices, failing = tables
     failing.replace = stop

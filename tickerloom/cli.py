@@ -18,6 +18,7 @@ from tickerloom.operators.cards import Site, new_cards
 from tickerloom.operators.screening import Screens
 from tickerloom.operators.universe import QUOTE_LIMIT
 from tickerloom.plans import news, prices, universe
+from tickerloom.plans.tails import Tails
 from tickerloom.queries.index import all_queries
 from tickerloom.session import open_session
 from tickerloom.sources import formats, schemas
@@ -143,7 +144,8 @@ def backfill(run: _Run) -> None:
 def daily_update(run: _Run) -> None:
     """Append the tracked tickers' new bars and roll the snapshot, unless it is fresh."""
     tables, options = run.catalog, run.options
-    prices.daily_update(run.bars, tables.prices(), tables.snapshot(), options.as_of, options.span, options.newest_only)
+    targets = tables.prices(), tables.snapshot()
+    prices.daily_update(run.bars, *targets, options.as_of, options.span, options.newest_only, Tails(tables))
 
 
 @_command(*_TARGETS, "--bars", "--format", "--since", "--as-of")
@@ -151,7 +153,7 @@ def catch_up(run: _Run) -> None:
     """Make one daily update for every day from --since to --as-of."""
     since, until = run.options.since, run.options.as_of
     times = [since + timedelta(days=day) for day in range((until - since).days + 1)]
-    prices.catch_up(run.bars, run.catalog.prices(), run.catalog.snapshot(), times)
+    prices.catch_up(run.bars, run.catalog.prices(), run.catalog.snapshot(), times, Tails(run.catalog))
 
 
 @_command(*_TARGETS, "--bars", "--format", "--as-of", *_SCREENS)

@@ -1,133 +1,113 @@
-"""Finds the article cards in the HTML of one listing page.
+"""Finds the article cards in the HTML of listing pages.
 
 Spark's XPath functions need well-formed XML, which captured pages are not, so this step runs in Python.
-It only lifts raw strings out of the page; typing and cleaning them is left to column expressions.
+It only lifts raw strings out of a page; typing and cleaning them is left to column expressions.
 """
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 
-# The class tokens by which a listing page marks a card and its parts.
-CARD = "post-card-inline"
-TITLE_LINK = "post-card-inline__title-link"
-AUTHOR = "post-card-inline__author"
-SUMMARY = "post-card-inline__text"
-STATS = "post-card-inline__stats"
+# The element name and class token by which a listing page marks a card and each of its parts.
+CARD = "article.post-card-inline"
+TITLE_LINK = "a.post-card-inline__title-link"
+BYLINE = "p.post-card-inline__author"
+SUMMARY = "p.post-card-inline__text"
+STATS = "div.post-card-inline__stats"
 
 RAW_FIELDS = ("href", "title", "datetime", "author_href", "author", "summary", "stats")
 
-# For each element name, the parts of a card that it can be and the class token that each asks for.
-_PARTS = {
-    "a": (("title", TITLE_LINK), ("author", None)),
-    "time": (("time", None),),
-    "p": (("byline", AUTHOR), ("summary", SUMMARY)),
-    "div": (("stats", STATS),),
-}
+# The HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Comments, scripts, declarations and a tag that the end of the page cuts off match without groups.
-_TOKEN = re.compile(
-    rf"""(?: <(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*+)({_TAG_BODY})>
-           | <!--(?:-?>|.*?(?:-->|\Z))
-           | <script[\s/>].*?(?:</script[\s/]*>|\Z)
-           | <style[\s/>].*?(?:</style[\s/]*>|\Z)
-           | <[!?][^>]*+>?
-           | </?[a-z].*
-         ) ((?:[^<]++|<(?![!?]|/?[a-z]))*+)""",
+# Only a whole tag is captured. Comments, scripts, declarations and a tag cut off by the page's end are not.
+_MARKUP = re.compile(
+    r"""< (?: (?!script[\s/>]|style[\s/>]) (/?[a-z] (?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+) >
+            | !--(?:-?>|.*?(?:-->|\Z))
+            | script[\s/>].*?(?:</script[\s/]*>|\Z)
+            | style[\s/>].*?(?:</style[\s/]*>|\Z)
+            | [!?][^>]*+>?
+            | /?[a-z].* )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+# An element's name, whether the tag opens it and closes it, the selectors that it matches, its attributes.
+_Tag = tuple[str, bool, bool, list[str], dict[str, str]]
+RawCard = tuple[str | None, ...]
 
-def _attribute(tag_body: str, wanted: str) -> str | None:
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag_body):
-        if name.lower() == wanted:
-            return unescape(double_quoted or single_quoted or bare)
-    return None
 
+def _read_tag(text: str | None) -> _Tag:
+    if text is None:
+        return "", False, False, [], {}
+    (name, *_), *pairs = _ATTRIBUTE.findall(text)
+    name = name.lower()
+    if text[0] == "/":
+        return name, False, True, [], {}
+    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in pairs[::-1]}
+    selectors = [name, *(f"{name}.{token}" for token in attributes.get("class", "").split())]
+    closes_itself = text[-1] == "/" and not (pairs and pairs[-1][3].endswith("/"))
+    return name, name not in _VOID, closes_itself, selectors, attributes
 
-def _has_class(tag_body: str, token: str) -> bool:
-    return token in tag_body and token in (_attribute(tag_body, "class") or "").split()
 
+class _Page:
+    """Where a page's elements start and end. An element is known by the position of its start tag.
 
-def _closes_itself(tag_body: str) -> bool:
-    return tag_body == "/" or tag_body.endswith((" /", '"/', "'/"))
-
-
-class _Element:
-    """A card or one of its parts, with the range of the page's text pieces that it encloses."""
-
-    __slots__ = ("tag_body", "start", "end", "parts")
-
-    def __init__(self, tag_body: str, start: int):
-        self.tag_body = tag_body
-        self.start = start
-        self.end: int | None = None
-        self.parts: dict[str, _Element] = {}
-
-    def offer(self, name: str, element: "_Element") -> None:
-        """Take a descendant as each part of this card that it is the first match for."""
-        for part, token in _PARTS[name]:
-            if part in self.parts or (token and not _has_class(element.tag_body, token)):
-                continue
-            if part != "author" or ("byline" in self.parts and self.parts["byline"].end is None):
-                self.parts[part] = element
-
-    def raw_fields(self, pieces: list[str]) -> tuple[str | None, ...]:
-        def text(part: str) -> str | None:
-            element = self.parts.get(part)
-            return element and "".join(pieces[element.start : element.end])
-
-        def attribute(part: str, name: str) -> str | None:
-            element = self.parts.get(part)
-            return element and _attribute(element.tag_body, name)
+    An element that is never closed ends with its parent, and an end tag that closes nothing is ignored.
+    """
 
+    def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
+        pieces = _MARKUP.split(html)
+        self.tags, self.texts = list(map(read_tag, pieces[1::2])), pieces[2::2]
+        self.starts = starts = defaultdict(list)
+        self.ends = ends = [len(self.tags)] * len(self.tags)
+        stack, open_counts = [], defaultdict(int)
+        for position, (name, opens, closes, selectors, _) in enumerate(self.tags):
+            if opens:
+                stack.append((name, position))
+                open_counts[name] += 1
+                for selector in selectors:
+                    starts[selector].append(position)
+            if closes and open_counts[name]:
+                closed = None
+                while closed != name:
+                    closed, start = stack.pop()
+                    open_counts[closed] -= 1
+                    ends[start] = position
+
+    def first(self, selector: str, parent: int | None) -> int | None:
+        if parent is None:
+            return None
+        starts = self.starts[selector]
+        following = bisect_right(starts, parent)
+        return starts[following] if following < len(starts) and starts[following] < self.ends[parent] else None
+
+    def text(self, element: int | None) -> str | None:
+        return None if element is None else "".join(map(unescape, self.texts[element : self.ends[element]]))
+
+    def attribute(self, element: int | None, name: str) -> str | None:
+        return None if element is None else self.tags[element][-1].get(name)
+
+    def raw_card(self, card: int) -> RawCard:
+        link, author = self.first(TITLE_LINK, card), self.first("a", self.first(BYLINE, card))
         return (
-            attribute("title", "href"),
-            text("title"),
-            attribute("time", "datetime"),
-            attribute("author", "href"),
-            text("author"),
-            text("summary"),
-            text("stats"),
+            self.attribute(link, "href"),
+            self.text(link),
+            self.attribute(self.first("time", card), "datetime"),
+            self.attribute(author, "href"),
+            self.text(author),
+            self.text(self.first(SUMMARY, card)),
+            self.text(self.first(STATS, card)),
         )
 
 
-def find_cards(html: str | None) -> list[tuple[str | None, ...]]:
-    """The ``RAW_FIELDS`` of each card, in page order.
-
-    An element that is never closed ends with its parent, and an end tag that closes nothing is ignored.
-    """
-    cards: list[_Element] = []
-    open_cards: list[_Element] = []
-    stack: list[tuple[str, _Element | None]] = []
-    open_names: Counter[str] = Counter()
-    pieces: list[str] = []
-    for slash, name, tag_body, text in _TOKEN.findall(html or ""):
-        name = name.lower()
-        if name and not slash and name not in _VOID:
-            element = None
-            if name == "article" and _has_class(tag_body, CARD):
-                element = _Element(tag_body, len(pieces))
-                cards.append(element)
-                open_cards.append(element)
-            elif open_cards and name in _PARTS:
-                element = _Element(tag_body, len(pieces))
-                for card in open_cards:
-                    card.offer(name, element)
-            stack.append((name, element))
-            open_names[name] += 1
-        if (slash or (tag_body and _closes_itself(tag_body))) and open_names[name]:
-            closed = None
-            while closed != name:
-                closed, element = stack.pop()
-                open_names[closed] -= 1
-                if element:
-                    element.end = len(pieces)
-                    if element is open_cards[-1]:
-                        open_cards.pop()
-        if text and open_cards:
-            pieces.append(unescape(text))
-    return [card.raw_fields(pieces) for card in cards]
+def find_cards(pages: Iterable[str | None]) -> Iterator[list[RawCard]]:
+    """For each page, the ``RAW_FIELDS`` of its cards in page order."""
+    # Pages are made from templates, so nearly every tag has been read before.
+    read_tag = lru_cache(maxsize=4096)(_read_tag)
+    for html in pages:
+        page = _Page(html or "", read_tag)
+        yield [page.raw_card(card) for card in dict.fromkeys(page.starts[CARD])]

@@ -6,13 +6,14 @@ was fetched, afterwards it has at most one row per calendar day, so a window ove
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.rows import greatest_per_key
+from tickerloom.operators.rows import computed_once, greatest_per_key
 
 KEY = ("ticker", "date")
 VALUES = ("open", "high", "low", "close", "volume", "adjclose")
@@ -30,8 +31,12 @@ def by_ticker() -> WindowSpec:
 
 def typed_rows(landed: DataFrame) -> DataFrame:
     """Every landed row with its ticker, day and finite prices. What cannot be read is null."""
-    typed = {"date": leading_day(F.col("date")), **{name: finite(F.col(name)) for name in PRICES}}
-    return landed.withColumns(typed).withColumnRenamed("symbol", "ticker")
+    return landed.withColumns(_typed_columns()).withColumnRenamed("symbol", "ticker")
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {"date": computed_once(leading_day(F.col("date"))), **{name: finite(F.col(name)) for name in PRICES}}
 
 
 def is_usable() -> Column:
@@ -78,8 +83,12 @@ def newest_bars(bars: DataFrame, count: int = SNAPSHOT_BARS) -> DataFrame:
 
 
 def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows whose ticker occurs in ``tickers``."""
-    return rows.join(tickers.select("ticker"), "ticker", "left_semi")
+    """The rows whose ticker is among the distinct ``tickers``.
+
+    Unlike a semi-join, this join stays where it is put. After rows are reduced to days it meets no hot
+    key, and when ``tickers`` is too large to broadcast its shuffle also serves the windows that follow.
+    """
+    return rows.join(tickers.select("ticker"), "ticker")
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:

@@ -157,5 +157,5 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         keys = zip(*(batch[name].to_pylist() for name in CAPTURE))
         distinct = batch.take(pa.array({key: row for row, key in enumerate(keys)}.values(), pa.int64()))
-        cards = pa.array([find_cards(html.as_py()) for html in distinct["html"]], cards_type)
+        cards = pa.array(list(find_cards(html.as_py() for html in distinct["html"])), cards_type)
         yield distinct.drop_columns("html").append_column("cards", cards)

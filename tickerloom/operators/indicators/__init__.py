@@ -26,17 +26,20 @@ from tickerloom.operators.indicators.definitions import (
     vwap,
 )
 from tickerloom.operators.indicators.evaluation import (
+    LATER_BARS,
     STATE,
     BarColumns,
     add_indicators,
+    from_state,
     indicators_where,
     lookback,
-    resume_indicators,
     state_type,
+    with_state,
 )
 
 __all__ = [
     "ALL",
+    "LATER_BARS",
     "STATE",
     "BarColumns",
     "Indicator",
@@ -49,16 +52,17 @@ __all__ = [
     "daily_return",
     "ema_fast",
     "ema_slow",
+    "from_state",
     "indicators_where",
     "lookback",
     "macd",
     "macd_signal",
     "mfi",
     "obv",
-    "resume_indicators",
     "roc",
     "rsi",
     "state_type",
     "stochastic",
     "vwap",
+    "with_state",
 ]

@@ -9,18 +9,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import finite
-from tickerloom.operators.indicators.rolling import Greatest, Least, Moments, Oldest, Rolling, Sum
+from tickerloom.operators.indicators.rolling import Deviation, Greatest, Least, Oldest, Rolling, Sum
 from tickerloom.operators.indicators.smoothing import BAR_NUMBER, Average
 
 # What indicators take from a single bar and the one before it, as SQL over the bar's columns.
 _TYPICAL = "({high} + {low} + {close}) / 3"
 _PREVIOUS_TYPICAL = "(_previous_high + _previous_low + _previous_close) / 3"
 _UP, _DOWN = "({high} - _previous_high)", "(_previous_low - {low})"
-MEASURES = {
+_REAL_MEASURES = {
     "_high": "{high}",
     "_low": "{low}",
     "_close": "{close}",
@@ -29,12 +26,16 @@ MEASURES = {
     "_flow": f"{_TYPICAL} * {{volume}}",
     "_rising_flow": f"if({_TYPICAL} > {_PREVIOUS_TYPICAL}, {_TYPICAL} * {{volume}}, 0)",
     "_falling_flow": f"if({_TYPICAL} < {_PREVIOUS_TYPICAL}, {_TYPICAL} * {{volume}}, 0)",
-    "_signed_volume": "try_multiply(bigint({volume}), if({close} < _previous_close, -1, 1))",
     "_change": "coalesce({close} - _previous_close, 0)",
     "_true_range": "greatest({high} - {low}, abs({high} - _previous_close), abs({low} - _previous_close))",
     # The directional move: positive when the high gained more ground, negative when the low did.
     "_move": f"if({_UP} > greatest({_DOWN}, 0), {_UP}, if({_DOWN} > greatest({_UP}, 0), -{_DOWN}, 0))",
 }
+# An unknown real measure is NaN instead of null, which spares the many steps that follow their null checks.
+MEASURES = {
+    **{name: f"coalesce({sql}, double('NaN'))" for name, sql in _REAL_MEASURES.items()},
+    "_signed_volume": "try_multiply(bigint({volume}), if({close} < _previous_close, -1, 1))",
+}
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,12 @@ class Indicator:
         """The same indicator under another column name, to have it with several periods at once."""
         return replace(self, name=name)
 
-    def value(self) -> Column:
-        """The column: null during the warm-up and wherever the formula has no finite result."""
-        formula = self.formula.format(*(source.name for source in self.inputs))
-        shown = F.expr(f"if({BAR_NUMBER} >= {self.first_bar}, {formula}, NULL)")
-        return (shown if isinstance(self.inputs[0], Total) else finite(shown)).alias(self.name)
+    @property
+    def sql(self) -> str:
+        """The named column: null during the warm-up and wherever the formula has no finite result."""
+        value = self.formula.format(*(source.name for source in self.inputs))
+        is_finite = f"abs(double({value})) < double('Infinity')"
+        return f"if({BAR_NUMBER} >= {self.first_bar} AND {is_finite}, {value}, NULL) AS `{self.name}`"
 
 
 def obv() -> Indicator:
@@ -102,8 +104,8 @@ def atr(periods: int = 10) -> Indicator:
 
 def bollinger_width(periods: int = 20, deviations: float = 2) -> Indicator:
     """The distance between the Bollinger bands as a percentage of the mean close."""
-    formula = f"{200 * deviations}D * try_divide({{0}}.deviation, {{0}}.mean)"
-    return Indicator("volatility_bollinger_bands_width", periods, (Moments("_close", periods),), formula)
+    formula = f"{200 * deviations}D * try_divide({{0}}, {{0}}_mean)"
+    return Indicator("volatility_bollinger_bands_width", periods, (Deviation("_close", periods),), formula)
 
 
 def ema_fast(periods: int = 12) -> Indicator:

@@ -16,6 +16,8 @@ from tickerloom.operators.indicators.rolling import Rolling, with_rolling
 from tickerloom.operators.indicators.smoothing import BAR_NUMBER, IS_FIRST, Average, with_averages
 
 STATE = "indicator_state"
+LATER_BARS = "later_bars"
+_FEEDS_WANTED = "_feeds_wanted"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class BarColumns:
     @property
     def window(self) -> str:
         """SQL for the window of each series in date order."""
-        return f"PARTITION BY {', '.join(f'`{name}`' for name in self.series)} ORDER BY `{self.date}`"
+        return f"PARTITION BY {', '.join(_quoted(self.series))} ORDER BY `{self.date}`"
 
 
 def add_indicators(
@@ -43,8 +45,16 @@ def add_indicators(
 ) -> DataFrame:
     """Every bar with its own columns, or those in ``keep``, followed by one column per indicator."""
     kept = bars.columns if keep is None else list(keep)
-    rows = _evaluate(_numbered(bars, columns), kept, indicators, columns)
-    return rows.select(*kept, *(indicator.name for indicator in indicators))
+    if len({*kept, *_names(indicators)}) < len(kept) + len(indicators):
+        raise ValueError("Indicator names must differ from each other and from the columns of the bars.")
+    windowed = [indicator for indicator in indicators if not indicator.is_recursive]
+    rows = _plus(_numbered(bars, columns), _measures(indicators, columns))
+    rows = _with_totals(rows, _inputs(indicators, Total), columns)
+    rows = with_rolling(rows, columns.window, _inputs(indicators, Rolling))
+    rows = _plus(rows, [indicator.sql for indicator in windowed])
+    rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(windowed)], _inputs(indicators, Average), columns)
+    values = [indicator.sql if indicator.is_recursive else f"`{indicator.name}`" for indicator in indicators]
+    return rows.selectExpr(*_quoted(kept), *values)
 
 
 def indicators_where(
@@ -52,53 +62,69 @@ def indicators_where(
 ) -> DataFrame:
     """The rows of :func:`add_indicators` in which the boolean column ``wanted`` is true.
 
-    Meant for a few bars at the end of long histories: the older bars only feed the running values and
-    are dropped before the rolling statistics, and a series with no wanted bar is dropped at once.
+    Cheaper when they are a few bars at the end of long histories, as older bars only feed the state.
     """
-    window, day = columns.window, f"`{columns.date}`"
-    whole_series = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    rows = _numbered(bars, columns).selectExpr(
-        "*",
-        f"min(if(`{wanted}`, {day}, NULL)) OVER ({whole_series}) AS _first_wanted",
-        f"lead({day}, {lookback(indicators)}) OVER ({window}) AS _last_affected",
-    )
-    rows = rows.where("_first_wanted IS NOT NULL").selectExpr(
-        "*", "coalesce(_last_affected >= _first_wanted, true) AS _needed"
-    )
-    totals = _inputs(indicators, Total)
-    rows = _with_totals(_with_measures(rows, indicators, columns), totals, columns)
-    kept = [*bars.columns, BAR_NUMBER, *_previous_prices(bars, columns), *(total.name for total in totals)]
-    rows = _smoothed(rows, kept, _inputs(indicators, Average), columns, only="_needed")
-    rows = with_rolling(_with_measures(rows, indicators, columns), window, _inputs(indicators, Rolling))
-    return rows.where(F.col(wanted)).select(*bars.columns, *(indicator.value() for indicator in indicators))
+    return from_state(with_state(bars, wanted, 0, indicators, columns), wanted, indicators, columns)
 
 
-def resume_indicators(
-    bars: DataFrame, indicators: Sequence[Indicator] = ALL, columns: BarColumns = BarColumns()
+def with_state(
+    bars: DataFrame,
+    wanted: str,
+    keep_last: int = 0,
+    indicators: Sequence[Indicator] = ALL,
+    columns: BarColumns = BarColumns(),
 ) -> DataFrame:
-    """Like :func:`add_indicators`, for series that go on from an earlier call without their history.
+    """The end of each series, with all that the indicators remember of its past in the column ``STATE``.
 
-    ``bars`` has the column ``STATE`` of :func:`state_type`, null on new bars, and the result has it filled
-    in. To go on, pass each series' last :func:`lookback` result rows again, together with later bars.
-    The values are the same, to the last bit, as those from the whole history.
+    The end starts :func:`lookback` bars before the first bar where the column ``wanted`` is true, and has
+    at least the last ``keep_last`` bars. ``LATER_BARS`` counts the bars after each one.
+
+    If a series' first bar comes with a ``STATE`` from an earlier call, it stands for the whole history
+    before it, and the results are the same to the last bit.
     """
-    first_state = f"first({STATE}.{BAR_NUMBER}) OVER ({columns.window} ROWS UNBOUNDED PRECEDING)"
-    carried = [source.name for source in _inputs(indicators, (Total, Average))]
-    rows = _numbered(bars, columns).withColumns(
-        {
-            BAR_NUMBER: F.expr(f"{BAR_NUMBER} + coalesce({first_state} - 1, 0)"),
-            **{f"{name}_resumed": F.expr(f"if({IS_FIRST}, {STATE}.{name}, NULL)") for name in carried},
-        }
-    )
-    plain = [name for name in bars.columns if name != STATE]
-    totals = [total.name for total in _inputs(indicators, Total)]
-    return _evaluate(rows, plain + totals, indicators, columns).select(
-        *plain, *(indicator.name for indicator in indicators), F.struct(BAR_NUMBER, *carried).alias(STATE)
+    window, day = columns.window, f"`{columns.date}`"
+    whole_series = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    resumes = STATE in bars.columns
+    known_number = f"{STATE}.{BAR_NUMBER}" if resumes else "int(NULL)"
+    rows = _numbered(
+        _plus(bars, [f"if(`{wanted}`, {day}, NULL) AS _wanted_day", f"{known_number} AS _known"]),
+        columns,
+        f"min(_wanted_day) OVER ({whole_series}) AS _first_wanted",
+        f"count(*) OVER ({whole_series}) AS _bars",
+        f"first(_known) OVER ({whole_series}) AS _first_number",
+        f"lead({day}, {lookback(indicators)}) OVER ({window}) AS _last_fed",
     )
+    totals, averages = _inputs(indicators, Total), _inputs(indicators, Average)
+    carried = _names([*totals, *averages])
+    feeds_wanted = "coalesce(_last_fed >= _first_wanted, _first_wanted IS NOT NULL)"
+    marks = {
+        LATER_BARS: f"int(_bars - {BAR_NUMBER})",
+        _FEEDS_WANTED: feeds_wanted,
+        "_needed": f"{feeds_wanted} OR _bars - {BAR_NUMBER} < {keep_last}",
+        BAR_NUMBER: f"{BAR_NUMBER} + coalesce(_first_number - 1, 0)",
+        **{f"{name}_resumed": f"if({IS_FIRST}, {STATE}.{name}, NULL)" for name in carried if resumes},
+    }
+    rows = rows.where(f"_first_wanted IS NOT NULL OR {keep_last} > 0")
+    rows = rows.withColumns({name: F.expr(sql) for name, sql in marks.items()})
+    rows = _with_totals(_plus(rows, _measures(indicators, columns)), totals, columns)
+    kept = [*(name for name in bars.columns if name != STATE), LATER_BARS, _FEEDS_WANTED]
+    rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(totals)], averages, columns, only="_needed")
+    return rows.selectExpr(*_quoted(kept), f"struct({', '.join([BAR_NUMBER, *carried])}) AS {STATE}")
+
+
+def from_state(
+    ends: DataFrame, wanted: str, indicators: Sequence[Indicator] = ALL, columns: BarColumns = BarColumns()
+) -> DataFrame:
+    """The ``wanted`` rows of :func:`with_state` with their indicators, in place of the columns that it added."""
+    kept = [name for name in ends.columns if name not in (STATE, LATER_BARS, _FEEDS_WANTED)]
+    rows = _plus(ends.where(_FEEDS_WANTED), _previous_prices(ends, columns))
+    rows = with_rolling(_plus(rows, _measures(indicators, columns)), columns.window, _inputs(indicators, Rolling))
+    rows = _plus(rows.where(f"`{wanted}`"), [f"{STATE}.*"])
+    return rows.selectExpr(*_quoted(kept), *(indicator.sql for indicator in indicators))
 
 
 def state_type(indicators: Sequence[Indicator] = ALL) -> StructType:
-    """The running values that :func:`resume_indicators` carries from one call to the next."""
+    """The type of ``STATE``: the bar's number, the running totals and the recursive averages."""
     carried = [
         StructField(source.name, LongType() if isinstance(source, Total) else DoubleType())
         for source in _inputs(indicators, (Total, Average))
@@ -107,42 +133,29 @@ def state_type(indicators: Sequence[Indicator] = ALL) -> StructType:
 
 
 def lookback(indicators: Sequence[Indicator] = ALL) -> int:
-    """How many bars before a bar its indicators read, apart from running values."""
+    """How many bars before a bar its indicators read at most, apart from the state."""
     return max((statistic.rows for statistic in _inputs(indicators, Rolling)), default=1)
 
 
-def _inputs(indicators: Sequence[Indicator], kind: type | tuple[type, ...]) -> list:
-    """The distinct inputs of one kind that the indicators use, directly or through another input."""
-
-    def walk(sources: Iterable) -> Iterator:
-        for source in sources:
-            if not isinstance(source, str):
-                yield from walk(source.sources if isinstance(source, Average) else [source.column])
-            yield source
-
-    used = walk(source for indicator in indicators for source in indicator.inputs)
-    return list(dict.fromkeys(source for source in used if isinstance(source, kind)))
-
+def _numbered(bars: DataFrame, columns: BarColumns, *more: str) -> DataFrame:
+    """The first pass over each series: bar numbers, the previous bar's prices, and ``more`` window SQL."""
+    number = f"row_number() OVER ({columns.window}) AS {BAR_NUMBER}"
+    rows = _plus(bars, [number, *_previous_prices(bars, columns), *more])
+    return _plus(rows, [f"{BAR_NUMBER} = 1 AS {IS_FIRST}"])
 
-def _previous_prices(bars: DataFrame, columns: BarColumns) -> dict[str, str]:
-    roles = {"_previous_high": columns.high, "_previous_low": columns.low, "_previous_close": columns.close}
-    return {name: column for name, column in roles.items() if column in bars.columns}
 
-
-def _numbered(bars: DataFrame, columns: BarColumns) -> DataFrame:
-    window = columns.window
-    previous = _previous_prices(bars, columns)
-    return bars.selectExpr(
-        "*",
-        f"row_number() OVER ({window}) AS {BAR_NUMBER}",
-        *(f"double(lag(`{column}`) OVER ({window})) AS {name}" for name, column in previous.items()),
-    ).selectExpr("*", f"{BAR_NUMBER} = 1 AS {IS_FIRST}")
+def _previous_prices(bars: DataFrame, columns: BarColumns) -> list[str]:
+    return [
+        f"double(lag(`{getattr(columns, role)}`) OVER ({columns.window})) AS _previous_{role}"
+        for role in ("high", "low", "close")
+        if getattr(columns, role) in bars.columns
+    ]
 
 
-def _with_measures(rows: DataFrame, indicators: Sequence[Indicator], columns: BarColumns) -> DataFrame:
-    names = {role: f"double(`{getattr(columns, role)}`)" for role in ("high", "low", "close")}
-    names["volume"] = f"`{columns.volume}`"
-    return rows.selectExpr("*", *(f"{MEASURES[m].format(**names)} AS {m}" for m in _inputs(indicators, str)))
+def _measures(indicators: Sequence[Indicator], columns: BarColumns) -> list[str]:
+    roles = {role: f"double(`{getattr(columns, role)}`)" for role in ("high", "low", "close")}
+    roles["volume"] = f"`{columns.volume}`"
+    return [f"{MEASURES[name].format(**roles)} AS {name}" for name in _inputs(indicators, str)]
 
 
 def _with_totals(rows: DataFrame, totals: Sequence[Total], columns: BarColumns) -> DataFrame:
@@ -151,7 +164,7 @@ def _with_totals(rows: DataFrame, totals: Sequence[Total], columns: BarColumns)
         term = f"coalesce({resumed}, {total.column})" if resumed in rows.columns else total.column
         return f"try_sum({term}) OVER ({columns.window} ROWS UNBOUNDED PRECEDING) AS {total.name}"
 
-    return rows.selectExpr("*", *map(running, totals))
+    return _plus(rows, [running(total) for total in totals])
 
 
 def _smoothed(
@@ -159,24 +172,34 @@ def _smoothed(
 ) -> DataFrame:
     """The ``kept`` columns and the averages. Nothing else is sent to Python or back."""
     if not averages:
-        return (rows.where(only) if only else rows).select(kept)
+        return (rows.where(only) if only else rows).selectExpr(_quoted(kept))
     read = {IS_FIRST, only, *(a.resumed for a in averages), *(s for a in averages for s in a.sources)}
-    sent = [name for name in rows.columns if name in kept or name in read]
+    sent = rows.selectExpr(_quoted(name for name in rows.columns if name in kept or name in read))
     # The windows have left the rows in this order already, so stating it costs no second sort.
-    ordered = rows.select(sent).sortWithinPartitions(*columns.series, columns.date)
-    return with_averages(ordered, averages, [*kept, *(average.name for average in averages)], only)
+    ordered = sent.sortWithinPartitions(*columns.series, columns.date)
+    return with_averages(ordered, averages, kept + _names(averages), only)
 
 
-def _evaluate(
-    rows: DataFrame, kept: list[str], indicators: Sequence[Indicator], columns: BarColumns
-) -> DataFrame:
-    names = [indicator.name for indicator in indicators]
-    if len({*kept, *names}) < len(kept) + len(names):
-        raise ValueError("Indicator names must differ from each other and from the columns of the bars.")
-    windowed = [indicator for indicator in indicators if not indicator.is_recursive]
-    rows = _with_totals(_with_measures(rows, indicators, columns), _inputs(indicators, Total), columns)
-    rows = with_rolling(rows, columns.window, _inputs(indicators, Rolling))
-    rows = rows.select("*", *(indicator.value() for indicator in windowed))
-    kept = [*kept, BAR_NUMBER, *(indicator.name for indicator in windowed)]
-    rows = _smoothed(rows, kept, _inputs(indicators, Average), columns)
-    return rows.select("*", *(indicator.value() for indicator in indicators if indicator.is_recursive))
+def _inputs(indicators: Sequence[Indicator], kind: type | tuple[type, ...]) -> list:
+    """The distinct inputs of one kind that the indicators use, directly or through another input."""
+
+    def walk(sources: Iterable) -> Iterator:
+        for source in sources:
+            if not isinstance(source, str):
+                yield from walk(source.sources if isinstance(source, Average) else [source.column])
+            yield source
+
+    used = walk(source for indicator in indicators for source in indicator.inputs)
+    return list(dict.fromkeys(source for source in used if isinstance(source, kind)))
+
+
+def _plus(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", *expressions) if expressions else rows
+
+
+def _names(named: Iterable[Indicator | Total | Average]) -> list[str]:
+    return [item.name for item in named]
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

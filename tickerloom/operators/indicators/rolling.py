@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame
 class _Lags:
     """Gathers lagged columns, so that one pass over the window computes each of them once."""
 
-    def __init__(self, window: str):
+    def __init__(self, window: str, suffix: str):
         self.window = window
-        self.expressions: dict[str, str] = {}
+        self.suffix = suffix
+        self.columns: dict[str, str] = {}
 
     def __call__(self, column: str, rows: int) -> str:
         if rows == 0:
             return column
-        name = f"{column}_back{rows}"
-        self.expressions[name] = f"lag({column}, {rows}) OVER ({self.window}) AS {name}"
+        name = f"{column}_{self.suffix}{rows}"
+        # With a default the result is never null, which keeps the generated code small enough to compile.
+        self.columns[name] = f"lag({column}, {rows}, 0D) OVER ({self.window})"
         return name
 
 
@@ -58,10 +60,10 @@ class Rolling:
         """SQL for the columns that describe the block ending at this row."""
         return {f"{self.name}_block": self.combine([back(self.column, i) for i in range(self.block_rows)])}
 
-    def assemble_frame(self, back: _Lags) -> str:
-        """SQL for the statistic, from the block columns of earlier rows."""
+    def assemble_frame(self, back: _Lags) -> dict[str, str]:
+        """SQL for the statistic's columns, from the block columns of earlier rows."""
         blocks = [back(f"{self.name}_block", i) for i in self.block_offsets]
-        return self.combine(blocks + [back(self.column, i) for i in self.single_offsets])
+        return {self.name: self.combine(blocks + [back(self.column, i) for i in self.single_offsets])}
 
     def combine(self, terms: list[str]) -> str:
         """SQL that merges values or block summaries into one."""
@@ -79,14 +81,14 @@ class Greatest(Rolling):
     """The greatest value."""
 
     def combine(self, terms: list[str]) -> str:
-        return f"greatest({', '.join(terms)}, NULL)"
+        return reduce("greatest({}, {})".format, terms)
 
 
 class Least(Rolling):
     """The least value."""
 
     def combine(self, terms: list[str]) -> str:
-        return f"least({', '.join(terms)}, NULL)"
+        return reduce("least({}, {})".format, terms)
 
 
 class Oldest(Rolling):
@@ -95,26 +97,27 @@ class Oldest(Rolling):
     def summarize_block(self, back: _Lags) -> dict[str, str]:
         return {}
 
-    def assemble_frame(self, back: _Lags) -> str:
-        return back(self.column, self.rows - 1)
+    def assemble_frame(self, back: _Lags) -> dict[str, str]:
+        return {self.name: back(self.column, self.rows - 1)}
 
 
-class Moments(Rolling):
-    """A struct of the ``mean`` and the population standard ``deviation``.
+class Deviation(Rolling):
+    """The population standard deviation. The mean comes with it, under the same name plus ``_mean``.
 
     Blocks are merged by their means and their spreads around them (Chan, Golub and LeVeque, 1983), so
     equal values give exactly 0. ``hypot`` adds the squares without underflow, however small they are.
     """
 
     def summarize_block(self, back: _Lags) -> dict[str, str]:
-        values = [(1, back(self.column, i)) for i in range(self.block_rows)]
-        return {f"{self.name}_mean": _mean(values), f"{self.name}_spread": self.combine(_distances(values))}
+        values, centre = [(1, back(self.column, i)) for i in range(self.block_rows)], f"{self.name}_centre"
+        return {centre: _mean(values), f"{self.name}_spread": self.combine(_distances(values, centre))}
 
-    def assemble_frame(self, back: _Lags) -> str:
-        means = [(self.block_rows, back(f"{self.name}_mean", i)) for i in self.block_offsets]
-        means += [(1, back(self.column, i)) for i in self.single_offsets]
-        spread = self.combine([back(f"{self.name}_spread", i) for i in self.block_offsets] + _distances(means))
-        return f"struct({_mean(means)} AS mean, {spread} / sqrt({self.rows}) AS deviation)"
+    def assemble_frame(self, back: _Lags) -> dict[str, str]:
+        centres = [(self.block_rows, back(f"{self.name}_centre", i)) for i in self.block_offsets]
+        centres += [(1, back(self.column, i)) for i in self.single_offsets]
+        spreads, mean = [back(f"{self.name}_spread", i) for i in self.block_offsets], f"{self.name}_mean"
+        spread = self.combine(spreads + _distances(centres, mean))
+        return {mean: _mean(centres), self.name: f"{spread} / sqrt({self.rows})"}
 
     def combine(self, terms: list[str]) -> str:
         return reduce("hypot({}, {})".format, terms)
@@ -124,24 +127,20 @@ def _mean(weighted: list[tuple[int, str]]) -> str:
     """SQL for a weighted mean, measured from the first value so that equal values give that value."""
     origin = weighted[0][1]
     shifts = " + ".join(f"{weight} * ({value} - {origin})" for weight, value in weighted[1:]) or "0"
-    return f"({origin} + ({shifts}) / {sum(weight for weight, _ in weighted)})"
+    return f"{origin} + coalesce(({shifts}) / {sum(weight for weight, _ in weighted)}, 0)"
 
 
-def _distances(weighted: list[tuple[int, str]]) -> list[str]:
-    return [f"sqrt({weight}) * ({value} - {_mean(weighted)})" for weight, value in weighted]
+def _distances(weighted: list[tuple[int, str]], mean: str) -> list[str]:
+    return [f"{math.sqrt(weight)}D * ({value} - {mean})" for weight, value in weighted]
 
 
 def with_rolling(rows: DataFrame, window: str, statistics: Iterable[Rolling]) -> DataFrame:
-    """Add each statistic under its ``name``. ``window`` is the SQL that partitions and orders the rows."""
-    near, far = _Lags(window), _Lags(window)
-    blocks, frames = [], []
+    """Add each statistic under its ``name``, and some working columns. ``window`` is SQL for the row order."""
+    near, far = _Lags(window, "near"), _Lags(window, "far")
+    blocks, frames = {}, {}
     for statistic in statistics:
-        blocks += [f"{sql} AS {name}" for name, sql in statistic.summarize_block(near).items()]
-        frames.append(f"{statistic.assemble_frame(far)} AS {statistic.name}")
-    kept = [f"`{name}`" for name in rows.columns]
-    return (
-        rows.selectExpr("*", *near.expressions.values())
-        .selectExpr(*kept, *blocks)
-        .selectExpr("*", *far.expressions.values())
-        .selectExpr(*kept, *frames)
-    )
+        blocks |= statistic.summarize_block(near)
+        frames |= statistic.assemble_frame(far)
+    for step in filter(None, (near.columns, blocks, far.columns, frames)):
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    return rows

@@ -59,7 +59,7 @@ def with_averages(
     boolean column, the other rows still feed the averages but are not sent back.
     """
     names = {average.name for average in averages}
-    schema = StructType([StructField(n, DoubleType()) if n in names else rows.schema[n] for n in columns])
+    schema = StructType([StructField(n, DoubleType(), False) if n in names else rows.schema[n] for n in columns])
     stages = [list(stage) for _, stage in groupby(sorted(averages, key=_depth), key=_depth)]
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

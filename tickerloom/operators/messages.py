@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json_values import parse_document, string_at
+from tickerloom.operators.rows import computed_once
 
 
 def encode_messages(articles: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def decode_messages(messages: DataFrame, value: str = "message_value") -> DataFr
     """
     text = F.try_validate_utf8(F.col(value).cast("string"))
     document = parse_document(text, "struct<news_id: variant, news_url: variant>")
-
-    # As the output of a generator the document is parsed once, not again in every filter on its fields.
-    parsed = messages.withColumn("_document", F.explode(F.array(document)))
+    parsed = messages.withColumn("_document", computed_once(document))
     fields = {name: string_at(F.col("_document")[name]) for name in ("news_id", "news_url")}
     readable = fields["news_id"].isNotNull() & fields["news_url"].isNotNull()
     return parsed.withColumns({name: F.when(readable, field) for name, field in fields.items()}).drop("_document")

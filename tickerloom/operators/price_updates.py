@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.operators.bars import KEY, SNAPSHOT_BARS, VALUES, by_ticker
-from tickerloom.operators.indicators import ALL, BarColumns, indicators_where
+from tickerloom.operators.bars import KEY, SNAPSHOT_BARS, VALUES, by_ticker, newest_bars
+from tickerloom.operators.indicators import ALL, STATE, BarColumns, indicators_where
 from tickerloom.sources import schemas
 
 
@@ -15,18 +15,16 @@ def last_month(bars: DataFrame, today: date) -> DataFrame:
     return bars.where(F.col("date").between(F.add_months(F.lit(today), -1), today))
 
 
-def unstored_rows(stored: DataFrame, fetched: DataFrame, newest_only: bool = False) -> DataFrame:
-    """The fetched bars whose day is not stored, with indicators that continue the stored history.
+def with_unstored(stored: DataFrame, fetched: DataFrame, newest_only: bool = False) -> DataFrame:
+    """The stored bars, and those fetched bars whose day is not stored, which are marked ``is_new``.
 
-    With ``newest_only`` a ticker gets at most the row of its newest bar.
+    With ``newest_only`` a ticker gains at most its newest fetched bar.
     """
-    merged = _interleaved(stored, fetched)
+    merged = _interleaved(stored, newest_bars(fetched, 1) if newest_only else fetched)
     # A stored bar sorts before the fetched one of its day and so shadows it.
     shadowed = F.lag("date").over(_in_merged_order()).eqNullSafe(F.col("date"))
-    bars = merged.withColumn("_shadowed", shadowed).where(~F.col("_shadowed")).drop("_shadowed")
-    if newest_only:
-        bars = bars.withColumn("_fetched", F.col("_fetched") & F.lead("date").over(by_ticker()).isNull())
-    return indicators_where(bars, "_fetched").drop("_fetched")
+    bars = merged.withColumn("_shadowed", shadowed).where("NOT _shadowed")
+    return bars.drop("_shadowed").withColumnRenamed("_fetched", "is_new")
 
 
 def restated_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -72,8 +70,9 @@ def month_drift(bars: DataFrame, month_bars: int = SNAPSHOT_BARS) -> DataFrame:
 
 def _interleaved(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Both sets of bars. Matching them up in the indicators' own shuffle saves a join on the whole table."""
-    return stored.select(*KEY, *VALUES, F.lit(False).alias("_fetched")).unionByName(
-        fetched.select(*KEY, *VALUES, F.lit(True).alias("_fetched"))
+    state = [STATE] if STATE in stored.columns else []
+    return stored.selectExpr(*KEY, *VALUES, *state, "false AS _fetched").unionByName(
+        fetched.selectExpr(*KEY, *VALUES, "true AS _fetched"), allowMissingColumns=True
     )
 
 

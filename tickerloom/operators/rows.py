@@ -1,33 +1,37 @@
-"""Choosing one row per key, and spreading rows over the cluster."""
+"""General helpers: one row per key, and control over where and how often rows are parsed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Per key, the whole row that is greatest in ``order``, null being least.
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in ``order``, a list of columns or SQL terms. Null is least.
 
     The other columns break ties, so the choice never depends on row order. As an aggregate it runs
     before the shuffle too: a key that holds a third of all rows sends one row per input partition.
     """
-    return _one_per_key(rows, keys, order, F.max)
+    return _one_per_key(rows, keys, order, "max")
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is least in ``order``; otherwise as :func:`greatest_per_key`."""
-    return _one_per_key(rows, keys, order, F.min)
+    return _one_per_key(rows, keys, order, "min")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], choose: Callable[[Column], Column]
-) -> DataFrame:
-    placed = {*keys, *(item for item in order if isinstance(item, str))}
-    leading = [item if isinstance(item, str) else item.alias(f"_order_{i}") for i, item in enumerate(order)]
-    row = F.struct(*leading, *(name for name in rows.columns if name not in placed))
-    chosen = rows.groupBy(*keys).agg(choose(row).alias("_row"))
-    return chosen.select([name if name in keys else f"_row.{name}" for name in rows.columns])
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{aggregate}(struct({', '.join([*order, *others])})) AS _row"))
+    return chosen.selectExpr([name if name in keys else f"_row.{name}" for name in rows.columns])
+
+
+def computed_once(value: Column) -> Column:
+    """A costly expression for ``withColumn`` that later filters must not evaluate again.
+
+    The optimizer copies a column's expression into every filter on it, but not a generator's.
+    """
+    return F.explode(F.array(value))
 
 
 def spread(documents: DataFrame) -> DataFrame:

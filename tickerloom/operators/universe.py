@@ -54,7 +54,7 @@ def asset_profiles(payloads: DataFrame) -> DataFrame:
 def newest_quotes(quotes: DataFrame, *within: str) -> DataFrame:
     """Per ticker, and per value of the ``within`` columns, its first entry in the newest answer naming it."""
     named = quotes.where(F.col("ticker").isNotNull())
-    return greatest_per_key(named, ["ticker", *within], ["fetched_at", "payload_id", -F.col("pos")])
+    return greatest_per_key(named, ["ticker", *within], ["fetched_at", "payload_id", "-pos"])
 
 
 def build_universe(quotes: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc
 from tickerloom.operators.bars import (
+    SNAPSHOT_BARS,
+    by_ticker,
     clean_bars,
     last_fetched,
     newest_bars,
@@ -22,13 +24,13 @@ from tickerloom.operators.bars import (
     rejected_rows,
     usable_rows,
 )
-from tickerloom.operators.indicators import add_indicators
-from tickerloom.operators.price_updates import last_month, restated_rows, unstored_rows
+from tickerloom.operators.indicators import LATER_BARS, add_indicators, from_state, with_state
+from tickerloom.operators.price_updates import last_month, restated_rows, with_unstored
 from tickerloom.operators.screening import Screens, funnel, kept_tickers, screen_tickers
 from tickerloom.operators.snapshots import is_fresh, tracked_tickers
 from tickerloom.operators.universe import QUOTE_LIMIT
+from tickerloom.plans.tails import Tails
 from tickerloom.plans.universe import refresh_universe
-from tickerloom.sources import formats
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
 from tickerloom.sources.scratch import materialize, staged
@@ -65,7 +67,7 @@ def load_bars(landed: DataFrame, bars: Table, rejected: Table) -> DataFrame:
 
 def write_snapshot(bars: DataFrame, snapshot: Table) -> DataFrame:
     """Replace the snapshot with each ticker's newest 30 bars, and return them as read back."""
-    return snapshot.replace(newest_bars(bars.select(snapshot.schema.names)))
+    return snapshot.replace(newest_bars(bars))
 
 
 def backfill(
@@ -93,12 +95,14 @@ def daily_update(
     as_of: datetime,
     span: Literal["max", "1mo"] = "max",
     newest_only: bool = False,
+    tails: Tails | None = None,
 ) -> DailyRun:
     """Unless the snapshot is fresh, append the tracked tickers' unstored bars and roll the snapshot.
 
-    Stored rows never change. With ``span="max"`` the indicators continue each ticker's stored history.
-    With ``"1mo"`` they start anew from the last month of fetched bars, which needs no history but
-    resets every running value. ``newest_only`` appends at most each ticker's newest bar.
+    Stored rows never change. With ``span="max"`` the indicators continue each ticker's stored history;
+    pass ``tails`` so that later runs need not read that history again. With ``"1mo"`` they start anew
+    from the last month of fetched bars, which resets every running value. ``newest_only`` appends at
+    most each ticker's newest fetched bar.
     """
     if span not in SPANS:
         raise ValueError(f"span must be one of {SPANS}, not {span!r}.")
@@ -106,28 +110,61 @@ def daily_update(
     recent = snapshot.read()
     if is_fresh(recent, as_of):
         log.info("Daily run of %s skipped: the snapshot is fresh.", as_of)
-        return DailyRun(as_of, True, formats.empty(prices.spark, prices.schema), 0)
+        return DailyRun(as_of, True, prices.no_rows(), 0)
 
     with staged(tracked_tickers(recent)) as tracked:
         fetched = of_tickers(clean_bars(landed, until=as_of.date()), tracked)
         if span == "max":
-            appended = prices.append(unstored_rows(of_tickers(prices.read(), tracked), fetched, newest_only))
-            write_snapshot(of_tickers(prices.read(), tracked), snapshot)
+            run = _continue_histories(fetched, tracked, prices, snapshot, as_of, newest_only, tails)
         else:
-            month = last_month(fetched, as_of.date())
-            rows = unstored_rows(month.limit(0), month, newest_only)
-            stored = last_month(prices.read(), as_of.date())
-            appended = prices.append(rows.join(stored, prices.keys, "left_anti"))
-            write_snapshot(month, snapshot)
-    tickers = appended.select("ticker").distinct().count()
-    log.info("Daily run of %s done: %d tickers got rows.", as_of, tickers)
+            run = _restart_from_last_month(fetched, prices, snapshot, as_of, newest_only)
+    log.info("Daily run of %s done: %d tickers got rows.", as_of, run.tickers)
+    return run
+
+
+def _continue_histories(
+    fetched: DataFrame,
+    tracked: DataFrame,
+    prices: Table,
+    snapshot: Table,
+    as_of: datetime,
+    newest_only: bool,
+    tails: Tails | None,
+) -> DailyRun:
+    stored = tails.histories(prices, tracked, fetched) if tails else of_tickers(prices.read(), tracked)
+    bars = with_unstored(stored, fetched, newest_only)
+    with staged(with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)) as ends:
+        tickers = _count_tickers(ends.where("is_new"))
+        appended = prices.append(from_state(ends, "is_new")) if tickers else prices.no_rows()
+        if tails:
+            tails.save(ends, prices)
+        snapshot.replace(ends.where(F.col(LATER_BARS) < SNAPSHOT_BARS))
     return DailyRun(as_of, False, appended, tickers)
 
 
-def catch_up(landed: DataFrame, prices: Table, snapshot: Table, times: Iterable[datetime]) -> list[DailyRun]:
+def _restart_from_last_month(
+    fetched: DataFrame, prices: Table, snapshot: Table, as_of: datetime, newest_only: bool
+) -> DailyRun:
+    with staged(last_month(fetched, as_of.date())) as month:
+        offered = F.lead("date").over(by_ticker()).isNull() if newest_only else F.lit(True)
+        rows = add_indicators(month.withColumn("is_offered", offered)).where("is_offered")
+        appended = prices.append(rows.join(last_month(prices.read(), as_of.date()), prices.keys, "left_anti"))
+        write_snapshot(month, snapshot)
+    return DailyRun(as_of, False, appended, _count_tickers(appended))
+
+
+def _count_tickers(rows: DataFrame) -> int:
+    return rows.select("ticker").distinct().count()
+
+
+def catch_up(
+    landed: DataFrame, prices: Table, snapshot: Table, times: Iterable[datetime], tails: Tails | None = None
+) -> list[DailyRun]:
     """Run the daily update at each of ``times`` in turn, each run seeing only what was fetched by then."""
-    fetched_at = F.col("fetched_at")
-    return [daily_update(landed.where(fetched_at <= as_utc(time)), prices, snapshot, time) for time in times]
+    return [
+        daily_update(landed.where(F.col("fetched_at") <= as_utc(time)), prices, snapshot, time, tails=tails)
+        for time in times
+    ]
 
 
 def add_new_tickers(
@@ -146,7 +183,8 @@ def add_new_tickers(
     passing = kept_tickers(screen_tickers(universe, landed, as_of, screens))
     with staged(passing.join(tracked_tickers(recent), "ticker", "left_anti")) as new:
         histories = of_tickers(clean_bars(landed, until=as_utc(as_of).date()), new)
-        appended = prices.append(unstored_rows(of_tickers(prices.read(), new), histories))
+        stored = of_tickers(prices.read(), new)
+        appended = prices.append(add_indicators(histories).join(stored, prices.keys, "left_anti"))
         added = newest_bars(of_tickers(prices.read(), new).select(recent.columns))
         snapshot.replace(recent.unionByName(added))
     return appended
@@ -174,4 +212,4 @@ def run_chain(
     universe, prices, snapshot = catalog.universe(), catalog.prices(), catalog.snapshot()
     refresh_universe(landing.screener_payloads(), landing.profile_payloads(), universe, quote_limit)
     backfilled = backfill(universe.read(), landing.raw_bars(), prices, snapshot, backfill_as_of, screens)
-    return backfilled, daily_update(landing.daily_bars(), prices, snapshot, daily_as_of)
+    return backfilled, daily_update(landing.daily_bars(), prices, snapshot, daily_as_of, tails=Tails(catalog))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.sources import formats
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import Table
 
@@ -59,7 +58,7 @@ class RelationalTable(ConnectorTable):
     """A table in a database such as PostgreSQL, created on first use."""
 
     def read(self) -> DataFrame:
-        self._save(formats.empty(self.spark, self.schema), "ignore")
+        self._save(self.no_rows(), "ignore")
         return super().read()
 
 

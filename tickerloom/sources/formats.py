@@ -39,7 +39,8 @@ _OTHER_NAME = {"ticker": "symbol", "symbol": "ticker"}
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
-    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(nulls).limit(0)
 
 
 def read_files(
@@ -77,12 +78,11 @@ def stream_files(
 
 def write_files(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Write a folder that must not exist yet. Its ``_SUCCESS`` marker appears last."""
-    (
-        rows.write.format(file_format)
-        .options(**_WRITE_OPTIONS[file_format])
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .save(folder, mode="errorifexists")
-    )
+    options = {**_WRITE_OPTIONS[file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    if file_format == "parquet":
+        # Prices and indicators hardly repeat, so Parquet would build dictionaries only to give them up.
+        options |= {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.format(file_format).options(**options).save(folder, mode="errorifexists")
 
 
 def typed_cell(cell: Column, field: StructField) -> Column:

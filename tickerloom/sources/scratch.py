@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources import files
+from tickerloom.sources import files, formats
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,5 +55,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     path = files.join(folder, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    formats.write_files(rows, path)
+    return formats.read_files(rows.sparkSession, path, rows.schema)

@@ -33,9 +33,18 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added rows as stored."""
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return formats.empty(self.spark, self.schema)
+
+    def version(self) -> str | None:
+        """A text that changes with every write, or None if the table cannot tell."""
+        return None
+
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
-        return rows.join(self.read().select(self.keys), self.keys, "left_anti").select(rows.columns)
+        stored_keys = self.read().select(self.keys).distinct()
+        return rows.join(stored_keys, self.keys, "left_anti").select(rows.columns)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add a batch of new keys so that repeating the call with the same ``label`` adds nothing."""
@@ -52,6 +61,10 @@ class _Write(NamedTuple):
     label: str | None
     path: str
 
+    @property
+    def marker(self) -> str:
+        return files.join(self.path, "_SUCCESS")
+
 
 class FolderTable(Table):
     """A table kept as plain files, in which every write takes effect wholly or not at all.
@@ -95,7 +108,7 @@ class FolderTable(Table):
                     rows = changes if rows is None else _merged(rows, changes, self.keys)
             else:
                 rows = self._scan(paths) if rows is None else rows.unionByName(self._scan(paths))
-        return formats.empty(self.spark, self.schema) if rows is None else rows
+        return self.no_rows() if rows is None else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         return self._scan(self._write(rows, "replace"))
@@ -103,6 +116,10 @@ class FolderTable(Table):
     def append(self, rows: DataFrame) -> DataFrame:
         return self._scan(self._write(rows, "append"))
 
+    def version(self) -> str | None:
+        newest = next(filter(self._finished, reversed(self._writes())), None)
+        return newest and f"{newest.number}-{files.modified_at(self.spark, newest.marker)}"
+
     def append_once(self, rows: DataFrame, label: str) -> None:
         if not any(write.label == label and self._finished(write) for write in self._writes()):
             self._write(rows, f"append-{label}")
@@ -126,7 +143,7 @@ class FolderTable(Table):
         return [_Write(int(m[1]), m[2], m[3], files.join(self.path, m[0])) for m in matches if m]
 
     def _finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, files.join(write.path, "_SUCCESS"))
+        return files.exists(self.spark, write.marker)
 
     def _current_writes(self) -> list[_Write]:
         current = []

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, by_ticker, last_fetched, newest_bars, usable_rows
-from tickerloom.operators.indicators import STATE, lookback, resume_indicators, state_type
+from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, last_fetched, newest_bars, usable_rows
+from tickerloom.operators.indicators import LATER_BARS, STATE, from_state, lookback, state_type, with_state
 from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
@@ -32,7 +32,7 @@ class IndicatorStream:
 
     def __init__(self, catalog: Catalog):
         self.prices = catalog.prices()
-        self.tails = catalog.folder("indicator_tails", schemas.extend(schemas.BARS, **{STATE: state_type()}))
+        self.tails = catalog.folder("stream_tails", schemas.extend(schemas.BARS, **{STATE: state_type()}))
         self.checkpoint = catalog.checkpoint("indicators")
 
     def load_history(self, landed: DataFrame) -> None:
@@ -45,12 +45,9 @@ class IndicatorStream:
 
     def extend(self, landed: DataFrame, label: str) -> None:
         """Append the accepted bars of some deliveries, then keep each ticker's last bars for the next ones."""
-        bars = _accepted(self.tails.read(), landed)
-        bars = bars.withColumn("_in_tail", F.lead("date", lookback()).over(by_ticker()).isNull())
-        rows = resume_indicators(bars).withColumn(STATE, F.when(F.col("_in_tail"), F.col(STATE)))
-        with staged(rows) as extended:
-            self.prices.append_once(extended.where("_is_new"), label)
-            self.tails.replace(extended.where("_in_tail"))
+        with staged(with_state(_accepted(self.tails.read(), landed), "is_new", keep_last=lookback())) as ends:
+            self.prices.append_once(from_state(ends, "is_new"), label)
+            self.tails.replace(ends.where(F.col(LATER_BARS) < lookback()))
 
 
 def _accepted(tails: DataFrame, landed: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def _accepted(tails: DataFrame, landed: DataFrame) -> DataFrame:
     return (
         days.withColumn("_on_time", F.col("_earliness") == earliest_from_here)
         .where("_on_time")
-        .select(*KEY, *VALUES, STATE, (F.col("_earliness") != _ACCEPTED_BEFORE).alias("_is_new"))
+        .select(*KEY, *VALUES, STATE, (F.col("_earliness") != _ACCEPTED_BEFORE).alias("is_new"))
     )
 
 
