@@ -22,8 +22,8 @@ def news_id(url: Column) -> Column:
 
 def cutoff_day(stored: DataFrame, as_of: datetime, first_load_days: int = FIRST_LOAD_DAYS) -> date:
     """The day to resume from: that of the newest collection, or ``first_load_days`` back for an empty store."""
-    newest = stored.agg(utc_day(F.max("news_collection_time"))).first()[0]
-    return newest or (as_utc(as_of) - timedelta(days=first_load_days)).date()
+    newest = stored.select(utc_day(F.col("news_collection_time")).alias("day")).orderBy(F.desc("day")).first()
+    return newest.day if newest else (as_utc(as_of) - timedelta(days=first_load_days)).date()
 
 
 def published_since(cards: DataFrame, day: date) -> DataFrame:

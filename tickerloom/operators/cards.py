@@ -16,7 +16,7 @@ from tickerloom.functions.dates import whole_day
 from tickerloom.functions.markup import RAW_FIELDS, find_cards
 from tickerloom.functions.numbers import plain_integer
 from tickerloom.functions.text import strip
-from tickerloom.operators.rows import least_per_key, spread
+from tickerloom.operators.rows import least_per_key, spread, with_group_totals
 from tickerloom.sources.scratch import materialize
 
 VISIT = ("tag", "crawl_id")
@@ -60,7 +60,8 @@ def parse_captures(pages: DataFrame) -> DataFrame:
     """
     card = ", ".join(f"{name}: string" for name in RAW_FIELDS)
     schema = f"tag string, crawl_id string, capture_seq int, fetched_at timestamp, cards array<struct<{card}>>"
-    return spread(pages.select(*CAPTURE, "fetched_at", "html")).mapInArrow(_parse_batches, schema)
+    readable = spread(pages).select(*CAPTURE, "fetched_at", F.make_valid_utf8("html").alias("html"))
+    return readable.mapInArrow(_parse_batches, schema)
 
 
 def card_fields(card: Column, site: Site) -> list[Column]:
@@ -134,9 +135,12 @@ def crawl_depth(pages: DataFrame, cutoff_day: date, site: Site = Site()) -> Data
     parsed = parse_captures(of_tags(pages, site))
     captures = materialize(parsed.select(*CAPTURE, F.size("cards").alias("cards"), last_date).distinct())
     sequence = F.col("capture_seq")
-    visits = captures.groupBy(*VISIT).agg(
-        F.min(F.when(F.col("cards") >= site.card_cap, sequence)).alias("cap_reached"),
-        F.max(sequence).alias("last_capture"),
+    in_visits = with_group_totals(
+        captures,
+        VISIT,
+        "capture_seq",
+        cap_reached=(F.min, F.when(F.col("cards") >= site.card_cap, sequence)),
+        last_capture=(F.max, sequence),
     )
     status = (
         F.when(sequence > F.col("cap_reached"), "capped")
@@ -144,7 +148,7 @@ def crawl_depth(pages: DataFrame, cutoff_day: date, site: Site = Site()) -> Data
         .when(F.col("last_publish_time") < cutoff_day, "past_cutoff")
         .otherwise("scroll_on")
     )
-    return captures.join(visits, list(VISIT)).select(
+    return in_visits.select(
         *captures.columns,
         F.lit(cutoff_day).alias("cutoff_day"),
         status.alias("status"),

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.rows import with_group_totals
 from tickerloom.sources.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links given as two columns, every linked ``node`` but the least of its component, with that ``root``.
 
-    The number of passes grows with the logarithm of the longest chain. A node's neighbours are reached by
-    an aggregate and a join, never as a list, so a hub with millions of links is no problem. Each pass is
-    written to shared storage, which keeps the plans short and survives the loss of executors.
+    The number of passes grows with the logarithm of the longest chain. A node's neighbours never meet in
+    one task, so a hub with millions of links is no problem. Each pass is written to shared storage, which
+    keeps the plans short and survives the loss of executors.
     """
     edges = materialize(_downward(links))
     while not _is_forest_of_stars(edges):
@@ -25,17 +26,19 @@ def _downward(links: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).distinct()
 
 
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_totals(edges, ["node"], "other", least=(F.min, F.least("node", "other")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of it and its neighbours."""
-    least = edges.groupBy(F.col("node").alias("hub")).agg(F.min("other").alias("least"))
-    relinked = edges.join(least, F.col("other") == F.col("hub"), "left")
-    return relinked.select("node", F.coalesce("least", "other").alias("other")).distinct()
+    neighbours = _with_least_neighbour(edges.union(edges.select("other", "node")))
+    return _downward(neighbours.where(F.col("other") > F.col("node")).select("other", "least"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return _downward(edges.join(least, "node").select("other", "least").union(least))
+    return _downward(_with_least_neighbour(edges).select(F.explode(F.array("node", "other")), "least"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import percent_change
 from tickerloom.operators.bars import by_ticker, usable_rows
 from tickerloom.operators.components import component_roots
-from tickerloom.operators.rows import greatest_per_key
+from tickerloom.operators.rows import greatest_per_key, with_group_totals
 from tickerloom.sources.scratch import materialize
 
 THRESHOLD = 0.9
@@ -126,11 +126,10 @@ def correlated_groups(
 def _compare(series: DataFrame, search: Search, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``compare`` on every tile: two parts of a bucket, or one part against itself."""
     hashed = _with_signatures(series, search).select("*", F.posexplode("signatures").alias("table", "bucket"))
-    parts = F.ceil(F.count("*") / search.tile_series).alias("parts")
-    sized = hashed.join(hashed.groupBy("table", "bucket").agg(parts), ["table", "bucket"])
-    copies = sized.withColumn("part", F.pmod(F.xxhash64("ticker"), "parts")).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
+    sized = with_group_totals(hashed, ["table", "bucket"], "ticker", bucket_size=(F.sum, F.lit(1)))
+    parts = F.ceil(F.col("bucket_size") / search.tile_series)
+    placed = sized.withColumn("part", F.pmod(F.hash("ticker"), parts))
+    copies = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
     tiles = copies.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     return tiles.groupBy("table", "bucket", "low", "high").applyInArrow(compare, schema)
 

@@ -26,6 +26,7 @@ from tickerloom.operators.indicators.definitions import (
     vwap,
 )
 from tickerloom.operators.indicators.evaluation import (
+    FEEDS_WANTED,
     LATER_BARS,
     STATE,
     BarColumns,
@@ -39,6 +40,7 @@ from tickerloom.operators.indicators.evaluation import (
 
 __all__ = [
     "ALL",
+    "FEEDS_WANTED",
     "LATER_BARS",
     "STATE",
     "BarColumns",

@@ -5,7 +5,7 @@ values are instead counted in narrow, order-preserving bands. A group has a boun
 running sum over them places each band, and only the distinct values of one band ever meet in a task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Neighbouring bands differ by a factor of about 1.001, which gives under 100,000 bands for 64-bit integers.
@@ -62,5 +62,5 @@ def _band(value: str, coarser: int = 1) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * (_BANDS_PER_LOG_UNIT / coarser)).alias("_band")
 
 
-def _rows_before(window) -> Column:
+def _rows_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window) - F.col("count")

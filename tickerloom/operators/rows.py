@@ -1,10 +1,12 @@
-"""General helpers: one row per key, and control over where and how often rows are parsed."""
+"""General helpers for groups of any size, and for control over where and how often rows are parsed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS = 4096
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, a list of columns or SQL terms. Null is least.
@@ -26,6 +28,21 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], agg
     return chosen.selectExpr([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], member: str, **totals: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
+    """Add aggregates over each row's whole group, like a window that no group is too large for.
+
+    Each total is a pair such as ``(F.min, value)`` whose function can be applied to its own results.
+    A group is split by a hash of ``member``; only the totals of its parts meet, and are joined back.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS))
+    parts = salted.groupBy(*keys, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: total(F.col(name)).over(group) for name, (total, _) in totals.items()})
+    return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
+
+
 def computed_once(value: Column) -> Column:
     """A costly expression for ``withColumn`` that later filters must not evaluate again.
 

@@ -65,7 +65,8 @@ def freshness_threshold(as_of: Column) -> Column:
 
 def is_fresh(snapshot: DataFrame, as_of: datetime) -> bool:
     """Whether the snapshot already reaches ``as_of``. One without any date is stale."""
-    return snapshot.agg(_fresh(F.max("date"), F.lit(as_utc(as_of)))).first()[0]
+    newest = snapshot.select("date", _fresh(F.col("date"), F.lit(as_utc(as_of)))).orderBy(F.desc("date")).first()
+    return newest is not None and newest[1]
 
 
 def freshness_schedule(files: DataFrame, first: datetime, last: datetime, step: timedelta) -> DataFrame:

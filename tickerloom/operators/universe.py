@@ -96,31 +96,25 @@ def rejected_symbols(quotes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def universe_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
     """What replacing ``stored`` by ``refreshed`` does to each ticker. ``stored`` may repeat a ticker."""
-    details = F.struct("coin_full_name", "coin_name", "start_date", "description").alias("details")
-    version = F.struct("market_cap", details)
-    old = stored.select("ticker", version.alias("old")).distinct()
-    new = refreshed.select("ticker", version.alias("new"))
-    compared = (
-        old.join(new, "ticker", "full")
-        .groupBy("ticker")
-        .agg(
-            F.count("old").alias("old_rows"),
-            F.count("new").alias("new_rows"),
-            F.bool_or(F.col("old") == F.col("new")).alias("same"),
-            F.bool_or(F.col("old.details") == F.col("new.details")).alias("same_details"),
-            F.max("old.market_cap").alias("old_market_cap"),
-            F.max("new.market_cap").alias("new_market_cap"),
-            F.min("old.details.start_date").alias("old_start_date"),
-            F.min("new.details.start_date").alias("new_start_date"),
-        )
+    old, details = F.col("is_old"), ["coin_full_name", "coin_name", "start_date", "description"]
+    rows = stored.withColumn("is_old", F.lit(True)).unionByName(refreshed.withColumn("is_old", F.lit(False)))
+    # Equal rows find each other by grouping, once with the cap and once without, so no ticker's rows pile up.
+    with_cap, without_cap = ["ticker", *details, "market_cap"], ["ticker", *details]
+    alike = rows.groupingSets([with_cap, without_cap], *with_cap).agg(
+        F.bool_or(old).alias("in_old"), F.bool_or(~old).alias("in_new"), F.grouping("market_cap").alias("ignores_cap")
     )
+    in_old, in_new = F.col("in_old"), F.col("in_new")
     status = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .when(F.col("same"), "unchanged")
-        .when(F.col("same_details"), "cap_changed")
+        F.when(~F.bool_or(in_old), "added")
+        .when(~F.bool_or(in_new), "removed")
+        .when(F.bool_or(in_old & in_new & (F.col("ignores_cap") == 0)), "unchanged")
+        .when(F.bool_or(in_old & in_new), "cap_changed")
         .otherwise("details_changed")
     )
-    return compared.select(
-        "ticker", status.alias("status"), "old_market_cap", "new_market_cap", "old_start_date", "new_start_date"
+    return alike.groupBy("ticker").agg(
+        status.alias("status"),
+        F.max(F.when(in_old, F.col("market_cap"))).alias("old_market_cap"),
+        F.max(F.when(in_new, F.col("market_cap"))).alias("new_market_cap"),
+        F.min(F.when(in_old, F.col("start_date"))).alias("old_start_date"),
+        F.min(F.when(in_new, F.col("start_date"))).alias("new_start_date"),
     )

@@ -7,10 +7,10 @@ snapshot, so the next run is not skipped, finds its rows stored already, and onl
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc
@@ -22,9 +22,10 @@ from tickerloom.operators.bars import (
     newest_bars,
     of_tickers,
     rejected_rows,
+    typed_rows,
     usable_rows,
 )
-from tickerloom.operators.indicators import LATER_BARS, add_indicators, from_state, with_state
+from tickerloom.operators.indicators import FEEDS_WANTED, LATER_BARS, add_indicators, from_state, with_state
 from tickerloom.operators.price_updates import last_month, restated_rows, with_unstored
 from tickerloom.operators.screening import Screens, funnel, kept_tickers, screen_tickers
 from tickerloom.operators.snapshots import is_fresh, tracked_tickers
@@ -65,9 +66,9 @@ def load_bars(landed: DataFrame, bars: Table, rejected: Table) -> DataFrame:
     return bars.replace(clean_bars(landed))
 
 
-def write_snapshot(bars: DataFrame, snapshot: Table) -> DataFrame:
-    """Replace the snapshot with each ticker's newest 30 bars, and return them as read back."""
-    return snapshot.replace(newest_bars(bars))
+def write_snapshot(bars: DataFrame, snapshot: Table) -> None:
+    """Replace the snapshot with each ticker's newest 30 bars."""
+    snapshot.replace(newest_bars(bars))
 
 
 def backfill(
@@ -112,49 +113,40 @@ def daily_update(
         log.info("Daily run of %s skipped: the snapshot is fresh.", as_of)
         return DailyRun(as_of, True, prices.no_rows(), 0)
 
-    with staged(tracked_tickers(recent)) as tracked:
-        fetched = of_tickers(clean_bars(landed, until=as_of.date()), tracked)
-        if span == "max":
-            run = _continue_histories(fetched, tracked, prices, snapshot, as_of, newest_only, tails)
-        else:
-            run = _restart_from_last_month(fetched, prices, snapshot, as_of, newest_only)
-    log.info("Daily run of %s done: %d tickers got rows.", as_of, run.tickers)
-    return run
+    tracked = tracked_tickers(recent)
+    fetched = of_tickers(clean_bars(landed, until=as_of.date()), tracked)
+    if span == "max":
+        stored = tails.histories(prices, recent, typed_rows(landed)) if tails else prices.read()
+        bars = with_unstored(of_tickers(stored, tracked), fetched, newest_only)
+        appended, tickers = _continue_histories(bars, prices, snapshot, tails)
+    else:
+        appended, tickers = _restart_histories(fetched, prices, snapshot, as_of.date(), newest_only)
+    log.info("Daily run of %s done: %d tickers got rows.", as_of, tickers)
+    return DailyRun(as_of, False, appended, tickers)
 
 
-def _continue_histories(
-    fetched: DataFrame,
-    tracked: DataFrame,
-    prices: Table,
-    snapshot: Table,
-    as_of: datetime,
-    newest_only: bool,
-    tails: Tails | None,
-) -> DailyRun:
-    stored = tails.histories(prices, tracked, fetched) if tails else of_tickers(prices.read(), tracked)
-    bars = with_unstored(stored, fetched, newest_only)
-    with staged(with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)) as ends:
-        tickers = _count_tickers(ends.where("is_new"))
+def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails: Tails | None) -> tuple[DataFrame, int]:
+    """One pass over the stored and new bars yields the rows to append, the tails and the snapshot."""
+    counted = Observation()
+    extended = with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)
+    with staged(extended.observe(counted, F.expr(f"count_if({LATER_BARS} = 0 AND {FEEDS_WANTED}) AS n"))) as ends:
+        tickers = counted.get["n"]
         appended = prices.append(from_state(ends, "is_new")) if tickers else prices.no_rows()
         if tails:
             tails.save(ends, prices)
-        snapshot.replace(ends.where(F.col(LATER_BARS) < SNAPSHOT_BARS))
-    return DailyRun(as_of, False, appended, tickers)
+        snapshot.replace(ends.where(f"{LATER_BARS} < {SNAPSHOT_BARS}"))
+    return appended, tickers
 
 
-def _restart_from_last_month(
-    fetched: DataFrame, prices: Table, snapshot: Table, as_of: datetime, newest_only: bool
-) -> DailyRun:
-    with staged(last_month(fetched, as_of.date())) as month:
+def _restart_histories(
+    fetched: DataFrame, prices: Table, snapshot: Table, today: date, newest_only: bool
+) -> tuple[DataFrame, int]:
+    with staged(last_month(fetched, today)) as month:
         offered = F.lead("date").over(by_ticker()).isNull() if newest_only else F.lit(True)
         rows = add_indicators(month.withColumn("is_offered", offered)).where("is_offered")
-        appended = prices.append(rows.join(last_month(prices.read(), as_of.date()), prices.keys, "left_anti"))
+        appended = prices.append(rows.join(last_month(prices.read(), today), prices.keys, "left_anti"))
         write_snapshot(month, snapshot)
-    return DailyRun(as_of, False, appended, _count_tickers(appended))
-
-
-def _count_tickers(rows: DataFrame) -> int:
-    return rows.select("ticker").distinct().count()
+    return appended, appended.select("ticker").distinct().count()
 
 
 def catch_up(

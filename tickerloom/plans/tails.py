@@ -1,5 +1,7 @@
 """Lets a daily run cost as much as the new bars, not as much as the whole price table."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
@@ -26,19 +28,14 @@ class Tails:
         added = {STATE: state_type(), LATER_BARS: IntegerType(), "table_version": StringType()}
         self._table = catalog.folder(f"daily_tails_{self.length}", schemas.extend(schemas.BARS, **added))
 
-    def histories(self, prices: Table, tracked: DataFrame, fetched: DataFrame) -> DataFrame:
-        """For each tracked ticker, its tail if that is enough to place its fetched bars, or else all its bars."""
+    def histories(self, prices: Table, snapshot: DataFrame, fetched: DataFrame) -> DataFrame:
+        """Enough stored bars to place the ``fetched`` rows of the snapshot's tickers: tails where those will do."""
         if self._table.version() is None:
-            return of_tickers(prices.read(), tracked)
+            return prices.read()
         tails = self._table.read().where(F.col("table_version") == prices.version())
-        later = F.col(LATER_BARS)
-        # A tail of less than the full length is a whole history, and can take a bar of any age.
-        oldest_day = F.when(F.max(later) == self.length - 1, F.max(F.when(later == self.reach, F.col("date"))))
-        limits = tails.groupBy("ticker").agg(oldest_day.alias("oldest_day"), F.lit(True).alias("has_tail"))
-        asked = fetched.groupBy("ticker").agg(F.min("date").alias("first_fetched"))
-        compared = tracked.join(limits, "ticker", "left").join(asked, "ticker", "left")
-        unserved = materialize(compared.where("has_tail IS NULL OR first_fetched < oldest_day").select("ticker"))
-        served = of_tickers(tails, tracked).join(unserved, "ticker", "left_anti")
+        # Written out, these few tickers have a known size, so the table is filtered instead of shuffled.
+        unserved = materialize(self._unserved(tails, snapshot, fetched))
+        served = tails.join(unserved, "ticker", "left_anti")
         return served.unionByName(of_tickers(prices.read(), unserved), allowMissingColumns=True)
 
     def save(self, ends: DataFrame, prices: Table) -> None:
@@ -48,3 +45,18 @@ class Tails:
             tails = ends.where(F.col(LATER_BARS) < self.length)
             state = F.when(F.col(LATER_BARS) == self.length - 1, F.col(STATE))
             self._table.replace(tails.withColumns({STATE: state, "table_version": F.lit(version)}))
+
+    def _unserved(self, tails: DataFrame, snapshot: DataFrame, fetched: DataFrame) -> DataFrame:
+        """The tracked tickers without a tail, or with a fetched day beyond its reach.
+
+        A tail of less than the full length is a whole history, and can take a bar of any age.
+        """
+        sources = [
+            snapshot.selectExpr("ticker", "true AS is_tracked"),
+            tails.selectExpr("ticker", LATER_BARS, f"if({LATER_BARS} = {self.reach}, date, NULL) AS oldest_day"),
+            fetched.selectExpr("ticker", "date AS fetched_day"),
+        ]
+        facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        beyond_reach = f"count({LATER_BARS}) = {self.length} AND min(fetched_day) < max(oldest_day)"
+        is_unserved = F.expr(f"bool_or(is_tracked) AND (count({LATER_BARS}) = 0 OR {beyond_reach})")
+        return facts.groupBy("ticker").agg(is_unserved.alias("is_unserved")).where("is_unserved").select("ticker")

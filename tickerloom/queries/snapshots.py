@@ -14,7 +14,9 @@ from tickerloom.sources.landing import Landing
 
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
     """Export every ticker's newest 30 bars as a CSV snapshot, and return it as read back."""
-    return write_snapshot(clean_bars(Landing(spark, folder).raw_bars()), Catalog.temporary(spark).snapshot())
+    snapshot = Catalog.temporary(spark).snapshot()
+    write_snapshot(clean_bars(Landing(spark, folder).raw_bars()), snapshot)
+    return snapshot.read()
 
 
 def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,13 @@ def read_files(
     return reader.schema(schema).load(locations)
 
 
+def read_written(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """Scan a folder that has just been written with ``schema``, without first looking at a CSV header."""
+    if file_format != "csv":
+        return read_files(spark, folder, schema, file_format)
+    return spark.read.schema(schema).options(**_READ_OPTIONS["csv"]).csv(folder)
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,

@@ -111,10 +111,10 @@ class FolderTable(Table):
         return self.no_rows() if rows is None else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self._scan(self._write(rows, "replace"))
+        return self._write(rows, "replace")
 
     def append(self, rows: DataFrame) -> DataFrame:
-        return self._scan(self._write(rows, "append"))
+        return self._write(rows, "append")
 
     def version(self) -> str | None:
         newest = next(filter(self._finished, reversed(self._writes())), None)
@@ -156,11 +156,11 @@ class FolderTable(Table):
     def _scan(self, paths: str | list[str]) -> DataFrame:
         return formats.read_files(self.spark, paths, self.schema, self.file_format)
 
-    def _write(self, rows: DataFrame, suffix: str) -> str:
+    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
         number = 1 + max((write.number for write in self._writes()), default=0)
         path = files.join(self.path, f"{number:08d}-{suffix}")
-        formats.write_files(rows.select(self.schema.names), path, self.file_format)
-        return path
+        formats.write_files(rows.selectExpr(self.schema.names), path, self.file_format)
+        return formats.read_written(self.spark, path, self.schema, self.file_format)
 
 
 def _merged(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
