@@ -49,7 +49,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)
         for column, value in wanted.items():
-            if isinstance(value, float) and got[column] is not None:
+            if isinstance(value, float) and math.isnan(value):
+                assert math.isnan(got[column]), (column, got, wanted)
+            elif isinstance(value, float) and got[column] is not None:
                 measure = wanted.get("indicator", column)
                 scale = scales[wanted.get("ticker")] if measure in PRICE_DIFFERENCES else measure in PERCENTAGES
                 close = math.isclose(got[column], value, rel_tol=RELATIVE_ERROR, abs_tol=RELATIVE_ERROR * scale)
@@ -79,4 +81,5 @@ def _in_order(rows: DataFrame | Iterable[Mapping]) -> list[Mapping]:
 
 
 def _sortable(values: Iterable) -> list:
-    return [(value is not None, value) for value in values]
+    """Null first and NaN last."""
+    return [(value is not None, value) if value == value else (2, None) for value in values]

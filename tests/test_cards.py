@@ -1,9 +1,10 @@
 """Cards from captured pages: made-up crawls on the boundaries, and the sample pages against plain loops."""
 
 from tests import plain_news
-from tests.builders import DOMAIN, capture, card, march, pages, url
+from tests.builders import DOMAIN, article, articles, capture, card, march, pages, url
 from tests.comparing import assert_same_rows, values_of
 from tickerloom.operators import cards
+from tickerloom.operators.articles import skipped_articles
 from tickerloom.queries import cards as queries
 
 FULL_CARD = """
@@ -58,6 +59,30 @@ def test_every_tag_is_counted_even_without_pages(spark):
     assert values_of(counts, *counts.columns) == [(tag, *[0] * 10) for tag in sorted(plain_news.TAGS)]
 
 
+def test_skipped_articles_are_explained(spark):
+    site = cards.Site(card_cap=4)
+    listed = pages(
+        spark,
+        capture(card("taken"), card("known", march(1))),
+        capture(card("breaking"), card("taken"), card("known", march(1)), card("old", march(1)), seq=1),
+        capture(*[card("taken")] * 4, card("deep"), seq=2),
+    )
+    stored = articles(spark, article("1", "known"))
+    skipped = skipped_articles(cards.sighted_cards(listed, site), stored, march(3), site)
+    assert values_of(skipped, "news_url", "reason") == [
+        (url("breaking"), "position_taken"),
+        (url("deep"), "beyond_cap"),
+        (url("old"), "before_cutoff"),
+    ]
+
+
+def test_every_sample_article_is_stored_ingested_or_skipped(spark, sample_folder):
+    stored = plain_news.table_rows(sample_folder, "stored_news")
+    stored += plain_news.ingested(plain_news.new_cards(sample_folder), stored, plain_news.cutoff(stored))
+    left_out = {row["news_url"] for row in plain_news.tagged_cards(sample_folder)} - {row["news_url"] for row in stored}
+    assert values_of(queries.news_skipped_articles(spark, sample_folder), "news_url") == sorted(left_out - {None})
+
+
 def test_sample_cards(spark, sample_folder):
     expected = [card for page in plain_news.captures(sample_folder) for card in page["cards"]]
     assert_same_rows(queries.news_cards_extract(spark, sample_folder), expected)
@@ -65,7 +90,8 @@ def test_sample_cards(spark, sample_folder):
 
 def test_sample_new_cards(spark, sample_folder):
     added = queries.news_new_cards(spark, sample_folder)
-    assert_same_rows(added, [{name: row[name] for name in added.columns} for row in plain_news.new_cards(sample_folder)])
+    columns = ["tag", "crawl_id", "capture_seq", "card_pos", "seen", "fetched_at", "news_url", "title", "publish_time"]
+    assert_same_rows(added, [{name: row[name] for name in columns} for row in plain_news.new_cards(sample_folder)])
 
 
 def test_sample_cards_per_tag(spark, sample_folder):

@@ -181,8 +181,8 @@ def test_rolling_statistics_equal_sliding_frames(spark, rows):
 
 @pytest.mark.parametrize("chunk_rows", [1, 10, 1000])
 def test_averages_carry_over_from_chunk_to_chunk(spark, chunk_rows):
-    lengths = [3, 40, 1, 25]
-    rows = [{"x": float(n), smoothing.BAR_NUMBER: n, smoothing.IS_FIRST: n == 1} for k in lengths for n in range(1, k + 1)]
+    numbers = [number for length in (3, 40, 1, 25) for number in range(1, length + 1)]
+    rows = [{"x": float(n), smoothing.BAR_NUMBER: n, smoothing.IS_FIRST: n == 1} for n in numbers]
     ordered = frame(spark, rows, f"x double, {smoothing.BAR_NUMBER} int, {smoothing.IS_FIRST} boolean").coalesce(1)
     halving = smoothing.Average("halving", ("x",), inertia=2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -45,7 +45,8 @@ def test_attention_counts_days_without_a_bar_and_never_looks_ahead(spark):
     prices = bars(spark, [landed_row("A", march(day)) for day in (1, 2, 8, 9, 20)])
     collected = [("A", at(2, 23, 59), 5), ("A", at(2, 0), None), ("A", at(4), 10), ("B", at(2), 99)]
     rows = [dict(zip(("ticker", "news_collection_time", "reach"), row)) for row in collected]
-    noticed = with_news_attention(prices, frame(spark, rows, "ticker string, news_collection_time timestamp, reach long"))
+    mentions = frame(spark, rows, "ticker string, news_collection_time timestamp, reach long")
+    noticed = with_news_attention(prices, mentions)
     assert values_of(noticed, "date", "articles_today", "articles_7d", "reach_7d", "days_since_news") == [
         (march(1), 0, 0, 0, None),
         (march(2), 2, 2, 5, 0),

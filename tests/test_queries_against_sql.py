@@ -29,6 +29,9 @@ STATEMENTS = {
     universe.market_cap_ranking: universe_sql.MARKET_CAP_RANKING,
     bars.bars_clean: bars_sql.CLEAN_BARS,
     bars.bars_quality_report: bars_sql.QUALITY_REPORT,
+    bars.bars_rejected: bars_sql.REJECTED_ROWS,
+    bars.frozen_price_runs: bars_sql.FROZEN_RUNS,
+    bars.unmatched_symbols: bars_sql.UNMATCHED_SYMBOLS,
     bars.history_gaps: bars_sql.HISTORY_GAPS,
     bars.bar_revisions: bars_sql.REVISIONS,
     bars.ticker_screen: bars_sql.SCREEN_VERDICTS,
@@ -60,6 +63,8 @@ STATEMENTS = {
     prices.price_jobs_chain: prices_sql.CHAINED_PRICES,
     market.screened_latest_prices: market_sql.LATEST_PRICES,
     market.indicator_signals: market_sql.SIGNALS,
+    market.signal_outcomes: market_sql.SIGNAL_OUTCOMES,
+    market.ticker_drawdowns: market_sql.DRAWDOWNS,
     market.daily_top_movers: market_sql.TOP_MOVERS,
     market.market_breadth: market_sql.BREADTH,
     market.correlated_ticker_pairs: market_sql.CORRELATED_PAIRS,

@@ -73,7 +73,8 @@ def test_indicators_go_on_across_deliveries_and_a_stop(spark, catalog, land, fil
     stream = IndicatorStream(catalog)
     stream.load_history(landed(spark, past))
     stream.tails.replace = stop
-    assert_fails(stream.start(land(schemas.LANDED_BARS, first, late_or_changed + second, files_per_batch=files_per_batch)))
+    fetches = land(schemas.LANDED_BARS, first, late_or_changed + second, files_per_batch=files_per_batch)
+    assert_fails(stream.start(fetches))
 
     stream = IndicatorStream(catalog)
     stream.load_history(landed(spark, past))
@@ -101,7 +102,8 @@ def test_articles_are_stored_once_although_a_stop_repeats_their_messages(spark,
 
     failing = catalog.articles(stored)
     failing.append = stop
-    assert_fails(start(failing, capture(card("known"), card("old", "2001-01-01"), card(None), card("deep"), time=at(4))))
+    first = capture(card("known"), card("old", "2001-01-01"), card(None), card("deep"), time=at(4))
+    assert_fails(start(failing, first))
     await_all([start(catalog.articles(stored), capture(card("old", title="again"), card("new"), seq=1, time=at(30)))])
 
     assert values_of(catalog.articles(stored).read(), "title", "news_collection_time") == [

@@ -1,8 +1,8 @@
 """Kinds of tickers, such as pegged, thin and wild coins, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.sources.scratch import materialize
@@ -10,6 +10,8 @@ from tickerloom.sources.scratch import materialize
 FEATURES = ("mean_width", "mean_trend", "mean_log_volume")
 
 _MAX_STARTS = 5
+# The share of the variance that may remain within the clusters without another start being tried.
+_GOOD_ENOUGH = 0.5
 
 
 def ticker_behaviour(prices: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -24,19 +26,28 @@ def ticker_behaviour(prices: DataFrame, min_rows: int = 30) -> DataFrame:
 def cluster_tickers(behaviour: DataFrame, clusters: int = 5) -> DataFrame:
     """Add ``cluster``, a number from 0, by distance between the standardized ``FEATURES``."""
     tickers = materialize(behaviour.sortWithinPartitions("ticker"))
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]
-    overall = tickers.agg(F.count("*").alias("tickers"), *moments).first()
-    if not any(overall[name][1] for name in FEATURES):
+    summaries = (
+        f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation, min({name}) < max({name}) AS varies) AS {name}"
+        for name in FEATURES
+    )
+    overall = tickers.selectExpr("count(*) AS tickers", *summaries).first()
+    varying = [name for name in FEATURES if overall[name].varies]
+    if not varying:
         return tickers.withColumn("cluster", F.lit(0))
 
-    def standardized(name: str) -> Column:
-        mean, deviation = overall[name]
-        return (F.col(name) - mean) / deviation if deviation > 0 else F.lit(0.0)
+    standardized = [(F.col(name) - overall[name].mean) / overall[name].deviation for name in varying]
+    points = tickers.withColumn("features", array_to_vector(F.array(standardized)))
+    return _fit(points, clusters, total_variance=overall.tickers * len(varying)).transform(points).drop("features")
 
-    points = tickers.withColumn("features", array_to_vector(F.array([standardized(name) for name in FEATURES])))
-    # An unlucky start can leave a cluster empty, in which case another one is tried.
+
+def _fit(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
+    """An unlucky start spends clusters on single outliers or leaves them empty, so then others are tried."""
+    attempts = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, overall["tickers"]):
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / total_variance
+        attempts.append((unused, unexplained, seed, model))
+        if unused == 0 and unexplained <= _GOOD_ENOUGH:
             break
-    return model.transform(points).drop("features")
+    return min(attempts)[-1]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day
-from tickerloom.operators.mentions import ticker_mentions
+from tickerloom.operators.mentions import TEXT_COLUMNS, ticker_mentions
 
 
 def _words(text: str) -> frozenset[str]:
@@ -47,15 +47,16 @@ class Lexicon:
 # A headline says more about an article than a sentence of its summary does.
 TITLE_WEIGHT = 2
 
+_CLAUSE_ENDS = ".,;:!?"
+
 
 def with_tone(articles: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add ``tone``: positive less negative words as a share of both, from -1 to 1, and 0 without any."""
-    title = _word_signs(F.col("title"), lexicon)
-    summary = _word_signs(F.col("source_article_description"), lexicon)
-    signs = F.concat(F.flatten(F.array_repeat(title, TITLE_WEIGHT)), summary)
+    title, summary = (_tokens(F.col(name)) for name in TEXT_COLUMNS)
+    tokens = F.concat(F.flatten(F.array_repeat(F.array_append(title, "."), TITLE_WEIGHT)), summary)
+    signed = articles.withColumn("_tokens", tokens).withColumn("_signs", _signs(F.col("_tokens"), lexicon))
     balance = F.aggregate("_signs", F.lit(0), lambda total, sign: total + sign)
-    tone = F.zeroifnull(F.try_divide(balance, F.size("_signs")))
-    return articles.withColumn("_signs", signs).withColumn("tone", tone).drop("_signs")
+    return signed.select(*articles.columns, F.zeroifnull(F.try_divide(balance, F.size("_signs"))).alias("tone"))
 
 
 def tone_by_ticker(articles: DataFrame, universe: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -81,20 +82,20 @@ def tone_by_ticker(articles: DataFrame, universe: DataFrame, lexicon: Lexicon =
     )
 
 
-def _word_signs(text: Column, lexicon: Lexicon) -> Column:
-    """1 or -1 for each word of the text that carries tone. Punctuation ends the reach of a negation."""
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "’", "'")
-    tokens = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++(?:'t\b)?|[\p{So}.,;:!?]"), 0)
+def _tokens(text: Column) -> Column:
+    """The lower-case words, symbols and clause-ending marks of a text."""
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\N{RIGHT SINGLE QUOTATION MARK}", "'")
+    return F.regexp_extract_all(plain, F.lit(rf"[\p{{L}}\p{{N}}]++(?:'t\b)?|[\p{{So}}{_CLAUSE_ENDS}]"), 0)
 
-    def read(state: Column, token: Column) -> Column:
-        sign = F.when(token.isin(*sorted(lexicon.positive)), 1).when(token.isin(*sorted(lexicon.negative)), -1)
-        signed = F.array_append(state["signs"], F.when(state["negated"] > 0, -sign).otherwise(sign))
-        negated = (
-            F.when(token.isin(*sorted(lexicon.negations)), 2)
-            .when(token.isin(*".,;:!?"), 0)
-            .otherwise(F.greatest(state["negated"] - 1, F.lit(0)))
-        )
-        return F.struct(F.when(sign.isNull(), state["signs"]).otherwise(signed).alias("signs"), negated.alias("negated"))
 
-    start = F.struct(F.array().cast("array<int>").alias("signs"), F.lit(0).alias("negated"))
-    return F.aggregate(tokens, start, read, lambda state: state["signs"])
+def _signs(tokens: Column, lexicon: Lexicon) -> Column:
+    """1 or -1 for each token that carries tone. A negation does not reach beyond its clause."""
+
+    def sign(token: Column, position: Column) -> Column:
+        previous, before = F.get(tokens, position - 1), F.get(tokens, position - 2)
+        negations = sorted(lexicon.negations)
+        negated = previous.isin(negations) | (before.isin(negations) & ~previous.isin(*_CLAUSE_ENDS))
+        plain = F.when(token.isin(sorted(lexicon.positive)), 1).when(token.isin(sorted(lexicon.negative)), -1)
+        return plain * F.when(negated, -1).otherwise(1)
+
+    return F.array_compact(F.transform(tokens, sign))

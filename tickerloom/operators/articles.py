@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc, utc_day
-from tickerloom.operators.cards import Site
+from tickerloom.operators.cards import CAPTURE, Site, first_at_each_position
 from tickerloom.operators.ranking import with_rank
 from tickerloom.operators.rows import greatest_per_key, least_per_key
 from tickerloom.sources import schemas
@@ -48,6 +48,27 @@ def first_sightings(cards: DataFrame, site: Site) -> DataFrame:
     return as_articles(least_per_key(_with_url(cards), ["news_url"], order), site)
 
 
+def skipped_articles(cards: DataFrame, stored: DataFrame, cutoff: date, site: Site) -> DataFrame:
+    """The listed articles that are not stored and that an ingest would not add either, with the ``reason``.
+
+    It is ``before_cutoff`` or ``beyond_cap``, or ``position_taken`` for an article that only ever appeared
+    where an earlier capture had another card, as when it was published while the crawl was scrolling.
+    """
+    cards = materialize(cards.select(*CAPTURE, "card_pos", "fetched_at", "news_url", "publish_time"))
+    in_cap = F.col("seen") < site.card_cap
+    is_recent = F.coalesce(F.col("publish_time") >= cutoff, F.lit(True))
+    reason = (
+        F.when(F.count("seen") == 0, "position_taken")
+        .when(~F.bool_or(in_cap), "beyond_cap")
+        .when(~F.bool_or(in_cap & is_recent), "before_cutoff")
+    )
+    sightings = first_at_each_position(cards, ["news_url", "publish_time"]).unionByName(cards, allowMissingColumns=True)
+    listed = _with_url(sightings).groupBy("news_url").agg(
+        reason.alias("reason"), F.max("publish_time").alias("publish_time"), F.min("fetched_at").alias("first_seen")
+    )
+    return listed.where(F.col("reason").isNotNull()).join(stored.select("news_url").distinct(), "news_url", "left_anti")
+
+
 def distinct_articles(stored: DataFrame, *columns: str) -> DataFrame:
     """Per URL, the stored record that was collected first: its URL and ``columns``, or all of it."""
     order = ["news_collection_time", "news_id"]

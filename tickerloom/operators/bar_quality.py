@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import strip
 from tickerloom.operators.bars import KEY, PRECEDENCE, REQUIRED, by_ticker, is_usable, typed_rows, usable_rows
 from tickerloom.operators.rows import greatest_per_key
 
@@ -72,3 +73,38 @@ def revisions(landed: DataFrame) -> DataFrame:
         )
     )
     return summary.where(F.col("revisions") > 0)
+
+
+def frozen_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
+    """One row per run of at least ``min_bars`` consecutive bars with the same high, low and close.
+
+    A feed that repeats its last quote passes every screen, yet flattens the ticker's indicators.
+    """
+    prices = F.struct("high", "low", "close")
+    moved = bars.withColumn("moved", ~prices.eqNullSafe(F.lag(prices).over(by_ticker())))
+    runs = (
+        moved.withColumn("first_date", F.max(F.when(F.col("moved"), F.col("date"))).over(by_ticker()))
+        .groupBy("ticker", "first_date")
+        .agg(
+            F.max("date").alias("last_date"),
+            F.count("*").alias("bars"),
+            F.max("close").alias("close"),
+            F.try_sum("volume").alias("volume"),
+        )
+    )
+    return runs.where(F.col("bars") >= min_bars)
+
+
+def unmatched_symbols(landed: DataFrame, universe: DataFrame) -> DataFrame:
+    """The landed symbols that are not in the universe, and whose rows the backfill therefore ignores.
+
+    ``likely_ticker`` is the least ticker of the universe that differs only in case or outer white space.
+    """
+    spelling = F.upper(strip(F.col("ticker"))).alias("spelling")
+    symbols = typed_rows(landed).groupBy("ticker").agg(
+        F.count("*").alias("landed_rows"), F.max("date").alias("last_date")
+    )
+    listed = universe.select("ticker").distinct()
+    spellings = listed.groupBy(spelling).agg(F.min("ticker").alias("likely_ticker"))
+    unmatched = symbols.join(listed, "ticker", "left_anti").select("*", spelling).join(spellings, "spelling", "left")
+    return unmatched.select(F.col("ticker").alias("symbol"), "landed_rows", "last_date", "likely_ticker")

@@ -98,13 +98,19 @@ def new_cards(pages: DataFrame, site: Site = Site(), fields: Sequence[str] = FIE
 
     The cap is soft: the capture that crosses it is kept whole, and later ones are skipped.
     """
-    sighted = sighted_cards(pages, site).select(*CAPTURE, "card_pos", "fetched_at", *fields)
-    # A position is new in the first capture that reaches it. That is an aggregate by position, which
-    # spreads even a very long visit over the cluster. A capture's new positions then start at ``seen``.
-    cards = least_per_key(sighted, [*VISIT, "card_pos"], ["capture_seq"])
+    return first_at_each_position(sighted_cards(pages, site), fields).where(F.col("seen") < site.card_cap)
+
+
+def first_at_each_position(cards: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """For each position of a visit, the card of the first capture that reached it, with that capture's ``seen``.
+
+    As an aggregate by position this spreads even a very long visit over the cluster. A capture's new
+    positions are consecutive, so the least of them is the number of cards seen before it.
+    """
+    sighted = cards.select(*CAPTURE, "card_pos", "fetched_at", *fields)
+    added = least_per_key(sighted, [*VISIT, "card_pos"], ["capture_seq"])
     seen = F.min("card_pos").over(Window.partitionBy(*CAPTURE))
-    added = cards.select(*CAPTURE, "card_pos", seen.alias("seen"), "fetched_at", *fields)
-    return added.where(F.col("seen") < site.card_cap)
+    return added.select(*CAPTURE, "card_pos", seen.alias("seen"), "fetched_at", *fields)
 
 
 def cards_per_tag(pages: DataFrame, site: Site = Site()) -> DataFrame:

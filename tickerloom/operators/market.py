@@ -8,6 +8,7 @@ from tickerloom.functions.numbers import percent_change
 from tickerloom.operators import indicators
 from tickerloom.operators.bars import by_ticker, newest_bars, typed_rows
 from tickerloom.operators.ranking import exact_medians, with_rank
+from tickerloom.operators.rows import least_per_key
 from tickerloom.operators.universe import newest_quotes
 from tickerloom.sources.scratch import materialize
 
@@ -53,6 +54,40 @@ def signals(bars: DataFrame, horizon_bars: int = 7) -> DataFrame:
     return events.where(F.col("signal").isNotNull())
 
 
+def signal_outcomes(events: DataFrame) -> DataFrame:
+    """Per year and kind of the :func:`signals`, how often the price was higher afterwards and by how much."""
+    after = F.col("return_after")
+    return events.groupBy(F.year("date").alias("year"), "signal").agg(
+        F.count("*").alias("signals"),
+        F.count(after).alias("with_outcome"),
+        F.try_divide(F.count_if(after > 0), F.count(after)).alias("share_higher"),
+        F.avg(after).alias("mean_return"),
+    )
+
+
+def drawdowns(bars: DataFrame) -> DataFrame:
+    """Each ticker's deepest fall from an earlier high of its close, in percent, and when it was made up.
+
+    Of equally deep falls the first counts. Closes of 0 or less are faults of the feed and are passed over.
+    """
+    close = F.col("close")
+    peaked = bars.where(close > 0).withColumn("peak", F.max(F.struct("close", "date")).over(by_ticker()))
+    # Each high begins a spell that lasts until the close is back at that high.
+    spells = peaked.groupBy("ticker", F.col("peak.date").alias("date")).agg(
+        F.max(close).alias("peak_close"), F.min(F.struct("close", "date")).alias("trough")
+    )
+    falls = spells.select(
+        "ticker",
+        F.col("date").alias("peak_date"),
+        "peak_close",
+        F.col("trough.date").alias("trough_date"),
+        F.col("trough.close").alias("trough_close"),
+        percent_change(F.col("trough.close"), F.col("peak_close")).alias("drawdown"),
+        F.lead("date").over(by_ticker()).alias("recovery_date"),
+    )
+    return least_per_key(falls.where(F.col("drawdown") < 0), ["ticker"], ["drawdown", "peak_date"])
+
+
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """Each day's strongest gainers and losers. A move across a gap in the history is not a day's move."""
     consecutive = F.datediff("date", F.lag("date").over(by_ticker())) == 1

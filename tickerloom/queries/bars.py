@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import bar_quality, screening
-from tickerloom.operators.bars import clean_bars
+from tickerloom.operators.bars import REQUIRED, clean_bars, rejected_rows
 from tickerloom.plans.prices import load_bars
 from tickerloom.queries import BACKFILL_TIME
 from tickerloom.sources.catalog import Catalog
@@ -23,6 +23,22 @@ def bars_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return bar_quality.quality_report(Landing(spark, folder).raw_bars())
 
 
+def bars_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed rows that cannot become a bar, each with the field at fault."""
+    return rejected_rows(Landing(spark, folder).raw_bars())
+
+
+def frozen_price_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells in which a ticker's feed repeated the same prices bar after bar."""
+    return bar_quality.frozen_runs(clean_bars(Landing(spark, folder).raw_bars(), REQUIRED))
+
+
+def unmatched_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols with landed prices that the universe lacks, and the ticker that each probably means."""
+    landing = Landing(spark, folder)
+    return bar_quality.unmatched_symbols(landing.raw_bars(), landing.stored_universe())
+
+
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every hole in each ticker's history, which indicators that count bars run across."""
     return bar_quality.history_gaps(clean_bars(Landing(spark, folder).raw_bars(), ["close"]))

@@ -51,6 +51,31 @@ SELECT ticker, landed_rows, undated_rows, incomplete_rows, usable_rows - coalesc
 FROM landed LEFT JOIN chosen USING (ticker) LEFT JOIN conflicts USING (ticker)
 """
 
+REJECTED_ROWS = r"""
+SELECT *, CASE WHEN try_cast(regexp_extract(date, '^\d{4}-\d\d-\d\d') AS DATE) IS NULL THEN 'no_date'
+               WHEN isfinite(high) IS NOT TRUE THEN 'no_high' WHEN isfinite(low) IS NOT TRUE THEN 'no_low'
+               WHEN isfinite(close) IS NOT TRUE THEN 'no_close' WHEN volume IS NULL THEN 'no_volume' END AS reason
+FROM raw_bars WHERE reason IS NOT NULL
+"""
+
+FROZEN_RUNS = f"""
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS bars, close, sum(volume)::BIGINT AS volume
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date)
+              - row_number() OVER (PARTITION BY ticker, high, low, close ORDER BY date) AS run
+    FROM ({CLEAN_BARS})
+)
+GROUP BY ticker, high, low, close, run HAVING count(*) >= 3
+"""
+
+UNMATCHED_SYMBOLS = f"""
+SELECT *, (SELECT min(ticker) FROM stored_universe WHERE upper(trim(ticker)) = upper(trim(symbol))) AS likely_ticker
+FROM (
+    SELECT ticker AS symbol, count(*) AS landed_rows, max(date) AS last_date
+    FROM ({TYPED_ROWS}) ANTI JOIN stored_universe USING (ticker) GROUP BY ticker
+)
+"""
+
 HISTORY_GAPS = f"""
 SELECT ticker, lag(date) OVER w + 1 AS gap_start, date - 1 AS gap_end,
        (date - lag(date) OVER w - 1)::INT AS gap_days, lag(close) OVER w AS close_before, close AS close_after

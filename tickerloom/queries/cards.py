@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import cards
-from tickerloom.operators.articles import cutoff_day
+from tickerloom.operators.articles import cutoff_day, skipped_articles
 from tickerloom.queries import BACKFILL_TIME
 from tickerloom.sources.landing import Landing
 
@@ -30,3 +30,10 @@ def news_crawl_depth(spark: SparkSession, folder: str, as_of: datetime = BACKFIL
     """How far back each capture reached, and whether the crawl had reason to stop there."""
     landing = Landing(spark, folder)
     return cards.crawl_depth(landing.listing_pages(), cutoff_day(landing.stored_news(), as_of))
+
+
+def news_skipped_articles(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
+    """The listed articles that the store lacks and the ingest leaves out, and why."""
+    landing, site = Landing(spark, folder), cards.Site()
+    stored = landing.stored_news()
+    return skipped_articles(cards.sighted_cards(landing.listing_pages(), site), stored, cutoff_day(stored, as_of), site)

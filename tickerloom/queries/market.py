@@ -32,6 +32,16 @@ def indicator_signals(spark: SparkSession, folder: str) -> DataFrame:
     return market.signals(clean_bars(Landing(spark, folder).raw_bars(), ["close"]))
 
 
+def signal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and kind of signal, how often the price was higher seven bars later."""
+    return market.signal_outcomes(indicator_signals(spark, folder))
+
+
+def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's deepest fall from an earlier high, and the day on which it was made up."""
+    return market.drawdowns(clean_bars(Landing(spark, folder).raw_bars(), ["close"]))
+
+
 def daily_top_movers(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
     """The ten strongest gainers and losers among the screened tickers, for every day."""
     return market.top_movers(screened_bars(Landing(spark, folder), ["close", "volume"], as_of))

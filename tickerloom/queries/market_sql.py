@@ -1,5 +1,6 @@
 """The results of the market queries, stated in DuckDB's SQL."""
 
+from tickerloom.queries.bars_sql import CLEAN_BARS
 from tickerloom.queries.indicators_sql import ALL_INDICATORS
 from tickerloom.queries.prices_sql import BACKFILLED_PRICES
 
@@ -27,6 +28,27 @@ SELECT ticker, date, signal, close, return_after
 FROM marked UNPIVOT (fired FOR signal IN (macd_up, macd_down, overbought, oversold)) WHERE fired
 """
 
+SIGNAL_OUTCOMES = f"""
+SELECT year(date)::INT AS year, signal, count(*) AS signals, count(return_after) AS with_outcome,
+       avg((return_after > 0)::INT) AS share_higher, avg(return_after) AS mean_return
+FROM ({SIGNALS}) GROUP BY year, signal
+"""
+
+DRAWDOWNS = f"""
+WITH bars AS MATERIALIZED (SELECT * FROM ({CLEAN_BARS}) WHERE close > 0), falls AS (
+    SELECT ticker, date AS trough_date, close AS trough_close,
+           max(close) OVER (PARTITION BY ticker ORDER BY date) AS peak_close, 100 * (close / peak_close - 1) AS drawdown
+    FROM bars
+), deepest AS (
+    SELECT * FROM falls WHERE drawdown < 0
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY drawdown, trough_date) = 1
+)
+SELECT ticker, max(date) FILTER (date < trough_date) AS peak_date, peak_close, trough_date, trough_close, drawdown,
+       min(date) FILTER (date > trough_date) AS recovery_date
+FROM deepest JOIN bars USING (ticker) WHERE close >= peak_close
+GROUP BY ticker, peak_close, trough_date, trough_close, drawdown
+"""
+
 TOP_MOVERS = f"""
 WITH moves AS (
     SELECT *, if(daily_return > 0, 'gainer', 'loser') AS side FROM ({BACKFILLED_PRICES})
