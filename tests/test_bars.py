@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.builders import at, bars, history, landed, landed_row, march
-from tests.comparing import rows_of, values_of
+from tests.comparing import assert_same_rows, rows_of, values_of
 from tickerloom.operators import bar_quality
 from tickerloom.operators.bars import clean_bars, newest_bars, weekly_bars
 from tickerloom.plans.prices import load_bars
@@ -60,6 +60,12 @@ def test_newest_bars_are_kept_however_old(spark):
     assert values_of(newest_bars(rows, 2), "date") == [march(1), march(9), march(10)]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_asking_for_the_newest_bars_only_gives_the_same_bars(spark, partitions):
+    rows = landed(spark, DIRTY * 3 + history("A", 9, march(7)) + history("B", 2)).repartition(partitions)
+    assert_same_rows(clean_bars(rows, newest=3), newest_bars(clean_bars(rows), 3))
+
+
 def test_gaps_lie_between_bars_only(spark):
     rows = [landed_row("A", march(day), float(day)) for day in (1, 2, 4, 9)] + [landed_row("B", march(20))]
     gaps = bar_quality.history_gaps(bars(spark, rows))

@@ -37,6 +37,8 @@ def test_price_commands(run, catalog, folder):
     run("add-new-tickers --bars @raw_bars --as-of 2024-03-10T12:00 --min-rows 1 --min-age-days 0")
     run("catch-up --bars @daily_bars --since 2024-03-18T12:00 --as-of 2024-03-19T12:00")
     run("apply-corrections --bars @daily_bars")
+    run("restate-prices")
+    run("rewrite-table --table prices")
     keys = values_of(catalog.prices().read(), "ticker", "date")
     assert len(keys) == len(set(keys)) > stored
 
@@ -87,7 +89,7 @@ def test_a_report_is_written_to_a_new_folder(spark, folder, tmp_path):
 def test_unknown_queries_are_refused_before_spark_starts():
     assert all(query.__doc__ for query in all_queries().values())
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["report", "--query", "screened_bars", "--landing", "anywhere"])
+        build_parser().parse_args(["report", "--query", "clean_bars", "--landing", "anywhere"])
 
 
 def test_session_settings_give_way_to_those_already_made(spark):

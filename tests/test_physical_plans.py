@@ -32,7 +32,7 @@ SHUFFLES = {
     "weekly_indicators": 2,
     "indicator_month_drift": 4,
     "indicator_signals": 3,
-    "screened_latest_prices": 5,
+    "screened_latest_prices": 6,
     "daily_top_movers": 5,
     "return_quantiles_approx": 3,
     "active_tickers_approx": 2,
@@ -96,6 +96,12 @@ def test_limits_per_group_apply_before_the_shuffle(spark, folder):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", explained(frame))
 
 
+def test_old_rows_are_never_shuffled_for_the_latest_prices(spark, folder):
+    plan = explained(all_queries()["screened_latest_prices"](spark, folder))
+    below_limit = re.search(r"dense_rank.*Partial((?s:.*?))FileScan", plan)
+    assert below_limit and "Exchange" not in below_limit[1]
+
+
 def test_a_daily_run_shuffles_the_stored_bars_once(spark, folder, catalog):
     landing = Landing(spark, folder)
     stored, fetched = (catalog.bars().replace(clean_bars(rows)) for rows in (landing.raw_bars(), landing.daily_bars()))

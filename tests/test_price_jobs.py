@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators.indicators import add_indicators
 from tickerloom.operators.screening import Screens
-from tickerloom.plans.prices import add_new_tickers, apply_corrections, backfill, catch_up, daily_update
+from tickerloom.plans.prices import add_new_tickers, apply_corrections, backfill, catch_up, daily_update, restate_prices
 from tickerloom.plans.tails import Tails
 
 SCREENS = Screens(min_rows=40)
@@ -71,6 +71,15 @@ def test_daily_rows_continue_the_history_and_stored_rows_never_change(spark, tab
     assert_same_rows(snapshot.read(), newest(STORED + added))
 
 
+def test_rows_behind_a_filled_gap_can_be_restated(spark, tables):
+    prices, snapshot = tables
+    added = history("A", 1, march(11)) + history("B", 1, march(11)) + history("B", 1, march(1))
+    daily_update(landed(spark, added), prices, snapshot, at(12))
+    assert values_of(restate_prices(prices), "ticker", "date") == [("B", march(day)) for day in range(2, 11)]
+    assert_same_rows(prices.read(), with_indicators(as_bars(STORED + added)))
+    assert restate_prices(prices).isEmpty()
+
+
 def test_a_fresh_snapshot_ends_the_run_without_writing(spark, tables):
     prices, snapshot = tables
     prices.append = snapshot.replace = stop

@@ -61,6 +61,7 @@ STATEMENTS = {
     indicators.weekly_indicators: indicators_sql.WEEKLY_INDICATORS,
     prices.price_backfill: prices_sql.BACKFILLED_PRICES,
     prices.price_jobs_chain: prices_sql.CHAINED_PRICES,
+    prices.price_table_restate: prices_sql.RESTATED_PRICES,
     market.screened_latest_prices: market_sql.LATEST_PRICES,
     market.indicator_signals: market_sql.SIGNALS,
     market.signal_outcomes: market_sql.SIGNAL_OUTCOMES,

@@ -170,6 +170,12 @@ def apply_corrections(run: _Run) -> None:
     prices.apply_corrections(run.bars, run.catalog.prices())
 
 
+@_command(*_TARGETS)
+def restate_prices(run: _Run) -> None:
+    """Rewrite the price rows whose indicators went stale when an older gap was filled."""
+    prices.restate_prices(run.catalog.prices())
+
+
 @_command(*_TARGETS, "--landing", "--since", "--as-of", "--quote-limit", *_SCREENS)
 def run_chain(run: _Run) -> None:
     """Refresh the universe, backfill as of --since, and make a daily update as of --as-of."""
@@ -196,7 +202,7 @@ def compact_news(run: _Run) -> None:
 
 @_command(*_TARGETS, "--pages", "--format", *_SITE)
 def refresh_reach(run: _Run) -> None:
-    """Merge the latest titles and view counts into the compacted article store."""
+    """Merge the latest titles and view counts into the article store."""
     news.refresh_reach(run.pages, run.catalog.articles(), run.site)
 
 
@@ -258,6 +264,13 @@ def import_table(run: _Run) -> None:
     table.replace(run.read(run.options.source, table.schema))
 
 
+@_command(*_TARGETS, "--table")
+def rewrite_table(run: _Run) -> None:
+    """Merge a table's many small writes into one, after which the older ones may be expired."""
+    table = getattr(run.catalog, run.options.table)()
+    table.replace(table.read())
+
+
 @_command("--query", "--landing", "--output", "--format")
 def report(run: _Run) -> None:
     """Run a named query over the landed tables."""
@@ -271,6 +284,7 @@ def report(run: _Run) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is otherwise off")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, options in _COMMANDS.items():
         summary = inspect.getdoc(handler)
@@ -286,4 +300,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
-    await_all(options.handler(_Run(spark or open_session(), options)) or [])
+    await_all(options.handler(_Run(spark or open_session(options.spark_ui), options)) or [])

@@ -44,5 +44,5 @@ def integer_at(value: Column, path: str = "$") -> Column:
 
 
 def _typed_at(value: Column, path: str, sql_type: str) -> Column:
-    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    found = F.schema_of_variant(value if path == "$" else F.try_variant_get(value, path, "variant"))
     return F.when(found == sql_type, F.try_variant_get(value, path, sql_type))

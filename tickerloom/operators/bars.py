@@ -58,16 +58,25 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
     return landed.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def clean_bars(landed: DataFrame, values: Sequence[str] = VALUES, until: date | None = None) -> DataFrame:
+def clean_bars(
+    landed: DataFrame, values: Sequence[str] = VALUES, until: date | None = None, newest: int | None = None
+) -> DataFrame:
     """One bar per ticker and day up to ``until``: the usable row that is greatest in ``PRECEDENCE``.
 
-    Asking for fewer ``values`` picks the same rows while reading and shuffling fewer columns.
+    Asking for fewer ``values``, or only for each ticker's ``newest`` bars, picks the same rows but leaves
+    the rest out of the shuffle.
     """
     deciding = PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
-    rows = usable_rows(landed).select(*KEY, *deciding)
+    rows = usable_rows(landed).selectExpr(*KEY, *deciding)
     if until is not None:
         rows = rows.where(F.col("date") <= until)
-    return greatest_per_key(rows, KEY, deciding).select(*KEY, *values)
+    if newest is None:
+        return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values)
+    # A day that is not among the newest of its own input partition cannot be among the newest of all.
+    nearby = Window.partitionBy("ticker", "_input").orderBy(F.desc("date"))
+    aged = rows.withColumn("_input", F.spark_partition_id()).withColumn("_age", F.dense_rank().over(nearby))
+    candidates = aged.where(F.col("_age") <= newest).select(rows.columns)
+    return newest_bars(greatest_per_key(candidates, KEY, deciding), newest).selectExpr(*KEY, *values)
 
 
 def last_fetched(usable: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tickerloom.sources.scratch import materialize
 OVERBOUGHT = 70
 OVERSOLD = 30
 
+QUOTED = (indicators.daily_return(), indicators.vwap())
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A MACD line this close to its signal, relative to the price, is level with it: the rest is float noise.
@@ -23,12 +24,10 @@ _LEVEL = 1e-9
 
 
 def latest_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each ticker's newest close with its daily return, volume-weighted price and market cap."""
-    chosen = [indicators.daily_return(), indicators.vwap()]
-    recent = newest_bars(bars, indicators.lookback(chosen))
-    latest = newest_bars(indicators.add_indicators(recent, chosen), 1)
+    """Each ticker's newest close with the ``QUOTED`` indicators and its market cap. The last bars suffice."""
+    latest = newest_bars(indicators.add_indicators(bars, QUOTED), 1)
     caps = universe.groupBy("ticker").agg(F.max("market_cap").alias("market_cap"))
-    names = [indicator.name for indicator in chosen]
+    names = [indicator.name for indicator in QUOTED]
     return latest.join(caps, "ticker", "left").select("ticker", "date", "close", *names, "market_cap")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json_values import parse_document, string_at
-from tickerloom.operators.rows import computed_once
+from tickerloom.operators.rows import computed_once, spread
 
 
 def encode_messages(articles: DataFrame) -> DataFrame:
@@ -25,10 +25,12 @@ def decode_messages(messages: DataFrame, value: str = "message_value") -> DataFr
     """
     text = F.try_validate_utf8(F.col(value).cast("string"))
     document = parse_document(text, "struct<news_id: variant, news_url: variant>")
-    parsed = messages.withColumn("_document", computed_once(document))
-    fields = {name: string_at(F.col("_document")[name]) for name in ("news_id", "news_url")}
-    readable = fields["news_id"].isNotNull() & fields["news_url"].isNotNull()
-    return parsed.withColumns({name: F.when(readable, field) for name, field in fields.items()}).drop("_document")
+    names = ("news_id", "news_url")
+    strings = F.struct([string_at(F.col(f"_document.{name}")).alias(name) for name in names])
+    parsed = spread(messages).withColumn("_document", computed_once(document))
+    parsed = parsed.withColumn("_strings", computed_once(strings))
+    complete = " AND ".join(f"_strings.{name} IS NOT NULL" for name in names)
+    return parsed.selectExpr(*messages.columns, *(f"if({complete}, _strings.{name}, NULL) AS {name}" for name in names))
 
 
 def is_readable() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.operators.bars import KEY, SNAPSHOT_BARS, VALUES, by_ticker, newest_bars
-from tickerloom.operators.indicators import ALL, STATE, BarColumns, indicators_where
+from tickerloom.operators.indicators import ALL, STATE, BarColumns, add_indicators, indicators_where
 from tickerloom.sources import schemas
 
 
@@ -49,6 +49,16 @@ def restated_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return indicators_where(bars, "_affected").select(*schemas.PRICES.names, "action")
 
 
+def stale_rows(prices: DataFrame) -> DataFrame:
+    """The stored rows whose indicators do not follow from the stored bars, with those that do.
+
+    Appending a bar into an old gap leaves such rows behind it, since the daily job never changes a row.
+    """
+    values = F.struct([indicator.name for indicator in ALL])
+    recomputed = add_indicators(prices.select(*KEY, *VALUES, F.xxhash64(values).alias("_stored")))
+    return recomputed.where(F.xxhash64(values) != F.col("_stored")).drop("_stored")
+
+
 def month_drift(bars: DataFrame, month_bars: int = SNAPSHOT_BARS) -> DataFrame:
     """Each indicator on each ticker's newest bar, from its whole history and from its last bars alone."""
     scoped = bars.withColumns(

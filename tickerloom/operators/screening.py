@@ -5,6 +5,7 @@ costs one shuffled row per input partition however many rows it has.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc, utc_midnight
-from tickerloom.operators.bars import typed_rows
+from tickerloom.operators.bars import VALUES, clean_bars, of_tickers, typed_rows
 
 KEPT = "kept"
 # The stages of the funnel after the universe itself, each with the verdict of the tickers that it drops.
@@ -60,6 +61,19 @@ def kept_tickers(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") == KEPT).select("ticker")
 
 
+def screened_bars(
+    universe: DataFrame,
+    landed: DataFrame,
+    as_of: datetime,
+    values: Sequence[str] = VALUES,
+    newest: int | None = None,
+    screens: Screens = Screens(),
+) -> DataFrame:
+    """The bars that a backfill at ``as_of`` would store. ``values`` and ``newest`` are as in :func:`clean_bars`."""
+    kept = kept_tickers(screen_tickers(universe, landed, as_of, screens))
+    return of_tickers(clean_bars(landed, values, as_utc(as_of).date(), newest), kept)
+
+
 def funnel(verdicts: DataFrame) -> DataFrame:
     """Five rows: the size of the universe, then the number of tickers left after each stage."""
     counts, dropped = {"universe": F.count("*")}, []

@@ -87,12 +87,12 @@ def compact_store(store: Table, rejected: Table) -> DataFrame:
 
 
 def refresh_reach(pages: DataFrame, store: Table, site: Site = Site()) -> DataFrame:
-    """Upsert the latest titles and view counts into a compacted store. Stored articles keep their ids.
+    """Upsert the latest titles and view counts into the store. Stored articles keep their first id.
 
-    Returns every article of the store with what happened to it; see :func:`merge_sightings`. Inserted
+    Returns one row per URL of the store with what happened to it; see :func:`merge_sightings`. Inserted
     articles are not announced here; :func:`publish_missing` does that.
     """
-    merged = materialize(merge_sightings(store.read(), sighted_cards(pages, site), site))
+    merged = materialize(merge_sightings(distinct_articles(store.read()), sighted_cards(pages, site), site))
     store.upsert(merged.where(F.col("action") != "kept"))
     return merged
 

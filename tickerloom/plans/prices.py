@@ -26,7 +26,7 @@ from tickerloom.operators.bars import (
     usable_rows,
 )
 from tickerloom.operators.indicators import FEEDS_WANTED, LATER_BARS, add_indicators, from_state, with_state
-from tickerloom.operators.price_updates import last_month, restated_rows, with_unstored
+from tickerloom.operators.price_updates import last_month, restated_rows, stale_rows, with_unstored
 from tickerloom.operators.screening import Screens, funnel, kept_tickers, screen_tickers
 from tickerloom.operators.snapshots import is_fresh, tracked_tickers
 from tickerloom.operators.universe import QUOTE_LIMIT
@@ -66,11 +66,6 @@ def load_bars(landed: DataFrame, bars: Table, rejected: Table) -> DataFrame:
     return bars.replace(clean_bars(landed))
 
 
-def write_snapshot(bars: DataFrame, snapshot: Table) -> None:
-    """Replace the snapshot with each ticker's newest 30 bars."""
-    snapshot.replace(newest_bars(bars))
-
-
 def backfill(
     universe: DataFrame,
     landed: DataFrame,
@@ -85,7 +80,7 @@ def backfill(
         log.info("Tickers left after each screen: %s", tickers_left)
         bars = of_tickers(clean_bars(landed, until=as_utc(as_of).date()), kept_tickers(verdicts))
         rows = prices.replace(add_indicators(bars))
-    write_snapshot(rows, snapshot)
+    snapshot.replace(newest_bars(rows))
     return BackfillRun(rows, tickers_left)
 
 
@@ -145,7 +140,7 @@ def _restart_histories(
         offered = F.lead("date").over(by_ticker()).isNull() if newest_only else F.lit(True)
         rows = add_indicators(month.withColumn("is_offered", offered)).where("is_offered")
         appended = prices.append(rows.join(last_month(prices.read(), today), prices.keys, "left_anti"))
-        write_snapshot(month, snapshot)
+        snapshot.replace(newest_bars(month))
     return appended, appended.select("ticker").distinct().count()
 
 
@@ -192,6 +187,13 @@ def apply_corrections(landed: DataFrame, prices: Table) -> DataFrame:
     return changes
 
 
+def restate_prices(prices: Table) -> DataFrame:
+    """Rewrite the rows whose indicators went stale when an older gap was filled, and return them."""
+    restated = materialize(stale_rows(prices.read()))
+    prices.upsert(restated)
+    return restated
+
+
 def run_chain(
     landing: Landing,
     catalog: Catalog,

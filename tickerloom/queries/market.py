@@ -1,30 +1,23 @@
 """Queries across all tickers: latest prices, signals, movers, breadth and correlation."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.dates import as_utc
 from tickerloom.operators import correlation, indicators, market
-from tickerloom.operators.bars import REQUIRED, clean_bars, of_tickers
-from tickerloom.operators.screening import kept_tickers, screen_tickers
+from tickerloom.operators.bars import REQUIRED, clean_bars
+from tickerloom.operators.screening import screened_bars
 from tickerloom.queries import BACKFILL_TIME, LAST_COMPLETE_DAY
 from tickerloom.queries.indicators import indicator_daily_return
 from tickerloom.sources.landing import Landing
 
 
-def screened_bars(landing: Landing, values: Sequence[str], as_of: datetime) -> DataFrame:
-    """The bars that a backfill at ``as_of`` would store, with only the given ``values``."""
-    landed = landing.raw_bars()
-    kept = kept_tickers(screen_tickers(landing.stored_universe(), landed, as_of))
-    return of_tickers(clean_bars(landed, values, as_utc(as_of).date()), kept)
-
-
 def screened_latest_prices(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
     """The latest close, daily return and volume-weighted price of each ticker that passes the screens."""
     landing = Landing(spark, folder)
-    return market.latest_prices(screened_bars(landing, REQUIRED, as_of), landing.stored_universe())
+    universe = landing.stored_universe()
+    recent = screened_bars(universe, landing.raw_bars(), as_of, REQUIRED, indicators.lookback(market.QUOTED))
+    return market.latest_prices(recent, universe)
 
 
 def indicator_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +37,8 @@ def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_top_movers(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
     """The ten strongest gainers and losers among the screened tickers, for every day."""
-    return market.top_movers(screened_bars(Landing(spark, folder), ["close", "volume"], as_of))
+    landing = Landing(spark, folder)
+    return market.top_movers(screened_bars(landing.stored_universe(), landing.raw_bars(), as_of, ["close", "volume"]))
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:

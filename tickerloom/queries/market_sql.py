@@ -41,7 +41,7 @@ WITH bars AS MATERIALIZED (SELECT * FROM ({CLEAN_BARS}) WHERE close > 0), falls
     FROM bars
 ), deepest AS (
     SELECT * FROM falls WHERE drawdown < 0
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY drawdown, trough_date) = 1
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY drawdown, peak_close, trough_close, trough_date) = 1
 )
 SELECT ticker, max(date) FILTER (date < trough_date) AS peak_date, peak_close, trough_date, trough_close, drawdown,
        min(date) FILTER (date > trough_date) AS recovery_date

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import articles, indicators, mentions, messages
 from tickerloom.operators.bars import clean_bars
+from tickerloom.operators.screening import screened_bars
 from tickerloom.plans import news
 from tickerloom.queries import BACKFILL_TIME
-from tickerloom.queries.market import screened_bars
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
 from tickerloom.sources.scratch import materialize
@@ -37,9 +37,9 @@ def news_store_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_reach_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge later sightings into the compacted store, and return what became of each title and view count."""
+    """Merge later sightings into the store, and return what became of each title and view count."""
     landing = Landing(spark, folder)
-    store = Catalog.temporary(spark).articles(initial=articles.distinct_articles(landing.stored_news()))
+    store = Catalog.temporary(spark).articles(initial=landing.stored_news())
     merged = news.refresh_reach(landing.listing_pages(), store)
     return merged.select("news_url", "title", "reach", "previous_reach", "last_seen", "action")
 
@@ -82,7 +82,7 @@ def news_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
 def ticker_news_daily(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
     """Each screened ticker's daily close, return and relative strength beside the news known by that day."""
     landing = Landing(spark, folder)
-    bars = screened_bars(landing, ["close"], as_of)
+    bars = screened_bars(landing.stored_universe(), landing.raw_bars(), as_of, ["close"])
     # News joins the bars before the indicators do, so that both share one shuffle by ticker.
     noticed = mentions.with_news_attention(bars, _mentions(landing, "news_collection_time", "reach"))
     rows = indicators.add_indicators(noticed, [indicators.daily_return(), indicators.rsi()])

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.plans.prices import backfill, run_chain
+from tickerloom.plans.prices import backfill, restate_prices, run_chain
 from tickerloom.queries import BACKFILL_TIME, DAILY_TIME
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
@@ -25,3 +25,12 @@ def price_jobs_chain(
     return backfilled.rows.withColumn("loaded_by", F.lit("backfill")).unionByName(
         daily.appended.withColumn("loaded_by", F.lit("daily"))
     )
+
+
+def price_table_restate(
+    spark: SparkSession, folder: str, backfill_as_of: datetime = BACKFILL_TIME, daily_as_of: datetime = DAILY_TIME
+) -> DataFrame:
+    """Run the three price jobs, then rewrite and return the rows that the daily job's gap fills left stale."""
+    catalog = Catalog.temporary(spark)
+    run_chain(Landing(spark, folder), catalog, backfill_as_of, daily_as_of)
+    return restate_prices(catalog.prices())

@@ -17,3 +17,11 @@ UNION ALL
 SELECT *, 'daily' FROM ({with_indicators(f"SELECT {BAR_COLUMNS} FROM backfilled UNION ALL FROM added")})
 SEMI JOIN added USING (ticker, date)
 """
+
+# A backfilled row is stale once the daily job has put a bar before it.
+RESTATED_PRICES = f"""
+WITH chained AS MATERIALIZED ({CHAINED_PRICES})
+SELECT * EXCLUDE (loaded_by)
+FROM ({with_indicators(f"SELECT {BAR_COLUMNS}, loaded_by FROM chained", columns=f"{BAR_COLUMNS}, loaded_by")})
+QUALIFY loaded_by = 'backfill' AND date > min(date) FILTER (loaded_by = 'daily') OVER (PARTITION BY ticker)
+"""

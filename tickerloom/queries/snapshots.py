@@ -5,8 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import snapshots
-from tickerloom.operators.bars import clean_bars
-from tickerloom.plans.prices import write_snapshot
+from tickerloom.operators.bars import SNAPSHOT_BARS, clean_bars
 from tickerloom.queries import DAILY_TIME
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
@@ -15,7 +14,7 @@ from tickerloom.sources.landing import Landing
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
     """Export every ticker's newest 30 bars as a CSV snapshot, and return it as read back."""
     snapshot = Catalog.temporary(spark).snapshot()
-    write_snapshot(clean_bars(Landing(spark, folder).raw_bars()), snapshot)
+    snapshot.replace(clean_bars(Landing(spark, folder).raw_bars(), newest=SNAPSHOT_BARS))
     return snapshot.read()
 
 

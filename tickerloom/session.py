@@ -14,9 +14,10 @@ SETTINGS = {
 }
 
 
-def open_session(name: str = "tickerloom") -> SparkSession:
+def open_session(with_ui: bool = False) -> SparkSession:
     """The active session or a new one, with each of ``SETTINGS`` that has not been given another value."""
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName("tickerloom").config("spark.ui.enabled", with_ui)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
