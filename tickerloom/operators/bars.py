@@ -92,12 +92,12 @@ def newest_bars(bars: DataFrame, count: int = SNAPSHOT_BARS) -> DataFrame:
 
 
 def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows whose ticker is among the distinct ``tickers``.
+    """The rows whose ticker is among ``tickers``.
 
-    Unlike a semi-join, this join stays where it is put. After rows are reduced to days it meets no hot
-    key, and when ``tickers`` is too large to broadcast its shuffle also serves the windows that follow.
+    Apply it to bars, not to landed rows. Spark moves it down to the scan if ``tickers`` is small enough
+    to broadcast; otherwise it meets no hot key, and its shuffle also serves the windows that follow.
     """
-    return rows.join(tickers.select("ticker"), "ticker")
+    return rows.join(tickers.select("ticker"), "ticker", "left_semi")
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ def return_series(landed: DataFrame, last_day: date, days: int = 90, min_returns
     rows = usable_rows(landed).where(F.col("date") <= last_day).select("ticker", slot, "date", "volume", "close")
     bars = greatest_per_key(rows, ["ticker", "slot"], ["date", "volume", "close"])
     changes = bars.withColumn("change", percent_change(F.col("close"), F.lag("close").over(by_ticker())))
+    # A ticker has at most ``days`` entries here.
     known = (
         changes.where(F.col("change").isNotNull())
         .groupBy("ticker")

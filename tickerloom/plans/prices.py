@@ -182,7 +182,10 @@ def apply_corrections(landed: DataFrame, prices: Table) -> DataFrame:
 
     The rows carry an ``action``; see :func:`restated_rows`.
     """
-    changes = materialize(restated_rows(prices.read(), last_fetched(usable_rows(landed))))
+    with staged(landed.selectExpr("symbol AS ticker").distinct()) as offered:
+        # Joining both sides alike leaves them partitioned alike, so the stored bars are shuffled only once.
+        fetched = of_tickers(last_fetched(usable_rows(landed)), offered)
+        changes = materialize(restated_rows(of_tickers(prices.read(), offered), fetched))
     prices.upsert(changes)
     return changes
 
