@@ -7,7 +7,7 @@ alone. The day before the first scored day is in neither set, because its outcom
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +51,9 @@ def forecast_direction(prices: DataFrame, first_scored_day: date) -> DataFrame:
         (F.col("relative_strength_index") - 50) / 25,
     ]
     training, scored = _examples(prices, "went_up", [F.tanh(move) for move in moves], first_scored_day)
-    if training.isEmpty():
-        return scored.select(*KEY, "went_up", F.lit(0.5).alias("probability"))
     learner = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5)
-    model = learner.fit(training.withColumn("label", F.col("went_up").cast("double")))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(scored).select(*KEY, "went_up", chance.alias("probability"))
+    log_odds = _fit(learner, training, F.col("went_up").cast("double"), untrained=F.lit(0.0))
+    return scored.select(*KEY, "went_up", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def forecast_range(prices: DataFrame, first_scored_day: date) -> DataFrame:
@@ -72,13 +69,20 @@ def forecast_range(prices: DataFrame, first_scored_day: date) -> DataFrame:
     spans = [bar_range(), _relative_true_range(), F.col("volatility_bollinger_bands_width"), F.col("daily_return")]
     ranged = prices.where(bar_range().isNotNull())
     training, scored = _examples(ranged, "next_range", [logarithm(span) for span in spans], first_scored_day)
+    learner = LinearRegression(solver="normal", regParam=0.001)
+    fitted = _fit(learner, training, logarithm(F.col("next_range")), untrained=F.col("features")[0])
+    return scored.select(*KEY, "next_range", _as_percentage(F.exp(fitted) - _RANGE_FLOOR).alias("predicted_range"))
+
+
+def _fit(
+    learner: LogisticRegression | LinearRegression, training: DataFrame, label: Column, untrained: Column
+) -> Column:
+    """The learned linear function of ``features`` as a column expression, or ``untrained`` without examples."""
     if training.isEmpty():
-        predicted = scored.withColumn("prediction", vector_to_array(F.col("features"))[0])
-    else:
-        learner = LinearRegression(solver="normal", regParam=0.001)
-        predicted = learner.fit(training.withColumn("label", logarithm(F.col("next_range")))).transform(scored)
-    estimate = _as_percentage(F.exp("prediction") - _RANGE_FLOOR)
-    return predicted.select(*KEY, "next_range", estimate.alias("predicted_range"))
+        return untrained
+    model = learner.fit(training.select(array_to_vector(F.col("features")).alias("features"), label.alias("label")))
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _relative_true_range() -> Column:
@@ -96,6 +100,5 @@ def _examples(
     complete = prices.dropna(subset=[outcome, *(indicator.name for indicator in ALL)])
     values = F.array([F.zeroifnull(finite(feature)) for feature in features])
     examples = materialize(complete.select(*KEY, outcome, values.alias("features")))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
     day = F.col("date")
     return examples.where(day < first_scored_day - timedelta(days=1)), examples.where(day >= first_scored_day)

@@ -26,7 +26,6 @@ from tickerloom.operators.indicators.definitions import (
     vwap,
 )
 from tickerloom.operators.indicators.evaluation import (
-    FEEDS_WANTED,
     LATER_BARS,
     STATE,
     BarColumns,
@@ -40,7 +39,6 @@ from tickerloom.operators.indicators.evaluation import (
 
 __all__ = [
     "ALL",
-    "FEEDS_WANTED",
     "LATER_BARS",
     "STATE",
     "BarColumns",

@@ -17,7 +17,7 @@ from tickerloom.operators.indicators.smoothing import BAR_NUMBER, IS_FIRST, Aver
 
 STATE = "indicator_state"
 LATER_BARS = "later_bars"
-FEEDS_WANTED = "feeds_wanted"
+_FEEDS_WANTED = "_feeds_wanted"
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,8 @@ def with_state(
 ) -> DataFrame:
     """The end of each series, with all that the indicators remember of its past in the column ``STATE``.
 
-    The end is the last ``keep_last`` bars and those marked ``FEEDS_WANTED``: all from :func:`lookback` bars
-    before the first one in which the column ``wanted`` is true. ``LATER_BARS`` counts the bars after each.
+    The end starts :func:`lookback` bars before the first bar in which the column ``wanted`` is true, and
+    has at least the last ``keep_last`` bars. ``LATER_BARS`` counts the bars after each one.
 
     If a series' first bar comes with a ``STATE`` from an earlier call, it stands for the whole history
     before it, and the results are the same to the last bit.
@@ -99,7 +99,7 @@ def with_state(
     feeds_wanted = "coalesce(_last_fed >= _first_wanted, _first_wanted IS NOT NULL)"
     marks = {
         LATER_BARS: f"int(_bars - {BAR_NUMBER})",
-        FEEDS_WANTED: feeds_wanted,
+        _FEEDS_WANTED: feeds_wanted,
         "_needed": f"{feeds_wanted} OR _bars - {BAR_NUMBER} < {keep_last}",
         BAR_NUMBER: f"{BAR_NUMBER} + coalesce(_first_number - 1, 0)",
         **{f"{name}_resumed": f"if({IS_FIRST}, {STATE}.{name}, NULL)" for name in carried if resumes},
@@ -107,7 +107,7 @@ def with_state(
     rows = rows.where(f"_first_wanted IS NOT NULL OR {keep_last} > 0")
     rows = rows.withColumns({name: F.expr(sql) for name, sql in marks.items()})
     rows = _with_totals(_plus(rows, _measures(indicators, columns)), totals, columns)
-    kept = [*(name for name in bars.columns if name != STATE), LATER_BARS, FEEDS_WANTED]
+    kept = [*(name for name in bars.columns if name != STATE), LATER_BARS, _FEEDS_WANTED]
     rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(totals)], averages, columns, only="_needed")
     return rows.selectExpr(*_quoted(kept), f"struct({', '.join([BAR_NUMBER, *carried])}) AS {STATE}")
 
@@ -116,8 +116,8 @@ def from_state(
     ends: DataFrame, wanted: str, indicators: Sequence[Indicator] = ALL, columns: BarColumns = BarColumns()
 ) -> DataFrame:
     """The ``wanted`` rows of :func:`with_state` with their indicators, in place of the columns that it added."""
-    kept = [name for name in ends.columns if name not in (STATE, LATER_BARS, FEEDS_WANTED)]
-    rows = _plus(ends.where(FEEDS_WANTED), _previous_prices(ends, columns))
+    kept = [name for name in ends.columns if name not in (STATE, LATER_BARS, _FEEDS_WANTED)]
+    rows = _plus(ends.where(_FEEDS_WANTED), _previous_prices(ends, columns))
     rows = with_rolling(_plus(rows, _measures(indicators, columns)), columns.window, _inputs(indicators, Rolling))
     rows = _plus(rows.where(f"`{wanted}`"), [f"{STATE}.*"])
     return rows.selectExpr(*_quoted(kept), *(indicator.sql for indicator in indicators))

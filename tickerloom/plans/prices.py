@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc
@@ -25,7 +25,7 @@ from tickerloom.operators.bars import (
     typed_rows,
     usable_rows,
 )
-from tickerloom.operators.indicators import FEEDS_WANTED, LATER_BARS, add_indicators, from_state, with_state
+from tickerloom.operators.indicators import LATER_BARS, add_indicators, from_state, with_state
 from tickerloom.operators.price_updates import last_month, restated_rows, stale_rows, with_unstored
 from tickerloom.operators.screening import Screens, funnel, kept_tickers, screen_tickers
 from tickerloom.operators.snapshots import is_fresh, tracked_tickers
@@ -122,10 +122,8 @@ def daily_update(
 
 def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails: Tails | None) -> tuple[DataFrame, int]:
     """One pass over the stored and new bars yields the rows to append, the tails and the snapshot."""
-    counted = Observation()
-    extended = with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)
-    with staged(extended.observe(counted, F.expr(f"count_if({LATER_BARS} = 0 AND {FEEDS_WANTED}) AS n"))) as ends:
-        tickers = counted.get["n"]
+    with staged(with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)) as ends:
+        tickers = _count_tickers(ends.where("is_new"))
         appended = prices.append(from_state(ends, "is_new")) if tickers else prices.no_rows()
         if tails:
             tails.save(ends, prices)
@@ -141,7 +139,11 @@ def _restart_histories(
         rows = add_indicators(month.withColumn("is_offered", offered)).where("is_offered")
         appended = prices.append(rows.join(last_month(prices.read(), today), prices.keys, "left_anti"))
         snapshot.replace(newest_bars(month))
-    return appended, appended.select("ticker").distinct().count()
+    return appended, _count_tickers(appended)
+
+
+def _count_tickers(rows: DataFrame) -> int:
+    return rows.select("ticker").distinct().count()
 
 
 def catch_up(
