@@ -11,6 +11,7 @@ from tickerloom.operators.bars import clean_bars, newest_bars, of_tickers
 from tickerloom.operators.price_updates import with_unstored
 from tickerloom.queries.index import all_queries
 from tickerloom.sources.landing import Landing
+from tickerloom.sources.scratch import materialize
 
 # The queries that are one lazy plan, with the number of shuffles by key that each may have.
 SHUFFLES = {
@@ -111,6 +112,9 @@ def test_a_daily_run_shuffles_the_stored_bars_once(spark, folder, catalog):
 
 
 def test_the_generated_indicator_code_is_small_enough_to_be_compiled(spark, folder):
-    for name in ("indicators_all", "indicator_month_drift"):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(all_queries()[name](spark, folder), "codegen"))
+    bars = materialize(clean_bars(Landing(spark, folder).raw_bars()).selectExpr("*", "volume > 0 AS is_new"))
+    ends = materialize(indicators.with_state(bars, "is_new"))
+    resumed = indicators.with_state(ends.select(*bars.columns, indicators.STATE), "is_new")
+    for frame in (indicators.add_indicators(bars), indicators.from_state(ends, "is_new"), resumed):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(frame, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

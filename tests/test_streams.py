@@ -13,6 +13,7 @@ from tests.builders import (
     articles,
     as_bars,
     at,
+    bars,
     capture,
     card,
     frame,
@@ -27,6 +28,7 @@ from tests.builders import (
 from tests.comparing import assert_same_rows, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators.cards import Site
+from tickerloom.operators.indicators import add_indicators
 from tickerloom.sources import schemas
 from tickerloom.sources.formats import stream_files
 from tickerloom.streaming.batches import await_all
@@ -72,7 +74,7 @@ def test_indicators_go_on_across_deliveries_and_a_stop(spark, catalog, land, fil
 
     stream = IndicatorStream(catalog)
     stream.load_history(landed(spark, past))
-    stream.tails.replace = stop
+    stream.prices.append_once = stopping_after(stream.prices.append_once)
     fetches = land(schemas.LANDED_BARS, first, late_or_changed + second, files_per_batch=files_per_batch)
     assert_fails(stream.start(fetches))
 
@@ -82,6 +84,15 @@ def test_indicators_go_on_across_deliveries_and_a_stop(spark, catalog, land, fil
     assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + first + second + third)))
 
 
+@pytest.mark.parametrize("stored_days", [0, 50])
+def test_the_indicator_stream_goes_on_from_the_table_that_it_finds(spark, catalog, land, stored_days):
+    past, fetched = history("A", stored_days), history("A", 2, march(12))
+    if past:
+        catalog.prices().replace(add_indicators(bars(spark, past)))
+    await_all([IndicatorStream(catalog).start(land(schemas.LANDED_BARS, past[-5:] + fetched))])
+    assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + fetched)))
+
+
 @pytest.mark.parametrize("order", [1, -1], ids=["in order", "reversed"])
 def test_the_live_snapshot_takes_the_latest_fetch_of_the_newest_days(catalog, land, order):
     corrected = history("A", 3, march(12), volume=1, fetched_at=at(12))

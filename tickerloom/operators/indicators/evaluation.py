@@ -117,10 +117,12 @@ def from_state(
 ) -> DataFrame:
     """The ``wanted`` rows of :func:`with_state` with their indicators, in place of the columns that it added."""
     kept = [name for name in ends.columns if name not in (STATE, LATER_BARS, _FEEDS_WANTED)]
-    rows = _plus(ends.where(_FEEDS_WANTED), _previous_prices(ends, columns))
-    rows = with_rolling(_plus(rows, _measures(indicators, columns)), columns.window, _inputs(indicators, Rolling))
-    rows = _plus(rows.where(f"`{wanted}`"), [f"{STATE}.*"])
-    return rows.selectExpr(*_quoted(kept), *(indicator.sql for indicator in indicators))
+    recursive = [indicator for indicator in indicators if indicator.is_recursive]
+    rows = _plus(_plus(ends.where(_FEEDS_WANTED), [f"{STATE}.*"]), [indicator.sql for indicator in recursive])
+    rows = _plus(_plus(rows, _previous_prices(ends, columns)), _measures(indicators, columns))
+    rows = with_rolling(rows, columns.window, _inputs(indicators, Rolling))
+    values = [f"`{indicator.name}`" if indicator.is_recursive else indicator.sql for indicator in indicators]
+    return rows.where(f"`{wanted}`").selectExpr(*_quoted(kept), *values)
 
 
 def state_type(indicators: Sequence[Indicator] = ALL) -> StructType:

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, last_fetched, newest_bars, usable_rows
-from tickerloom.operators.indicators import LATER_BARS, STATE, from_state, lookback, state_type, with_state
+from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, clean_bars, last_fetched, newest_bars, usable_rows
+from tickerloom.operators.indicators import (
+    LATER_BARS,
+    STATE,
+    add_indicators,
+    from_state,
+    lookback,
+    state_type,
+    with_state,
+)
 from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
@@ -27,7 +35,8 @@ class IndicatorStream:
 
     A delivery is the rows of one ``fetched_at``. Deliveries must land oldest first and each as a whole. A
     bar is accepted only if it is later than all that its ticker got from earlier deliveries, so written
-    rows never change; late and corrected bars are a matter for the corrections job.
+    rows never change, and late or corrected bars are dropped. The stream can take over a table from the
+    batch jobs, but must be its only writer from then on.
     """
 
     def __init__(self, catalog: Catalog):
@@ -36,11 +45,15 @@ class IndicatorStream:
         self.checkpoint = catalog.checkpoint("indicators")
 
     def load_history(self, landed: DataFrame) -> None:
-        """Take whole histories as one first delivery, whenever their rows were fetched."""
-        self.extend(landed.withColumn("fetched_at", F.timestamp_seconds(F.lit(0))), "history")
+        """Take whole histories as the first delivery into an empty table, unless the stream has begun already."""
+        if self.tails.version() is None:
+            self.prices.append_once(add_indicators(clean_bars(landed)), "history")
 
     def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of landed rows from where the last run ended."""
+        """Follow a stream of landed rows from where the last run ended, or else from the table as it is."""
+        if self.tails.version() is None:
+            stored = self.prices.read().selectExpr(*KEY, *VALUES, "false AS is_new")
+            self.tails.replace(with_state(stored, "is_new", keep_last=lookback()))
         return start_stream(landed, self.extend, self.checkpoint, interval)
 
     def extend(self, landed: DataFrame, label: str) -> None:
