@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.builders import at, bars, history, landed, landed_row, march
+from tests.builders import at, bars, history, landed, landed_row, march, universe_of
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tickerloom.operators import bar_quality
 from tickerloom.operators.bars import clean_bars, newest_bars, weekly_bars
@@ -83,6 +83,18 @@ def test_a_change_and_its_reversal_are_two_revisions(spark):
     assert [revised[name] for name in ("date", "versions", "revisions", "last_revised_at")] == [march(9), 4, 2, at(13)]
 
 
+def test_frozen_runs_need_three_equal_bars_in_a_row(spark):
+    rows = [landed_row("A", march(day), close) for day, close in enumerate([5.0, 5.0, 6.0, 5.0, 5.0, 5.0], start=1)]
+    runs = bar_quality.frozen_runs(bars(spark, rows))
+    assert values_of(runs, *runs.columns) == [("A", march(4), march(6), 3, 5.0, 300)]
+
+
+def test_unmatched_symbols_point_at_a_ticker_of_the_same_spelling(spark):
+    rows = landed(spark, [landed_row(symbol, march(9)) for symbol in ("AB", " ab", "XY")])
+    unmatched = bar_quality.unmatched_symbols(rows, universe_of(spark, "AB", "Ab"))
+    assert values_of(unmatched, "symbol", "likely_ticker") == [(" ab", "AB"), ("XY", None)]
+
+
 def test_weeks_run_from_monday_and_keep_a_null_first_open(spark):
     rows = [landed_row("A", march(4), 5.0, open=None), landed_row("A", march(10), 7.0), landed_row("A", march(25))]
     weeks = weekly_bars(bars(spark, rows))

@@ -1,5 +1,7 @@
 """Cards from captured pages: made-up crawls on the boundaries, and the sample pages against plain loops."""
 
+from pyspark.sql import functions as F
+
 from tests import plain_news
 from tests.builders import DOMAIN, article, articles, capture, card, march, pages, url
 from tests.comparing import assert_same_rows, values_of
@@ -34,6 +36,13 @@ def test_fields_are_typed_and_unreadable_ones_are_null(spark):
     ]
 
 
+def test_bytes_that_are_not_utf_8_do_not_end_the_run(spark):
+    # The damaged byte is made up for the test.
+    damaged = F.lit(card("a", title="caf?").encode().replace(b"?", b"\xe9")).cast("string")
+    found = cards.extract_cards(pages(spark, capture()).withColumn("html", damaged))
+    assert values_of(found, "title") == ["caf\N{REPLACEMENT CHARACTER}"]
+
+
 def test_each_capture_adds_only_positions_beyond_all_earlier_ones(spark):
     added = cards.new_cards(scrolled(spark, {0: 0, 1: 2, 2: 1, 5: 3, 6: 3}))
     assert values_of(added, "card_pos", "capture_seq", "seen") == [(0, 1, 0), (1, 1, 0), (2, 5, 2)]

@@ -14,6 +14,7 @@ from tickerloom.operators.ranking import exact_medians, with_rank
 from tickerloom.queries.bars_sql import TYPED_ROWS
 from tickerloom.queries.indicators_sql import DAILY_RETURN
 from tickerloom.queries.market import active_tickers_approx, return_quantiles_approx
+from tickerloom.sources import schemas
 
 
 def grouped(spark, groups: dict, kind: str):
@@ -61,6 +62,26 @@ def test_a_signal_fires_on_the_bar_that_crosses_and_never_on_flat_prices(spark):
     assert found == [("macd_down", 0.05, pytest.approx(50)), ("oversold", 0.05, pytest.approx(50))]
 
 
+def test_breadth_counts_nulls_for_neither_side(spark):
+    readings = [(1, None, None), (2, 4.0, 71.0), (2, 1.0, 70.0), (2, None, 29.0), (5, -3.0, 50.0), (5, 0.0, 50.0)]
+    rows = [dict(date=march(day), volume=2, daily_return=r, relative_strength_index=s) for day, r, s in readings]
+    days = market.breadth(frame(spark, rows, schemas.PRICES))
+    assert values_of(days, *days.columns) == [
+        (march(1), 1, 0, 0, 0, 0, None, 2, 0),
+        (march(2), 3, 2, 0, 1, 1, 2.5, 6, 2),
+        (march(5), 2, 0, 1, 0, 0, -1.5, 4, 1),
+    ]
+
+
+def test_the_deepest_drawdown_and_its_recovery(spark):
+    closes = {"BACK": [8.0, 8.0, 0.0, 2.0, 8.0, 20.0, 10.0], "DOWN": [4.0, 2.0, 2.0, 3.0], "UP": [1.0, 2.0]}
+    rows = [landed_row(ticker, march(day), c) for ticker, series in closes.items() for day, c in enumerate(series, 1)]
+    assert values_of(market.drawdowns(bars(spark, rows)), "peak_date", "trough_date", "drawdown", "recovery_date") == [
+        (march(1), march(2), -50.0, None),
+        (march(2), march(4), -75.0, march(5)),
+    ]
+
+
 def test_sample_quantiles_are_within_their_rank_error(spark, sample_folder):
     months = defaultdict(list)
     for row in sql_rows(f"SELECT * FROM ({DAILY_RETURN}) WHERE daily_return IS NOT NULL", sample_folder):

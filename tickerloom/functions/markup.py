@@ -47,8 +47,10 @@ def _read_tag(text: str | None) -> _Tag:
     name = name.lower()
     if text[0] == "/":
         return name, False, True, [], {}
+    # Read backwards, so that of repeated attributes the first one stays.
     attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in pairs[::-1]}
     selectors = [name, *(f"{name}.{token}" for token in attributes.get("class", "").split())]
+    # A final slash closes the element unless it is the end of an unquoted value.
     closes_itself = text[-1] == "/" and not (pairs and pairs[-1][3].endswith("/"))
     return name, name not in _VOID, closes_itself, selectors, attributes
 

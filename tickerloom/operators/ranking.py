@@ -8,6 +8,8 @@ running sum over them places each band, and only the distinct values of one band
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.sources.scratch import materialize
+
 # Neighbouring bands differ by a factor of about 1.001, which gives under 100,000 bands for 64-bit integers.
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -50,7 +52,8 @@ def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
         )
     )
     holds_middle = F.expr("_before < _upper AND _before + count >= _lower")
-    middle_bands = bands.where(holds_middle).drop("count")
+    # At most two rows per group. Written out they have a known size, which spares the values a shuffle.
+    middle_bands = materialize(bands.where(holds_middle).drop("count"))
     candidates = banded.join(middle_bands, [group, "_band"]).groupBy(*middle_bands.columns, value).count()
     before = F.col("_before") + _rows_before(Window.partitionBy(group, "_band").orderBy(value))
     middle = candidates.withColumn("_before", before).where(holds_middle)
