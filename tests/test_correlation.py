@@ -57,6 +57,12 @@ def test_pairs_and_groups_equal_brute_force(spark, returns, search):
     assert values_of(found, "ticker", "group_ticker", "group_size") == groups
 
 
+def test_nothing_but_copies_make_one_group(spark, returns):
+    copies = series(spark, [returns[0] * scale for scale in range(1, 51)])
+    found = correlated_groups(copies, search=Search(tile_series=10))
+    assert values_of(found, "group_ticker", "group_size") == [(name(0), 50)] * 50
+
+
 def test_no_series_give_no_rows(spark):
     assert correlated_pairs(series(spark, [])).isEmpty() and correlated_groups(series(spark, [])).isEmpty()
 

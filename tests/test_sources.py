@@ -123,6 +123,13 @@ class TestScratch:
             assert values_of(rows, "value") == [1] and len(set(shared.iterdir()) - before) == 1
         assert set(shared.iterdir()) == before
 
+    def test_a_scope_gives_back_only_what_was_made_inside_it(self, spark):
+        shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), scratch.materialize(pairs(spark, a=1))
+        before = set(shared.iterdir())
+        with scratch.scratch_scope(), scratch.staged(lasting):
+            scratch.materialize(lasting)
+        assert set(shared.iterdir()) == before and values_of(lasting, "value") == [1]
+
     def test_a_cluster_never_falls_back_on_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -89,6 +89,7 @@ def test_the_indicator_stream_goes_on_from_the_table_that_it_finds(spark, catalo
     past, fetched = history("A", stored_days), history("A", 2, march(12))
     if past:
         catalog.prices().replace(add_indicators(bars(spark, past)))
+        IndicatorStream(catalog).load_history(landed(spark, past))
     await_all([IndicatorStream(catalog).start(land(schemas.LANDED_BARS, past[-5:] + fetched))])
     assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + fetched)))
 

@@ -29,6 +29,8 @@ THRESHOLD = 0.9
 # One task compares at most about this many series with as many others.
 TILE_SERIES = 2048
 
+_PROBES = 256
+_SERIES = "ticker string, returns array<double>, hub string"
 _Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -92,7 +94,7 @@ def correlated_pairs(
         left, right, correlation = _first_found_here(tile, _links(tile, threshold))
         return pa.table({"a": tile["ticker"].take(left), "b": tile["ticker"].take(right), "r": correlation})
 
-    return _compare(series, search, pairs, "a string, b string, r double").select(
+    return _compare(_without_hub(series), search, pairs, "a string, b string, r double").select(
         F.least("a", "b").alias("ticker_a"), F.greatest("a", "b").alias("ticker_b"), F.col("r").alias("correlation")
     )
 
@@ -105,11 +107,13 @@ def correlated_groups(
 ) -> DataFrame:
     """Each ticker with the least ticker and the size of the group that chains of correlated pairs put it in.
 
-    A tile passes on only enough links to connect what it found, so a million copies of one coin give
-    about a million links rather than half a trillion. A ``miss_probability`` of 0 rules out hashing.
+    Only enough links to connect a group are kept, and the members of a dominant group are not compared
+    with each other at all. A ``miss_probability`` of 0 rules out hashing.
     """
     series = materialize(series)
-    search = search or Search.sized_for(series.count(), threshold, miss_probability)
+    count = series.count()
+    search = search or Search.sized_for(count, threshold, miss_probability)
+    series = _with_hub(series, threshold) if count > search.tile_series else _without_hub(series)
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
@@ -117,20 +121,52 @@ def correlated_groups(
         members = np.flatnonzero(roots != np.arange(tile.num_rows))
         return pa.table({"a": tile["ticker"].take(members), "b": tile["ticker"].take(roots[members])})
 
-    roots = component_roots(_compare(series, search, spanning_links, "a string, b string"))
+    hub_links = series.select("ticker", "hub").dropna()
+    roots = component_roots(_compare(series, search, spanning_links, "a string, b string").union(hub_links))
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
     grouped = series.join(roots, F.col("ticker") == F.col("node"), "left")
     grouped = grouped.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
     return grouped.join(sizes, "group_ticker", "left").select(*grouped.columns, "group_size").fillna(1)
 
 
+def _with_hub(series: DataFrame, threshold: float) -> DataFrame:
+    """Add ``hub``: one ticker of the largest group for the series shown to be connected with it, else null.
+
+    A few probes reveal which group that is. They only save work: every series without a hub is still
+    compared with all others, those with a hub included.
+    """
+    probes = series.orderBy(F.xxhash64("ticker")).limit(_PROBES).toArrow()
+    units = _unit_vectors(probes["returns"])
+    roots = _local_roots(len(units), *np.nonzero(units @ units.T >= threshold))
+    largest = int(np.bincount(roots).argmax())
+    hub, members = probes["ticker"][largest].as_py(), units[roots == largest]
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = (_unit_vectors(batch["returns"]) @ members.T >= threshold).any(axis=1)
+            yield batch.append_column("hub", pa.array([hub] * len(linked), mask=~linked))
+
+    return materialize(series.mapInArrow(attach, _SERIES))
+
+
+def _without_hub(series: DataFrame) -> DataFrame:
+    return series.withColumn("hub", F.lit(None).cast("string"))
+
+
 def _compare(series: DataFrame, search: Search, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``compare`` on every tile: two parts of a bucket, or one part against itself."""
+    """Run ``compare`` on every tile: two parts of a bucket, or one part against itself.
+
+    Series with a hub fill the last parts of their bucket, and those are not paired with each other.
+    """
     hashed = _with_signatures(series, search).select("*", F.posexplode("signatures").alias("table", "bucket"))
-    sized = with_group_totals(hashed, ["table", "bucket"], "ticker", bucket_size=(F.sum, F.lit(1)))
-    parts = F.ceil(F.col("bucket_size") / search.tile_series)
-    placed = sized.withColumn("part", F.pmod(F.hash("ticker"), parts))
-    copies = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+    is_loose = F.col("hub").isNull()
+    sizes = {"loose": (F.sum, is_loose.cast("int")), "attached": (F.sum, (~is_loose).cast("int"))}
+    sized = with_group_totals(hashed, ["table", "bucket"], "ticker", **sizes)
+    loose_parts, attached_parts = (F.ceil(F.col(name) / search.tile_series) for name in sizes)
+    lot = F.hash("ticker")
+    part = F.when(is_loose, F.pmod(lot, loose_parts)).otherwise(loose_parts + F.pmod(lot, attached_parts))
+    partners = F.sequence(F.lit(0), F.when(is_loose, loose_parts + attached_parts).otherwise(loose_parts) - 1)
+    copies = sized.where(F.col("loose") > 0).withColumns({"part": part, "partner": F.explode(partners)})
     tiles = copies.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     return tiles.groupBy("table", "bucket", "low", "high").applyInArrow(compare, schema)
 
@@ -148,7 +184,7 @@ def _with_signatures(series: DataFrame, search: Search) -> DataFrame:
             buckets = sides @ (1 << np.arange(search.planes))
             yield batch.append_column("signatures", pa.array(list(buckets), pa.list_(pa.int64())))
 
-    return materialize(series.mapInArrow(sign, "ticker string, returns array<double>, signatures array<bigint>"))
+    return materialize(series.mapInArrow(sign, f"{_SERIES}, signatures array<bigint>"))
 
 
 def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:

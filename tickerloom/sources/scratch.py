@@ -7,12 +7,15 @@ only ones that the library ever removes.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources import files, formats
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on the machine's own disk."""
@@ -30,9 +33,19 @@ def new_folder(spark: SparkSession) -> str:
     file_system, location = files.resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (scope := _scope.get()) is not None:
+        scope.callback(_remove_own, spark, path)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back all folders made within the block when it ends, for applications that never exit."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the result, for a plan that reads them more than once.
 
@@ -48,9 +61,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written_to(rows, folder)
     finally:
-        file_system, location = files.resolve(rows.sparkSession, folder)
+        _remove_own(rows.sparkSession, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`new_folder` made in this run."""
+    file_system, location = files.resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
         file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
 
 
 def _written_to(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom.sources import files, formats
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import staged
 
 
 class Table(ABC):
@@ -52,7 +52,8 @@ class Table(ABC):
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of the stored ones that have their keys."""
-        self.replace(_merged(self.read(), materialize(rows.select(self.schema.names)), self.keys))
+        with staged(rows.select(self.schema.names)) as changes:
+            self.replace(_merged(self.read(), changes, self.keys))
 
 
 class _Write(NamedTuple):

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.sources.scratch import scratch_scope
+
 
 def start_stream(
     rows: DataFrame,
@@ -22,7 +24,8 @@ def start_stream(
     def labelled(batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so it tells this stream's batch 0 from any other's.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{query_id}-{batch_id}")
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -45,8 +45,8 @@ class IndicatorStream:
         self.checkpoint = catalog.checkpoint("indicators")
 
     def load_history(self, landed: DataFrame) -> None:
-        """Take whole histories as the first delivery into an empty table, unless the stream has begun already."""
-        if self.tails.version() is None:
+        """Take whole histories as the first delivery, unless the table or the stream has been started already."""
+        if self.prices.version() is None and self.tails.version() is None:
             self.prices.append_once(add_indicators(clean_bars(landed)), "history")
 
     def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
