@@ -1,7 +1,11 @@
 """The column expressions. The broken dates, numbers and documents here are made up for the test."""
 
+import json
 import math
+import re
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta, timezone
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
@@ -28,6 +32,17 @@ def test_leading_day_takes_only_padded_valid_days(spark):
     assert_maps(spark, dates.leading_day, dict.fromkeys(texts))
 
 
+def test_leading_day_agrees_with_python_when_any_two_characters_are_changed(spark):
+    def plain_day(written):
+        with suppress(ValueError):
+            return date.fromisoformat(written) if re.fullmatch(r"\d{4}-\d\d-\d\d", written) else None
+
+    valid, texts = "2024-02-10", set()
+    for (i, j), (first, second) in product(combinations(range(10), 2), product("039-+ T\t:é", repeat=2)):
+        texts.add(valid[:i] + first + valid[i + 1 : j] + second + valid[j + 1 :])
+    assert_maps(spark, dates.leading_day, {written: plain_day(written) for written in texts})
+
+
 def test_whole_day_needs_no_padding_but_allows_nothing_else(spark):
     bad = [None, "", "2024-03-09 ", "2024-03-09\n", "2024-03-09T00:00", "24-3-9", "2023-2-29", "14/07/2021"]
     assert_maps(spark, dates.whole_day, {"2024-3-9": march(9), "2024-03-09": march(9), **dict.fromkeys(bad)})
@@ -90,6 +105,19 @@ def test_a_document_must_be_wholly_valid_json_of_its_shape(spark):
     assert_maps(spark, lambda value: json_values.parse_document(value, "struct<a: int>")["a"], expected)
 
 
+def test_a_document_is_readable_exactly_when_python_can_read_it(spark):
+    def plain_value(document):
+        with suppress(ValueError):
+            return json.loads(document).get("a")
+
+    valid = '{"b": [1.5, -20, true, {"c": null}], "a": "x\\n", "d": "y"}'
+    edits = product(range(len(valid) + 1), (0, 1), ["", *',:"{}[]0e\\\n '])
+    texts = {valid[:i] + added + valid[i + cut :] for i, cut, added in edits}
+    texts |= {valid[:i] for i in range(len(valid))}
+    expected = {document: plain_value(document) for document in texts}
+    assert_maps(spark, lambda value: json_values.parse_document(value, "struct<a: string>")["a"], expected)
+
+
 def test_json_values_are_never_converted(spark):
     def reading(accessor):
         return lambda value: accessor(F.parse_json(value))
