@@ -111,6 +111,13 @@ def test_a_daily_run_shuffles_the_stored_bars_once(spark, folder, catalog):
     assert "Exchange" not in explained(ends).partition("Union")[0]
 
 
+def test_a_few_articles_are_checked_against_the_store_without_shuffling_it(spark, folder, catalog):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = Landing(spark, folder).stored_news()
+    plan = explained(catalog.articles(stored).unstored(materialize(stored.limit(5))))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan.rpartition("Exchange hashpartitioning")[2])
+
+
 def test_the_generated_indicator_code_is_small_enough_to_be_compiled(spark, folder):
     bars = materialize(clean_bars(Landing(spark, folder).raw_bars()).selectExpr("*", "volume > 0 AS is_new"))
     ends = materialize(indicators.with_state(bars, "is_new"))

@@ -5,12 +5,22 @@ from datetime import date
 import pytest
 
 from tests.builders import NOON, Stop, as_bars, at, bars, history, landed, march, stop, universe_of
-from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators.indicators import add_indicators
 from tickerloom.operators.screening import Screens
-from tickerloom.plans.prices import add_new_tickers, apply_corrections, backfill, catch_up, daily_update, restate_prices
+from tickerloom.plans.prices import (
+    add_new_tickers,
+    apply_corrections,
+    backfill,
+    catch_up,
+    daily_update,
+    restate_prices,
+    run_chain,
+)
 from tickerloom.plans.tails import Tails
+from tickerloom.queries.prices_sql import CHAINED_PRICES
+from tickerloom.sources.landing import Landing
 
 SCREENS = Screens(min_rows=40)
 GAP_DAY = "2024-03-01"
@@ -187,3 +197,12 @@ def test_corrections_restate_everything_from_the_first_change(spark, tables):
     merged = {(row["symbol"], row["date"]): row for row in STORED + correction + late}
     assert_same_rows(prices.read(), with_indicators(as_bars(list(merged.values()))))
     assert apply_corrections(fetched, prices).isEmpty()
+
+
+def test_a_chain_stopped_between_its_jobs_ends_with_the_same_table(spark, catalog, data_root, monkeypatch):
+    landing = Landing(spark, str(data_root / "sf0.001"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("tickerloom.plans.prices.daily_update", lambda *arguments, **options: stop())
+        run_chain(landing, catalog, NOON, at(18))
+    run_chain(landing, catalog, NOON, at(18))
+    assert_matches_sql(catalog.prices().read(), f"SELECT * EXCLUDE (loaded_by) FROM ({CHAINED_PRICES})", landing.folder)

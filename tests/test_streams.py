@@ -29,6 +29,7 @@ from tests.comparing import assert_same_rows, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators.cards import Site
 from tickerloom.operators.indicators import add_indicators
+from tickerloom.session import SETTINGS
 from tickerloom.sources import schemas
 from tickerloom.sources.formats import stream_files
 from tickerloom.streaming.batches import await_all
@@ -105,6 +106,31 @@ def test_the_live_snapshot_takes_the_latest_fetch_of_the_newest_days(catalog, la
     assert_same_rows(catalog.live_snapshot().read().drop("fetched_at"), expected)
 
 
+def test_a_running_stream_follows_csv_files_as_they_land(spark, catalog, tmp_path):
+    folder = tmp_path / "fetches"
+    folder.mkdir()
+
+    def land_csv(day):
+        # Written under a hidden name first, so that the stream never sees half a file.
+        row = f"2024-03-{day},A,7,{day}.5,30,1,2024-03-{day}T06:00:00Z"
+        (folder / ".partial").write_text(f"date,symbol,volume,close,high,low,fetched_at\n{row}\n")
+        (folder / ".partial").rename(folder / f"{day}.csv")
+
+    land_csv(11)
+    fetches = stream_files(spark, str(folder), schemas.LANDED_BARS, "csv")
+    query = start_snapshot_stream(fetches, catalog.live_snapshot(), catalog.checkpoint("snapshot"), "1 second")
+    try:
+        query.processAllAvailable()
+        land_csv(12)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(catalog.live_snapshot().read(), "date", "open", "close", "fetched_at") == [
+        (march(11), None, 11.5, at(11, 6)),
+        (march(12), None, 12.5, at(12, 6)),
+    ]
+
+
 def test_articles_are_stored_once_although_a_stop_repeats_their_messages(spark, catalog, land):
     stored, site = articles(spark, article("1", "known", title="stored")), Site(card_cap=3)
 
@@ -149,7 +175,18 @@ def test_the_work_list_counts_each_message_once_across_a_stop(catalog, land):
     assert values_of(catalog.rejected_messages().read(), "topic_offset") == [6, 8]
 
 
-def test_crawl_progress_counts_repeated_and_late_captures_once(catalog, land):
+@pytest.fixture
+def rocks_db(spark):
+    """The state store that the command line chooses."""
+    settings = {key: value for key, value in SETTINGS.items() if "stateStore" in key}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_crawl_progress_counts_repeated_and_late_captures_once(catalog, land, rocks_db):
     early = capture(card("a", march(2)), card(None, march(1)), time=at(4, 9, 5))
     later = capture(tag="Other", time=at(9, 10))
     late = capture(card("a"), card("b", "soon"), card("b"), seq=1, time=at(4, 9, 59))

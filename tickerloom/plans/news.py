@@ -69,7 +69,7 @@ def ingest_by_day(
 
 def announce_and_store(articles: DataFrame, store: Table, topic: Table) -> DataFrame:
     """Send a message for each article whose URL is not stored, then append those articles and return them."""
-    with staged(store.unstored(articles)) as unseen:
+    with staged(articles) as listed, staged(store.unstored(listed)) as unseen:
         topic.append(encode_messages(unseen))
         return store.append(unseen)
 

@@ -42,13 +42,18 @@ class Table(ABC):
         return None
 
     def unstored(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks."""
-        stored_keys = self.read().select(self.keys).distinct()
-        return rows.join(stored_keys, self.keys, "left_anti").select(rows.columns)
+        """Those of ``rows`` whose key the table lacks.
+
+        ``rows`` is read twice, so stage it. Its size is then known, and if it is small the table's keys
+        are filtered by it instead of being shuffled.
+        """
+        known = self.read().select(self.keys).join(rows, self.keys, "left_semi").distinct()
+        return rows.join(known, self.keys, "left_anti").select(rows.columns)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add a batch of new keys so that repeating the call with the same ``label`` adds nothing."""
-        self.append(self.unstored(rows))
+        with staged(rows) as offered:
+            self.append(self.unstored(offered))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of the stored ones that have their keys."""
