@@ -43,6 +43,16 @@ def with_group_totals(
     return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which any share of ``rows`` may have the same key, whatever the session's settings.
+
+    A key's rows are split by a hash of ``member``. Its few rows in ``lookup`` are copied to just the parts that exist.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def computed_once(value: Column) -> Column:
     """A costly expression for ``withColumn`` that later filters must not evaluate again.
 

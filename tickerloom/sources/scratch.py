@@ -6,7 +6,7 @@ only ones that the library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file:{tempfile.gettempdir()}"
 
@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(rows, new_folder(rows.sparkSession))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and give back the space of everything it materialized on the way."""
+    folder = new_folder(spark)
+    with scratch_scope():
+        return _written_to(compute(), folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the space is given back when the block ends."""
