@@ -101,6 +101,7 @@ def test_csv_cells(spark):
 def test_a_document_must_be_wholly_valid_json_of_its_shape(spark):
     bad = [None, "", "ping", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]']
     bad += ["{'a': 1}", '{"a": 1, "b": NaN}', '{"a": 1, "b": [tru]}', '{"a": 1,}', '{"a": 1}]}', "null"]
+    bad += ['{"a": 1},null]} junk', '{"a": 1}],"b":[]}} junk', '{"a": 1}],"b":[', '],"text":[{"a": 1}']
     expected = {' {"b": [], "a": 1}\n': 1, **dict.fromkeys(bad)}
     assert_maps(spark, lambda value: json_values.parse_document(value, "struct<a: int>")["a"], expected)
 

@@ -63,6 +63,16 @@ def test_an_unclosed_element_ends_with_its_parent():
     assert only_card(html)["summary"] == "in here"
 
 
+def test_a_number_of_any_length_is_one_character():
+    title = f"a&#{'9' * 5000};b&#{'0' * 5000}65;"
+    assert only_card(card(title, title=title)).items() >= {"href": "/news/a\ufffdbA", "title": "a\ufffdbA"}.items()
+
+
+def test_a_bare_ampersand_in_a_link_stays():
+    found = only_card(card("x?a=1&region=eu&currency=usd&copy=1&amp;b=&eacute;&#38;&reg/&notit;", title="&region"))
+    assert found["href"] == "/news/x?a=1&region=eu&currency=usd&copy=1&b=é&®/&notit;" and found["title"] == "®ion"
+
+
 def test_the_author_is_the_first_link_inside_the_first_byline():
     byline = '<p class="post-card-inline__author">by <a href="/one">One</a> and <a href="/two">Two</a></p>'
     assert only_card(f'{OPEN_CARD}<a href="/before">Before</a>{byline}')["author_href"] == "/one"

@@ -16,6 +16,12 @@ def answer(*quotes):
     return {"newly_listed": 3, universe.SCREENER: {"quotes": entries}}
 
 
+def test_a_number_of_any_length_costs_no_other_field(spark):
+    quotes = answer({"symbol": "A", "marketCap": 10**1200, "longName": '"' + "9" * 1200}, {"marketCap": 5})
+    found = values_of(universe.screener_quotes(payloads(spark, quotes)), "pos", "coin_full_name", "market_cap")
+    assert found == [(0, '"' + "9" * 1200, None), (1, None, 5)]
+
+
 def test_an_odd_entry_or_field_costs_no_other(spark):
     odd = answer({"symbol": "A", "marketCap": {}, "shortName": "é"}, None, 7, {"marketCap": 5}, "A")
     quotes = universe.screener_quotes(payloads(spark, odd), limit=4)

@@ -4,6 +4,8 @@ Fields whose type the sender does not keep to are declared as ``variant`` and re
 here, so that one odd value costs neither its neighbours nor its document.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,17 +14,24 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# A JSON string, to be left alone, or the first 100 digits of a longer run outside one.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|(\d{100})\d++'
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """The text as a value of type ``schema``; null unless all of it is one JSON value of that shape."""
-    # from_json stops at the end of the first value and ignores what follows. As the first of two array
-    # items the text must be consumed whole for the parse to succeed.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, broken string", _STRICT)
+    # The parser gives up on a number of over 1,000 digits. Cut to 100, it is still too long for an integer.
+    shortened = F.when(text.rlike(r"\d{101}"), F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2")).otherwise(text)
+    # from_json stops at the end of the first value and ignores what follows. So the text is wrapped, and counts only
+    # if it is the one item before a key that no sender can know.
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"parts":{"text":['), shortened, F.lit(f'],"{marker}":[]}}}}'))
+    parsed = F.from_json(wrapped, f"parts map<string, array<{schema}>>, broken string", _STRICT)
 
     def document(result: Column) -> Column:
-        return F.when(result["broken"].isNull() & (F.size(result["items"]) == 2), F.get(result["items"], 0))
+        keys, items = F.map_keys(result["parts"]), result["parts"]["text"]
+        is_whole = (F.size(keys) == 2) & (F.get(keys, 1) == marker) & (F.size(items) == 1)
+        return F.when(result["broken"].isNull() & is_whole, F.get(items, 0))
 
     # Going through a one-item array parses the text once, though the result is looked at three times.
     return F.get(F.transform(F.array(parsed), document), 0)

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 
 # The element name and class token by which a listing page marks a card and each of its parts.
 CARD = "article.post-card-inline"
@@ -34,12 +35,29 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
+_NAMED_ENTITY = re.compile(r"&([A-Za-z0-9]++[;=]?)")
 
 # An element's name, whether the tag opens it and closes it, the selectors that it matches, its attributes.
 _Tag = tuple[str, bool, bool, list[str], dict[str, str]]
 RawCard = tuple[str | None, ...]
 
 
+def decode_text(text: str) -> str:
+    """The text with its entities decoded. A number beyond Unicode, however long, becomes U+FFFD."""
+    return unescape(shorten_numeric_entities(text)) if "&" in text else text
+
+
+def shorten_numeric_entities(text: str) -> str:
+    """The same characters in at most eight digits each, since Python refuses to convert thousands."""
+    return _LONG_NUMBER.sub(lambda match: f"&#{match[1].lstrip('0')[:8] or 0}", text)
+
+
+def _decode_attribute(value: str) -> str:
+    """In an attribute only a whole name is an entity, and not before ``=``, so ``?a=1&region=eu`` stays as it is."""
+    return decode_text(_NAMED_ENTITY.sub(lambda match: match[0] if match[1] in html5 else f"&amp;{match[1]}", value))
+
+
 def _read_tag(text: str | None) -> _Tag:
     if text is None:
         return "", False, False, [], {}
@@ -48,7 +66,7 @@ def _read_tag(text: str | None) -> _Tag:
     if text[0] == "/":
         return name, False, True, [], {}
     # Read backwards, so that of repeated attributes the first one stays.
-    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in pairs[::-1]}
+    attributes = {key.lower(): _decode_attribute("".join(value)) for key, *value in pairs[::-1]}
     selectors = [name, *(f"{name}.{token}" for token in attributes.get("class", "").split())]
     # A final slash closes the element unless it is the end of an unquoted value.
     closes_itself = text[-1] == "/" and not (pairs and pairs[-1][3].endswith("/"))
@@ -88,7 +106,7 @@ class _Page:
         return starts[following] if following < len(starts) and starts[following] < self.ends[parent] else None
 
     def text(self, element: int | None) -> str | None:
-        return None if element is None else "".join(map(unescape, self.texts[element : self.ends[element]]))
+        return None if element is None else "".join(map(decode_text, self.texts[element : self.ends[element]]))
 
     def attribute(self, element: int | None, name: str) -> str | None:
         return None if element is None else self.tags[element][-1].get(name)
