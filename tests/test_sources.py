@@ -6,15 +6,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tests.builders import article, articles, at, bars, frame, landed_row, march
+from tests.builders import article, articles, at, bars, frame, landed_row, march, session_settings
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tickerloom.sources import formats, schemas, scratch
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.connectors import DocumentCollection, RelationalTable, as_topic_messages
-from tickerloom.sources.tables import FolderTable
+from tickerloom.sources.tables import FolderTable, Partition
 
 PAIRS = StructType().add("key", "string").add("value", "long")
 
@@ -38,7 +40,7 @@ class TestFormats:
         numbers = {"open": None, "high": 1e300, "low": 5e-324, "volume": 2**63 - 1, "adjclose": 0.1 + 0.2}
         written = bars(spark, [landed_row(name, march(9), **numbers) for name in names])
         formats.write_files(written, str(tmp_path / "out"), "csv")
-        read_back = formats.read_files(spark, str(tmp_path / "out"), schemas.BARS, "csv")
+        read_back = formats.read_written(spark, str(tmp_path / "out"), schemas.BARS, "csv")
         assert values_of(read_back, *written.columns) == values_of(written, *written.columns)
 
     def test_csv_is_bound_by_name_and_bad_cells_are_null(self, spark, tmp_path):
@@ -50,6 +52,18 @@ class TestFormats:
             ("A", march(9), None, 12, None),
         ]
 
+    def test_each_price_file_is_read_by_its_own_header_and_a_stray_quote_costs_one_cell(self, spark, tmp_path):
+        # The stray quote is made up for the test.
+        good = [f"A,2024-03-09,{close}" for close in range(300)]
+        (tmp_path / "a.csv").write_text("\n".join(["symbol,date,close", 'A,2024-03-09,"1.5', *good]))
+        (tmp_path / "b.csv").write_text('\ufeffclose,note,ticker\n7,"x,y",B\n')
+        (tmp_path / "empty.csv").touch()
+        wide = formats.with_further_columns(spark, str(tmp_path), schemas.LANDED_BARS, "csv")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            found = values_of(formats.read_files(spark, str(tmp_path), wide, "csv"), "symbol", "close", "note")
+        assert wide.names == [*schemas.LANDED_BARS.names, "note"]
+        assert found == [*(("A", close, None) for close in [None, *range(300)]), ("B", 7, "x,y")]
+
     def test_json_keeps_microseconds_and_leaves_out_absent_fields(self, spark, tmp_path):
         collected = datetime(2024, 3, 3, 1, 2, 3, 456789, tzinfo=UTC)
         written = articles(spark, article("1", "a", collected, title="", source_article_description="\n é📈 "))
@@ -104,6 +118,28 @@ class TestFolderTable:
         assert content(table) == [("own0", 0), ("own1", 1), ("own2", 2), ("own3", 3), ("shared", 3)]
         assert len(table.superseded()) == 2
 
+    def test_small_upserts_never_rewrite_a_large_table(self, spark, table):
+        table.MAX_PENDING_UPSERTS = 2
+        table.upsert(spark.range(5000).selectExpr("sha1(string(id)) AS key", "id AS value"))
+        for value in range(4):
+            table.upsert(pairs(spark, shared=-value))
+        assert table.superseded() == [] and len(content(table)) == 5001 and content(table)[-1] == ("shared", -3)
+
+    def test_a_widened_table_keeps_its_rows_and_remembers_its_columns(self, spark, table):
+        table.replace(pairs(spark, a=1))
+        table.widen([StructField("a note", StringType()), PAIRS["value"]])
+        table.append(pairs(spark, b=2).withColumn("a note", F.lit("new")))
+        reopened = FolderTable(spark, table.path, PAIRS, ["key"])
+        reopened.append(pairs(spark, c=3))
+        assert values_of(reopened.read(), "key", "`a note`") == [("a", None), ("b", "new"), ("c", None)]
+
+    @pytest.mark.parametrize("written", [[], [Partition.by_hash("key", 3)], [Partition.by_hash("key", 5)]])
+    def test_no_row_is_missed_whatever_layout_a_folder_was_written_in(self, spark, table, written):
+        table.partitions = written
+        table.replace(pairs(spark, **dict.fromkeys("abcdefgh", 1)))
+        table.partitions = [Partition.by_hash("key", 5)]
+        assert values_of(table.unstored(pairs(spark, a=2, h=2, z=2)), "key") == ["z"]
+
     def test_initial_rows_last_until_the_first_replace(self, spark, table):
         table.initial = pairs(spark, a=1, b=1)
         table.upsert(pairs(spark, b=2))
@@ -130,8 +166,9 @@ class TestScratch:
             scratch.materialize(lasting)
         assert set(shared.iterdir()) == before and values_of(lasting, "value") == [1]
 
-    def test_a_cluster_never_falls_back_on_a_local_folder(self):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_a_cluster_never_falls_back_on_a_local_folder(self, master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -139,14 +176,42 @@ class TestScratch:
 class TestConnectors:
     """No outside system runs here, so Spark's own ORC and JSON sources stand in for the connectors."""
 
-    def test_a_relational_table_supports_every_write(self, spark, tmp_path):
+    def test_a_relational_table_is_never_written_by_a_read_or_overwritten_by_an_upsert(self, spark, tmp_path):
         table = RelationalTable(spark, "orc", {"path": str(tmp_path / "pairs")}, PAIRS, ["key"])
-        assert content(table) == []
+        assert content(table) == [] and not (tmp_path / "pairs").exists()
         table.replace(pairs(spark, a=1))
         table.append_once(pairs(spark, b=2), "batch")
         table.append_once(pairs(spark, b=2), "batch")
-        table.upsert(pairs(spark, a=3))
-        assert content(table) == [("a", 3), ("b", 2)]
+        table.upsert(pairs(spark, c=3))
+        with pytest.raises(NotImplementedError):
+            table.upsert(pairs(spark, a=4, d=4))
+        assert content(table) == [("a", 1), ("b", 2), ("c", 3)]
+
+    def test_only_a_missing_table_reads_as_empty(self, spark, monkeypatch):
+        def failing(state):
+            def load(reader):
+                cause = spark._jvm.java.sql.SQLException("made up", state)
+                raise Py4JJavaError("made up", spark._jvm.java.lang.RuntimeException(cause))
+
+            return load
+
+        table = RelationalTable(spark, "jdbc", {}, PAIRS, ["key"])
+        monkeypatch.setattr(DataFrameReader, "load", failing("42P01"))
+        assert content(table) == []
+        monkeypatch.setattr(DataFrameReader, "load", failing("08001"))
+        with pytest.raises(Py4JJavaError):
+            table.read()
+
+    def test_a_collection_is_sent_only_the_changed_documents(self, spark, monkeypatch):
+        sent, save = [], DataFrameWriter.save
+
+        def record(writer, path=None, **options):
+            return save(writer, path, **options) if path else sent.append((values_of(writer._df, "key"), options))
+
+        monkeypatch.setattr(DataFrameWriter, "save", record)
+        DocumentCollection(spark, "mongodb", {}, PAIRS, ["key"]).upsert(pairs(spark, a=1))
+        options = {"mode": "append", "operationType": "replace", "idFieldList": "key", "upsertDocument": "true"}
+        assert sent == [(["a"], options)]
 
     def test_a_collection_has_fields_that_no_document_has(self, spark, tmp_path):
         table = DocumentCollection(spark, "json", {"path": str(tmp_path / "pairs")}, PAIRS, ["key"])

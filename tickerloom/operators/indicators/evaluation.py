@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from tickerloom.operators.indicators.definitions import ALL, MEASURES, Indicator, Total
 from tickerloom.operators.indicators.rolling import Rolling, with_rolling
 from tickerloom.operators.indicators.smoothing import BAR_NUMBER, IS_FIRST, Average, with_averages
+from tickerloom.operators.rows import quoted
 
 STATE = "indicator_state"
 LATER_BARS = "later_bars"
@@ -34,7 +35,7 @@ class BarColumns:
     @property
     def window(self) -> str:
         """SQL for the window of each series in date order."""
-        return f"PARTITION BY {', '.join(_quoted(self.series))} ORDER BY `{self.date}`"
+        return f"PARTITION BY {', '.join(quoted(self.series))} ORDER BY `{self.date}`"
 
 
 def add_indicators(
@@ -54,7 +55,7 @@ def add_indicators(
     rows = _plus(rows, [indicator.sql for indicator in windowed])
     rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(windowed)], _inputs(indicators, Average), columns)
     values = [indicator.sql if indicator.is_recursive else f"`{indicator.name}`" for indicator in indicators]
-    return rows.selectExpr(*_quoted(kept), *values)
+    return rows.selectExpr(*quoted(kept), *values)
 
 
 def indicators_where(
@@ -109,7 +110,7 @@ def with_state(
     rows = _with_totals(_plus(rows, _measures(indicators, columns)), totals, columns)
     kept = [*(name for name in bars.columns if name != STATE), LATER_BARS, _FEEDS_WANTED]
     rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(totals)], averages, columns, only="_needed")
-    return rows.selectExpr(*_quoted(kept), f"struct({', '.join([BAR_NUMBER, *carried])}) AS {STATE}")
+    return rows.selectExpr(*quoted(kept), f"struct({', '.join([BAR_NUMBER, *carried])}) AS {STATE}")
 
 
 def from_state(
@@ -122,7 +123,7 @@ def from_state(
     rows = _plus(_plus(rows, _previous_prices(ends, columns)), _measures(indicators, columns))
     rows = with_rolling(rows, columns.window, _inputs(indicators, Rolling))
     values = [f"`{indicator.name}`" if indicator.is_recursive else indicator.sql for indicator in indicators]
-    return rows.where(f"`{wanted}`").selectExpr(*_quoted(kept), *values)
+    return rows.where(f"`{wanted}`").selectExpr(*quoted(kept), *values)
 
 
 def state_type(indicators: Sequence[Indicator] = ALL) -> StructType:
@@ -174,9 +175,9 @@ def _smoothed(
 ) -> DataFrame:
     """The ``kept`` columns and the averages. Nothing else is sent to Python or back."""
     if not averages:
-        return (rows.where(only) if only else rows).selectExpr(_quoted(kept))
+        return (rows.where(only) if only else rows).selectExpr(quoted(kept))
     read = {IS_FIRST, only, *(a.resumed for a in averages), *(s for a in averages for s in a.sources)}
-    sent = rows.selectExpr(_quoted(name for name in rows.columns if name in kept or name in read))
+    sent = rows.selectExpr(quoted(name for name in rows.columns if name in kept or name in read))
     # The windows have left the rows in this order already, so stating it costs no second sort.
     ordered = sent.sortWithinPartitions(*columns.series, columns.date)
     return with_averages(ordered, averages, kept + _names(averages), only)
@@ -201,7 +202,3 @@ def _plus(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
 
 def _names(named: Iterable[Indicator | Total | Average]) -> list[str]:
     return [item.name for item in named]
-
-
-def _quoted(names: Iterable[str]) -> list[str]:
-    return [f"`{name}`" for name in names]

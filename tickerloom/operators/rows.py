@@ -1,6 +1,6 @@
 """General helpers for groups of any size, and for control over where and how often rows are parsed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _SALTS = 4096
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as they must be written in SQL."""
+    return [f"`{name}`" for name in names]
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, a list of columns or SQL terms. Null is least.
 
@@ -23,9 +28,9 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
+    others = quoted(name for name in rows.columns if name not in (*keys, *order))
     chosen = rows.groupBy(*keys).agg(F.expr(f"{aggregate}(struct({', '.join([*order, *others])})) AS _row"))
-    return chosen.selectExpr([name if name in keys else f"_row.{name}" for name in rows.columns])
+    return chosen.selectExpr([name if name in keys else f"_row.`{name}`" for name in rows.columns])
 
 
 def with_group_totals(
@@ -43,14 +48,20 @@ def with_group_totals(
     return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], member: str | Column, how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which any share of ``rows`` may have the same key, whatever the session's settings.
 
     A key's rows are split by a hash of ``member``. Its few rows in ``lookup`` are copied to just the parts that exist.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = _salted(rows, member)
+    matches = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt")).join(lookup, list(keys))
+    return salted.join(matches.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, member: str | Column) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS).cast("short"))
 
 
 def computed_once(value: Column) -> Column:

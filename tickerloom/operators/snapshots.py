@@ -4,14 +4,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tickerloom.functions.dates import SECONDS_PER_HOUR, as_utc, utc_day, utc_midnight
-from tickerloom.functions.text import csv_cells
 from tickerloom.operators.bars import usable_rows
 from tickerloom.operators.rows import greatest_per_key, spread
 from tickerloom.sources import schemas
-from tickerloom.sources.formats import header_names, typed_cell
+from tickerloom.sources.formats import csv_rows
 
 # For how many hours from its last day's midnight a snapshot is fresh, on most days and on Sundays.
 FRESH_HOURS = 23
@@ -26,24 +24,8 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
     """
     finished = files.where("finished")
     newest = finished.agg(F.max("written_at")).scalar()
-    split = spread(finished).select(
-        "path",
-        "written_at",
-        (F.col("written_at") == newest).alias("is_current"),
-        F.split("csv_text", r"\r?\n").alias("lines"),
-    )
-    file_columns = ["path", "written_at", "is_current"]
-
-    def position(field: StructField) -> Column:
-        found = (F.nullifzero(F.array_position("header", name)) for name in header_names(field))
-        return (F.coalesce(*found) - 1).cast("int").alias(f"{field.name}_at")
-
-    lines = split.withColumn("header", csv_cells(F.get("lines", 0))).select(
-        *file_columns, *map(position, schemas.BARS), F.slice("lines", 2, F.size("lines")).alias("body")
-    )
-    rows = lines.withColumn("cells", F.explode(F.transform(F.array_remove("body", ""), csv_cells)))
-    cells = (typed_cell(F.expr(f"nullif(get(cells, {field.name}_at), '')"), field) for field in schemas.BARS)
-    return rows.select(*file_columns, *cells)
+    is_current = (F.col("written_at") == newest).alias("is_current")
+    return csv_rows(spread(finished).select("path", "written_at", is_current, "csv_text"), "csv_text", schemas.BARS)
 
 
 def current_snapshot(files: DataFrame) -> DataFrame:

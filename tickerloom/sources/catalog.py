@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tickerloom.sources import files, schemas
 from tickerloom.sources.connectors import ConnectorTable, DocumentCollection, RelationalTable
 from tickerloom.sources.scratch import new_folder
-from tickerloom.sources.tables import FolderTable, Table
+from tickerloom.sources.tables import FolderTable, IndexedTable, Partition, Table
 
 _BAR_KEY = ("ticker", "date")
 
@@ -21,6 +21,9 @@ class Catalog:
     Given connector options, the universe and prices live in a database instead (``jdbc``), the articles
     in a document store (``mongodb``) and the messages on a broker (``kafka``). Where a method takes
     ``initial``, a folder table starts from those rows; see :class:`FolderTable`.
+
+    Prices are laid out in ``buckets`` by ticker and then by year, and the index of the articles in as many by URL.
+    More buckets let a job for a few tickers read less. The number may be changed; it applies from the next rewrite.
     """
 
     spark: SparkSession
@@ -28,6 +31,7 @@ class Catalog:
     jdbc: Mapping[str, str] | None = None
     mongodb: Mapping[str, str] | None = None
     kafka: Mapping[str, str] | None = None
+    buckets: int = 8
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Catalog":
@@ -40,7 +44,20 @@ class Catalog:
 
     def prices(self) -> Table:
         """Daily bars with their 15 indicators."""
-        return self._relational("ticker_data", schemas.PRICES, _BAR_KEY)
+        layout = [Partition.by_hash("ticker", self.buckets), Partition("bar_year", "date", "year(date)")]
+        return self._relational("ticker_data", schemas.PRICES, _BAR_KEY, layout)
+
+    def listings(self) -> FolderTable:
+        """The names under which the screener listed each ticker on each refresh day."""
+        return self.folder("universe_listings", schemas.LISTINGS, ["ticker", "refresh_day"])
+
+    def universe_history(self) -> FolderTable:
+        """The spells in which each ticker was listed under the same names."""
+        return self.folder("universe_history", schemas.UNIVERSE_HISTORY, ["ticker", "valid_from"])
+
+    def market_index(self) -> Table:
+        """The daily index of the screened tickers, weighted by market cap."""
+        return self._relational("market_cap_index", schemas.MARKET_INDEX, ["date"])
 
     def snapshot(self, initial: DataFrame | None = None) -> Table:
         """The newest bars of the tracked tickers as CSV: the daily job's memory between runs."""
@@ -61,7 +78,9 @@ class Catalog:
     def articles(self, initial: DataFrame | None = None) -> Table:
         """The article store: JSON documents that leave out absent fields."""
         if self.mongodb is None:
-            return self.folder("news", schemas.ARTICLES, ["news_url"], "json", initial)
+            layout = [Partition.by_hash("news_url", self.buckets)]
+            index = self.folder("news_index", schemas.ARTICLE_INDEX, ["news_url"], "parquet", initial, layout)
+            return IndexedTable(files.join(self.root, "news"), schemas.ARTICLES, index)
         options = {"collection": "news", "ignoreNullValues": "true", **self.mongodb}
         return DocumentCollection(self.spark, "mongodb", options, schemas.ARTICLES, ["news_url"])
 
@@ -103,13 +122,16 @@ class Catalog:
         keys: Sequence[str] = (),
         file_format: str = "parquet",
         initial: DataFrame | None = None,
+        partitions: Sequence[Partition] = (),
     ) -> FolderTable:
         """The folder table ``name``."""
-        return FolderTable(self.spark, files.join(self.root, name), schema, keys, file_format, initial)
+        return FolderTable(self.spark, files.join(self.root, name), schema, keys, file_format, initial, partitions)
 
-    def _relational(self, name: str, schema: StructType, keys: Sequence[str]) -> Table:
+    def _relational(
+        self, name: str, schema: StructType, keys: Sequence[str], partitions: Sequence[Partition] = ()
+    ) -> Table:
         if self.jdbc is None:
-            return self.folder(name, schema, keys)
+            return self.folder(name, schema, keys, partitions=partitions)
         shared = {key: value for key, value in self.jdbc.items() if not isinstance(value, Mapping)}
         options = {"dbtable": name, **shared, **self.jdbc.get(name, {})}
         return RelationalTable(self.spark, "jdbc", options, schema, keys)

@@ -3,8 +3,10 @@
 The options are handed to the connector unchanged, and its jar must be on the class path.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,9 @@ from pyspark.sql.types import StructType
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import Table
 
+# The SQLSTATE codes for a table that does not exist: in PostgreSQL, in MySQL and ODBC, and in Spark's file sources.
+_NO_SUCH_TABLE = frozenset({"42P01", "42S02", "42K03"})
+
 
 class ConnectorTable(Table):
     """A table behind a Spark data source that knows its own columns, such as a Kafka topic.
@@ -45,30 +50,47 @@ class ConnectorTable(Table):
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.source).options(**self.options)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format(self.source).options(**self.options).save(mode=mode)
-
-    def _send(self, rows: DataFrame, mode: str) -> DataFrame:
+    def _send(self, rows: DataFrame, mode: str, **options: str) -> DataFrame:
         rows = materialize(rows.select(self.schema.names))
-        self._save(rows, mode)
+        rows.write.format(self.source).options(**self.options).save(mode=mode, **options)
         return rows
 
 
 class RelationalTable(ConnectorTable):
-    """A table in a database such as PostgreSQL, created on first use."""
+    """A table in a database such as PostgreSQL, created by its first write. Spark cannot update its rows."""
 
     def read(self) -> DataFrame:
-        self._save(self.no_rows(), "ignore")
-        return super().read()
+        try:
+            return super().read()
+        except (AnalysisException, Py4JJavaError) as error:
+            if _NO_SUCH_TABLE.isdisjoint(_sql_states(error)):
+                raise
+            return self.no_rows()
 
 
 class DocumentCollection(ConnectorTable):
     """A schemaless collection, such as one in MongoDB, read with the declared schema."""
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Send just these documents, each to take the place of the one with its keys."""
+        self._send(rows, "append", operationType="replace", idFieldList=",".join(self.keys), upsertDocument="true")
+
     def _reader(self) -> DataFrameReader:
         return super()._reader().schema(self.schema)
 
 
+def _sql_states(error: AnalysisException | Py4JJavaError) -> Iterator[str]:
+    """The SQLSTATE codes of an error and of the database errors that caused it."""
+    if isinstance(error, AnalysisException):
+        yield error.getSqlState()
+        return
+    cause = error.java_exception
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            yield cause.getSQLState()
+        cause = cause.getCause()
+
+
 def as_topic_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of landed topic messages."""
     return records.select(

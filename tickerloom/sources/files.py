@@ -1,6 +1,9 @@
 """Looks at folders through Hadoop's file system, so that any location Spark can write to works."""
 
+import os
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +30,27 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system on which Spark looks for it."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def open_in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location, for Python tasks, which cannot reach Hadoop's."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), os.path.normpath(rest)
+    # Hadoop and Arrow know the same object store by different schemes.
+    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = resolve(spark, folder)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import decimal_number, whole_number
+from tickerloom.functions.text import csv_cells
 
 FORMATS = ("parquet", "json", "csv")
 
@@ -31,6 +32,9 @@ _READ_OPTIONS = {
     # A null marker that no cell holds keeps quoted empty text apart from an absent value.
     "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "nullValue": "\0null\0"},
 }
+# By default a stream passes over files that are a week older than its newest, such as a backlog that was moved in.
+_ANY_FILE_AGE = "365000d"
+MAX_COLUMNS = 1000
 
 _CELL_READERS = {DateType(): leading_day, DoubleType(): decimal_number, LongType(): whole_number}
 # The provider says "symbol" where the tables say "ticker", and CSV files come with either.
@@ -39,30 +43,46 @@ _OTHER_NAME = {"ticker": "symbol", "symbol": "ticker"}
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(nulls).limit(0)
 
 
 def read_files(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """Scan files or folders. Absent columns and unreadable JSON or CSV values are null.
+    """Scan landed files or folders. Absent columns and unreadable JSON or CSV values are null.
 
-    CSV columns are bound by their names in the header, in any order. The files of one scan must share a
-    header; one that differs fails the scan instead of being read into the wrong columns.
+    CSV columns are bound by their names in the header, in any order. Prices are read line by line, each file by its
+    own header, so a stray quote spoils one line only. Other tables hold text with line breaks; their files must
+    share a header, and one that differs fails the scan instead of being read into the wrong columns.
     """
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    locations = [paths] if isinstance(paths, str) else list(paths)
-    if file_format == "csv":
-        return _bind_by_name(reader.load(locations), schema)
-    return reader.schema(schema).load(locations)
+    if file_format != "csv":
+        return read_written(spark, paths, schema, file_format)
+    if not _holds_prices(schema):
+        return _bind_by_name(spark.read.options(**_READ_OPTIONS["csv"]).csv(paths), schema)
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    headed = lines.join(_with_places(_headers(spark, paths), schema), "file")
+    return _typed_lines(headed.where(F.col("line") != F.col("header")), schema)
 
 
-def read_written(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Scan a folder that has just been written with ``schema``, without first looking at a CSV header."""
-    if file_format != "csv":
-        return read_files(spark, folder, schema, file_format)
-    return spark.read.schema(schema).options(**_READ_OPTIONS["csv"]).csv(folder)
+def read_written(
+    spark: SparkSession, folders: str | Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Scan folders that :func:`write_files` has written with ``schema``."""
+    return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(schema).load(folders)
+
+
+def with_further_columns(spark: SparkSession, path: str, schema: StructType, file_format: str) -> StructType:
+    """``schema`` followed by every other column that any of the files has. In CSV these are text."""
+    if file_format == "csv":
+        names = _headers(spark, path).select(F.explode(csv_cells(F.col("header")))).distinct().take(MAX_COLUMNS + 1)
+        found = [StructField(name, StringType()) for (name,) in sorted(names)]
+    else:
+        found = spark.read.format(file_format).option("mergeSchema", "true").load(path).schema.fields
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files in {path} have over {MAX_COLUMNS} columns. Do some lack their header?")
+    known = {"", *(name for field in schema for name in _header_names(field))}
+    return StructType([*schema, *(field for field in found if field.name.lower() not in known)])
 
 
 def stream_files(
@@ -72,40 +92,84 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a landing folder, oldest file first. A CSV folder must already hold a file with the header."""
-    options = _READ_OPTIONS[file_format]
-    reader = spark.readStream.format(file_format).options(**options)
+    """Follow a landing folder, oldest file first. No file is too old, and each is read as by :func:`read_files`.
+
+    A CSV file of prices must fit in a task's memory. For other tables a CSV folder must already hold a file.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "csv" and _holds_prices(schema):
+        return csv_rows(reader.text(folder, wholetext=True), "value", schema)
+    options = _READ_OPTIONS[file_format]
+    reader = reader.format(file_format).options(**options)
     if file_format == "csv":
         header = spark.read.options(**options).csv(folder).schema
         return _bind_by_name(reader.schema(header).load(folder), schema)
     return reader.schema(schema).load(folder)
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
+def write_files(rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write a folder that must not exist yet. Its ``_SUCCESS`` marker appears last."""
     options = {**_WRITE_OPTIONS[file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     if file_format == "parquet":
         # Prices and indicators hardly repeat, so Parquet would build dictionaries only to give them up.
         options |= {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.format(file_format).options(**options).save(folder, mode="errorifexists")
+    writer = rows.write.format(file_format).options(**options)
+    writer.save(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
+
+
+def csv_rows(texts: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """A typed row for each line of the whole CSV files in the column ``text``, after their other columns."""
+    kept = [name for name in texts.columns if name != text]
+    lines = texts.select(*kept, F.split(F.ltrim(text, F.lit("\ufeff")), r"\r?\n").alias("lines"))
+    headed = _with_places(lines.withColumn("header", F.get("lines", 0)), schema)
+    return _typed_lines(headed.withColumn("line", F.explode(F.slice("lines", 2, F.size("lines")))), schema, kept)
+
+
+def _holds_prices(schema: StructType) -> bool:
+    return "close" in schema.names
+
+
+def _headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``file`` with its first line as ``header``. Files may be split, so the line is found by its position."""
+    lines = spark.read.text(paths).where(F.col("value") != "")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", position.alias("position"))
+    return placed.groupBy("file").agg(F.min_by("value", "position").alias("header"))
+
+
+def _with_places(headed: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``places``, where in the ``header`` each field of the schema is."""
+
+    def place(field: StructField) -> Column:
+        found = (F.nullifzero(F.array_position("names", name)) for name in _header_names(field))
+        return (F.coalesce(*found) - 1).cast("int")
+
+    return headed.withColumn("names", csv_cells(F.col("header"))).withColumn("places", F.array(*map(place, schema)))
+
+
+def _typed_lines(lines: DataFrame, schema: StructType, kept: Sequence[str] = ()) -> DataFrame:
+    # Coming from a generator, the cells are split once, whatever filters follow.
+    rows = lines.where(F.col("line") != "").withColumn("cells", F.explode(F.array(csv_cells(F.col("line")))))
+    cells = (F.expr(f"nullif(get(cells, places[{number}]), '')") for number in range(len(schema)))
+    return rows.select(*kept, *map(_typed_cell, cells, schema))
 
 
-def typed_cell(cell: Column, field: StructField) -> Column:
+def _typed_cell(cell: Column, field: StructField) -> Column:
     """The text of a CSV cell as the type of ``field`` and under its name; null if it is unreadable."""
     read = _CELL_READERS.get(field.dataType)
     return (read(cell) if read else cell.try_cast(field.dataType)).alias(field.name)
 
 
-def header_names(field: StructField) -> list[str]:
+def _header_names(field: StructField) -> list[str]:
     """The names under which a CSV header may list ``field``, the preferred one first."""
     return [field.name, _OTHER_NAME[field.name]] if field.name in _OTHER_NAME else [field.name]
 
 
 def _bind_by_name(cells: DataFrame, schema: StructType) -> DataFrame:
     def cell(field: StructField) -> Column:
-        present = [name for name in header_names(field) if name in cells.columns]
+        present = [name for name in _header_names(field) if name in cells.columns]
         return F.col(present[0]) if present else F.lit(None).cast("string")
 
-    return cells.select([typed_cell(cell(field), field) for field in schema])
+    return cells.select([_typed_cell(cell(field), field) for field in schema])

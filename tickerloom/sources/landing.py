@@ -1,4 +1,4 @@
-"""The inputs of the jobs, as Parquet tables side by side in one folder."""
+"""The inputs of the jobs: Parquet tables side by side in one folder, and snapshots that others have left."""
 
 from dataclasses import dataclass
 
@@ -19,6 +19,10 @@ class Landing:
         """The quote screener's JSON answers."""
         return self._scan("screener_payloads", schemas.PAYLOADS)
 
+    def screener_archive(self) -> DataFrame:
+        """The screener's answers from earlier refreshes."""
+        return self._scan("screener_archive", schemas.PAYLOADS)
+
     def profile_payloads(self) -> DataFrame:
         """The profile service's JSON answers."""
         return self._scan("profile_payloads", schemas.PAYLOADS)
@@ -53,3 +57,11 @@ class Landing:
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return formats.read_files(self.spark, files.join(self.folder, f"{name}.parquet"), schema)
+
+
+def newest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files in the last subfolder, by name, that has a ``_SUCCESS`` marker; none without one."""
+    for name in reversed(files.children(spark, folder)):
+        if files.exists(spark, files.join(folder, name, "_SUCCESS")):
+            return formats.read_files(spark, files.join(folder, name), schemas.BARS, "csv")
+    return formats.empty(spark, schemas.BARS)

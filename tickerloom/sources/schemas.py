@@ -55,6 +55,16 @@ UNIVERSE = _schema(
     description=_STRING,
 )
 
+_NAMES = dict(coin_full_name=_STRING, coin_name=_STRING)
+
+LISTINGS = _schema(
+    ticker=_STRING, refresh_day=_DATE, fetched_at=_TIMESTAMP, payload_id=_LONG, pos=_INT, priority=_INT, **_NAMES
+)
+
+UNIVERSE_HISTORY = _schema(ticker=_STRING, valid_from=_DATE, valid_to=_DATE, **_NAMES, refreshes=_INT, ended_by=_STRING)
+
+MARKET_INDEX = _schema(date=_DATE, members=_LONG, total_market_cap=_DOUBLE, index_return=_DOUBLE, index_level=_DOUBLE)
+
 BARS = _schema(ticker=_STRING, date=_DATE, **_BAR_VALUES)
 
 FETCHED_BARS = extend(BARS, fetched_at=_TIMESTAMP)
@@ -94,6 +104,8 @@ ARTICLES = _schema(
     news_collection_time=_TIMESTAMP,
 )
 
+ARTICLE_INDEX = _schema(news_url=_STRING, news_collection_time=_TIMESTAMP)
+
 RECORDS = _schema(key=_BINARY, value=_BINARY)
 
 WORK_LIST = _schema(

@@ -81,4 +81,4 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
 def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     path = files.join(folder, "rows")
     formats.write_files(rows, path)
-    return formats.read_files(rows.sparkSession, path, rows.schema)
+    return formats.read_written(rows.sparkSession, path, rows.schema)

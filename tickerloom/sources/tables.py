@@ -2,13 +2,15 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import files, formats
 from tickerloom.sources.scratch import staged
 
@@ -33,6 +35,29 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added rows as stored."""
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows with distinct keys in place of the stored ones that have those keys.
+
+        A table that cannot change single rows takes new keys only, and refuses others before it writes anything.
+        """
+        with staged(rows.select(self.schema.names)) as changes:
+            if self.unstored(changes).count() < changes.count():
+                raise NotImplementedError("This table cannot change stored rows. Keep it in a folder to correct it.")
+            self.append(changes)
+
+    def widen(self, columns: Sequence[StructField]) -> None:
+        """Give the table those of ``columns`` that it lacks. They are null in the stored rows."""
+        if any(column.name not in self.schema.names for column in columns):
+            raise NotImplementedError("This table cannot gain columns. Keep it in a folder to widen it.")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with one of the staged ``rows`` in the key columns that these have."""
+        return self.read()
+
+    def index(self) -> "Table":
+        """The table in which keys are cheapest to look up: this one, unless it keeps a narrow copy."""
+        return self
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         return formats.empty(self.spark, self.schema)
@@ -44,10 +69,10 @@ class Table(ABC):
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table lacks.
 
-        ``rows`` is read twice, so stage it. Its size is then known, and if it is small the table's keys
-        are filtered by it instead of being shuffled.
+        ``rows`` is read more than once, so stage it. Its size is then known, and if it is small the table's keys
+        are filtered by it at the scan. Otherwise a key's repeats are merged before the shuffle.
         """
-        known = self.read().select(self.keys).join(rows, self.keys, "left_semi").distinct()
+        known = self.index().read_near(rows).select(self.keys).distinct().join(rows, self.keys, "left_semi")
         return rows.join(known, self.keys, "left_anti").select(rows.columns)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
@@ -55,10 +80,18 @@ class Table(ABC):
         with staged(rows) as offered:
             self.append(self.unstored(offered))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows in place of the stored ones that have their keys."""
-        with staged(rows.select(self.schema.names)) as changes:
-            self.replace(_merged(self.read(), changes, self.keys))
+
+class Partition(NamedTuple):
+    """A level of subfolders: its ``name``, and the ``sql`` that maps the key column ``source`` to a few integers."""
+
+    name: str
+    source: str
+    sql: str
+
+    @classmethod
+    def by_hash(cls, source: str, buckets: int) -> "Partition":
+        """Buckets that agree with a shuffle by ``source`` into any multiple of their number."""
+        return cls(f"bucket_of_{buckets}", source, f"pmod(hash({source}), {buckets})")
 
 
 class _Write(NamedTuple):
@@ -80,13 +113,14 @@ class FolderTable(Table):
     job may read a table while it replaces it, a stopped job leaves the table as it was, and nothing is
     ever deleted. A table takes one writer at a time.
 
-    ``initial`` adopts rows kept elsewhere, without copying them, until the first ``replace``.
+    ``initial`` adopts rows kept elsewhere, without copying them, until the first ``replace``. A ``replace``, which
+    holds the bulk of the rows, is laid out in ``partitions``.
     """
 
-    # Every pending upsert costs readers one join, so beyond this many the table is rewritten instead.
+    # Upserts are merged on reading. From this many on, the table is rewritten once they make up a third of it.
     MAX_PENDING_UPSERTS = 8
 
-    _NAME = re.compile(r"(\d{8})-(replace|append|upsert)(?:-(.+))?")
+    _NAME = re.compile(r"(\d{8})-(replace|append|upsert|widen)(?:-(.+))?")
 
     def __init__(
         self,
@@ -96,52 +130,80 @@ class FolderTable(Table):
         keys: Sequence[str] = (),
         file_format: str = "parquet",
         initial: DataFrame | None = None,
+        partitions: Sequence[Partition] = (),
     ):
         super().__init__(spark, schema, keys)
         self.path = path
         self.file_format = file_format
         self.initial = initial
+        self.partitions = partitions
+        self._declared = schema.names
+        if widened := [write.path for write in self._writes() if write.mode == "widen" and self._finished(write)]:
+            self.schema = spark.read.parquet(widened[-1]).schema
 
     def read(self) -> DataFrame:
-        writes = self._current_writes()
-        rows = None
-        if self.initial is not None and not (writes and writes[0].mode == "replace"):
-            rows = self.initial.select(self.schema.names)
-        for is_upsert, run in groupby(writes, lambda write: write.mode == "upsert"):
-            paths = [write.path for write in run]
-            if is_upsert:
-                for changes in map(self._scan, paths):
-                    rows = changes if rows is None else _merged(rows, changes, self.keys)
-            else:
-                rows = self._scan(paths) if rows is None else rows.unionByName(self._scan(paths))
-        return self.no_rows() if rows is None else rows
+        return self._read({})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, "replace")
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        sets = [f"collect_set({part.sql}) AS {part.name}" for part in self.partitions if part.source in rows.columns]
+        is_laid_out = sets and any(write.mode == "replace" for write in self._writes())
+        return self._read(rows.selectExpr(sets).first().asDict() if is_laid_out else {})
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        return self._write(rows, "replace", label)
 
     def append(self, rows: DataFrame) -> DataFrame:
         return self._write(rows, "append")
 
+    def widen(self, columns: Sequence[StructField]) -> None:
+        if added := [column for column in columns if column.name not in self.schema.names]:
+            wider = StructType([*self.schema, *added])
+            formats.write_files(formats.empty(self.spark, wider), self._next_write("widen").path)
+            self.schema = wider
+
     def version(self) -> str | None:
-        newest = next(filter(self._finished, reversed(self._writes())), None)
+        newest = next(self._newest_first(), None)
         return newest and f"{newest.number}-{files.modified_at(self.spark, newest.marker)}"
 
+    def label(self) -> str | None:
+        """The label of the newest write. A derived table records in it the version of its source."""
+        return next((write.label for write in self._newest_first()), None)
+
     def append_once(self, rows: DataFrame, label: str) -> None:
         if not any(write.label == label and self._finished(write) for write in self._writes()):
-            self._write(rows, f"append-{label}")
+            self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame) -> None:
-        if sum(write.mode == "upsert" for write in self._current_writes()) < self.MAX_PENDING_UPSERTS:
-            self._write(rows, "upsert")
-        else:
-            super().upsert(rows)
+        writes = self._current_writes()
+        if sum(write.mode == "upsert" for write in writes) >= self.MAX_PENDING_UPSERTS:
+            sizes = {write: files.size(self.spark, write.path) for write in writes}
+            if 3 * sum(sizes[write] for write in writes[1:] if write.mode == "upsert") >= sum(sizes.values()):
+                with staged(self._conformed(rows)) as changes:
+                    self.replace(_merged(self.read(), changes, self.keys))
+                return
+        self._write(rows, "upsert")
 
     def superseded(self) -> list[str]:
-        """The subfolders from before the newest ``replace``, which a retention policy may expire."""
+        """The subfolders of rows from before the newest ``replace``, which a retention policy may expire."""
         current = self._current_writes()
         if not current or current[0].mode != "replace":
             return []
-        return [write.path for write in self._writes() if write.number < current[0].number]
+        return [write.path for write in self._writes() if write.number < current[0].number and write.mode != "widen"]
+
+    def _read(self, wanted: Mapping[str, list[int]]) -> DataFrame:
+        writes, rows = self._current_writes(), None
+        if writes and writes[0].mode == "replace":
+            rows = self._scan_partitions(writes.pop(0).path, wanted)
+        elif self.initial is not None:
+            rows = self._conformed(self.initial)
+        for is_upsert, run in groupby(writes, lambda write: write.mode == "upsert"):
+            paths = [write.path for write in run]
+            added = self._newest_per_key(paths) if is_upsert and len(paths) > 1 else self._scan(paths)
+            if rows is None:
+                rows = added
+            else:
+                rows = _merged(rows, added, self.keys) if is_upsert else rows.unionByName(added)
+        return self.no_rows() if rows is None else rows
 
     def _writes(self) -> list[_Write]:
         """All subfolders, finished or not, oldest first."""
@@ -151,22 +213,77 @@ class FolderTable(Table):
     def _finished(self, write: _Write) -> bool:
         return files.exists(self.spark, write.marker)
 
+    def _newest_first(self) -> Iterator[_Write]:
+        return (write for write in reversed(self._writes()) if write.mode != "widen" and self._finished(write))
+
     def _current_writes(self) -> list[_Write]:
         current = []
-        for write in filter(self._finished, reversed(self._writes())):
+        for write in self._newest_first():
             current.append(write)
             if write.mode == "replace":
                 break
         return current[::-1]
 
     def _scan(self, paths: str | list[str]) -> DataFrame:
-        return formats.read_files(self.spark, paths, self.schema, self.file_format)
-
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
+        return formats.read_written(self.spark, paths, self.schema, self.file_format)
+
+    def _scan_partitions(self, path: str, wanted: Mapping[str, list[int]]) -> DataFrame:
+        levels = [StructField(part.name, IntegerType()) for part in self.partitions]
+        rows = formats.read_written(self.spark, path, StructType([*self.schema, *levels]), self.file_format)
+        for name, values in wanted.items():
+            # A level is null throughout a folder that was written with another layout.
+            rows = rows.where(F.col(name).isin(values) | F.col(name).isNull())
+        return rows.drop(*(level.name for level in levels))
+
+    def _newest_per_key(self, paths: list[str]) -> DataFrame:
+        rows = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
+        return greatest_per_key(rows, self.keys, ["_file"]).drop("_file")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns. They may lack those that the table has gained since it was declared."""
+        if self.schema.names == self._declared:
+            return rows.selectExpr(self._declared)
+        gained = [
+            (F.col(f"`{field.name}`") if field.name in rows.columns else F.lit(None)).cast(field.dataType)
+            for field in self.schema[len(self._declared) :]
+        ]
+        return rows.select(*self._declared, *gained).toDF(*self.schema.names)
+
+    def _next_write(self, mode: str, label: str | None = None) -> _Write:
         number = 1 + max((write.number for write in self._writes()), default=0)
-        path = files.join(self.path, f"{number:08d}-{suffix}")
-        formats.write_files(rows.selectExpr(self.schema.names), path, self.file_format)
-        return formats.read_written(self.spark, path, self.schema, self.file_format)
+        name = f"{number:08d}-{mode}-{label}" if label else f"{number:08d}-{mode}"
+        return _Write(number, mode, label, files.join(self.path, name))
+
+    def _write(self, rows: DataFrame, mode: str, label: str | None = None) -> DataFrame:
+        path, rows = self._next_write(mode, label).path, self._conformed(rows)
+        levels = {part.name: F.expr(part.sql) for part in self.partitions if mode == "replace"}
+        formats.write_files(rows.withColumns(levels) if levels else rows, path, self.file_format, list(levels))
+        return self._scan_partitions(path, {}) if levels else self._scan(path)
+
+
+class IndexedTable(FolderTable):
+    """JSON documents whose every write is repeated in a narrow Parquet ``index``, so that lookups parse none.
+
+    The index is only a cache. After a stop between the two writes it is rebuilt when it is next needed.
+    """
+
+    def __init__(self, path: str, schema: StructType, index: FolderTable):
+        super().__init__(index.spark, path, schema, index.keys, "json", index.initial)
+        self._index = index
+
+    def index(self) -> Table:
+        if self._index.label() != self.version():
+            self._index.replace(self.read(), self.version())
+        return self._index
+
+    def _write(self, rows: DataFrame, mode: str, label: str | None = None) -> DataFrame:
+        was_current = self._index.label() == self.version()
+        written = super()._write(rows, mode, label)
+        if mode == "replace":
+            self._index.replace(written, self.version())
+        elif was_current:
+            self._index._write(rows, mode, self.version())
+        return written
 
 
 def _merged(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
