@@ -22,6 +22,7 @@ from tests.builders import (
     landed_row,
     march,
     message,
+    session_settings,
     stop,
     url,
 )
@@ -29,13 +30,15 @@ from tests.comparing import assert_same_rows, values_of
 from tests.plain_indicators import with_indicators
 from tickerloom.operators.cards import Site
 from tickerloom.operators.indicators import add_indicators
-from tickerloom.session import SETTINGS
 from tickerloom.sources import schemas
 from tickerloom.sources.formats import stream_files
 from tickerloom.streaming.batches import await_all
 from tickerloom.streaming.news import start_crawl_progress, start_news_ingest, start_work_list
 from tickerloom.streaming.prices import IndicatorStream, start_snapshot_stream
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 
 @pytest.fixture
 def land(spark, tmp_path):
@@ -110,18 +113,19 @@ def test_a_running_stream_follows_csv_files_as_they_land(spark, catalog, tmp_pat
     folder = tmp_path / "fetches"
     folder.mkdir()
 
-    def land_csv(day):
+    def land_csv(day, *lines):
         # Written under a hidden name first, so that the stream never sees half a file.
-        row = f"2024-03-{day},A,7,{day}.5,30,1,2024-03-{day}T06:00:00Z"
-        (folder / ".partial").write_text(f"date,symbol,volume,close,high,low,fetched_at\n{row}\n")
+        (folder / ".partial").write_text("\n".join(lines))
         (folder / ".partial").rename(folder / f"{day}.csv")
 
-    land_csv(11)
+    land_csv(11, "date,symbol,volume,close,high,low,fetched_at", "2024-03-11,A,7,11.5,30,1,2024-03-11T06:00:00Z")
     fetches = stream_files(spark, str(folder), schemas.LANDED_BARS, "csv")
     query = start_snapshot_stream(fetches, catalog.live_snapshot(), catalog.checkpoint("snapshot"), "1 second")
     try:
         query.processAllAvailable()
-        land_csv(12)
+        # Another layout, and a stray quote that is made up for the test.
+        header, broken = "fetched_at,note,ticker,low,high,close,volume,date", ',,A,1,30,"1.5,7,2024-03-10'
+        land_csv(12, header, broken, "2024-03-12T06:00:00Z,x,A,1,30,12.5,7,2024-03-12")
         query.processAllAvailable()
     finally:
         query.stop()
@@ -175,18 +179,36 @@ def test_the_work_list_counts_each_message_once_across_a_stop(catalog, land):
     assert values_of(catalog.rejected_messages().read(), "topic_offset") == [6, 8]
 
 
-@pytest.fixture
-def rocks_db(spark):
-    """The state store that the command line chooses."""
-    settings = {key: value for key, value in SETTINGS.items() if "stateStore" in key}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
-def test_crawl_progress_counts_repeated_and_late_captures_once(catalog, land, rocks_db):
+@pytest.mark.parametrize("chosen", [{}, {PROVIDER: f"{STATE_STORES}.HDFSBackedStateStoreProvider"}])
+def test_state_is_kept_in_rocksdb_unless_the_session_names_another_store(spark, catalog, land, chosen):
+    with session_settings(spark, chosen):
+        pages = land(schemas.LISTING_PAGES, [capture(card("a"))])
+        await_all([query := start_crawl_progress(pages, catalog.crawl_progress(), catalog.checkpoint("progress"))])
+        assert spark.conf.get(PROVIDER, None) == chosen.get(PROVIDER)
+    assert ("rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics) == (not chosen)
+
+
+def test_a_file_dated_a_year_back_reaches_every_stream_that_takes_any_order(spark, catalog, tmp_path):
+    def follow(schema, row, age_days):
+        folder = tmp_path / schema.names[0]
+        folder.mkdir(exist_ok=True)
+        pq.write_table(frame(spark, [row], schema).toArrow(), folder / f"{age_days}.parquet")
+        os.utime(folder / f"{age_days}.parquet", (0, 1_700_000_000 - age_days * 86_400))
+        return stream_files(spark, str(folder), schema)
+
+    snapshot, progress, work_list = catalog.live_snapshot(), catalog.crawl_progress(), catalog.work_list()
+    for name, age in (("new", 0), ("old", 365)):
+        fetches = follow(schemas.LANDED_BARS, landed_row(name, march(9)), age)
+        pages = follow(schemas.LISTING_PAGES, capture(tag=name), age)
+        topic = follow(schemas.TOPIC_MESSAGES, message(age, announcement(name, name)), age)
+        queries = start_work_list(topic, work_list, catalog.rejected_messages(), catalog.checkpoint("work_list"))
+        queries.append(start_snapshot_stream(fetches, snapshot, catalog.checkpoint("snapshot")))
+        await_all([*queries, start_crawl_progress(pages, progress, catalog.checkpoint("progress"))])
+    for table in (snapshot, progress, work_list):
+        assert values_of(table.read(), table.keys[0]) == ["new", "old"]
+
+
+def test_crawl_progress_counts_repeated_and_late_captures_once(catalog, land):
     early = capture(card("a", march(2)), card(None, march(1)), time=at(4, 9, 5))
     later = capture(tag="Other", time=at(9, 10))
     late = capture(card("a"), card("b", "soon"), card("b"), seq=1, time=at(4, 9, 59))

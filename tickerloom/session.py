@@ -2,17 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key's partition in a join even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A captured page can reach a megabyte, and the default batch of 4,096 of them would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The news streams keep state for every article, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,6 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.sources.scratch import scratch_scope
 
+# Some streams keep state for every article, which must not have to fit on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -18,7 +26,7 @@ def start_stream(
     """Call ``handle(batch, label)`` for each micro-batch. A batch replayed after a stop has the same label.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it ends when it has
-    caught up with what has landed.
+    caught up with what has landed. State is kept in RocksDB unless the session names another store.
     """
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +37,16 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(labelled).start()
+    # A query copies the session's settings when it starts, so the session itself is left as it was.
+    settings = rows.sparkSession.conf
+    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+    try:
+        for key in unset:
+            settings.set(key, STATE_SETTINGS[key])
+        return writer.foreachBatch(labelled).start()
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,7 +1,7 @@
 """Streams of captured listing pages and of topic messages.
 
 Nothing here is ever too late to count, so there are no watermarks and the state grows with the number of
-articles. Run the stateful queries with the RocksDB state store, as the command line does.
+articles. It is kept on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame
