@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numbers import percent_change
 from tickerloom.functions.text import ascii_words
+from tickerloom.operators.rows import salted_join
 
 TEXT_COLUMNS = ("title", "source_article_description")
 
@@ -20,13 +21,13 @@ def ticker_mentions(articles: DataFrame, universe: DataFrame) -> DataFrame:
     codes = universe.select("ticker", F.substring_index("ticker", "-", 1).alias("word")).distinct()
     texts = articles.select("news_url", *passed_on, F.posexplode(F.array(*TEXT_COLUMNS)).alias("field", "text"))
     words = texts.withColumn("word", F.explode(ascii_words(F.col("text"))))
-    # Nearly all words are ordinary prose, and the commonest would be hot keys in the join. They are shed
-    # first by their initials, of which letters and digits allow fewer than 4,000.
+    # Nearly all words are ordinary prose. They are shed before the shuffle by their initials, of which
+    # letters and digits allow fewer than 4,000.
     initials = F.regexp_extract("word", "^[A-Za-z0-9]{1,2}", 0).alias("initials")
     code_initials = F.broadcast(codes.select(initials).distinct())
     candidates = words.join(code_initials, F.substring("word", 1, 2) == F.col("initials"), "left_semi")
     return (
-        candidates.join(codes, "word")
+        salted_join(candidates, codes, ["word"], "news_url")
         .groupBy("news_url", "ticker", *passed_on)
         .agg(F.count("*").cast("int").alias("mentions"), F.bool_or(F.col("field") == 0).alias("in_title"))
         .select("news_url", "ticker", "mentions", "in_title", *passed_on)
@@ -37,7 +38,7 @@ def price_reaction(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each dated mention with the ticker's nearest close before and after the day of publication.
 
     The bars are looked up once per ticker and day, not once per article, so a coin that is in a third of
-    all articles costs no more than any other. ``mentions`` is read twice.
+    all articles costs no more than any other. ``mentions`` is read three times.
     """
     dated = mentions.where(F.col("publish_time").isNotNull()).select("news_url", "ticker", "publish_time")
     days = dated.select("ticker", F.col("publish_time").alias("date"), F.lit(True).alias("asked")).distinct()
@@ -59,7 +60,7 @@ def price_reaction(mentions: DataFrame, bars: DataFrame) -> DataFrame:
         f"lead(close) {nearest} AS after_close",
     )
     change = percent_change(F.col("after_close"), F.col("before_close")).alias("price_change")
-    return dated.join(sides.where("asked"), ["ticker", "publish_time"]).select(
+    return salted_join(dated, sides.where("asked"), ["ticker", "publish_time"], "news_url").select(
         *dated.columns, "before_date", "before_close", "after_date", "after_close", change
     )
 

@@ -8,6 +8,7 @@ running sum over them places each band, and only the distinct values of one band
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.operators.rows import salted_join
 from tickerloom.sources.scratch import materialize
 
 # Neighbouring bands differ by a factor of about 1.001, which gives under 100,000 bands for 64-bit integers.
@@ -17,7 +18,7 @@ _BANDS_PER_LOG_UNIT = 1024
 def with_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the group's rows with a greater value, so ties share a rank.
 
-    Neither column may be null. ``rows`` is read three times, so materialize it if it is costly.
+    Neither column may be null. ``rows`` is read four times, so materialize it if it is costly.
     """
     banded = rows.select(group, value, _band(value))
     higher_bands = _rows_before(Window.partitionBy(group).orderBy(F.desc("_band")))
@@ -30,7 +31,7 @@ def with_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
         .join(bands, [group, "_band"])
         .select(group, value, (F.col("_above_band") + F.col("_above_value") + 1).cast("int").alias(name))
     )
-    return rows.join(ranks, [group, value]).select(*rows.columns, name)
+    return salted_join(rows, ranks, [group, value], F.struct("*")).select(*rows.columns, name)
 
 
 def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
