@@ -37,6 +37,7 @@ UNREADABLE = [
     b'{"news_id": "silent", "news_url": "\xff"}',
     announcement("silent", "b") + b" and more",
     announcement("silent", "b")[:-1],
+    announcement("silent", "b") + b",null]} junk",
 ]
 
 
@@ -74,6 +75,24 @@ def test_a_stop_after_publishing_repeats_the_message_under_the_same_id(spark, ca
     assert announced(catalog.topic()) == 2 * values_of(run.appended, "news_id", "news_url")
 
 
+def test_an_ingest_reads_the_documents_only_after_a_stop_has_left_their_index_stale(spark, catalog):
+    def ingest(store, *slugs):
+        listed = pages(spark, capture(*map(card, slugs)))
+        return values_of(news.ingest_news(listed, store, catalog.topic(), NOON).appended, "title")
+
+    unreadable, failing = catalog.articles(), catalog.articles()
+    unreadable.read = failing.index()._write = stop
+    catalog.articles().replace(articles(spark, article("1", "a")))
+    assert ingest(unreadable, "a", "b") == ["b"]
+    with pytest.raises(Stop):
+        ingest(failing, "b", "c")
+    assert ingest(catalog.articles(), "c", "d") == ["d"]
+    catalog.articles().upsert(articles(spark, article("2", "e")))
+    assert ingest(unreadable, *"abcdef") == ["f"]
+    assert values_of(catalog.articles().read(), "news_url") == [url(slug) for slug in "abcdef"]
+    assert sorted(link for _, link in announced(catalog.topic())) == [url(slug) for slug in "bcdf"]
+
+
 def test_the_cutoff_moves_forward_day_by_day(spark, catalog):
     listed = pages(
         spark,

@@ -46,7 +46,7 @@ def ingest_news(pages: DataFrame, store: Table, topic: Table, as_of: datetime, s
 
 def ingest_cards(cards: DataFrame, store: Table, topic: Table, as_of: datetime, site: Site = Site()) -> IngestRun:
     """:func:`ingest_news` for cards that have been extracted already."""
-    cutoff = cutoff_day(store.read(), as_of)
+    cutoff = cutoff_day(store.index().read(), as_of)
     log.info("Ingesting articles published since %s.", cutoff)
     articles = first_sightings(published_since(cards, cutoff), site)
     return IngestRun(cutoff, announce_and_store(articles, store, topic))
@@ -89,8 +89,8 @@ def compact_store(store: Table, rejected: Table) -> DataFrame:
 def refresh_reach(pages: DataFrame, store: Table, site: Site = Site()) -> DataFrame:
     """Upsert the latest titles and view counts into the store. Stored articles keep their first id.
 
-    Returns one row per URL of the store with what happened to it; see :func:`merge_sightings`. Inserted
-    articles are not announced here; :func:`publish_missing` does that.
+    Returns one row per URL of the store with what happened to it; see :func:`merge_sightings`. A store that may
+    hold copies needs :func:`compact_store` first. Inserted articles are announced by :func:`publish_missing`.
     """
     merged = materialize(merge_sightings(distinct_articles(store.read()), sighted_cards(pages, site), site))
     store.upsert(merged.where(F.col("action") != "kept"))

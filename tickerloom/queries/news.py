@@ -37,11 +37,13 @@ def news_store_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_reach_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge later sightings into the store, and return what became of each title and view count."""
-    landing = Landing(spark, folder)
-    store = Catalog.temporary(spark).articles(initial=landing.stored_news())
-    merged = news.refresh_reach(landing.listing_pages(), store)
-    return merged.select("news_url", "title", "reach", "previous_reach", "last_seen", "action")
+    """Compact the store, merge later sightings into it, and return it with what became of each article."""
+    landing, catalog = Landing(spark, folder), Catalog.temporary(spark)
+    store = catalog.articles(initial=landing.stored_news())
+    news.compact_store(store, catalog.rejected_articles())
+    outcomes = news.refresh_reach(landing.listing_pages(), store)
+    stored = store.read().select("news_url", "title", "reach")
+    return stored.join(outcomes.select("news_url", "previous_reach", "last_seen", "action"), "news_url", "left")
 
 
 def news_publish_missing(spark: SparkSession, folder: str) -> DataFrame:
