@@ -6,9 +6,12 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.builders import NOON, at, bars, history, landed, march, session_settings, universe_of
 from tickerloom.operators import indicators
 from tickerloom.operators.bars import clean_bars, newest_bars, of_tickers
 from tickerloom.operators.price_updates import with_unstored
+from tickerloom.operators.screening import Screens
+from tickerloom.plans.prices import add_new_tickers, apply_corrections, daily_update
 from tickerloom.queries.index import all_queries
 from tickerloom.sources.landing import Landing
 from tickerloom.sources.scratch import materialize
@@ -40,7 +43,7 @@ SHUFFLES = {
     "news_cards_extract": 1,
     "news_new_cards": 2,
     "news_topic_reconcile": 2,
-    "news_ticker_mentions": 6,
+    "news_ticker_mentions": 9,
 }
 # The JVM interprets a method with more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -49,11 +52,8 @@ LARGEST_COMPILED_METHOD = 8000
 @pytest.fixture
 def folder(spark, data_root):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield str(data_root / "sf0.001")
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield str(data_root / "sf0.001")
 
 
 def explained(frame, mode="simple"):
@@ -111,6 +111,25 @@ def test_a_daily_run_shuffles_the_stored_bars_once(spark, folder, catalog):
     assert "Exchange" not in explained(ends).partition("Union")[0]
 
 
+def test_jobs_for_a_few_tickers_open_only_their_partitions_of_the_price_table(spark, catalog):
+    prices, snapshot, filters = catalog.prices(), catalog.snapshot(), []
+    prices.replace(indicators.add_indicators(bars(spark, [row for name in "ABCDEF" for row in history(name, 80)])))
+    snapshot.replace(bars(spark, history("A", 1)))
+
+    def read_near(rows):
+        found = catalog.prices().read_near(rows)
+        (pruning,) = re.findall("PartitionFilters: (.*)", explained(found, "formatted"))
+        filters.append(re.findall(r"(\w+)#\d+ = \d", pruning))
+        return found
+
+    prices.read, prices.read_near = None, read_near
+    daily_update(landed(spark, history("A", 5, march(12))), prices, snapshot, at(12), span="1mo")
+    apply_corrections(landed(spark, history("B", 1, volume=1)), prices)
+    newcomer = universe_of(spark, "G"), landed(spark, history("G", 40))
+    add_new_tickers(*newcomer, prices, snapshot, NOON, Screens(min_rows=1))
+    assert filters == [["bucket_of_8", "bar_year"], ["bucket_of_8"], ["bucket_of_8"]]
+
+
 def test_a_few_articles_are_checked_against_the_store_without_shuffling_it(spark, folder, catalog):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     stored = Landing(spark, folder).stored_news()

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, Stop, as_bars, at, bars, history, landed, march, stop, universe_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, values_of
@@ -17,6 +18,7 @@ from tickerloom.plans.prices import (
     daily_update,
     restate_prices,
     run_chain,
+    take_over,
 )
 from tickerloom.plans.tails import Tails
 from tickerloom.queries.prices_sql import CHAINED_PRICES
@@ -150,7 +152,7 @@ class TestTails:
 
     def test_bars_within_reach_need_nothing_from_the_table(self, catalog, run_day):
         unreadable = catalog.prices()
-        unreadable.read = unreadable.no_rows
+        unreadable.read = unreadable.read_near = stop
         first = self.RECENT_GAP + history("LONG", 2, march(12)) + history("YOUNG", 1, date(2020, 1, 1))
         second = history("LONG", 1, march(13))
         assert_same_rows(run_day(first + history("LONG", 3), unreadable), rows_for(self.STORED, first))
@@ -161,6 +163,31 @@ class TestTails:
         added = self.OLD_GAP + history("LONG", 1, march(11))
         assert_same_rows(run_day(added + self.STORED), rows_for(self.STORED, added))
 
+    def test_an_old_row_that_is_stored_already_does_not_bring_back_its_history(self, spark, catalog, run_day):
+        tails, prices = Tails(catalog, reach=6), catalog.prices()
+        prices.read = stop
+        assert tails.histories(prices, bars(spark, history("LONG", 1, date(2023, 9, 1)))).count() == 40 + 20
+        assert tails.histories(prices, bars(spark, self.OLD_GAP)).count() == len(self.STORED)
+
+    def test_no_daily_run_reads_the_table_after_jobs_that_keep_the_tails(self, spark, catalog):
+        tails, unreadable, stored = Tails(catalog, reach=6), catalog.prices(), self.STORED
+        unreadable.read = unreadable.read_near = stop
+        targets = catalog.prices(), catalog.snapshot(), NOON, Screens(min_rows=1, max_missing_days=9), tails
+        corrected = history("LONG", 50, date(2023, 9, 30), volume=1)
+
+        def check_day(added):
+            run = daily_update(landed(spark, added), unreadable, catalog.snapshot(), at(20), tails=tails)
+            assert_same_rows(run.appended, rows_for(stored, added))
+            return stored + added
+
+        backfill(universe_of(spark, "LONG"), landed(spark, stored), *targets)
+        stored = check_day(history("LONG", 1, march(11)))
+        add_new_tickers(universe_of(spark, "YOUNG"), landed(spark, stored), *targets)
+        apply_corrections(landed(spark, corrected), catalog.prices(), tails)
+        assert apply_corrections(landed(spark, corrected), catalog.prices()).isEmpty()
+        stored = list({(row["symbol"], row["date"]): row for row in stored + corrected}.values())
+        check_day(history("LONG", 1, march(12)) + history("YOUNG", 2, march(12)))
+
     def test_a_write_by_another_job_makes_the_tails_void(self, spark, catalog, run_day):
         corrected = history("LONG", 50, date(2023, 9, 30), volume=1)
         apply_corrections(landed(spark, corrected), catalog.prices())
@@ -199,6 +226,42 @@ def test_corrections_restate_everything_from_the_first_change(spark, tables):
     assert apply_corrections(fetched, prices).isEmpty()
 
 
+def test_the_providers_columns_are_carried_widen_the_table_and_outlast_corrections(spark, catalog):
+    def with_column(rows, name, value):
+        return landed(spark, rows).withColumn(name, F.lit(value))
+
+    tied = with_column(history("A", 45), "the venue", "x").union(with_column(history("A", 1), "the venue", "y"))
+    options = {"tails": Tails(catalog), "carry_columns": True}
+    backfill(universe_of(spark, "A"), tied, catalog.prices(), catalog.snapshot(), NOON, SCREENS, **options)
+    fetched = with_column(history("A", 3, march(11)), "trades", 5).withColumn("daily_return", F.lit("not ours"))
+    daily_update(fetched, catalog.prices(), catalog.snapshot(), at(12), **options)
+    corrected = history("A", 1, march(8), volume=1)
+    apply_corrections(landed(spark, corrected), catalog.prices())
+
+    table = catalog.prices().read()
+    assert values_of(table, "date", "`the venue`", "trades")[-5:] == [
+        (march(7), "x", None),
+        (march(8), None, None),
+        (march(9), "x", None),
+        (march(10), "y", None),
+        (march(11), None, 5),
+    ]
+    expected = with_indicators(as_bars(history("A", 42, march(7)) + corrected + history("A", 3, march(11))))
+    assert_same_rows(table.drop("fetched_at", "the venue", "trades"), expected)
+
+
+def test_a_takeover_can_be_stopped_and_repeated(spark, catalog):
+    past, added = history("A", 30), history("A", 2, march(12)) + history("UNREADABLE", 1, march(12))
+    lines = bars(spark, past * 2 + history("UNREADABLE", 1, volume=None) + history(None, 1))
+    fetched, failing = landed(spark, added + history("UNTRACKED", 1)), catalog.snapshot()
+    failing.replace = stop
+    with pytest.raises(Stop):
+        take_over(lines, fetched, catalog.prices(), failing, at(13))
+    for _ in range(2):
+        take_over(lines, fetched, catalog.prices(), catalog.snapshot(), at(13))
+        assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + added)))
+
+
 def test_a_chain_stopped_between_its_jobs_ends_with_the_same_table(spark, catalog, data_root, monkeypatch):
     landing = Landing(spark, str(data_root / "sf0.001"))
     with monkeypatch.context() as patch, pytest.raises(Stop):

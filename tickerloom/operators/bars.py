@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.rows import computed_once, greatest_per_key
+from tickerloom.operators.rows import computed_once, greatest_per_key, quoted
+from tickerloom.sources import schemas
 
 KEY = ("ticker", "date")
 VALUES = ("open", "high", "low", "close", "volume", "adjclose")
@@ -39,6 +40,11 @@ def _typed_columns() -> dict[str, Column]:
     return {"date": computed_once(leading_day(F.col("date"))), **{name: finite(F.col(name)) for name in PRICES}}
 
 
+def provider_columns(names: Sequence[str]) -> list[str]:
+    """Those of the columns, sorted, that only the provider knows: all but a bar's own and its indicators."""
+    return sorted(name for name in names if name.lower() not in ("symbol", *schemas.PRICES.names))
+
+
 def is_usable() -> Column:
     """Whether a typed row has all that a bar needs. Open and adjusted close are optional."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("date", *REQUIRED)))
@@ -59,24 +65,28 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
 
 
 def clean_bars(
-    landed: DataFrame, values: Sequence[str] = VALUES, until: date | None = None, newest: int | None = None
+    landed: DataFrame,
+    values: Sequence[str] = VALUES,
+    until: date | None = None,
+    newest: int | None = None,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """One bar per ticker and day up to ``until``: the usable row that is greatest in ``PRECEDENCE``.
 
     Asking for fewer ``values``, or only for each ticker's ``newest`` bars, picks the same rows but leaves
-    the rest out of the shuffle.
+    the rest out of the shuffle. The landed columns named in ``extras`` are kept too, and break ties in that order.
     """
-    deciding = PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
-    rows = usable_rows(landed).selectExpr(*KEY, *deciding)
+    deciding = PRECEDENCE if extras else PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
+    rows = usable_rows(landed).selectExpr(*KEY, *deciding, *quoted(extras))
     if until is not None:
         rows = rows.where(F.col("date") <= until)
     if newest is None:
-        return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values)
+        return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values, *quoted(extras))
     # A day that is not among the newest of its own input partition cannot be among the newest of all.
     nearby = Window.partitionBy("ticker", "_input").orderBy(F.desc("date"))
     aged = rows.withColumn("_input", F.spark_partition_id()).withColumn("_age", F.dense_rank().over(nearby))
     candidates = aged.where(F.col("_age") <= newest).select(rows.columns)
-    return newest_bars(greatest_per_key(candidates, KEY, deciding), newest).selectExpr(*KEY, *values)
+    return newest_bars(greatest_per_key(candidates, KEY, deciding), newest).selectExpr(*KEY, *values, *quoted(extras))
 
 
 def last_fetched(usable: DataFrame) -> DataFrame:

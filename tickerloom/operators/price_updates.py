@@ -1,12 +1,14 @@
 """Rows for the price table: what fetched bars add to it or change in it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.operators.bars import KEY, SNAPSHOT_BARS, VALUES, by_ticker, newest_bars
+from tickerloom.operators.bars import KEY, SNAPSHOT_BARS, VALUES, by_ticker, newest_bars, provider_columns
 from tickerloom.operators.indicators import ALL, STATE, BarColumns, add_indicators, indicators_where
+from tickerloom.operators.rows import quoted
 from tickerloom.sources import schemas
 
 
@@ -20,7 +22,8 @@ def with_unstored(stored: DataFrame, fetched: DataFrame, newest_only: bool = Fal
 
     With ``newest_only`` a ticker gains at most its newest fetched bar.
     """
-    merged = _interleaved(stored, newest_bars(fetched, 1) if newest_only else fetched)
+    offered = newest_bars(fetched, 1) if newest_only else fetched
+    merged = _interleaved(stored, offered, [STATE, *provider_columns(fetched.columns)])
     # A stored bar sorts before the fetched one of its day and so shadows it.
     shadowed = F.lag("date").over(_in_merged_order()).eqNullSafe(F.col("date"))
     bars = merged.withColumn("_shadowed", shadowed).where("NOT _shadowed")
@@ -32,8 +35,8 @@ def restated_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
     ``action`` is ``inserted``, ``replaced``, or ``restated`` where only the indicators can have changed.
     """
-    order, values = _in_merged_order(), F.struct(*VALUES)
-    paired = _interleaved(stored, fetched).withColumns(
+    order, values, extras = _in_merged_order(), F.struct(*VALUES), provider_columns(stored.columns)
+    paired = _interleaved(stored, fetched, extras).withColumns(
         {
             "_superseded": F.lead("date").over(order).eqNullSafe(F.col("date")),
             "_stored": F.when(F.lag("date").over(order) == F.col("date"), F.lag(values).over(order)),
@@ -44,9 +47,9 @@ def restated_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         .when(F.col("_stored").isNull(), "inserted")
         .otherwise("replaced")
     )
-    bars = paired.where(~F.col("_superseded")).select(*KEY, *VALUES, action.alias("action"))
+    bars = paired.where(~F.col("_superseded")).select(*KEY, *VALUES, *quoted(extras), action.alias("action"))
     bars = bars.withColumn("_affected", F.bool_or(F.col("action") != "restated").over(by_ticker()))
-    return indicators_where(bars, "_affected").select(*schemas.PRICES.names, "action")
+    return indicators_where(bars, "_affected").select(*schemas.PRICES.names, *quoted(extras), "action")
 
 
 def stale_rows(prices: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def stale_rows(prices: DataFrame) -> DataFrame:
 
     Appending a bar into an old gap leaves such rows behind it, since the daily job never changes a row.
     """
-    values = F.struct([indicator.name for indicator in ALL])
-    recomputed = add_indicators(prices.select(*KEY, *VALUES, F.xxhash64(values).alias("_stored")))
+    values, extras = F.struct([indicator.name for indicator in ALL]), quoted(provider_columns(prices.columns))
+    recomputed = add_indicators(prices.select(*KEY, *VALUES, *extras, F.xxhash64(values).alias("_stored")))
     return recomputed.where(F.xxhash64(values) != F.col("_stored")).drop("_stored")
 
 
@@ -78,12 +81,14 @@ def month_drift(bars: DataFrame, month_bars: int = SNAPSHOT_BARS) -> DataFrame:
     )
 
 
-def _interleaved(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+def _interleaved(stored: DataFrame, fetched: DataFrame, optional: Sequence[str]) -> DataFrame:
     """Both sets of bars. Matching them up in the indicators' own shuffle saves a join on the whole table."""
-    state = [STATE] if STATE in stored.columns else []
-    return stored.selectExpr(*KEY, *VALUES, *state, "false AS _fetched").unionByName(
-        fetched.selectExpr(*KEY, *VALUES, "true AS _fetched"), allowMissingColumns=True
-    )
+
+    def marked(bars: DataFrame, is_fetched: bool) -> DataFrame:
+        present = quoted(name for name in optional if name in bars.columns)
+        return bars.selectExpr(*KEY, *VALUES, *present, f"{is_fetched} AS _fetched")
+
+    return marked(stored, False).unionByName(marked(fetched, True), allowMissingColumns=True)
 
 
 def _in_merged_order() -> WindowSpec:

@@ -6,6 +6,7 @@ snapshot, so the next run is not skipped, finds its rows stored already, and onl
 
 import logging
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal
@@ -21,8 +22,8 @@ from tickerloom.operators.bars import (
     last_fetched,
     newest_bars,
     of_tickers,
+    provider_columns,
     rejected_rows,
-    typed_rows,
     usable_rows,
 )
 from tickerloom.operators.indicators import LATER_BARS, add_indicators, from_state, with_state
@@ -41,6 +42,8 @@ log = logging.getLogger(__name__)
 
 SPANS = ("max", "1mo")
 
+_IN_SNAPSHOT = f"{LATER_BARS} < {SNAPSHOT_BARS}"
+
 
 @dataclass(frozen=True)
 class BackfillRun:
@@ -73,17 +76,30 @@ def backfill(
     snapshot: Table,
     as_of: datetime,
     screens: Screens = Screens(),
+    tails: Tails | None = None,
+    carry_columns: bool = False,
 ) -> BackfillRun:
-    """Replace the price table and the snapshot with the histories of the tickers that pass the screens."""
+    """Replace the price table and the snapshot with the histories of the tickers that pass the screens.
+
+    Pass ``tails`` so that the first daily run need not read the table. With ``carry_columns`` each bar keeps all
+    further columns of the landed row that was chosen for it.
+    """
     with staged(screen_tickers(universe, landed, as_of, screens)) as verdicts:
         tickers_left = {row.stage: row.tickers for row in funnel(verdicts).collect()}
         log.info("Tickers left after each screen: %s", tickers_left)
-        bars = of_tickers(clean_bars(landed, until=as_utc(as_of).date()), kept_tickers(verdicts))
+        bars = of_tickers(_bars_for(prices, landed, as_of, carry_columns), kept_tickers(verdicts))
         rows = prices.replace(add_indicators(bars))
-    snapshot.replace(newest_bars(rows))
+    snapshot.replace(tails.rebuild(prices).where(_IN_SNAPSHOT) if tails else newest_bars(rows))
     return BackfillRun(rows, tickers_left)
 
 
+def _bars_for(prices: Table, landed: DataFrame, as_of: datetime, carry_columns: bool) -> DataFrame:
+    """The landed bars up to ``as_of``. If they are to carry the provider's columns, the table is widened for them."""
+    extras = provider_columns(landed.columns) if carry_columns else []
+    prices.widen([landed.schema[name] for name in extras])
+    return clean_bars(landed, until=as_utc(as_of).date(), extras=extras)
+
+
 def daily_update(
     landed: DataFrame,
     prices: Table,
@@ -92,13 +108,14 @@ def daily_update(
     span: Literal["max", "1mo"] = "max",
     newest_only: bool = False,
     tails: Tails | None = None,
+    carry_columns: bool = False,
 ) -> DailyRun:
     """Unless the snapshot is fresh, append the tracked tickers' unstored bars and roll the snapshot.
 
     Stored rows never change. With ``span="max"`` the indicators continue each ticker's stored history;
     pass ``tails`` so that later runs need not read that history again. With ``"1mo"`` they start anew
     from the last month of fetched bars, which resets every running value. ``newest_only`` appends at
-    most each ticker's newest fetched bar.
+    most each ticker's newest fetched bar. ``carry_columns`` is as in :func:`backfill`.
     """
     if span not in SPANS:
         raise ValueError(f"span must be one of {SPANS}, not {span!r}.")
@@ -109,9 +126,9 @@ def daily_update(
         return DailyRun(as_of, True, prices.no_rows(), 0)
 
     tracked = tracked_tickers(recent)
-    fetched = of_tickers(clean_bars(landed, until=as_of.date()), tracked)
+    fetched = of_tickers(_bars_for(prices, landed, as_of, carry_columns), tracked)
     if span == "max":
-        stored = tails.histories(prices, recent, typed_rows(landed)) if tails else prices.read()
+        stored = tails.histories(prices, fetched) if tails else prices.read()
         bars = with_unstored(of_tickers(stored, tracked), fetched, newest_only)
         appended, tickers = _continue_histories(bars, prices, snapshot, tails)
     else:
@@ -125,9 +142,9 @@ def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails:
     with staged(with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)) as ends:
         tickers = _count_tickers(ends.where("is_new"))
         appended = prices.append(from_state(ends, "is_new")) if tickers else prices.no_rows()
-        if tails:
+        if tails and tickers:
             tails.save(ends, prices)
-        snapshot.replace(ends.where(f"{LATER_BARS} < {SNAPSHOT_BARS}"))
+        snapshot.replace(ends.where(_IN_SNAPSHOT))
     return appended, tickers
 
 
@@ -137,7 +154,7 @@ def _restart_histories(
     with staged(last_month(fetched, today)) as month:
         offered = F.lead("date").over(by_ticker()).isNull() if newest_only else F.lit(True)
         rows = add_indicators(month.withColumn("is_offered", offered)).where("is_offered")
-        appended = prices.append(rows.join(last_month(prices.read(), today), prices.keys, "left_anti"))
+        appended = prices.append(rows.join(last_month(prices.read_near(month), today), prices.keys, "left_anti"))
         snapshot.replace(newest_bars(month))
     return appended, _count_tickers(appended)
 
@@ -156,6 +173,23 @@ def catch_up(
     ]
 
 
+def take_over(
+    lines: DataFrame, landed: DataFrame, prices: Table, snapshot: Table, as_of: datetime, tails: Tails | None = None
+) -> tuple[DataFrame, DailyRun]:
+    """Go on from the ``lines`` of a snapshot that another installation left, when there is no price table.
+
+    Their bars start the table and their tickers are tracked from then on. Then one daily update is made. A table
+    that has been started is left alone, so a rerun changes nothing. Returns the rows before that update, and its run.
+    """
+    if snapshot.read().isEmpty():
+        with staged(lines) as parsed:
+            if prices.read().isEmpty():
+                named = parsed.where(F.col("ticker").isNotNull()).withColumnRenamed("ticker", "symbol")
+                prices.replace(add_indicators(clean_bars(named.withColumn("date", F.col("date").cast("string")))))
+            snapshot.replace(parsed)
+    return prices.read(), daily_update(landed, prices, snapshot, as_of, tails=tails)
+
+
 def add_new_tickers(
     universe: DataFrame,
     landed: DataFrame,
@@ -163,6 +197,8 @@ def add_new_tickers(
     snapshot: Table,
     as_of: datetime,
     screens: Screens = Screens(),
+    tails: Tails | None = None,
+    carry_columns: bool = False,
 ) -> DataFrame:
     """Backfill only the tickers that pass the screens but are not tracked yet, and return their rows.
 
@@ -171,15 +207,18 @@ def add_new_tickers(
     recent = snapshot.read()
     passing = kept_tickers(screen_tickers(universe, landed, as_of, screens))
     with staged(passing.join(tracked_tickers(recent), "ticker", "left_anti")) as new:
-        histories = of_tickers(clean_bars(landed, until=as_utc(as_of).date()), new)
-        stored = of_tickers(prices.read(), new)
-        appended = prices.append(add_indicators(histories).join(stored, prices.keys, "left_anti"))
-        added = newest_bars(of_tickers(prices.read(), new).select(recent.columns))
+        if new.isEmpty():
+            return prices.no_rows()
+        histories = of_tickers(_bars_for(prices, landed, as_of, carry_columns), new)
+        stored = of_tickers(prices.read_near(new), new)
+        with tails.renewing(prices, new) if tails else nullcontext():
+            appended = prices.append(add_indicators(histories).join(stored, prices.keys, "left_anti"))
+        added = newest_bars(stored.unionByName(appended).select(recent.columns))
         snapshot.replace(recent.unionByName(added))
     return appended
 
 
-def apply_corrections(landed: DataFrame, prices: Table) -> DataFrame:
+def apply_corrections(landed: DataFrame, prices: Table, tails: Tails | None = None) -> DataFrame:
     """Upsert late and corrected bars, restate the indicators after them, and return the rows written.
 
     The rows carry an ``action``; see :func:`restated_rows`.
@@ -187,16 +226,20 @@ def apply_corrections(landed: DataFrame, prices: Table) -> DataFrame:
     with staged(landed.selectExpr("symbol AS ticker").distinct()) as offered:
         # Joining both sides alike leaves them partitioned alike, so the stored bars are shuffled only once.
         fetched = of_tickers(last_fetched(usable_rows(landed)), offered)
-        changes = materialize(restated_rows(of_tickers(prices.read(), offered), fetched))
-    prices.upsert(changes)
-    return changes
+        return _upsert(restated_rows(of_tickers(prices.read_near(offered), offered), fetched), prices, tails)
 
 
-def restate_prices(prices: Table) -> DataFrame:
+def restate_prices(prices: Table, tails: Tails | None = None) -> DataFrame:
     """Rewrite the rows whose indicators went stale when an older gap was filled, and return them."""
-    restated = materialize(stale_rows(prices.read()))
-    prices.upsert(restated)
-    return restated
+    return _upsert(stale_rows(prices.read()), prices, tails)
+
+
+def _upsert(rows: DataFrame, prices: Table, tails: Tails | None) -> DataFrame:
+    changes = materialize(rows)
+    if not changes.isEmpty():
+        with tails.renewing(prices, changes) if tails else nullcontext():
+            prices.upsert(changes)
+    return changes
 
 
 def run_chain(
@@ -208,7 +251,7 @@ def run_chain(
     quote_limit: int = QUOTE_LIMIT,
 ) -> tuple[BackfillRun, DailyRun]:
     """Refresh the universe, backfill from it, and run one daily update on what the backfill wrote."""
-    universe, prices, snapshot = catalog.universe(), catalog.prices(), catalog.snapshot()
+    universe, prices, snapshot, tails = catalog.universe(), catalog.prices(), catalog.snapshot(), Tails(catalog)
     refresh_universe(landing.screener_payloads(), landing.profile_payloads(), universe, quote_limit)
-    backfilled = backfill(universe.read(), landing.raw_bars(), prices, snapshot, backfill_as_of, screens)
-    return backfilled, daily_update(landing.daily_bars(), prices, snapshot, daily_as_of, tails=Tails(catalog))
+    backfilled = backfill(universe.read(), landing.raw_bars(), prices, snapshot, backfill_as_of, screens, tails)
+    return backfilled, daily_update(landing.daily_bars(), prices, snapshot, daily_as_of, tails=tails)

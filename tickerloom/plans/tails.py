@@ -1,13 +1,14 @@
 """Lets a daily run cost as much as the new bars, not as much as the whole price table."""
 
-from functools import partial, reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import IntegerType
 
-from tickerloom.operators.bars import of_tickers
-from tickerloom.operators.indicators import LATER_BARS, STATE, lookback, state_type
+from tickerloom.operators.bars import KEY, VALUES, of_tickers
+from tickerloom.operators.indicators import LATER_BARS, STATE, lookback, state_type, with_state
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.scratch import materialize
@@ -15,48 +16,64 @@ from tickerloom.sources.tables import Table
 
 
 class Tails:
-    """Each tracked ticker's last bars with their indicator state, which stand in for its history.
+    """The last bars of every ticker in the price table with their indicator state, which stand in for its history.
 
-    This is only a cache. It holds the version of the price table that it was made from, and is ignored
-    once any other job, or a run that stopped half way, has changed the table. ``reach`` is how many bars
+    This is only a cache. It records the version of the table that it describes. Jobs that are given it keep it
+    current; after any other write, or a stop half way, the next daily run rebuilds it. ``reach`` is how many bars
     back a fetch may begin; the default leaves room for two one-month fetches.
     """
 
     def __init__(self, catalog: Catalog, reach: int = 62):
         self.reach = reach
         self.length = reach + lookback()
-        added = {STATE: state_type(), LATER_BARS: IntegerType(), "table_version": StringType()}
+        added = {STATE: state_type(), LATER_BARS: IntegerType()}
         self._table = catalog.folder(f"daily_tails_{self.length}", schemas.extend(schemas.BARS, **added))
 
-    def histories(self, prices: Table, snapshot: DataFrame, fetched: DataFrame) -> DataFrame:
-        """Enough stored bars to place the ``fetched`` rows of the snapshot's tickers: tails where those will do."""
-        if self._table.version() is None:
+    def rebuild(self, prices: Table) -> DataFrame:
+        """Make the tails from the whole table, and return them."""
+        return self._table.replace(self._cut(self._ends(prices.read())), prices.version())
+
+    def histories(self, prices: Table, fetched: DataFrame) -> DataFrame:
+        """Enough stored bars to place the ``fetched`` ones.
+
+        That is a ticker's tail, unless it gains a bar beyond the tail's reach. A tail of less than the full length
+        is a whole history, and can take a bar of any age.
+        """
+        if prices.version() is None:
             return prices.read()
-        tails = self._table.read().where(F.col("table_version") == prices.version())
+        tails = self._table.read() if self._describes(prices) else self.rebuild(prices)
+        marks = tails.where(F.col(LATER_BARS).isin(self.reach, self.length - 1)).groupBy("ticker")
+        reaches = marks.agg(F.when(F.count("*") == 2, F.max("date")).alias("oldest_day"))
+        old = materialize(fetched.join(reaches, "ticker").where(F.col("date") < F.col("oldest_day")).select(*KEY))
+        if old.isEmpty():
+            return tails
         # Written out, these few tickers have a known size, so the table is filtered instead of shuffled.
-        unserved = materialize(self._unserved(tails, snapshot, fetched))
+        unserved = materialize(prices.unstored(old).select("ticker"))
         served = tails.join(unserved, "ticker", "left_anti")
-        return served.unionByName(of_tickers(prices.read(), unserved), allowMissingColumns=True)
+        return served.unionByName(of_tickers(prices.read_near(unserved), unserved), allowMissingColumns=True)
 
     def save(self, ends: DataFrame, prices: Table) -> None:
-        """Keep the tails of ``ends``, which are rows of :func:`with_state`, for the table as it is now."""
+        """Renew the tails of the tickers in ``ends``, rows of :func:`with_state`, after a write to them alone."""
+        if prices.version() is not None:
+            others = self._table.read().join(ends.where(F.col(LATER_BARS) == 0), "ticker", "left_anti")
+            self._table.replace(self._cut(ends).unionByName(others), prices.version())
+
+    @contextmanager
+    def renewing(self, prices: Table, tickers: DataFrame) -> Iterator[None]:
+        """Keep the tails current across a write within the block that touches only the staged ``tickers``."""
+        was_current = self._describes(prices)
+        yield
+        if was_current:
+            stored = of_tickers(prices.read_near(tickers.select("ticker")), tickers)
+            self.save(materialize(self._ends(stored)), prices)
+
+    def _describes(self, prices: Table) -> bool:
         version = prices.version()
-        if version is not None:
-            tails = ends.where(F.col(LATER_BARS) < self.length)
-            state = F.when(F.col(LATER_BARS) == self.length - 1, F.col(STATE))
-            self._table.replace(tails.withColumns({STATE: state, "table_version": F.lit(version)}))
+        return version is not None and self._table.label() == version
 
-    def _unserved(self, tails: DataFrame, snapshot: DataFrame, fetched: DataFrame) -> DataFrame:
-        """The tracked tickers without a tail, or with a fetched day beyond its reach.
+    def _ends(self, stored: DataFrame) -> DataFrame:
+        return with_state(stored.selectExpr(*KEY, *VALUES, "false AS is_new"), "is_new", keep_last=self.length)
 
-        A tail of less than the full length is a whole history, and can take a bar of any age.
-        """
-        sources = [
-            snapshot.selectExpr("ticker", "true AS is_tracked"),
-            tails.selectExpr("ticker", LATER_BARS, f"if({LATER_BARS} = {self.reach}, date, NULL) AS oldest_day"),
-            fetched.selectExpr("ticker", "date AS fetched_day"),
-        ]
-        facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-        beyond_reach = f"count({LATER_BARS}) = {self.length} AND min(fetched_day) < max(oldest_day)"
-        is_unserved = F.expr(f"bool_or(is_tracked) AND (count({LATER_BARS}) = 0 OR {beyond_reach})")
-        return facts.groupBy("ticker").agg(is_unserved.alias("is_unserved")).where("is_unserved").select("ticker")
+    def _cut(self, ends: DataFrame) -> DataFrame:
+        state = f"if({LATER_BARS} = {self.length - 1}, {STATE}, NULL) AS {STATE}"
+        return ends.where(F.col(LATER_BARS) < self.length).selectExpr(*KEY, *VALUES, state, LATER_BARS)

@@ -13,7 +13,8 @@ def typed_rows(table: str) -> str:
                if(regexp_matches(date, '^\d{{4}}-\d\d-\d\d'), try_cast(date[:10] AS DATE), NULL) AS date,
                if(isfinite(open), open, NULL) AS open, if(isfinite(high), high, NULL) AS high,
                if(isfinite(low), low, NULL) AS low, if(isfinite(close), close, NULL) AS close, volume,
-               if(isfinite(adjclose), adjclose, NULL) AS adjclose, fetched_at
+               if(isfinite(adjclose), adjclose, NULL) AS adjclose,
+               * EXCLUDE (symbol, date, open, high, low, close, volume, adjclose)
         FROM {table}
     )"""
 

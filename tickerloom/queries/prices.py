@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.plans.prices import backfill, restate_prices, run_chain
+from tickerloom.plans.tails import Tails
 from tickerloom.queries import BACKFILL_TIME, DAILY_TIME
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
@@ -14,7 +15,8 @@ from tickerloom.sources.landing import Landing
 def price_backfill(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
     """Screen the tickers, write their histories with all indicators and a snapshot, and return the table."""
     landing, catalog = Landing(spark, folder), Catalog.temporary(spark)
-    return backfill(landing.stored_universe(), landing.raw_bars(), catalog.prices(), catalog.snapshot(), as_of).rows
+    targets = catalog.prices(), catalog.snapshot()
+    return backfill(landing.stored_universe(), landing.raw_bars(), *targets, as_of, tails=Tails(catalog)).rows
 
 
 def price_jobs_chain(
@@ -33,4 +35,4 @@ def price_table_restate(
     """Run the three price jobs, then rewrite and return the rows that the daily job's gap fills left stale."""
     catalog = Catalog.temporary(spark)
     run_chain(Landing(spark, folder), catalog, backfill_as_of, daily_as_of)
-    return restate_prices(catalog.prices())
+    return restate_prices(catalog.prices(), Tails(catalog))
