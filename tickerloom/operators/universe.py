@@ -1,5 +1,7 @@
 """The ticker universe: the screener's quotes joined to the asset profiles."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tickerloom.sources import schemas
 # The provider's name for its list of coins, and how much of the list a refresh takes.
 SCREENER = "all_cryptocurrencies_us"
 QUOTE_LIMIT = 250
+# Of a ticker's quotes from several sources the greatest in this order counts.
+QUOTE_PRECEDENCE = ("fetched_at", "payload_id", "-pos", "priority")
 
 
 def screener_quotes(payloads: DataFrame, screener: str = SCREENER, limit: int = QUOTE_LIMIT) -> DataFrame:
@@ -35,6 +39,13 @@ def screener_quotes(payloads: DataFrame, screener: str = SCREENER, limit: int =
     )
 
 
+def sourced_quotes(current: DataFrame | None = None, archived: DataFrame | None = None) -> DataFrame:
+    """The quotes of current answers, of archived ones or of both, with a ``priority`` that prefers the current."""
+    sources = [(priority, payloads) for priority, payloads in enumerate([archived, current]) if payloads is not None]
+    quotes = [screener_quotes(payloads).withColumn("priority", F.lit(priority)) for priority, payloads in sources]
+    return reduce(DataFrame.union, quotes)
+
+
 def asset_profiles(payloads: DataFrame) -> DataFrame:
     """One row per answer and symbol. The provider sends an error string in place of a profile it lacks."""
     answer = parse_document(F.col("payload"), "map<string, variant>")

@@ -1,9 +1,12 @@
-"""The universe refresh."""
+"""The universe refresh, and the history of what each refresh overwrites."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickerloom.operators.listings import continued_versions, daily_listings, last_listings
 from tickerloom.operators.universe import QUOTE_LIMIT, asset_profiles, build_universe, screener_quotes
-from tickerloom.sources.tables import Table
+from tickerloom.sources.scratch import staged
+from tickerloom.sources.tables import FolderTable, Table
 
 
 def refresh_universe(
@@ -12,3 +15,23 @@ def refresh_universe(
     """Replace the universe with the quoted coins that have a profile, and return the written rows."""
     quotes = screener_quotes(screener_payloads, limit=quote_limit)
     return universe.replace(build_universe(quotes, asset_profiles(profile_payloads)))
+
+
+def merge_history(quotes: DataFrame, listings: FolderTable, history: FolderTable) -> DataFrame:
+    """Extend, close and open versions by the result of :func:`sourced_quotes`, and return the whole history.
+
+    Quotes may come in any order and any number of times. Versions are worked out anew only from the first day of
+    the quotes on, unless an earlier merge stopped between its two writes.
+    """
+    with staged(daily_listings(quotes)) as offered:
+        since = offered.agg(F.min("refresh_day")).first()[0]
+        was_current = history.label() == listings.version()
+        if since is not None:
+            rivals = listings.read().where(F.col("refresh_day") >= since).join(offered, listings.keys, "left_semi")
+            listings.upsert(last_listings(offered.unionByName(rivals)))
+    if history.label() == listings.version():
+        return history.read()
+    # There is at most one refresh day per calendar day.
+    days = sorted(listings.read().agg(F.collect_set("refresh_day")).first()[0])
+    versions = continued_versions(history.read(), listings.read(), days, since if was_current else days[0])
+    return history.replace(versions, listings.version())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import market, universe
-from tickerloom.plans.universe import refresh_universe
+from tickerloom.plans.universe import merge_history, refresh_universe
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
 
@@ -36,6 +36,14 @@ def universe_changes(spark: SparkSession, folder: str) -> DataFrame:
     return universe.universe_changes(Landing(spark, folder).stored_universe(), refreshed)
 
 
+def universe_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the versions of every listed coin from the archive, merge the current answers in, and return them."""
+    landing, catalog = Landing(spark, folder), Catalog.temporary(spark)
+    tables = catalog.listings(), catalog.universe_history()
+    merge_history(universe.sourced_quotes(archived=landing.screener_archive()), *tables)
+    return merge_history(universe.sourced_quotes(landing.screener_payloads()), *tables)
+
+
 def market_cap_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All quoted coins ranked by market cap on each refresh day."""
     return market.cap_ranking(screener_quotes_read(spark, folder))

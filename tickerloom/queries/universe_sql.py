@@ -97,3 +97,28 @@ SELECT today.*, before.cap_rank AS previous_rank
 FROM ranked today
 LEFT JOIN ranked before ON before.ticker = today.ticker AND before.quote_day = today.quote_day - 1
 """
+
+SOURCED_QUOTES = f"""
+SELECT *, 1 AS priority FROM ({SCREENER_QUOTES})
+UNION ALL SELECT *, 0 FROM ({SCREENER_QUOTES.replace("screener_payloads", "screener_archive")})
+"""
+
+UNIVERSE_VERSIONS = f"""
+WITH listed AS MATERIALIZED (
+    SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS day FROM ({SOURCED_QUOTES})
+    WHERE in_limit AND ticker IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, day ORDER BY fetched_at DESC, payload_id DESC, pos, priority DESC) = 1
+), days AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS number, lead(day) OVER (ORDER BY day) AS next_day
+    FROM (SELECT DISTINCT day FROM listed)
+), versions AS (
+    SELECT ticker, min(day) AS valid_from, arg_max_null(next_day, day) AS valid_to, coin_full_name, coin_name,
+           count(*)::INT AS refreshes
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY ticker, coin_full_name, coin_name ORDER BY day) AS run
+          FROM listed JOIN days USING (day))
+    GROUP BY ticker, coin_full_name, coin_name, run
+)
+SELECT v.*, CASE WHEN l.day IS NOT NULL THEN 'renamed' WHEN valid_to IS NOT NULL THEN 'dropped' END AS ended_by
+FROM versions v LEFT JOIN listed l ON l.ticker = v.ticker AND l.day = v.valid_to
+"""
