@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 RELATIVE_ERROR = 1e-9
 # Differences of nearly equal prices, whose error is measured against the price.
 PRICE_DIFFERENCES = {"trend_macd", "trend_macd_signal", "momentum_awesome_oscillator"}
-# Percentages that are exactly 0 in theory on flat prices.
-PERCENTAGES = {"volatility_bollinger_bands_width", "median_return"}
+# Percentages and ratios that are exactly 0 in theory on flat prices.
+PERCENTAGES = {"volatility_bollinger_bands_width", "median_return", "index_return", "beta"}
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

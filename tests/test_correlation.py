@@ -8,23 +8,22 @@ import pytest
 from tests.builders import frame, landed, landed_row, march
 from tests.comparing import assert_same_rows, values_of
 from tickerloom.operators.components import component_roots
-from tickerloom.operators.correlation import Search, correlated_groups, correlated_pairs, return_series
-
-# One task for everything; tiles of one bucket; hashed buckets, of which the crowded ones are tiled.
-SEARCHES = [Search(), Search(tile_series=40), Search(planes=4, tables=40, tile_series=30)]
+from tickerloom.operators.correlated_groups import balls, correlated_groups
+from tickerloom.operators.correlation import Search, bucket_mates, correlated_pairs, return_series
 
 
 @pytest.fixture(scope="module")
 def returns():
-    """Unrelated coins, a third that are copies of one coin, pairs around the threshold and one long chain."""
+    """Unrelated coins, two large groups, pairs around the threshold and one long chain."""
     dice = np.random.default_rng(5)
     loners, leader = dice.normal(size=(100, 90)), dice.normal(size=90)
     copies = [leader * scale + 3 for scale in range(1, 81)]
+    wrapped = dice.normal(size=90) + dice.normal(size=(80, 90)) * 0.1
     borderline = loners[:40] + dice.normal(size=(40, 90)) * 0.48
     chain = [dice.normal(size=90)]
     for _ in range(19):
         chain.append(0.96 * chain[-1] + 0.28 * dice.normal(size=90))
-    return dice.permutation(np.vstack([loners, copies, borderline, chain]))
+    return dice.permutation(np.vstack([loners, copies, wrapped, borderline, chain]))
 
 
 def name(number):
@@ -44,22 +43,22 @@ def least_reachable(nodes, links):
     return least
 
 
-@pytest.mark.parametrize("search", SEARCHES, ids=str)
-def test_pairs_and_groups_equal_brute_force(spark, returns, search):
+@pytest.mark.parametrize("tile_series", [30, 2048])
+def test_pairs_and_groups_equal_brute_force(spark, returns, tile_series):
     matrix = np.corrcoef(returns)
     links = list(zip(*np.nonzero(np.triu(matrix >= 0.9, 1))))
     pairs = [{"ticker_a": name(a), "ticker_b": name(b), "correlation": float(matrix[a, b])} for a, b in links]
-    assert_same_rows(correlated_pairs(series(spark, returns), search=search), pairs)
+    assert_same_rows(correlated_pairs(series(spark, returns), tile_series=tile_series), pairs)
 
     least = least_reachable(range(len(returns)), links)
     groups = [(name(node), name(root), list(least.values()).count(root)) for node, root in least.items()]
-    found = correlated_groups(series(spark, returns), search=search)
+    found = correlated_groups(series(spark, returns), tile_series=tile_series)
     assert values_of(found, "ticker", "group_ticker", "group_size") == groups
 
 
 def test_nothing_but_copies_make_one_group(spark, returns):
     copies = series(spark, [returns[0] * scale for scale in range(1, 51)])
-    found = correlated_groups(copies, search=Search(tile_series=10))
+    found = correlated_groups(copies, tile_series=10)
     assert values_of(found, "group_ticker", "group_size") == [(name(0), 50)] * 50
 
 
@@ -67,11 +66,23 @@ def test_no_series_give_no_rows(spark):
     assert correlated_pairs(series(spark, [])).isEmpty() and correlated_groups(series(spark, [])).isEmpty()
 
 
-def test_the_search_grows_far_slower_than_the_number_of_tickers():
-    assert Search.sized_for(2000, 0.9, 1e-4) == Search.sized_for(10**9, 0.9, 0) == Search()
-    million, billion = (Search.sized_for(count, 0.9, 1e-4) for count in (10**6, 10**9))
-    assert 10**9 / 2**billion.planes <= billion.tile_series
-    assert million.tables < billion.tables < 10 * million.tables
+def test_a_link_between_the_rims_of_two_balls_is_found(spark):
+    across, along = np.tile([1.0, -1, 0], 30) / 2**0.5, np.tile([1.0, 1, -2], 30) / 6**0.5
+    fan = [np.cos(angle) * across + np.sin(angle) * along for angle in np.radians([0, 26.2, 52.4, 0.3, 25.9, 52.3])]
+    assert values_of(balls(series(spark, fan), 0.9, 100), "size") == [2] * 6
+    groups = values_of(correlated_groups(series(spark, fan)), "ticker", "group_ticker")
+    assert [group for _, group in groups] == [name(number) for number in (0, 0, 2, 0, 0, 2)]
+
+
+def test_every_dense_group_is_compared_through_a_few_leaders(spark, returns):
+    assert balls(series(spark, returns), 0.9, 2048).where("ticker = leader").count() < len(returns) - 150
+
+
+def test_few_unrelated_series_meet_in_a_bucket_and_none_is_fetched(spark):
+    search = Search.sized_for(2000, 0.9, 1e-4)
+    mates = bucket_mates(series(spark, np.random.default_rng(1).normal(size=(2000, 90))), search)
+    distances = values_of(mates, "distance")
+    assert len(distances) < 0.01 * 2000**2 / 2 and min(distances) > search.max_distance
 
 
 def test_components_of_a_long_path_a_hub_and_a_ring(spark):

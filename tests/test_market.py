@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -22,6 +23,28 @@ def grouped(spark, groups: dict, kind: str):
     return frame(spark, rows, f"name string, value {kind}")
 
 
+def test_outcomes_are_counted_per_year_and_signal_without_those_still_open(spark):
+    events = [(2023, "macd_up", 9.0), *((2024, "macd_up", after) for after in (3.0, 0.0, -6.0, 7.0, None))]
+    rows = [{"date": march(1).replace(year=y), "signal": s, "return_after": a} for y, s, a in events]
+    rows.append({"date": march(1), "signal": "oversold"})
+    outcomes = market.signal_outcomes(frame(spark, rows, "date date, signal string, return_after double"))
+    assert values_of(outcomes, *outcomes.columns) == [
+        (2023, "macd_up", 1, 1, 1.0, 9.0),
+        (2024, "macd_up", 5, 4, 0.5, 1.0),
+        (2024, "oversold", 1, 0, None, None),
+    ]
+
+
+def test_a_crossing_is_traded_at_the_next_positive_close(spark):
+    closes = [*[100.0] * 40, 200.0, 250.0, -900.0, 0.0, 125.0, 2000.0, 1000.0, 3000.0, 0.0]
+    days = [march(1) + timedelta(days=number - 40) for number in range(len(closes))]
+    trades = market.macd_trades(bars(spark, [landed_row("A", day, close) for day, close in zip(days, closes)]))
+    assert values_of(trades, *trades.columns[1:]) == [
+        (march(2), 250.0, march(5), 125.0, -50.0, 0.5, 0.5),
+        (march(7), 1000.0, None, 3000.0, 200.0, 1.5, 12.0),
+    ]
+
+
 def test_ranks_equal_counting_the_greater_values(spark):
     dice = random.Random(3)
     groups = {

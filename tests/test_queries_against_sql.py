@@ -26,6 +26,7 @@ STATEMENTS = {
     universe.asset_profiles_read: universe_sql.ASSET_PROFILES,
     universe.universe_rejects: universe_sql.REJECTED_SYMBOLS,
     universe.universe_changes: universe_sql.UNIVERSE_CHANGES,
+    universe.universe_history: universe_sql.UNIVERSE_VERSIONS,
     universe.market_cap_ranking: universe_sql.MARKET_CAP_RANKING,
     bars.bars_clean: bars_sql.CLEAN_BARS,
     bars.bars_quality_report: bars_sql.QUALITY_REPORT,
@@ -65,6 +66,9 @@ STATEMENTS = {
     market.screened_latest_prices: market_sql.LATEST_PRICES,
     market.indicator_signals: market_sql.SIGNALS,
     market.signal_outcomes: market_sql.SIGNAL_OUTCOMES,
+    market.signal_backtest: market_sql.MACD_TRADES,
+    market.market_cap_index: market_sql.MARKET_INDEX,
+    market.ticker_market_beta: market_sql.MARKET_BETAS,
     market.ticker_drawdowns: market_sql.DRAWDOWNS,
     market.daily_top_movers: market_sql.TOP_MOVERS,
     market.market_breadth: market_sql.BREADTH,

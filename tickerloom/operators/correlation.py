@@ -1,18 +1,16 @@
 """Tickers whose daily returns move almost alike.
 
-The correlation of two series is the cosine between them once they are centred. So series are hashed into
-buckets by their side of random hyperplanes (Charikar, 2002), with more planes the more tickers there are,
-and only those sharing a bucket are compared. Hashing is repeated until a pair right at the threshold is
-missed with at most a given probability. Every pair that is reported is measured exactly.
-
-A bucket that is too large for one task is cut into tiles rather than truncated. With few tickers, tiling
-one bucket moves less data than repeated hashing, so no planes are used and nothing can be missed.
+The correlation of two series is the cosine between them once they are centred. So each series is reduced to a
+sketch of its sides of 512 random hyperplanes (Charikar, 2002), and hashed into buckets by random choices of those
+bits. Only sketches travel to the buckets. Two that share one and differ in few bits make a candidate, and only for
+candidates are the series fetched and measured. The guarantee is the same for any number of tickers.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,38 +19,34 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change
 from tickerloom.operators.bars import by_ticker, usable_rows
-from tickerloom.operators.components import component_roots
 from tickerloom.operators.rows import greatest_per_key, with_group_totals
 from tickerloom.sources.scratch import materialize
 
 THRESHOLD = 0.9
-# One task compares at most about this many series with as many others.
+# A crowd of series is split into parts of about this many.
 TILE_SERIES = 2048
 
-_PROBES = 256
-_SERIES = "ticker string, returns array<double>, hub string"
-_Links = tuple[np.ndarray, np.ndarray, np.ndarray]
+_SKETCH_BITS = 512
+_SKETCH = [f"sketch_{word}" for word in range(_SKETCH_BITS // 64)]
 
 
 @dataclass(frozen=True)
 class Search:
-    """How series are bucketed: ``tables`` independent hashes of ``planes`` bits each."""
+    """Sketches are hashed into ``tables`` by ``planes`` bits each, and may differ in ``max_distance`` bits."""
 
-    planes: int = 0
-    tables: int = 1
-    tile_series: int = TILE_SERIES
+    planes: int
+    tables: int
+    max_distance: int
 
     @classmethod
     def sized_for(cls, series: int, threshold: float, miss_probability: float) -> "Search":
-        """The search that copies each series the fewest times."""
-        tiles = math.ceil(series / TILE_SERIES)
-        if tiles > 1 and miss_probability > 0 and 0 < threshold < 1:
-            planes = math.ceil(math.log2(tiles)) + 1
-            collision = (1 - math.acos(threshold) / math.pi) ** planes
-            tables = math.ceil(math.log(miss_probability) / math.log1p(-collision))
-            if tables < tiles:
-                return cls(planes, tables)
-        return cls()
+        """Sixteen times as many buckets as series, and just enough tables and distance for the guarantee."""
+        planes, differing = math.ceil(math.log2(max(series, 1))) + 4, math.acos(threshold) / math.pi
+        distances = range(_SKETCH_BITS + 1)
+        chances = [math.comb(_SKETCH_BITS, d) * differing**d * (1 - differing) ** (_SKETCH_BITS - d) for d in distances]
+        apart = np.array([1 - math.comb(_SKETCH_BITS - d, planes) / math.comb(_SKETCH_BITS, planes) for d in distances])
+        tables = next(tables for tables in count(1) if apart**tables @ chances <= miss_probability / 2)
+        return cls(planes, tables, next(d for d in distances if sum(chances[d + 1 :]) <= miss_probability / 2))
 
 
 def return_series(landed: DataFrame, last_day: date, days: int = 90, min_returns: int = 60) -> DataFrame:
@@ -81,149 +75,58 @@ def return_series(landed: DataFrame, last_day: date, days: int = 90, min_returns
 
 
 def correlated_pairs(
-    series: DataFrame,
-    threshold: float = THRESHOLD,
-    miss_probability: float = 1e-4,
-    search: Search | None = None,
-) -> DataFrame:
-    """The pairs of tickers whose ``returns`` have a Pearson correlation of at least ``threshold``."""
-    series = materialize(series)
-    search = search or Search.sized_for(series.count(), threshold, miss_probability)
-
-    def pairs(tile: pa.Table) -> pa.Table:
-        left, right, correlation = _first_found_here(tile, _links(tile, threshold))
-        return pa.table({"a": tile["ticker"].take(left), "b": tile["ticker"].take(right), "r": correlation})
-
-    return _compare(_without_hub(series), search, pairs, "a string, b string, r double").select(
-        F.least("a", "b").alias("ticker_a"), F.greatest("a", "b").alias("ticker_b"), F.col("r").alias("correlation")
-    )
-
-
-def correlated_groups(
-    series: DataFrame,
-    threshold: float = THRESHOLD,
-    miss_probability: float = 1e-15,
-    search: Search | None = None,
+    series: DataFrame, threshold: float = THRESHOLD, miss_probability: float = 1e-4, tile_series: int = TILE_SERIES
 ) -> DataFrame:
-    """Each ticker with the least ticker and the size of the group that chains of correlated pairs put it in.
+    """The pairs of tickers whose ``returns`` have a Pearson correlation of at least ``threshold``.
 
-    Only enough links to connect a group are kept, and the members of a dominant group are not compared
-    with each other at all. A ``miss_probability`` of 0 rules out hashing.
+    A pair right at the threshold is missed with at most ``miss_probability``, and a closer one far more rarely.
     """
+    if threshold <= 0 or miss_probability <= 0:
+        raise ValueError("Hashing needs a threshold and a miss probability above 0.")
     series = materialize(series)
-    count = series.count()
-    search = search or Search.sized_for(count, threshold, miss_probability)
-    series = _with_hub(series, threshold) if count > search.tile_series else _without_hub(series)
-
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("ticker")
-        roots = _local_roots(tile.num_rows, *_links(tile, threshold)[:2])
-        members = np.flatnonzero(roots != np.arange(tile.num_rows))
-        return pa.table({"a": tile["ticker"].take(members), "b": tile["ticker"].take(roots[members])})
-
-    hub_links = series.select("ticker", "hub").dropna()
-    roots = component_roots(_compare(series, search, spanning_links, "a string, b string").union(hub_links))
-    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = series.join(roots, F.col("ticker") == F.col("node"), "left")
-    grouped = grouped.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
-    return grouped.join(sizes, "group_ticker", "left").select(*grouped.columns, "group_size").fillna(1)
-
-
-def _with_hub(series: DataFrame, threshold: float) -> DataFrame:
-    """Add ``hub``: one ticker of the largest group for the series shown to be connected with it, else null.
+    search = Search.sized_for(series.count(), threshold, miss_probability)
 
-    A few probes reveal which group that is. They only save work: every series without a hub is still
-    compared with all others, those with a hub included.
-    """
-    probes = series.orderBy(F.xxhash64("ticker")).limit(_PROBES).toArrow()
-    units = _unit_vectors(probes["returns"])
-    roots = _local_roots(len(units), *np.nonzero(units @ units.T >= threshold))
-    largest = int(np.bincount(roots).argmax())
-    hub, members = probes["ticker"][largest].as_py(), units[roots == largest]
-
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = (_unit_vectors(batch["returns"]) @ members.T >= threshold).any(axis=1)
-            yield batch.append_column("hub", pa.array([hub] * len(linked), mask=~linked))
-
-    return materialize(series.mapInArrow(attach, _SERIES))
+            cosines = (unit_vectors(batch["a"]) * unit_vectors(batch["b"])).sum(axis=1)
+            yield batch.select(["ticker_a", "ticker_b"]).append_column("correlation", pa.array(np.minimum(cosines, 1)))
 
+    close = bucket_mates(series, search, tile_series).where(F.col("distance") <= search.max_distance)
+    candidates = close.select("ticker_a", "ticker_b").distinct()
+    fetched = candidates.join(series.toDF("ticker_a", "a"), "ticker_a").join(series.toDF("ticker_b", "b"), "ticker_b")
+    measured = fetched.mapInArrow(measure, "ticker_a string, ticker_b string, correlation double")
+    return measured.where(F.col("correlation") >= threshold)
 
-def _without_hub(series: DataFrame) -> DataFrame:
-    return series.withColumn("hub", F.lit(None).cast("string"))
 
+def bucket_mates(series: DataFrame, search: Search, tile_series: int = TILE_SERIES) -> DataFrame:
+    """``ticker_a``, ``ticker_b`` and the ``distance`` of their sketches, once for each bucket that they share."""
 
-def _compare(series: DataFrame, search: Search, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``compare`` on every tile: two parts of a bucket, or one part against itself.
-
-    Series with a hub fill the last parts of their bucket, and those are not paired with each other.
-    """
-    hashed = _with_signatures(series, search).select("*", F.posexplode("signatures").alias("table", "bucket"))
-    is_loose = F.col("hub").isNull()
-    sizes = {"loose": (F.sum, is_loose.cast("int")), "attached": (F.sum, (~is_loose).cast("int"))}
-    sized = with_group_totals(hashed, ["table", "bucket"], "ticker", **sizes)
-    loose_parts, attached_parts = (F.ceil(F.col(name) / search.tile_series) for name in sizes)
-    lot = F.hash("ticker")
-    part = F.when(is_loose, F.pmod(lot, loose_parts)).otherwise(loose_parts + F.pmod(lot, attached_parts))
-    partners = F.sequence(F.lit(0), F.when(is_loose, loose_parts + attached_parts).otherwise(loose_parts) - 1)
-    copies = sized.where(F.col("loose") > 0).withColumns({"part": part, "partner": F.explode(partners)})
-    tiles = copies.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    return tiles.groupBy("table", "bucket", "low", "high").applyInArrow(compare, schema)
-
-
-def _with_signatures(series: DataFrame, search: Search) -> DataFrame:
-    """Add ``signatures``, the series' bucket in each table."""
-    if search.planes == 0:
-        return series.withColumn("signatures", F.array(F.lit(0).cast("long")))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _unit_vectors(batch["returns"])
-            planes = np.random.default_rng(0).standard_normal((units.shape[1], search.tables * search.planes))
-            sides = (units @ planes > 0).reshape(-1, search.tables, search.planes)
-            buckets = sides @ (1 << np.arange(search.planes))
-            yield batch.append_column("signatures", pa.array(list(buckets), pa.list_(pa.int64())))
-
-    return materialize(series.mapInArrow(sign, f"{_SERIES}, signatures array<bigint>"))
-
-
-def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lists = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _unit_vectors(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = _matrix(returns)
+            units, dice = unit_vectors(batch["returns"]), np.random.default_rng(0)
+            sides = units @ dice.standard_normal((units.shape[1], _SKETCH_BITS)) > 0
+            choices = (dice.choice(_SKETCH_BITS, search.planes, replace=False) for _ in range(search.tables))
+            keys = np.column_stack([sides[:, bits] @ (1 << np.arange(search.planes)) for bits in choices])
+            buckets = keys * search.tables + np.arange(search.tables)
+            words = np.packbits(sides, axis=1).view(np.int64).T.copy()
+            yield pa.record_batch({"ticker": batch["ticker"], "buckets": list(buckets), **dict(zip(_SKETCH, words))})
+
+    columns = ", ".join(["ticker string", "buckets array<long>", *(f"{word} long" for word in _SKETCH)])
+    entries = series.mapInArrow(sketch, columns).select("ticker", F.explode("buckets").alias("bucket"), *_SKETCH)
+    shared = with_group_totals(entries, ["bucket"], "ticker", size=(F.sum, F.lit(1))).where(F.col("size") > 1)
+    shared, parts = materialize(shared), F.ceil(F.col("size") / tile_series)
+    own, every = F.pmod(F.hash("ticker"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    left = shared.withColumns({"row": own, "column": every}).alias("a")
+    right = shared.withColumns({"row": every, "column": own}).alias("b")
+    mates = left.join(right, ["bucket", "row", "column"]).where("a.ticker < b.ticker")
+    distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SKETCH)
+    return mates.selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b", f"{distance} AS distance")
+
+
+def unit_vectors(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The series as centred rows of length 1, whose dot products are their correlations."""
+    lists = returns.combine_chunks() if isinstance(returns, pa.ChunkedArray) else returns
+    values = lists.flatten().to_numpy().reshape(len(lists), -1)
     values = values / np.abs(values).max(axis=1, keepdims=True)
     centred = values - values.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-
-def _links(tile: pa.Table, threshold: float) -> _Links:
-    """The row numbers and correlations of the tile's pairs that reach the threshold, each pair once."""
-    units, part = _unit_vectors(tile["returns"]), tile["part"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    correlations = units[left] @ units[right].T
-    reached = correlations >= threshold
-    i, j = np.nonzero(np.triu(reached, 1) if low == high else reached)
-    return left[i], right[j], np.minimum(correlations[i, j], 1.0)
-
-
-def _first_found_here(tile: pa.Table, links: _Links) -> _Links:
-    """Drop the pairs that also share a bucket in an earlier table, which saves a shuffle to remove repeats."""
-    for buckets in _matrix(tile["signatures"]).T[: tile["table"][0].as_py()]:
-        apart = buckets[links[0]] != buckets[links[1]]
-        links = tuple(column[apart] for column in links)
-    return links
-
-
-def _local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row number, the least row number that the links connect it with."""
-    roots = np.arange(nodes)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -1,6 +1,6 @@
 """Reports across all tickers, built on the price table and the quotes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day
@@ -21,6 +21,7 @@ QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A MACD line this close to its signal, relative to the price, is level with it: the rest is float noise.
 _LEVEL = 1e-9
+_MACD = (indicators.ema_slow(), indicators.macd(), indicators.macd_signal())
 
 
 def latest_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
@@ -33,10 +34,8 @@ def latest_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
 def signals(bars: DataFrame, horizon_bars: int = 7) -> DataFrame:
     """The bars on which MACD crossed its signal line or RSI crossed a limit, with the return that followed."""
-    chosen = [indicators.ema_slow(), indicators.macd(), indicators.macd_signal(), indicators.rsi()]
-    lead = F.col("trend_macd") - F.col("trend_macd_signal")
-    side = F.when(F.abs(lead) <= _LEVEL * F.abs("trend_ema_slow"), 0).otherwise(F.signum(lead))
-    strength = F.col("relative_strength_index")
+    chosen = [*_MACD, indicators.rsi()]
+    side, strength = _macd_side(), F.col("relative_strength_index")
     states = {
         "macd_up": side > 0,
         "macd_down": side < 0,
@@ -53,6 +52,39 @@ def signals(bars: DataFrame, horizon_bars: int = 7) -> DataFrame:
     return events.where(F.col("signal").isNotNull())
 
 
+def _macd_side() -> Column:
+    lead = F.col("trend_macd") - F.col("trend_macd_signal")
+    return F.when(F.abs(lead) <= _LEVEL * F.abs("trend_ema_slow"), 0).otherwise(F.signum(lead))
+
+
+def macd_trades(bars: DataFrame) -> DataFrame:
+    """One row per purchase when each ticker is bought as MACD crosses up and sold as it crosses down, without fees.
+
+    A crossing is acted on at the next positive close. An open trade is valued at the newest one. ``growth`` compounds
+    the trades so far, and ``hold_growth`` is what holding the coin since the first purchase would have made.
+    """
+    order, side, close = by_ticker(), F.col("side"), F.col("close")
+    rows = indicators.add_indicators(bars.select("ticker", "date", "close"), _MACD).withColumn("side", _macd_side())
+    crossed = rows.withColumn("buy", F.when((side != 0) & (F.lag(side).over(order) != side), side > 0))
+    # Whatever came before, the coin is held after a bar exactly if the last earlier crossing was upward.
+    last_signal = F.last("buy", True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    tradable = crossed.withColumn("holds", F.coalesce(last_signal, F.lit(False))).where(close > 0)
+    newest = F.last(close).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    deals = tradable.withColumns({"held": F.lag("holds", 1, False).over(order), "newest": newest})
+    exits = {"exit_date": F.lead("date").over(order), "exit_price": F.coalesce(F.lead(close).over(order), "newest")}
+    exit_price = F.col("exit_price")
+    purchases = deals.where("holds != held").withColumns(exits).where("holds")
+    return purchases.select(
+        "ticker",
+        F.col("date").alias("entry_date"),
+        close.alias("entry_price"),
+        *exits,
+        percent_change(exit_price, close).alias("trade_return"),
+        F.product(exit_price / close).over(order).alias("growth"),
+        (exit_price / F.first(close).over(order)).alias("hold_growth"),
+    )
+
+
 def signal_outcomes(events: DataFrame) -> DataFrame:
     """Per year and kind of the :func:`signals`, how often the price was higher afterwards and by how much."""
     after = F.col("return_after")

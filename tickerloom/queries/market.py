@@ -1,15 +1,20 @@
-"""Queries across all tickers: latest prices, signals, movers, breadth and correlation."""
+"""Queries across all tickers: latest prices, signals, movers, breadth, the index and correlation."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import correlation, indicators, market
+from tickerloom.operators import correlation, indicators, market, market_index
 from tickerloom.operators.bars import REQUIRED, clean_bars
+from tickerloom.operators.correlated_groups import correlated_groups
 from tickerloom.operators.screening import screened_bars
+from tickerloom.operators.universe import sourced_quotes
+from tickerloom.plans.market import build_index
 from tickerloom.queries import BACKFILL_TIME, LAST_COMPLETE_DAY
 from tickerloom.queries.indicators import indicator_daily_return
+from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.landing import Landing
+from tickerloom.sources.scratch import materialize
 
 
 def screened_latest_prices(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
@@ -30,6 +35,24 @@ def signal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return market.signal_outcomes(indicator_signals(spark, folder))
 
 
+def signal_backtest(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
+    """Every trade on the screened tickers' MACD crossings, with its compounded result beside simply holding."""
+    return market.macd_trades(_screened_closes(Landing(spark, folder), as_of))
+
+
+def market_cap_index(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
+    """Write and return the daily index of the screened tickers, weighted by the caps known when each day began."""
+    landing = Landing(spark, folder)
+    return build_index(_screened_closes(landing, as_of), _all_quotes(landing), Catalog.temporary(spark).market_index())
+
+
+def ticker_market_beta(spark: SparkSession, folder: str, as_of: datetime = BACKFILL_TIME) -> DataFrame:
+    """How strongly each member of the index has followed it over the 90 days up to each date."""
+    landing = Landing(spark, folder)
+    members = market_index.index_members(_screened_closes(landing, as_of), _all_quotes(landing))
+    return market_index.market_betas(materialize(members))
+
+
 def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's deepest fall from an earlier high, and the day on which it was made up."""
     return market.drawdowns(clean_bars(Landing(spark, folder).raw_bars(), ["close"]))
@@ -65,4 +88,12 @@ def correlated_ticker_pairs(spark: SparkSession, folder: str, last_day: date = L
 
 def correlated_ticker_groups(spark: SparkSession, folder: str, last_day: date = LAST_COMPLETE_DAY) -> DataFrame:
     """Groups of tickers that follow the same asset, so that each exposure can be counted once."""
-    return correlation.correlated_groups(correlation.return_series(Landing(spark, folder).raw_bars(), last_day))
+    return correlated_groups(correlation.return_series(Landing(spark, folder).raw_bars(), last_day))
+
+
+def _screened_closes(landing: Landing, as_of: datetime) -> DataFrame:
+    return screened_bars(landing.stored_universe(), landing.raw_bars(), as_of, ["close"])
+
+
+def _all_quotes(landing: Landing) -> DataFrame:
+    return sourced_quotes(landing.screener_payloads(), landing.screener_archive())

@@ -3,6 +3,7 @@
 from tickerloom.queries.bars_sql import CLEAN_BARS
 from tickerloom.queries.indicators_sql import ALL_INDICATORS
 from tickerloom.queries.prices_sql import BACKFILLED_PRICES
+from tickerloom.queries.universe_sql import SOURCED_QUOTES
 
 LATEST_PRICES = f"""
 SELECT ticker, date, close, daily_return, volume_weighted_avg_price, market_cap
@@ -72,6 +73,57 @@ FROM (
 )
 """
 
+_INDEX_MEMBERS = f"""
+WITH bars AS (
+    SELECT * FROM ({BACKFILLED_PRICES}) WINDOW w AS (PARTITION BY ticker ORDER BY date)
+    QUALIFY close > 0 AND lag(close) OVER w > 0 AND lag(date) OVER w = date - 1
+), caps AS (
+    SELECT * FROM ({SOURCED_QUOTES}) WHERE market_cap > 0
+    QUALIFY row_number() OVER (PARTITION BY ticker, fetched_at ORDER BY payload_id DESC, pos, priority DESC) = 1
+)
+SELECT b.ticker, date, daily_return, market_cap::DOUBLE AS weight
+FROM bars b ASOF JOIN caps c ON b.ticker = c.ticker AND epoch_us(date) > epoch_us(fetched_at)
+"""
+
+MARKET_INDEX = f"""
+SELECT *, 100 * product(1 + index_return / 100) OVER (ORDER BY date) AS index_level
+FROM (SELECT date, count(*) AS members, sum(weight) AS total_market_cap,
+             sum(weight * daily_return) / sum(weight) AS index_return
+      FROM ({_INDEX_MEMBERS}) GROUP BY date)
+"""
+
+MARKET_BETAS = f"""
+WITH returns AS MATERIALIZED (
+    SELECT ticker, date, daily_return, sum(weight * daily_return) OVER day / sum(weight) OVER day AS index_return
+    FROM ({_INDEX_MEMBERS}) WINDOW day AS (PARTITION BY date)
+)
+SELECT r.*, count(*)::INT AS days,
+       if(days >= 60 AND stddev_pop(w.index_return) >= 0.0001,
+          covar_pop(w.daily_return, w.index_return) / var_pop(w.index_return), NULL) AS beta,
+       if(beta IS NOT NULL AND stddev_pop(w.daily_return) >= 0.0001,
+          corr(w.daily_return, w.index_return), NULL) AS correlation
+FROM returns r JOIN returns w ON w.ticker = r.ticker AND w.date BETWEEN r.date - 89 AND r.date
+GROUP BY r.ticker, r.date, r.daily_return, r.index_return
+"""
+
+MACD_TRADES = f"""
+WITH tradable AS MATERIALIZED (SELECT ticker, date, close FROM ({BACKFILLED_PRICES}) WHERE close > 0), due AS (
+    SELECT t.ticker, t.date, t.close, arg_max(signal, s.date) AS signal
+    FROM (FROM ({SIGNALS}) WHERE signal LIKE 'macd%') s ASOF JOIN tradable t ON s.ticker = t.ticker AND s.date < t.date
+    GROUP BY t.ticker, t.date, t.close
+), deals AS (
+    FROM due QUALIFY signal <> lag(signal, 1, 'macd_down') OVER (PARTITION BY ticker ORDER BY date)
+), trades AS (
+    SELECT ticker, date AS entry_date, close AS entry_price, lead(date) OVER w AS exit_date,
+           coalesce(lead(close) OVER w, newest) AS exit_price
+    FROM deals JOIN (SELECT ticker, arg_max(close, date) AS newest FROM tradable GROUP BY ticker) USING (ticker)
+    WINDOW w AS (PARTITION BY ticker ORDER BY date) QUALIFY signal = 'macd_up'
+)
+SELECT *, 100 * (exit_price / entry_price - 1) AS trade_return, product(exit_price / entry_price) OVER w AS growth,
+       exit_price / first(entry_price) OVER w AS hold_growth
+FROM trades WINDOW w AS (PARTITION BY ticker ORDER BY entry_date)
+"""
+
 _RETURN_SERIES = f"""
 WITH known AS (
     SELECT ticker, date, daily_return FROM ({ALL_INDICATORS})
