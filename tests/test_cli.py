@@ -1,13 +1,18 @@
 """The command line, driven over the smallest sample tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import march
-from tests.comparing import assert_matches_sql, values_of
+from tests.builders import at, march
+from tests.comparing import assert_matches_sql, assert_same_rows, values_of
 from tickerloom.cli import build_parser, main
-from tickerloom.queries import bars_sql, prices_sql
+from tickerloom.operators.snapshots import current_snapshot
+from tickerloom.plans.prices import daily_update
+from tickerloom.queries import bars_sql, market_sql, prices_sql, universe_sql
 from tickerloom.queries.index import all_queries
 from tickerloom.session import SETTINGS, open_session
+from tickerloom.sources.catalog import Catalog
+from tickerloom.sources.landing import Landing
 
 
 @pytest.fixture
@@ -81,6 +86,32 @@ def test_an_existing_csv_snapshot_can_be_imported(run, catalog, tmp_path):
     assert values_of(catalog.snapshot().read(), "ticker", "date", "close") == [("A-USD", march(9), 1.5)]
 
 
+def test_real_snapshot_files_of_differing_layouts_start_the_daily_job(spark, run, catalog, folder, tmp_path):
+    for row in pq.read_table(f"{folder}/snapshot_files.parquet").to_pylist():
+        write = tmp_path / "snapshots" / f"{row['written_at']:%Y%m%d%H%M%S}"
+        write.mkdir(parents=True, exist_ok=True)
+        (write / row["path"].replace("/", "-").replace(":", "")).write_bytes((row["csv_text"] or "").encode())
+        if row["finished"]:
+            (write / "_SUCCESS").touch()
+    landing, other = Landing(spark, folder), Catalog(spark, str(tmp_path / "other"))
+    other.prices().replace(catalog.prices().replace(all_queries()["indicators_all"](spark, folder)))
+    parsed = other.snapshot(current_snapshot(landing.snapshot_files()))
+    assert daily_update(landing.daily_bars(), other.prices(), parsed, at(18)).tickers > 0
+
+    run(f"take-over --snapshots {tmp_path / 'snapshots'} --bars @daily_bars --as-of 2024-03-18T12:00")
+    assert_same_rows(catalog.prices().read(), other.prices().read())
+
+
+def test_history_and_index_commands(run, catalog, folder):
+    run("import-table --table universe --source @stored_universe")
+    run("backfill --bars @raw_bars --carry-columns --as-of 2024-03-10T12:00")
+    run("build-index --screener @screener_payloads --archive @screener_archive")
+    run("merge-history --screener @screener_payloads --archive @screener_archive")
+    assert catalog.prices().read().columns[-1] == "fetched_at"
+    assert_matches_sql(catalog.market_index().read(), market_sql.MARKET_INDEX, folder)
+    assert_matches_sql(catalog.universe_history().read(), universe_sql.UNIVERSE_VERSIONS, folder)
+
+
 def test_a_report_is_written_to_a_new_folder(spark, folder, tmp_path):
     main(["report", "--query", "screening_funnel", "--landing", folder, "--output", str(tmp_path / "out")], spark)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), bars_sql.SCREENING_FUNNEL, folder)

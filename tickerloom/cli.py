@@ -16,15 +16,15 @@ from pyspark.sql.types import StructType
 from tickerloom.functions.dates import as_utc
 from tickerloom.operators.cards import Site, new_cards
 from tickerloom.operators.screening import Screens
-from tickerloom.operators.universe import QUOTE_LIMIT
-from tickerloom.plans import news, prices, universe
+from tickerloom.operators.universe import QUOTE_LIMIT, sourced_quotes
+from tickerloom.plans import market, news, prices, universe
 from tickerloom.plans.tails import Tails
 from tickerloom.queries.index import all_queries
 from tickerloom.session import open_session
 from tickerloom.sources import formats, schemas
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.connectors import stream_kafka
-from tickerloom.sources.landing import Landing
+from tickerloom.sources.landing import Landing, newest_snapshot
 from tickerloom.sources.scratch import staged
 from tickerloom.streaming.batches import await_all
 from tickerloom.streaming.news import start_crawl_progress, start_news_ingest, start_work_list
@@ -37,12 +37,15 @@ def _time(text: str) -> datetime:
 
 _OPTIONS = {
     "--tables": dict(required=True, help="folder of the tables that the jobs write"),
-    "--connections": dict(type=Path, help="TOML file with [jdbc], [mongodb] or [kafka] connector options"),
+    "--connections": dict(type=Path, help="TOML file with buckets, or [jdbc], [mongodb] or [kafka] options"),
     "--format": dict(choices=formats.FORMATS, default="parquet", help="format of the files named here"),
     "--landing": dict(required=True, help="folder with all the landed Parquet tables"),
     "--screener": dict(required=True, help="landed screener answers"),
+    "--archive": dict(help="screener answers of earlier refreshes"),
     "--profiles": dict(required=True, help="landed profile answers"),
     "--bars": dict(required=True, help="landed price rows"),
+    "--carry-columns": dict(action="store_true", help="keep the files' further columns in the price table"),
+    "--snapshots": dict(required=True, help="folder with a subfolder of CSV files for each snapshot, named by time"),
     "--history": dict(help="whole price histories to deliver before the stream starts"),
     "--pages": dict(required=True, help="captured listing pages"),
     "--messages": dict(help="landed topic messages; without it the [kafka] topic is consumed"),
@@ -92,7 +95,19 @@ class _Run:
 
     @property
     def bars(self) -> DataFrame:
-        return self.read(self.options.bars, schemas.LANDED_BARS)
+        path, schema = self.options.bars, schemas.LANDED_BARS
+        if getattr(self.options, "carry_columns", False):
+            schema = formats.with_further_columns(self.spark, path, schema, self.options.format)
+        return self.read(path, schema)
+
+    @property
+    def quotes(self) -> DataFrame:
+        paths = self.options.screener, self.options.archive
+        return sourced_quotes(*(path and self.read(path, schemas.PAYLOADS) for path in paths))
+
+    @property
+    def price_options(self) -> dict:
+        return {"tails": Tails(self.catalog), "carry_columns": self.options.carry_columns}
 
     @property
     def pages(self) -> DataFrame:
@@ -126,26 +141,44 @@ def refresh_universe(run: _Run) -> None:
     universe.refresh_universe(quotes, profiles, run.catalog.universe(), run.options.quote_limit)
 
 
+@_command(*_TARGETS, "--screener", "--archive", "--format")
+def merge_history(run: _Run) -> None:
+    """Merge screener answers into the history of which coins were listed when and under what names."""
+    universe.merge_history(run.quotes, run.catalog.listings(), run.catalog.universe_history())
+
+
+@_command(*_TARGETS, "--screener", "--archive", "--format")
+def build_index(run: _Run) -> None:
+    """Replace the daily index of the price table's tickers, weighted by market cap."""
+    market.build_index(run.catalog.prices().read(), run.quotes, run.catalog.market_index())
+
+
 @_command(*_TARGETS, "--bars", "--format")
 def load_bars(run: _Run) -> None:
     """Write one validated bar per ticker and day, and set unusable rows aside."""
     prices.load_bars(run.bars, run.catalog.bars(), run.catalog.rejected_bars())
 
 
-@_command(*_TARGETS, "--bars", "--format", "--as-of", *_SCREENS)
+@_command(*_TARGETS, "--bars", "--format", "--carry-columns", "--as-of", *_SCREENS)
 def backfill(run: _Run) -> None:
     """Replace the price table and snapshot with the screened tickers' histories."""
-    tables = run.catalog
-    coins = tables.universe().read()
-    prices.backfill(coins, run.bars, tables.prices(), tables.snapshot(), run.options.as_of, run.screens)
+    coins, targets = run.catalog.universe().read(), (run.catalog.prices(), run.catalog.snapshot())
+    prices.backfill(coins, run.bars, *targets, run.options.as_of, run.screens, **run.price_options)
 
 
-@_command(*_TARGETS, "--bars", "--format", "--as-of", "--span", "--newest-only")
+@_command(*_TARGETS, "--bars", "--format", "--carry-columns", "--as-of", "--span", "--newest-only")
 def daily_update(run: _Run) -> None:
     """Append the tracked tickers' new bars and roll the snapshot, unless it is fresh."""
     tables, options = run.catalog, run.options
     targets = tables.prices(), tables.snapshot()
-    prices.daily_update(run.bars, *targets, options.as_of, options.span, options.newest_only, Tails(tables))
+    prices.daily_update(run.bars, *targets, options.as_of, options.span, options.newest_only, **run.price_options)
+
+
+@_command(*_TARGETS, "--snapshots", "--bars", "--format", "--as-of")
+def take_over(run: _Run) -> None:
+    """Start the price table from the newest finished snapshot of another installation, and make a daily update."""
+    tables, lines = run.catalog, newest_snapshot(run.spark, run.options.snapshots)
+    prices.take_over(lines, run.bars, tables.prices(), tables.snapshot(), run.options.as_of, Tails(tables))
 
 
 @_command(*_TARGETS, "--bars", "--format", "--since", "--as-of")
@@ -156,24 +189,23 @@ def catch_up(run: _Run) -> None:
     prices.catch_up(run.bars, run.catalog.prices(), run.catalog.snapshot(), times, Tails(run.catalog))
 
 
-@_command(*_TARGETS, "--bars", "--format", "--as-of", *_SCREENS)
+@_command(*_TARGETS, "--bars", "--format", "--carry-columns", "--as-of", *_SCREENS)
 def add_new_tickers(run: _Run) -> None:
     """Backfill and track the tickers that now pass the screens."""
-    tables = run.catalog
-    coins = tables.universe().read()
-    prices.add_new_tickers(coins, run.bars, tables.prices(), tables.snapshot(), run.options.as_of, run.screens)
+    coins, targets = run.catalog.universe().read(), (run.catalog.prices(), run.catalog.snapshot())
+    prices.add_new_tickers(coins, run.bars, *targets, run.options.as_of, run.screens, **run.price_options)
 
 
-@_command(*_TARGETS, "--bars", "--format")
+@_command(*_TARGETS, "--bars", "--format", "--carry-columns")
 def apply_corrections(run: _Run) -> None:
     """Merge late and corrected bars into the price table and restate the indicators."""
-    prices.apply_corrections(run.bars, run.catalog.prices())
+    prices.apply_corrections(run.bars, run.catalog.prices(), Tails(run.catalog))
 
 
 @_command(*_TARGETS)
 def restate_prices(run: _Run) -> None:
     """Rewrite the price rows whose indicators went stale when an older gap was filled."""
-    prices.restate_prices(run.catalog.prices())
+    prices.restate_prices(run.catalog.prices(), Tails(run.catalog))
 
 
 @_command(*_TARGETS, "--landing", "--since", "--as-of", "--quote-limit", *_SCREENS)
