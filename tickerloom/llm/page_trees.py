@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import xxhash
 
+from tickerloom.functions.markup import shorten_numeric_entities
+
 # Kinds of HTML elements: without content, never shown as text, the running text of a container, and containers.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("script style title template noscript iframe svg object select textarea button".split())
@@ -33,7 +35,6 @@ _NOISE_WORDS = _ADVERT_WORDS | frozenset(
 # Class names such as "has-sidebar" describe what is inside an element, not the element.
 _DESCRIPTIVE = re.compile(r"(has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LONG_NUMERIC_ENTITY = re.compile(r"&#([0-9]{8,})")
 
 TEXT = "#text"
 
@@ -94,13 +95,7 @@ class Page(NamedTuple):
 def parse_page(html: str, host: str) -> Page:
     """Read any text as HTML. Unclosed elements end with their parent, and stray end tags are ignored."""
     builder = _PageBuilder(host)
-    # Python refuses to convert thousands of digits, and eight are out of Unicode's range already.
-    html = _LONG_NUMERIC_ENTITY.sub(lambda match: f"&#{match[1].lstrip('0')[:8] or 0}", html)
-    # A tag or comment that the end of the page cuts off is not text.
-    for opening, closing in (("<!--", "-->"), ("<[a-zA-Z/!?]", ">")):
-        if unfinished := re.compile(opening).search(html, html.rfind(closing) + 1):
-            html = html[: unfinished.start()]
-    builder.feed(html)
+    builder.feed(shorten_numeric_entities(html))
     builder.close()
     return Page(builder.nodes, builder.blocks)
 
@@ -174,7 +169,9 @@ class _PageBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the end of the page cuts off is not text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            super().close()
         self._end_block()
 
     def _add_container(self, tag: str, names: list[str], words: set[str], values: dict[str, str]) -> int:
