@@ -17,19 +17,21 @@ _MARGIN_SCALE = 4.0
 
 
 class Features(NamedTuple):
-    """A sparse vector of unit length."""
+    """A sparse vector of unit length, and the share of the text's letters that are in a given alphabet."""
 
     slots: np.ndarray
     values: np.ndarray
+    familiar: float
 
 
-def featurize(texts: Sequence[str | None]) -> Iterator[Features | None]:
+def featurize(texts: Sequence[str | None], alphabet: frozenset[str] = frozenset()) -> Iterator[Features | None]:
     """The square roots of the shares of each text's hashed 1- to 4-grams of letters; None if it has no letter."""
     padded = [f" {(text or '').lower()}{' ' * (_LONGEST_GRAM - 1)}" for text in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     letters = np.zeros(points.max(initial=0) + 1, np.uint32)
     present = [point for point in np.flatnonzero(np.bincount(points)).tolist() if chr(point).isalpha()]
     letters[present] = present
+    strange = np.flatnonzero(np.isin(points, [point for point in present if chr(point) not in alphabet]))
     points = letters[points]
     # Whatever is no letter is 0, so grams without any letter all land in slot 0, which is left out.
     grams, state = np.zeros((len(points), _LONGEST_GRAM), np.uint16), np.zeros(len(points), np.uint32)
@@ -41,7 +43,8 @@ def featurize(texts: Sequence[str | None]) -> Iterator[Features | None]:
         counts[0] = 0
         slots = np.flatnonzero(counts > 0)
         found = counts[slots].astype(np.float32)
-        yield Features(slots, np.sqrt(found / found.sum())) if len(slots) else None
+        unknown = np.ptp(strange.searchsorted([start, end])) / max(np.count_nonzero(points[start:end]), 1)
+        yield Features(slots, np.sqrt(found / found.sum()), 1 - float(unknown)) if len(slots) else None
 
 
 def train_machine(examples: Sequence[Features], signs: Sequence[int], cost: float = 10.0) -> np.ndarray:
@@ -82,18 +85,23 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A contest among the families, and one among the languages of each family."""
+    """A contest among the families, one among the languages of each family, and the letters seen in training."""
 
     families: Contest
     languages: dict[str, Contest]
+    alphabet: frozenset[str]
 
     def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
-        """The language of each text and a score from 0 to 1, the product of those of both levels."""
-        return [self._predict(features) for features in featurize(texts)]
+        """The language of each text and a score from 0 to 1.
+
+        The score is the product of those of both levels and the share of familiar letters, since a contest has a
+        winner even for a script that none of its languages uses.
+        """
+        return [self._predict(features) for features in featurize(texts, self.alphabet)]
 
     def _predict(self, features: Features | None) -> tuple[str, float]:
         if features is None or not self.languages:
             return UNDETERMINED, 0.0
         family, family_score = self.families.decide(features)
         language, score = self.languages[family].decide(features)
-        return language, family_score * score
+        return language, family_score * score * features.familiar

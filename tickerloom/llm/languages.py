@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, sorted_groups, text_slices
-from tickerloom.llm.frames import share
+from tickerloom.llm.frames import broadcast_if_small, share
 from tickerloom.llm.language_model import FEATURE_BITS, Contest, LanguageModel, featurize, train_machine
-from tickerloom.sources.scratch import staged
+from tickerloom.sources.scratch import materialize, scratch_scope
 
 # ISO 639-1 codes by language family. Any other language is a family of its own.
 FAMILIES = {
@@ -44,26 +44,22 @@ def fit_language_model(
 
     Rows without a language or without a letter are left out. With none left, the model knows no language.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
-    rows = rows.withColumn("lot", F.xxhash64("text"))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot")).alias("rank")
-    lots = rows.select("lang", "lot").distinct().select("*", rank).where(F.col("rank") <= texts_per_language)
-    with staged(lots) as chosen:
-        members: dict[str, list[str]] = {}
-        for (language,) in chosen.select("lang").distinct().orderBy("lang").take(MAX_MACHINES + 2):
+    with scratch_scope():
+        sample, members = _sample(labelled, texts_per_language), {}
+        for (language,) in sample.select("lang").distinct().orderBy("lang").take(MAX_MACHINES + 2):
             members.setdefault(family_of.get(language, language), []).append(language)
         contests = [list(members.values()), *([[language] for language in family] for family in members.values())]
         if sum(len(sides) * (len(sides) - 1) // 2 for sides in contests) > MAX_MACHINES:
             raise ValueError(f"These languages need over {MAX_MACHINES} machines; group them into families.")
         duels = [duel for sides in contests for duel in combinations(sides, 2)]
-        sample = rows.join(F.broadcast(chosen), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
-        machines = iter(_trained(sample, duels, texts_per_language) if duels else [])
+        machines, alphabet = iter(_trained(sample, duels, texts_per_language) if duels else []), _alphabet(sample)
 
     def contest(names: list[str]) -> Contest:
         columns = [next(machines) for _ in combinations(names, 2)]
         return Contest(names, np.array(columns, np.float32).reshape(-1, 1 << FEATURE_BITS).T.copy())
 
-    return LanguageModel(contest(list(members)), {family: contest(names) for family, names in members.items()})
+    families = contest(list(members))
+    return LanguageModel(families, {family: contest(names) for family, names in members.items()}, alphabet)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,6 +99,24 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     return predict(F.col("text").cast("string"))
 
 
+def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """The texts of each language with the least hashes, and their ``rank``. Only the hashes are sorted."""
+    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    rows = rows.withColumn("lot", F.xxhash64("lang", "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("rank")
+    lots = rows.select("lang", "lot").distinct().select("lot", rank).where(F.col("rank") <= texts_per_language)
+    return materialize(rows.join(broadcast_if_small(materialize(lots)), "lot").dropDuplicates(["lot"]))
+
+
+def _alphabet(sample: DataFrame) -> frozenset[str]:
+    def letters(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            seen = filter(str.isalpha, set(" ".join(batch["text"].to_pylist()).lower()))
+            yield pa.record_batch({"letter": pa.array(seen, pa.string())})
+
+    return frozenset(row.letter for row in sample.mapInArrow(letters, "letter string").distinct().collect())
+
+
 def _trained(sample: DataFrame, duels: list[tuple[list[str], list[str]]], texts_per_side: int) -> list[np.ndarray]:
     """The weights for each duel between two sets of languages, which share their side's texts equally."""
     seats = [
