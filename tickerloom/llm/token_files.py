@@ -6,15 +6,12 @@ manifest count, so a lost executor or a speculative copy cannot damage a store.
 """
 
 import math
-import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +43,7 @@ def write_token_files(
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     tasks = max(math.ceil(size / text_bytes_per_file), spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_partition, _qualified(spark, folder), share_tokenizer(spark, tokenizer_path), end_id)
+    write = partial(_write_partition, files.qualified(spark, folder), share_tokenizer(spark, tokenizer_path), end_id)
     with scratch_scope():
         written = materialize(ordered.mapInArrow(write, _WRITTEN))
         formats.write_files(with_offsets(written, [], ["file"], "n_tokens"), manifest)
@@ -65,7 +62,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         stored = manifest.select("file", "offset", F.posexplode("doc_ids").alias("frame", "doc_id"))
         chosen = stored.join(wanted.select("doc_id"), "doc_id", "left_semi")
         requests = chosen.groupBy("file", "offset").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
-    read = partial(_read_requests, _qualified(spark, folder))
+    read = partial(_read_requests, files.qualified(spark, folder))
     spread = requests.repartitionByRange(max(manifest.count(), 1), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -73,7 +70,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 def _write_partition(folder: str, definition: Broadcast, end_id: int, batches: Batches) -> Batches:
     encoder, task = Encoder(definition.value), TaskContext.get()
     id_bytes = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
-    file_system, root = _open_folder(folder)
+    file_system, root = files.open_in_task(folder)
     file_system.create_dir(root)
     documents = _encoded(encoder, end_id, batches)
     for number, first in enumerate(documents):
@@ -96,7 +93,7 @@ def _encoded(encoder: Encoder, end_id: int, batches: Batches) -> Iterator[tuple[
 
 
 def _read_requests(folder: str, batches: Batches) -> Batches:
-    file_system, root = _open_folder(folder)
+    file_system, root = files.open_in_task(folder)
     for request in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{root}/{request['file']}") as stream:
             reader = FrameReader(stream)
@@ -111,17 +108,3 @@ def _read_requests(folder: str, batches: Batches) -> Batches:
                         "ids": [document.astype("<u4").tobytes() for document in ids],
                     }
                 )
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme of the file system on which Spark looks for it."""
-    file_system, location = files.resolve(spark, folder)
-    return file_system.makeQualified(location).toString()
-
-
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    scheme = urlsplit(folder).scheme
-    if scheme == "file":
-        return LocalFileSystem(), os.path.normpath(folder.removeprefix("file:"))
-    # Hadoop and Arrow know the same object store by different schemes.
-    return FileSystem.from_uri(folder.replace("s3a", "s3", 1) if scheme == "s3a" else folder)
