@@ -45,7 +45,8 @@ def test_odd_rows_and_a_long_text_that_begins_in_another_language(spark, model):
 
 
 def test_one_language_needs_no_machine(spark):
-    assert fit_language_model(documents(spark, [(1, "abc", "en")])).predict(["x", "1"]) == [("en", 1), ("und", 0)]
+    model = fit_language_model(documents(spark, [(1, "abc", "en")]))
+    assert model.predict(["cab", "ax", "1"]) == [("en", 1), ("en", 0.5), ("und", 0)]
 
 
 def test_without_labels_nothing_is_identified_or_rejected_for_its_language(spark):

@@ -54,7 +54,7 @@ def train_machine(examples: Sequence[Features], signs: Sequence[int], cost: floa
     for _ in range(30):
         largest_step = 0.0
         for index in random.permutation(len(examples)).tolist():
-            (slots, values), sign = examples[index], signs[index]
+            (slots, values, _), sign = examples[index], signs[index]
             gradient = sign * float(weights[slots] @ values) - 1 + ridge * duals[index]
             if step := max(-gradient / (1 + ridge), -duals[index]):
                 duals[index] += step
