@@ -11,7 +11,6 @@ tree and once for their text, which costs less than storing them in between.
 
 import re
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
