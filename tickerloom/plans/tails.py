@@ -39,7 +39,7 @@ class Tails:
         That is a ticker's tail, unless it gains a bar beyond the tail's reach. A tail of less than the full length
         is a whole history, and can take a bar of any age.
         """
-        if prices.version() is None:
+        if prices.version() is None and self._table.label() is None:
             return prices.read()
         tails = self._table.read() if self._describes(prices) else self.rebuild(prices)
         marks = tails.where(F.col(LATER_BARS).isin(self.reach, self.length - 1)).groupBy("ticker")

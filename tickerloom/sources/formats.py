@@ -81,7 +81,7 @@ def with_further_columns(spark: SparkSession, path: str, schema: StructType, fil
         found = spark.read.format(file_format).option("mergeSchema", "true").load(path).schema.fields
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files in {path} have over {MAX_COLUMNS} columns. Do some lack their header?")
-    known = {"", *(name for field in schema for name in _header_names(field))}
+    known = {"", "_corrupt_record", *(name for field in schema for name in _header_names(field))}
     return StructType([*schema, *(field for field in found if field.name.lower() not in known)])
 
 
