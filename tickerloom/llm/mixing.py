@@ -81,10 +81,13 @@ def mix_sources(
     shards = math.ceil(quotas.sum() / shard_blocks)
     deal = partial(_deal_blocks, spark.sparkContext.broadcast(quotas), shards, seed)
     blocks = spark.range(shards).mapInArrow(deal, "shard long, position long, stream long, block long")
-    spans = blocks.join(_block_spans(planned, block_words, seed), ["stream", "block"]).drop("stream", "block")
+    # Spark would size the blocks by the few shard numbers that they come from, and broadcast them.
+    key = ["stream", "block"]
+    spans = blocks.hint("merge").join(_block_spans(planned, block_words, seed), key).drop(*key)
 
     taken = spans.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.sum("words").alias("taken"))
-    summary = planned.join(taken, (F.col("doc_id") == F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left")
+    is_same = (F.col("doc_id") == F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+    summary = planned.join(taken.hint("merge"), is_same, "left")
     return Mix(summary.select("doc_id", "source", "size", "source_size", "target", "taken").fillna(0, "taken"), spans)
 
 
@@ -97,7 +100,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     middles = mix.spans.where((into_span >= 0) & (into_span < F.col("words")))
     places = middles.select("shard", "position", "offset", F.col("doc_id").alias("id"), F.col("source").alias("of"))
     rows = documents.select(F.struct("*").alias("row"))
-    placed = rows.join(places, (F.col("row.doc_id") == F.col("id")) & F.col("row.source").eqNullSafe(F.col("of")))
+    is_same = (F.col("row.doc_id") == F.col("id")) & F.col("row.source").eqNullSafe(F.col("of"))
+    placed = rows.join(places.hint("merge"), is_same)
     order = ["shard", "position", "offset"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
