@@ -164,10 +164,10 @@ class TestTails:
         assert_same_rows(run_day(added + self.STORED), rows_for(self.STORED, added))
 
     def test_an_old_row_that_is_stored_already_does_not_bring_back_its_history(self, spark, catalog, run_day):
-        tails, prices = Tails(catalog, reach=6), catalog.prices()
+        tails, prices, tracked = Tails(catalog, reach=6), catalog.prices(), catalog.snapshot().read()
         prices.read = stop
-        assert tails.histories(prices, bars(spark, history("LONG", 1, date(2023, 9, 1)))).count() == 40 + 20
-        assert tails.histories(prices, bars(spark, self.OLD_GAP)).count() == len(self.STORED)
+        assert tails.histories(prices, bars(spark, history("LONG", 1, date(2023, 9, 1))), tracked).count() == 40 + 20
+        assert tails.histories(prices, bars(spark, self.OLD_GAP), tracked).count() == len(self.STORED)
 
     def test_no_daily_run_reads_the_table_after_jobs_that_keep_the_tails(self, spark, catalog):
         tails, unreadable, stored = Tails(catalog, reach=6), catalog.prices(), self.STORED

@@ -128,7 +128,7 @@ def daily_update(
     tracked = tracked_tickers(recent)
     fetched = of_tickers(_bars_for(prices, landed, as_of, carry_columns), tracked)
     if span == "max":
-        stored = tails.histories(prices, fetched) if tails else prices.read()
+        stored = tails.histories(prices, usable_rows(landed), tracked) if tails else prices.read()
         bars = with_unstored(of_tickers(stored, tracked), fetched, newest_only)
         appended, tickers = _continue_histories(bars, prices, snapshot, tails)
     else:

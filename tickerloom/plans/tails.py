@@ -33,8 +33,8 @@ class Tails:
         """Make the tails from the whole table, and return them."""
         return self._table.replace(self._cut(self._ends(prices.read())), prices.version())
 
-    def histories(self, prices: Table, fetched: DataFrame) -> DataFrame:
-        """Enough stored bars to place the ``fetched`` ones.
+    def histories(self, prices: Table, fetched: DataFrame, tracked: DataFrame) -> DataFrame:
+        """Enough stored bars to place the ``fetched`` rows of the ``tracked`` tickers.
 
         That is a ticker's tail, unless it gains a bar beyond the tail's reach. A tail of less than the full length
         is a whole history, and can take a bar of any age.
@@ -44,11 +44,11 @@ class Tails:
         tails = self._table.read() if self._describes(prices) else self.rebuild(prices)
         marks = tails.where(F.col(LATER_BARS).isin(self.reach, self.length - 1)).groupBy("ticker")
         reaches = marks.agg(F.when(F.count("*") == 2, F.max("date")).alias("oldest_day"))
-        old = materialize(fetched.join(reaches, "ticker").where(F.col("date") < F.col("oldest_day")).select(*KEY))
+        old = fetched.select(*KEY).distinct().join(reaches, "ticker").where(F.col("date") < F.col("oldest_day"))
         if old.isEmpty():
             return tails
         # Written out, these few tickers have a known size, so the table is filtered instead of shuffled.
-        unserved = materialize(prices.unstored(old).select("ticker"))
+        unserved = materialize(prices.unstored(materialize(of_tickers(old, tracked))).select("ticker"))
         served = tails.join(unserved, "ticker", "left_anti")
         return served.unionByName(of_tickers(prices.read_near(unserved), unserved), allowMissingColumns=True)
 
