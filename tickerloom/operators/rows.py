@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 4096
@@ -38,14 +38,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each row's whole group, like a window that no group is too large for.
 
-    Each total is a pair such as ``(F.min, value)`` whose function can be applied to its own results.
-    A group is split by a hash of ``member``; only the totals of its parts meet, and are joined back.
+    Each total is a pair such as ``(F.min, value)``. The totals are combined before the shuffle, and for the join back
+    a group is split by a hash of ``member``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS))
-    parts = salted.groupBy(*keys, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    group = Window.partitionBy(*keys)
-    whole = parts.withColumns({name: total(F.col(name)).over(group) for name, (total, _) in totals.items()})
-    return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
+    salted, aggregates = _salted(rows, member), [total(value).alias(name) for name, (total, value) in totals.items()]
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
 def salted_join(
