@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import Batches, sorted_groups, text_slices
 from tickerloom.llm.frames import broadcast_if_small, share
 from tickerloom.llm.language_model import FEATURE_BITS, Contest, LanguageModel, featurize, train_machine
+from tickerloom.operators.rows import with_group_totals
 from tickerloom.sources.scratch import materialize, scratch_scope
 
 # ISO 639-1 codes by language family. Any other language is a family of its own.
@@ -103,9 +104,13 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """The texts of each language with the least hashes, and their ``rank``. Only the hashes are sorted."""
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     rows = rows.withColumn("lot", F.xxhash64("lang", "text"))
+    lots = materialize(rows.select("lang", "lot").distinct())
+    # Hashes are uniform, so a cut at twice the expected height leaves each language's task a bounded number to sort.
+    counted = with_group_totals(lots, ["lang"], "lot", texts=(F.count, F.col("lot")))
+    low = counted.where((F.col("lot") / 2.0**64 + 0.5) * F.col("texts") <= 2 * texts_per_language + 32)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("rank")
-    lots = rows.select("lang", "lot").distinct().select("lot", rank).where(F.col("rank") <= texts_per_language)
-    return materialize(rows.join(broadcast_if_small(materialize(lots)), "lot").dropDuplicates(["lot"]))
+    chosen = materialize(low.select("lot", rank).where(F.col("rank") <= texts_per_language))
+    return materialize(rows.join(broadcast_if_small(chosen), "lot").dropDuplicates(["lot"]))
 
 
 def _alphabet(sample: DataFrame) -> frozenset[str]:
