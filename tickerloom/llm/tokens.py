@@ -1,19 +1,27 @@
 """Encodes batches of texts with a ``tokenizers`` vocabulary, asking the tokenizer once for each distinct word."""
 
+import codecs
 import os
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerloom.llm.arrays import bounds_of, positions_in
 
 _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
+# A space and Latin or Cyrillic letters, which byte-level pre-tokenization never splits.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-žЁА-яё]+$"
+# Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible as the next one from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 _TRIAL_TEXT = "It's one, two.  Three...\n\n4.5 é É,é  x\t'll \n y\r\nΟΔΟΣ. end "
 
 
@@ -53,6 +61,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         self._forget()
         by_word = self._encode_by_word(pa.array([_TRIAL_TEXT]))
         self._cuts_are_safe = np.array_equal(by_word.ids, self._encode_each([_TRIAL_TEXT]).ids)
@@ -63,7 +72,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
-        self._known = self._encode_each([])
+        self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, int), np.empty(0, int)
 
     def _encode_by_word(self, texts: pa.Array) -> Tokens:
         if len(self._words) > _REMEMBERED_WORDS:
@@ -73,11 +82,27 @@ class Encoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, codes = coded.dictionary, coded.indices.to_numpy()[known:]
-        old, new = self._known, self._encode_each(self._words[known:].to_numpy(False).tolist())
-        self._known = Tokens(np.append(old.ids, new.ids), np.append(old.bounds, new.bounds[1:] + len(old.ids)))
-        starts = self._known.bounds[codes]
-        lengths = self._known.bounds[codes + 1] - starts
-        return Tokens(self._known.ids[positions_in(starts, lengths)], bounds_of(lengths)[first_words])
+        self._learn(self._words[known:])
+        lengths = self._lengths[codes]
+        return Tokens(self._ids[positions_in(self._starts[codes], lengths)], bounds_of(lengths)[first_words])
+
+    def _learn(self, words: pa.Array) -> None:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._is_byte_level
+        texts, starts, lengths = words.to_numpy(False), np.empty(len(words), int), np.empty(len(words), int)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
+            ids, bounds = encode(texts[chosen].tolist())
+            starts[chosen], lengths[chosen] = len(self._ids) + bounds[:-1], np.diff(bounds)
+            self._ids = np.append(self._ids, ids)
+        self._starts, self._lengths = np.append(self._starts, starts), np.append(self._lengths, lengths)
+
+    def _encode_plain(self, words: list[str]) -> Tokens:
+        """Hand words that need no splitting straight to the tokenizer's model, which is twice as fast."""
+        spelled = codecs.charmap_decode("\n".join(words).encode(), "strict", _BYTE_SPELLINGS)[0]
+        ids, lengths = [], []
+        for tokens in map(self.tokenizer.model.tokenize, spelled.replace(_BYTE_SPELLINGS[ord("\n")], " ").split()):
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        return Tokens(np.array(ids, np.uint32), bounds_of(lengths))
 
     def _encode_each(self, texts: list[str]) -> Tokens:
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
