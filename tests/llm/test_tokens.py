@@ -40,6 +40,20 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert [tokens.of(row).tolist() for row in range(len(texts))] == whole
 
 
+def test_every_letter_is_spelled_as_the_tokenizer_spells_it():
+    text = "".join(f" a{chr(point)}z" for point in range(0x500))
+    whole = encoder(BYTE_TOKENIZER).tokenizer.encode(text, add_special_tokens=False)
+    assert encoder(BYTE_TOKENIZER).encode(pa.array([text])).ids.tolist() == whole.ids
+
+
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tickerloom.llm.tokens._MAX_KNOWN_WORDS", 100)
+    monkeypatch.setattr("tickerloom.llm.tokens._LASTING_WORDS", 50)
+    texts, forgetful = [f"{prose(seed % 3, 80)}.\n{seed}" for seed in range(7)], encoder(BYTE_TOKENIZER)
+    found = [forgetful.encode(pa.array([text])).ended_by(1).ids.tolist() for text in texts]
+    assert found == plain_ids(BYTE_TOKENIZER, texts, 1)
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     tokenizer = Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")]))
     assert Encoder(tokenizer.to_str()).encode(pa.array(["s s"])).ids.tolist() == [2, 0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, bounds_of, positions_in, run_bounds, text_slices
+from tickerloom.llm.frames import map_batches
 from tickerloom.llm.words import split_words, word_hashes
 
 TERM_SLOTS = 1 << 18
@@ -44,7 +45,8 @@ class Statistics(NamedTuple):
         frequencies = self.frequencies(postings.hashes)
         rarity = np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5))
         damping = K1 * (1 - B + B * postings.text_lengths * (self.documents / max(self.words, 1)))
-        return rarity[postings.terms] * postings.counts * (K1 + 1) / (postings.counts + damping[postings.rows])
+        saturation = postings.counts / (postings.counts + damping.astype(np.float32)[postings.rows])
+        return saturation * ((K1 + 1) * rarity).astype(np.float32)[postings.terms]
 
 
 def postings_of(texts: pa.Array) -> Postings:
@@ -52,11 +54,17 @@ def postings_of(texts: pa.Array) -> Postings:
     words = split_words(texts)
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
     lengths = np.diff(words.bounds)
-    pairs = (bare.indices.to_numpy().astype(np.int64) << 32)[words.codes] | np.repeat(np.arange(len(texts)), lengths)
-    pairs.sort()
+    pairs = _sorted_pairs(bare.indices.to_numpy()[words.codes], np.arange(len(texts), dtype=np.int32).repeat(lengths))
     runs = run_bounds(pairs)
-    distinct = pairs[runs[:-1]]
-    return Postings(distinct >> 32, distinct & 0xFFFFFFFF, np.diff(runs), word_hashes(bare.dictionary), lengths)
+    rows, terms = pairs[runs[:-1]].view("<i4").reshape(-1, 2).T
+    return Postings(terms, rows, np.diff(runs).astype(np.float32), word_hashes(bare.dictionary), lengths)
+
+
+def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit numbers in order, each as the high and the low half of a 64-bit one."""
+    pairs = np.stack([second, first], axis=1, dtype="<i4").ravel().view("<i8")
+    pairs.sort()
+    return pairs
 
 
 def corpus_statistics(texts: DataFrame) -> Statistics:
@@ -73,7 +81,7 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
         slots = np.flatnonzero(counters)
         yield pa.record_batch({"slot": slots, "total": counters[slots]})
 
-    shares = texts.select("text").mapInArrow(count, "slot long, total long")
+    shares = map_batches(texts.select("text"), count, "slot long, total long")
     summed = shares.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     totals = np.zeros(TERM_SLOTS + 3, np.int64)
     totals[summed["slot"].to_numpy()] = summed["total"].to_numpy()
@@ -85,11 +93,12 @@ class InvertedIndex:
 
     def __init__(self, texts: pa.Array, statistics: Statistics) -> None:
         postings = postings_of(texts)
-        self._size, self._rows, self._weights = len(texts), postings.rows, statistics.weights(postings)
+        self._size, self._rows, self._weights = len(texts), postings.rows.copy(), statistics.weights(postings)
         self._list_lengths = np.bincount(postings.terms)
         self._list_starts = bounds_of(self._list_lengths)
-        by_row = np.sort((postings.rows << 32 | postings.terms)[self._list_lengths[postings.terms] > 1])
-        self._shared_terms = by_row & 0xFFFFFFFF
+        is_shared = (self._list_lengths > 1)[postings.terms]
+        by_row = _sorted_pairs(postings.rows[is_shared], postings.terms[is_shared])
+        self._shared_terms = by_row.astype(np.int32)
         self._term_bounds = np.searchsorted(by_row, np.arange(len(texts) + 1) << 32)
 
     def scores(self, row: int) -> np.ndarray:

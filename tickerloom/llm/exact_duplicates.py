@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches
-from tickerloom.llm.frames import broadcast_if_small, identified_texts
+from tickerloom.llm.frames import broadcast_if_small, identified_texts, map_batches
 from tickerloom.operators.rows import with_group_totals
 from tickerloom.sources.scratch import materialize, materialize_result
 
@@ -59,7 +59,7 @@ def fingerprints(documents: DataFrame, chunk_bytes: int = 1 << 16, base: int = B
     chunks = _chunks(texts.where(~is_huge), chunk_bytes).union(dealt_out)
     powers = documents.sparkSession.sparkContext.broadcast(_power_limbs(base, chunk_bytes))
     schema = "doc_id long, version long, n_bytes int, place int, term long"
-    terms = chunks.mapInArrow(partial(_shifted_hashes, powers, pow(base, chunk_bytes, PRIME)), schema)
+    terms = map_batches(chunks, partial(_shifted_hashes, powers, pow(base, chunk_bytes, PRIME)), schema)
     rows = F.count_if(F.col("place") == 0)
     total = (F.sum(F.col("term").cast("decimal(20,0)")) / rows).cast("decimal(30,0)")
     fingerprint = F.pmod(total, F.lit(PRIME)).cast("long")

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import Batches, sorted_groups, text_slices
-from tickerloom.llm.frames import broadcast_if_small, share
+from tickerloom.llm.arrays import Batches, returning_memory, sorted_groups, text_slices
+from tickerloom.llm.frames import broadcast_if_small, limit_batches, map_batches, share
 from tickerloom.llm.language_model import FEATURE_BITS, Contest, LanguageModel, featurize, train_machine
 from tickerloom.operators.rows import with_group_totals
 from tickerloom.sources.scratch import materialize, scratch_scope
@@ -89,14 +89,18 @@ def _has_letter() -> Column:
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     load = share(documents.sparkSession, model)
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def predictions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = load()
         for texts in columns:
             slices = text_slices([pa.record_batch({"text": texts})], 1 << 18)
             found = [pair for some in slices for pair in loaded.predict(some["text"].to_pylist())]
             yield pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return returning_memory(predictions(columns))
+
+    limit_batches(documents.sparkSession)
     return predict(F.col("text").cast("string"))
 
 
@@ -119,7 +123,7 @@ def _alphabet(sample: DataFrame) -> frozenset[str]:
             seen = filter(str.isalpha, set(" ".join(batch["text"].to_pylist()).lower()))
             yield pa.record_batch({"letter": pa.array(seen, pa.string())})
 
-    return frozenset(row.letter for row in sample.mapInArrow(letters, "letter string").distinct().collect())
+    return frozenset(row.letter for row in map_batches(sample, letters, "letter string").distinct().collect())
 
 
 def _trained(sample: DataFrame, duels: list[tuple[list[str], list[str]]], texts_per_side: int) -> list[np.ndarray]:
@@ -133,7 +137,7 @@ def _trained(sample: DataFrame, duels: list[tuple[list[str], list[str]]], texts_
     seated = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(seats))), "lang")
     examples = seated.where(F.col("rank") <= F.col("texts")).repartitionById(len(duels), F.col("machine").cast("int"))
     ordered = examples.sortWithinPartitions("machine", "lang", "rank").select("machine", "sign", "text")
-    trained = ordered.mapInArrow(_train, "machine long, weights binary").collect()
+    trained = map_batches(ordered, _train, "machine long, weights binary").collect()
     return [np.frombuffer(weights, "<f4") for _, weights in sorted(trained)]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, positions_in, scramble
-from tickerloom.llm.frames import with_offsets
+from tickerloom.llm.frames import map_batches, with_offsets
 from tickerloom.llm.words import WORD
 from tickerloom.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def mix_sources(
     quotas = -(-plan["length"].to_numpy() // block_words)
     shards = math.ceil(quotas.sum() / shard_blocks)
     deal = partial(_deal_blocks, spark.sparkContext.broadcast(quotas), shards, seed)
-    blocks = spark.range(shards).mapInArrow(deal, "shard long, position long, stream long, block long")
+    blocks = map_batches(spark.range(shards), deal, "shard long, position long, stream long, block long")
     # Spark would size the blocks by the few shard numbers that they come from, and broadcast them.
     key = ["stream", "block"]
     spans = blocks.hint("merge").join(_block_spans(planned, block_words, seed), key).drop(*key)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, bounds_of, positions_in, sorted_groups, text_slices
-from tickerloom.llm.frames import broadcast_if_small, identified_texts
+from tickerloom.llm.frames import broadcast_if_small, identified_texts, map_batches
 from tickerloom.llm.minhash import Similarity, hashed_shingles, numbered_shingles, plausible_pairs, signatures
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.rows import salted_join, with_group_totals
@@ -84,7 +84,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, version long, digest binary, signature binary"
-    rows = texts.withColumn("version", F.xxhash64("text")).mapInArrow(sign, schema)
+    rows = map_batches(texts.withColumn("version", F.xxhash64("text")), sign, schema)
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("set")).select("doc_id", "set.*")
 
 
@@ -182,8 +182,8 @@ def _confirmed(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
         return joined.repartition("tile").sortWithinPartitions("tile", "doc_id")
 
     prune = partial(_prune, similarity, similarity.required_matches())
-    survivors = by_tile(tiles, "signature").mapInArrow(prune, "tile long, doc_id long, label long, partners binary")
-    return by_tile(survivors, "text").mapInArrow(partial(_verify, similarity), "a long, b long")
+    survivors = map_batches(by_tile(tiles, "signature"), prune, "tile long, doc_id long, label long, partners binary")
+    return map_batches(by_tile(survivors, "text"), partial(_verify, similarity), "a long, b long")
 
 
 def _prune(similarity: Similarity, required: list[tuple[int, int]], batches: Batches) -> Batches:

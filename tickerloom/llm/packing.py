@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, run_bounds, scramble, sorted_groups, text_slices
 from tickerloom.llm.bm25 import InvertedIndex, Statistics, corpus_statistics, postings_of
-from tickerloom.llm.frames import identified_texts, share
-from tickerloom.llm.tokens import Encoder, share_tokenizer
+from tickerloom.llm.frames import identified_texts, map_batches, share
+from tickerloom.llm.tokens import Encoder, Tokens, share_tokenizer
 
 _PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SHARDS_PER_TASK = 12
@@ -44,13 +44,14 @@ def pack_documents(
     shards = max(math.ceil((statistics.text_bytes + statistics.documents * _ROW_BYTES) / shard_bytes), 1)
     tasks = max(math.ceil(shards / _SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
     shared = share(spark, statistics)
-    keyed = rows.mapInArrow(partial(_with_key_terms, shared), "doc_id long, text string, term long, frequency long")
+    keyed = map_batches(rows, partial(_with_key_terms, shared), "doc_id long, text string, term long, frequency long")
     # The documents of a frequent term, such as a large group of copies, are dealt out in quarters of a shard.
     parts = F.ceil(F.col("frequency") * (F.octet_length("text") + _ROW_BYTES) / (shard_bytes / 4))
     part = F.pmod(F.xxhash64("doc_id"), F.greatest(parts, F.lit(1)))
     routed = keyed.select("doc_id", "text", F.pmod(F.xxhash64("term", part), shards).alias("shard"))
     pack = partial(_pack_shards, shared, share_tokenizer(spark, tokenizer_path), end_id, window)
-    return routed.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, _PIECES)
+    ordered = routed.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
+    return map_batches(ordered, pack, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -93,28 +94,31 @@ def _pack_shards(
     statistics, encoder = load(), None
     for shard in sorted_groups(batches, "shard"):
         encoder = encoder or Encoder(definition.value)
-        doc_ids, tokens = shard["doc_id"].to_numpy(), encoder.encode(shard["text"]).ended_by(end_id)
-        sizes, index = np.diff(tokens.bounds), InvertedIndex(shard["text"], statistics)
-        order = np.fromiter(_retrieval_order(index, doc_ids, sizes, window), int)
-        # Laid end to end in that order, the documents are cut wherever one of them or a window ends.
-        ends = np.cumsum(sizes[order])
-        cuts = np.union1d(ends, np.arange(0, ends[-1], window))
-        places = np.searchsorted(ends, cuts[:-1], "right")
-        rows, lengths = order[places], np.diff(cuts)
-        starts = cuts[:-1] - (ends[places] - sizes[rows])
-        ids = tokens.ids.astype("<u4", copy=False)
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids[rows],
-                "copy": rows - np.searchsorted(doc_ids, doc_ids[rows]),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": sizes[rows],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
-                "offset": cuts[:-1] % window,
-                "ids": [ids[at : at + length].tobytes() for at, length in zip(tokens.bounds[rows] + starts, lengths)],
-            }
-        )
+        yield _pieces(shard, encoder.encode(shard["text"]).ended_by(end_id), statistics, window)
+
+
+def _pieces(shard: pa.RecordBatch, tokens: Tokens, statistics: Statistics, window: int) -> pa.RecordBatch:
+    doc_ids, sizes = shard["doc_id"].to_numpy(), np.diff(tokens.bounds)
+    order = np.fromiter(_retrieval_order(InvertedIndex(shard["text"], statistics), doc_ids, sizes, window), int)
+    # Laid end to end in that order, the documents are cut wherever one of them or a window ends.
+    ends = np.cumsum(sizes[order])
+    cuts = np.union1d(ends, np.arange(0, ends[-1], window))
+    places = np.searchsorted(ends, cuts[:-1], "right")
+    rows, lengths = order[places], np.diff(cuts)
+    starts = cuts[:-1] - (ends[places] - sizes[rows])
+    ids = tokens.ids.astype("<u4", copy=False)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids[rows],
+            "copy": rows - np.searchsorted(doc_ids, doc_ids[rows]),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": sizes[rows],
+            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
+            "offset": cuts[:-1] % window,
+            "ids": [ids[at : at + length].tobytes() for at, length in zip(tokens.bounds[rows] + starts, lengths)],
+        }
+    )
 
 
 def _retrieval_order(index: InvertedIndex, doc_ids: np.ndarray, sizes: np.ndarray, window: int) -> Iterator[int]:

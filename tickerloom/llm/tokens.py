@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerloom.llm.arrays import bounds_of, positions_in
+from tickerloom.llm.arrays import bounds_of, positions_in, text_slices
 
-_REMEMBERED_WORDS = 750_000
+# Beyond the first number, only as many words as the second stay known: the earliest, which include the commonest.
+_MAX_KNOWN_WORDS, _LASTING_WORDS = 500_000, 250_000
 _WORDS_PER_CALL = 256
 # A space and Latin or Cyrillic letters, which byte-level pre-tokenization never splits.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-žЁА-яё]+$"
@@ -62,38 +63,53 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._ids = np.empty(0, np.uint32)
+        self._starts, self._lengths = np.empty((2, 0), np.int32)
         by_word = self._encode_by_word(pa.array([_TRIAL_TEXT]))
         self._cuts_are_safe = np.array_equal(by_word.ids, self._encode_each([_TRIAL_TEXT]).ids)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The unsigned 32-bit ids of texts that are not null."""
-        return self._encode_by_word(texts) if self._cuts_are_safe else self._encode_each(texts.to_pylist())
+        if not self._cuts_are_safe:
+            return self._encode_each(texts.to_pylist())
+        parts = [self._encode_by_word(some[0]) for some in text_slices([pa.record_batch({"text": texts})], 1 << 20)]
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        return Tokens(np.concatenate([part.ids for part in parts]), bounds_of(lengths))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, int), np.empty(0, int)
+    def _forget_after(self, count: int) -> None:
+        self._words, self._starts, self._lengths = self._words[:count], self._starts[:count], self._lengths[:count]
+        self._ids = self._ids[: (self._starts + self._lengths).max()]
 
     def _encode_by_word(self, texts: pa.Array) -> Tokens:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+        if len(self._words) > _MAX_KNOWN_WORDS:
+            self._forget_after(_LASTING_WORDS)
         words, first_words = _cut_after_words(texts)
-        # Dictionary codes follow first appearance, so the known words keep theirs.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, codes = coded.dictionary, coded.indices.to_numpy()[known:]
-        self._learn(self._words[known:])
-        lengths = self._lengths[codes]
-        return Tokens(self._ids[positions_in(self._starts[codes], lengths)], bounds_of(lengths)[first_words])
+        coded = words.dictionary_encode()
+        places = self._places_of(coded.dictionary)
+        starts, lengths = self._starts[places], self._lengths[places]
+        distinct = pa.LargeListArray.from_arrays(bounds_of(lengths), self._ids[positions_in(starts, lengths)])
+        spelled_out = distinct.take(coded.indices)
+        return Tokens(spelled_out.values.to_numpy(), spelled_out.offsets.to_numpy()[first_words])
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is among the known ones, after learning the new. Only the smaller side is hashed."""
+        found, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(False))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return places
 
     def _learn(self, words: pa.Array) -> None:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._is_byte_level
-        texts, starts, lengths = words.to_numpy(False), np.empty(len(words), int), np.empty(len(words), int)
+        texts, (starts, lengths) = words.to_numpy(False), np.empty((2, len(words)), np.int32)
         for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
             ids, bounds = encode(texts[chosen].tolist())
             starts[chosen], lengths[chosen] = len(self._ids) + bounds[:-1], np.diff(bounds)
             self._ids = np.append(self._ids, ids)
         self._starts, self._lengths = np.append(self._starts, starts), np.append(self._lengths, lengths)
+        self._words = pa.concat_arrays([self._words, words])
 
     def _encode_plain(self, words: list[str]) -> Tokens:
         """Hand words that need no splitting straight to the tokenizer's model, which is twice as fast."""
