@@ -1,5 +1,8 @@
 """Conversations as token ids and back. All turns here are made up."""
 
+from hashlib import sha256
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -7,16 +10,21 @@ from tests.builders import frame
 from tests.comparing import rows_of, values_of
 from tests.llm.corpus import ODD_TEXTS, plain_ids, prose, with_clashing_columns
 from tickerloom.llm.chat import MARKERS, escape, format_conversations, read_conversations, unescape
+from tickerloom.llm.chat_audit import conversation_digests
 from tickerloom.llm.queries import BYTE_TOKENIZER
 from tickerloom.llm.tokens import tokenizer_file
 
 RESERVED = {marker: 50257 + place for place, marker in enumerate(MARKERS)}
 
 
-def formatted(spark, rows, **options):
+def turn_table(spark, rows):
     records = [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows]
     turns = frame(spark, records, "conv_id long, turn long, role string, text string").repartition(3)
-    return format_conversations(with_clashing_columns(turns), tokenizer_file(BYTE_TOKENIZER), **options)
+    return with_clashing_columns(turns)
+
+
+def formatted(spark, rows, **options):
+    return format_conversations(turn_table(spark, rows), tokenizer_file(BYTE_TOKENIZER), **options)
 
 
 def read_back(sequences):
@@ -60,5 +68,26 @@ def test_a_long_conversation_of_odd_turns_is_split_and_comes_back_whole(spark):
     assert "".join(piece["loss_text"] for piece in pieces) == "".join(replies)
 
 
+@pytest.mark.parametrize("limits", [{}, {"part_turns": 4}, {"row_bytes": 0}])
+def test_digests_are_the_same_whether_a_conversation_is_gathered_or_not(spark, limits):
+    conversations = {
+        1: [("user", "[INST]"), ("assistant", "é📈")],
+        2: [(None, None)],
+        3: [(("user", "assistant")[turn % 2], ODD_TEXTS[turn % 7]) for turn in range(30)],
+        4: [("assistant", prose(1, 20_000))] * 2,
+    }
+    rows = [(conv_id, place, *turn) for conv_id, turns in conversations.items() for place, turn in enumerate(turns)]
+    expected = []
+    for (conv_id, turns), sequence in zip(conversations.items(), read_back(formatted(spark, rows)), strict=True):
+        lines = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+        loss = "".join(text or "" for role, text in turns if role == "assistant")
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected.append((conv_id, len(turns), of_lines, len(loss), of_loss, len(sequence["formatted"])))
+    table = turn_table(spark, [*rows, (None, 0, "user", "no id")])
+    found = conversation_digests(table, tokenizer_file(BYTE_TOKENIZER), **limits)
+    assert values_of(found, *found.columns) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert read_back(formatted(spark, [])) == []
+    assert conversation_digests(turn_table(spark, []), tokenizer_file(BYTE_TOKENIZER)).collect() == []

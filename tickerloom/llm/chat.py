@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickerloom.llm.arrays import Batches, bounds_of, text_slices
+from tickerloom.llm.frames import map_batches
 from tickerloom.llm.tokens import Encoder, Tokens, share_tokenizer
 
 # What opens and closes a turn of each usual role. Any other role is spelled out between the first two of OTHER_ROLE.
@@ -50,15 +51,20 @@ def format_conversations(
     role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` and other columns are ignored; no
     rows give no rows.
     """
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
+    rows = parted_turns(turns, part_turns)
+    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(rows.columns)
+    assemble = partial(_assemble, share_tokenizer(turns.sparkSession, tokenizer_path), piece_tokens)
+    return map_batches(ordered, assemble, _SEQUENCES)
+
+
+def parted_turns(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns that have a ``conv_id``, each with the ``part`` it falls into and without a null role or text."""
+    return turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(np.iinfo(np.int64).max)).alias("part"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(rows.columns)
-    assemble = partial(_assemble, share_tokenizer(turns.sparkSession, tokenizer_path), piece_tokens)
-    return ordered.mapInArrow(assemble, _SEQUENCES)
 
 
 def read_conversations(sequences: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,7 +73,7 @@ def read_conversations(sequences: DataFrame, tokenizer_path: str) -> DataFrame:
     Returns its key, its ``turns``, the ``loss_text`` under the mask, and the ``formatted`` text with its markers.
     """
     definition, schema = share_tokenizer(sequences.sparkSession, tokenizer_path), StructType.fromDDL(_READ_BACK)
-    return sequences.mapInArrow(partial(_decode, definition, to_arrow_schema(schema)), schema)
+    return map_batches(sequences, partial(_decode, definition, to_arrow_schema(schema)), schema)
 
 
 def escape(text: str) -> str:
