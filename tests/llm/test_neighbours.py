@@ -59,6 +59,14 @@ def test_recall_with_clusters_a_dominant_vector_and_a_far_outlier(spark):
     assert recall >= 0.9 and measure_recall(found, table, queries) == pytest.approx(recall)
 
 
+def test_a_huge_group_of_copies_that_all_ask_finds_its_least_ids(spark):
+    copies = spark.range(60_000).selectExpr("id AS vec_id", "array(1d, if(id % 2 = 0, 0d, -0d)) AS embedding")
+    table = copies.union(spark.range(1).selectExpr("-1L", "array(1d, 3d)"))
+    found = nearest_neighbours(table, table)
+    expected = "vec_id = rank - if(query_id BETWEEN 0 AND rank - 1, 0, 1) AND score = if(query_id < 0, 3, 0)"
+    assert found.count() == found.where(expected).select("query_id", "rank").distinct().count() == 600_010
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(0, [1.0, 0.0]), (5, [1.0, 2.0]), (3, [1.0, -2.0]), (4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]

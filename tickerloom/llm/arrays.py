@@ -77,6 +77,12 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
 
     Unlike a grouped map, this lets a task keep what it has loaded from one group to the next.
     """
+    for parts in map(list, sorted_runs(batches, key)):
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def sorted_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Batches]:
+    """Like :func:`sorted_groups` for groups of any size: each comes as a stream, to be read before the next."""
 
     def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -85,5 +91,4 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
                 yield keys[start], batch.slice(start, end - start)
 
     for _, group in groupby(runs(), key=lambda run: run[0]):
-        parts = [part for _, part in group]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        yield (part for _, part in group)

@@ -2,7 +2,10 @@
 
 Every vector is filed in one bucket of each table, and the buckets are spread over cells of bounded size; a crowded
 bucket is split over several. A query travels only to the cells of the buckets it probes. There its candidates are
-measured exactly, and the best of all cells and tables are merged.
+measured exactly, and the best of all cells and tables are merged. A task holds one cell, and its queries stream past.
+
+Copies cost linear time however many there are. Equal queries are searched once, and equal vectors are filed under as
+many of their least ids as a result has places, since the others lose every tie.
 
 The slot width follows a search radius, which is read off the exact neighbours of a bounded sample of the queries.
 A query whose neighbours turn out to lie beyond that radius is searched again with wider slots.
@@ -18,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import Batches, positions_in, sorted_groups
+from tickerloom.llm.arrays import Batches, positions_in, sorted_runs
 from tickerloom.llm.frames import broadcast_if_small
 from tickerloom.llm.stable_hashing import Hashing, HashTables
+from tickerloom.operators.rows import salted_join, with_group_totals
 from tickerloom.sources.scratch import materialize, materialize_result
 
 _HITS = "query_id long, vec_id long, score double"
@@ -48,13 +52,15 @@ def nearest_neighbours(
     """
 
     def search() -> DataFrame:
-        indexed, pending = _usable(vectors, queries)
+        usable, asked = _usable(vectors, queries)
         # One hit more than needed leaves room for the query itself.
+        indexed, (pending, askers) = _least_copies(usable, k + 1), _distinct_queries(asked)
         complete, found = min(k + 1, indexed.count()), [indexed.sparkSession.createDataFrame([], _HITS).limit(0)]
         for attempt in count():
             sample = _sample(pending, sample_queries)
             if not len(sample):
-                return _ranked(reduce(DataFrame.union, found), k)
+                answered = salted_join(askers, reduce(DataFrame.union, found), ["query_id"], "asker")
+                return _ranked(answered.select(F.col("asker").alias("query_id"), "vec_id", "score"), k)
             radius = _radius(_exact_hits(indexed, sample, k + 1)) * _RADIUS_MARGIN * 1.5**attempt
             tables = HashTables(replace(hashing, seed=hashing.seed + attempt), len(sample["embedding"][0]), radius)
             hits = materialize(_nearest(_probed_hits(indexed, pending, tables, k + 1, bucket_rows), k + 1))
@@ -94,6 +100,25 @@ def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
     return indexed, asked
 
 
+def _least_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Every distinct vector under its least ids, at most ``copies``. Only those with a common hash are shuffled."""
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    common = materialize(hashed.groupBy("hash").count().where(F.col("count") > copies).select("hash"))
+    common = broadcast_if_small(common)
+    # Spark applies the limit on the rank before the shuffle too, so a vector's copies never meet in one task.
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    least = hashed.join(common, "hash", "left_semi").withColumn("place", place).where(F.col("place") <= copies)
+    others = hashed.join(common, "hash", "left_anti").select(vectors.columns)
+    return others.union(materialize(least.select(vectors.columns)))
+
+
+def _distinct_queries(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct query under its least id, and every ``asker`` with that ``query_id``."""
+    grouped = materialize(with_group_totals(queries, ["embedding"], "vec_id", query_id=(F.min, F.col("vec_id"))))
+    distinct = grouped.where(F.col("vec_id") == F.col("query_id")).select(queries.columns)
+    return distinct, grouped.select(F.col("vec_id").alias("asker"), "query_id")
+
+
 def _sample(queries: DataFrame, size: int) -> pa.Table:
     return queries.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
 
@@ -167,19 +192,33 @@ def _with_probes(tables: HashTables, batches: Batches) -> Batches:
 
 
 def _search_cells(k: int, batches: Batches) -> Batches:
-    for cell in sorted_groups(batches, "cell"):
-        filed = cell.num_rows - cell["shelf"].null_count
-        if filed in (0, cell.num_rows):
-            continue
-        stored, visits = cell.slice(0, filed), cell.slice(filed)
-        ids, shelves, matrix = stored["vec_id"].to_numpy(), stored["shelf"].to_numpy(), _matrix(stored)
+    """A cell's vectors come first and are held; then its visits are answered batch by batch."""
+    for parts in sorted_runs(batches, "cell"):
+        stored, cell = [], None
+        for part in parts:
+            filed = part.num_rows - part["shelf"].null_count
+            if filed:
+                stored.append(part.slice(0, filed))
+            if stored and filed < part.num_rows:
+                cell = cell or _Cell(pa.concat_batches(stored))
+                yield from _hit_batches(cell.search(part.slice(filed), k))
+
+
+class _Cell:
+    """The vectors of one cell, in the order of their shelves."""
+
+    def __init__(self, stored: pa.RecordBatch) -> None:
+        self._ids, self._shelves = stored["vec_id"].to_numpy(), stored["shelf"].to_numpy()
+        self._matrix = _matrix(stored)
+
+    def search(self, visits: pa.RecordBatch, k: int) -> list[tuple[np.ndarray, ...]]:
         hits = []
         for query_id, query, probed in zip(visits["vec_id"].to_pylist(), _matrix(visits, "query"), visits["shelves"]):
-            starts, ends = (np.searchsorted(shelves, probed.values.to_numpy(), side) for side in ("left", "right"))
+            starts, ends = (self._shelves.searchsorted(probed.values.to_numpy(), side) for side in ("left", "right"))
             rows = positions_in(starts, ends - starts)
-            rows = rows[np.unique(ids[rows], return_index=True)[1]]
-            hits.append(_closest(query_id, query, ids[rows], matrix[rows], k))
-        yield from _hit_batches(hits)
+            rows = rows[np.unique(self._ids[rows], return_index=True)[1]]
+            hits.append(_closest(query_id, query, self._ids[rows], self._matrix[rows], k))
+        return hits
 
 
 def _closest(query_id: int, query: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
