@@ -2,20 +2,23 @@
 
 One scan counts BM25's statistics over the corpus. A second sends each document to an index shard by one of its
 weightiest terms, so that related documents tend to meet; that is the only shuffle of the texts. In a shard, each
-window starts with a seed document and is filled with the unused documents that score highest for the seed.
+window starts with a seed document and is filled with the unused documents that score highest for the seed. A shard
+that comes out too large is indexed section by section, in the order of those terms.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import Batches, run_bounds, scramble, sorted_groups, text_slices
+from tickerloom.llm.arrays import Batches, bounds_of, run_bounds, scramble, sorted_runs, text_slices
 from tickerloom.llm.bm25 import InvertedIndex, Statistics, corpus_statistics, postings_of
 from tickerloom.llm.frames import identified_texts, map_batches, share
 from tickerloom.llm.tokens import Encoder, Tokens, share_tokenizer
@@ -27,13 +30,19 @@ _ROW_BYTES = 256
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_bytes: int = 4 << 20
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = 2048,
+    shard_bytes: int = 4 << 20,
+    term_parts: int = 4096,
 ) -> DataFrame:
     """Cut the ids of each ``text``, followed by ``end_id``, into pieces that fill sequences of ``window`` ids.
 
     Returns a row per piece: ``doc_id``; ``start`` and ``length`` among the document's ``doc_tokens`` ids;
     ``sequence_id`` and the ``offset`` in it; and the ``ids`` as little-endian unsigned 32-bit integers. Only the last
-    sequence of each shard, which holds about ``shard_bytes`` of text, can be short. Reruns agree.
+    sequence of each index can be short. An index holds about ``shard_bytes`` of text, and at most twice that plus one
+    document. A term that all documents hold is spread over at most ``term_parts`` shards. Reruns agree.
 
     A null or empty text is the end id alone, and a long one runs on through consecutive sequences. Equal scores go to
     the smaller id. Repeated rows are all packed, numbered by ``copy``, and share a window only if nothing else is
@@ -45,12 +54,14 @@ def pack_documents(
     tasks = max(math.ceil(shards / _SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
     shared = share(spark, statistics)
     keyed = map_batches(rows, partial(_with_key_terms, shared), "doc_id long, text string, term long, frequency long")
-    # The documents of a frequent term, such as a large group of copies, are dealt out in quarters of a shard.
-    parts = F.ceil(F.col("frequency") * (F.octet_length("text") + _ROW_BYTES) / (shard_bytes / 4))
-    part = F.pmod(F.xxhash64("doc_id"), F.greatest(parts, F.lit(1)))
-    routed = keyed.select("doc_id", "text", F.pmod(F.xxhash64("term", part), shards).alias("shard"))
-    pack = partial(_pack_shards, shared, share_tokenizer(spark, tokenizer_path), end_id, window)
-    ordered = routed.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
+    # The documents of a frequent term, such as a large group of copies, are dealt out in quarters of a shard. Shared
+    # counters overstate a rare term in step with the corpus, so its share of all documents limits the parts too.
+    by_size = F.col("frequency") * (F.octet_length("text") + _ROW_BYTES) / (shard_bytes / 4)
+    by_share = F.col("frequency") * term_parts / max(statistics.documents, 1)
+    part = F.pmod(F.xxhash64("doc_id"), F.greatest(F.ceil(F.least(by_size, by_share)), F.lit(1)))
+    routed = keyed.select("doc_id", "text", "term", F.pmod(F.xxhash64("term", part), shards).alias("shard"))
+    pack = partial(_pack_shards, shared, share_tokenizer(spark, tokenizer_path), end_id, window, 2 * shard_bytes)
+    ordered = routed.repartition(tasks, "shard").sortWithinPartitions("shard", "term", "doc_id", "text")
     return map_batches(ordered, pack, _PIECES)
 
 
@@ -89,17 +100,47 @@ def _key_terms(texts: pa.Array, statistics: Statistics) -> tuple[np.ndarray, np.
 
 
 def _pack_shards(
-    load: Callable[[], Statistics], definition: Broadcast, end_id: int, window: int, batches: Batches
+    load: Callable[[], Statistics], definition: Broadcast, end_id: int, window: int, index_bytes: int, batches: Batches
 ) -> Batches:
     statistics, encoder = load(), None
-    for shard in sorted_groups(batches, "shard"):
-        encoder = encoder or Encoder(definition.value)
-        yield _pieces(shard, encoder.encode(shard["text"]).ended_by(end_id), statistics, window)
-
-
-def _pieces(shard: pa.RecordBatch, tokens: Tokens, statistics: Statistics, window: int) -> pa.RecordBatch:
-    doc_ids, sizes = shard["doc_id"].to_numpy(), np.diff(tokens.bounds)
-    order = np.fromiter(_retrieval_order(InvertedIndex(shard["text"], statistics), doc_ids, sizes, window), int)
+    for shard in sorted_runs(batches, "shard"):
+        encoder, next_sequence = encoder or Encoder(definition.value), 0
+        for section in _sections(shard, index_bytes):
+            first = max(next_sequence, section["shard"][0].as_py() << 32)
+            pieces = _pieces(section, encoder.encode(section["text"]).ended_by(end_id), statistics, window, first)
+            next_sequence = pieces["sequence_id"][-1].as_py() + 1
+            yield pieces
+            del pieces
+
+
+def _sections(shard: Batches, index_bytes: int) -> Batches:
+    """A shard cut after every ``index_bytes``, but not among a row's repeats. Each section is ordered by id."""
+
+    def ordered() -> pa.RecordBatch:
+        section = pa.concat_batches(held)
+        held.clear()
+        return section.sort_by("doc_id")
+
+    held, size, last_id, current = [], 0, None, 0
+    for batch in shard:
+        doc_ids = batch["doc_id"].to_numpy()
+        starts = size + bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        is_new = np.append(doc_ids[0] != last_id, doc_ids[1:] != doc_ids[:-1])
+        numbers = np.maximum.accumulate(np.where(is_new, starts[:-1] // index_bytes, current))
+        for start, end in pairwise(run_bounds(numbers)):
+            if numbers[start] != current:
+                yield ordered()
+            held.append(batch.slice(start, end - start))
+            current = numbers[start]
+        size, last_id = starts[-1], doc_ids[-1]
+    yield ordered()
+
+
+def _pieces(
+    section: pa.RecordBatch, tokens: Tokens, statistics: Statistics, window: int, first_sequence: int
+) -> pa.RecordBatch:
+    doc_ids, sizes = section["doc_id"].to_numpy(), np.diff(tokens.bounds)
+    order = np.fromiter(_retrieval_order(InvertedIndex(section["text"], statistics), doc_ids, sizes, window), int)
     # Laid end to end in that order, the documents are cut wherever one of them or a window ends.
     ends = np.cumsum(sizes[order])
     cuts = np.union1d(ends, np.arange(0, ends[-1], window))
@@ -114,7 +155,7 @@ def _pieces(shard: pa.RecordBatch, tokens: Tokens, statistics: Statistics, windo
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[rows],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
+            "sequence_id": first_sequence + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
             "ids": [ids[at : at + length].tobytes() for at, length in zip(tokens.bounds[rows] + starts, lengths)],
         }
@@ -122,7 +163,7 @@ def _pieces(shard: pa.RecordBatch, tokens: Tokens, statistics: Statistics, windo
 
 
 def _retrieval_order(index: InvertedIndex, doc_ids: np.ndarray, sizes: np.ndarray, window: int) -> Iterator[int]:
-    """The rows of a shard in the order in which they fill its windows.
+    """The rows of an index in the order in which they fill its windows.
 
     The document that overflows a window is the seed of the next. After an exact fit, the first unused one is.
     """
