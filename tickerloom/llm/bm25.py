@@ -1,6 +1,5 @@
 """BM25 term weights from corpus-wide statistics, and the inverted index of one shard of documents."""
 
-import string
 from typing import NamedTuple
 
 import numpy as np
@@ -9,14 +8,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import Batches, bounds_of, positions_in, run_bounds, text_slices
+from tickerloom.llm.arrays import Batches, bounds_of, positions_in, run_bounds, scramble, text_slices
 from tickerloom.llm.frames import map_batches
-from tickerloom.llm.words import split_words, word_hashes
 
 TERM_SLOTS = 1 << 18
 # BM25's customary saturation of term frequency and strength of length normalization.
 K1, B = 1.2, 0.75
 
+# Puts A to Z in lower case and turns each byte that is no part of a term into zero.
+_TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in bytes(range(256)).lower())
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ROW_BITS = 24
+# A term that one in so many of an index's documents holds gets a dense row of weights instead of a posting list.
+_DENSE_SHARE = 24
+
 
 class Postings(NamedTuple):
     """How often each term occurs in each text, sorted by term. A term is a place in ``hashes``."""
@@ -50,14 +55,36 @@ class Statistics(NamedTuple):
 
 
 def postings_of(texts: pa.Array) -> Postings:
-    """The postings of some texts, whose terms are their words in lower case without punctuation at the ends."""
-    words = split_words(texts)
-    bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
-    lengths = np.diff(words.bounds)
-    pairs = _sorted_pairs(bare.indices.to_numpy()[words.codes], np.arange(len(texts), dtype=np.int32).repeat(lengths))
+    """The postings of some texts. Terms are runs of digits, letters and non-ASCII characters, hashed to 40 bits."""
+    pairs, lengths, done = [], [], 0
+    for some in text_slices([pa.record_batch({"text": texts})], 1 << 16):
+        hashes, counts = _hashed_terms(some["text"].cast(pa.large_binary()).to_pylist())
+        pairs.append(hashes << _ROW_BITS | np.arange(done, done + len(counts), dtype=np.uint64).repeat(counts))
+        lengths.append(counts)
+        done += len(counts)
+    pairs = np.concatenate(pairs)
+    pairs.sort()
     runs = run_bounds(pairs)
-    rows, terms = pairs[runs[:-1]].view("<i4").reshape(-1, 2).T
-    return Postings(terms, rows, np.diff(runs).astype(np.float32), word_hashes(bare.dictionary), lengths)
+    pairs = pairs[runs[:-1]]
+    rows = pairs.astype(np.int32) & (1 << _ROW_BITS) - 1
+    pairs >>= _ROW_BITS
+    lists = run_bounds(pairs)
+    terms = np.arange(len(lists) - 1, dtype=np.int32).repeat(np.diff(lists))
+    return Postings(terms, rows, np.diff(runs).astype(np.float32), pairs[lists[:-1]], np.concatenate(lengths))
+
+
+def _hashed_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every whole term, read eight bytes at a time, and the number of terms in each text."""
+    joined = b"\0".join([b"", *texts, bytes(8)]).translate(_TERM_BYTES)
+    starts, ends = run_bounds(np.frombuffer(joined, np.uint8) != 0)[1:-1].reshape(-1, 2).T
+    octets, sizes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,)), ends - starts
+    hashes = octets[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) // 8
+    owners, steps = long.repeat(more), 8 * positions_in(np.ones_like(more), more)
+    later = octets[starts[owners] + steps] & _FIRST_BYTES[np.minimum(sizes[owners] - steps, 8)]
+    np.add.at(hashes, owners, scramble(scramble(later) + steps.astype(np.uint64)))
+    return scramble(hashes), np.diff(starts.searchsorted(bounds_of([len(text) + 1 for text in texts])))
 
 
 def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -93,10 +120,15 @@ class InvertedIndex:
 
     def __init__(self, texts: pa.Array, statistics: Statistics) -> None:
         postings = postings_of(texts)
-        self._size, self._rows, self._weights = len(texts), postings.rows.copy(), statistics.weights(postings)
+        self._size, self._rows, self._weights = len(texts), postings.rows, statistics.weights(postings)
         self._list_lengths = np.bincount(postings.terms)
         self._list_starts = bounds_of(self._list_lengths)
-        is_shared = (self._list_lengths > 1)[postings.terms]
+        is_dense = self._list_lengths > max(len(texts) // _DENSE_SHARE, 1)
+        self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
+        dense = positions_in(self._list_starts[:-1][is_dense], self._list_lengths[is_dense])
+        self._dense[self._dense_row[postings.terms[dense]], self._rows[dense]] = self._weights[dense]
+        is_shared = (self._list_lengths > 1).repeat(self._list_lengths)
         by_row = _sorted_pairs(postings.rows[is_shared], postings.terms[is_shared])
         self._shared_terms = by_row.astype(np.int32)
         self._term_bounds = np.searchsorted(by_row, np.arange(len(texts) + 1) << 32)
@@ -104,5 +136,8 @@ class InvertedIndex:
     def scores(self, row: int) -> np.ndarray:
         """The BM25 score of every other document of the shard for the distinct terms of document ``row``."""
         terms = self._shared_terms[self._term_bounds[row] : self._term_bounds[row + 1]]
-        hits = positions_in(self._list_starts[terms], self._list_lengths[terms])
-        return np.bincount(self._rows[hits], self._weights[hits], self._size).astype(float, copy=False)
+        dense = self._dense_row[terms]
+        listed = terms[dense < 0]
+        hits = positions_in(self._list_starts[listed], self._list_lengths[listed])
+        common = self._dense[dense[dense >= 0]].sum(axis=0).astype(float)
+        return common + np.bincount(self._rows[hits], self._weights[hits], self._size)
