@@ -46,6 +46,13 @@ def test_every_letter_is_spelled_as_the_tokenizer_spells_it():
     assert encoder(BYTE_TOKENIZER).encode(pa.array([text])).ids.tolist() == whole.ids
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_cutting_between_any_letter_and_a_stop_changes_no_id(name):
+    text = "".join(f" a{chr(point)}. {chr(point)},b" for point in range(0x500))
+    whole = encoder(name).tokenizer.encode(text, add_special_tokens=False)
+    assert encoder(name).encode(pa.array([text])).ids.tolist() == whole.ids
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr("tickerloom.llm.tokens._MAX_KNOWN_WORDS", 100)
     monkeypatch.setattr("tickerloom.llm.tokens._LASTING_WORDS", 50)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import Batches, bounds_of, run_bounds, scramble, sorted_runs, text_slices
 from tickerloom.llm.bm25 import InvertedIndex, Statistics, corpus_statistics, postings_of
 from tickerloom.llm.frames import identified_texts, map_batches, share
-from tickerloom.llm.tokens import Encoder, Tokens, share_tokenizer
+from tickerloom.llm.tokens import Tokens, share_tokenizer, worker_encoder
 
 _PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SHARDS_PER_TASK = 12
@@ -102,9 +102,9 @@ def _key_terms(texts: pa.Array, statistics: Statistics) -> tuple[np.ndarray, np.
 def _pack_shards(
     load: Callable[[], Statistics], definition: Broadcast, end_id: int, window: int, index_bytes: int, batches: Batches
 ) -> Batches:
-    statistics, encoder = load(), None
+    statistics = load()
     for shard in sorted_runs(batches, "shard"):
-        encoder, next_sequence = encoder or Encoder(definition.value), 0
+        encoder, next_sequence = worker_encoder(definition), 0
         for section in _sections(shard, index_bytes):
             first = max(next_sequence, section["shard"][0].as_py() << 32)
             pieces = _pieces(section, encoder.encode(section["text"]).ended_by(end_id), statistics, window, first)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import Batches, text_slices
 from tickerloom.llm.frames import identified_texts, with_offsets
 from tickerloom.llm.seekable import FrameReader, FrameWriter
-from tickerloom.llm.tokens import Encoder, share_tokenizer
+from tickerloom.llm.tokens import Encoder, share_tokenizer, worker_encoder
 from tickerloom.sources import files, formats
 from tickerloom.sources.scratch import materialize, scratch_scope
 
@@ -68,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
 
 def _write_partition(folder: str, definition: Broadcast, end_id: int, batches: Batches) -> Batches:
-    encoder, task = Encoder(definition.value), TaskContext.get()
+    encoder, task = worker_encoder(definition), TaskContext.get()
     id_bytes = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
     file_system, root = files.open_in_task(folder)
     file_system.create_dir(root)

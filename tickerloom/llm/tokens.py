@@ -130,6 +130,13 @@ class Encoder:
         return Tokens(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
 
 
+def worker_encoder(definition: Broadcast) -> Encoder:
+    """The encoder of a shared tokenizer. It stays with the broadcast, so a worker's later tasks reuse its words."""
+    if not hasattr(definition, "encoder"):
+        definition.encoder = Encoder(definition.value)
+    return definition.encoder
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts as one array of words with their leading white space, and the bounds of each text in it."""
     texts = texts.cast(pa.large_string())
@@ -140,6 +147,8 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     letter, following = (data >= ord("a")) & (data <= ord("z")), data[1:]
+    # U+00DF to U+00F6 are the letters from ß to ö.
+    letter[1:] |= (data[:-1] == 0xC3) & (following >= 0x9F) & (following <= 0xB6)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
     cuts[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
