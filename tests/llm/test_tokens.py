@@ -40,10 +40,19 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert [tokens.of(row).tolist() for row in range(len(texts))] == whole
 
 
-def test_every_letter_is_spelled_as_the_tokenizer_spells_it():
-    text = "".join(f" a{chr(point)}z" for point in range(0x500))
-    whole = encoder(BYTE_TOKENIZER).tokenizer.encode(text, add_special_tokens=False)
-    assert encoder(BYTE_TOKENIZER).encode(pa.array([text])).ids.tolist() == whole.ids
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_letter_is_spelled_as_the_tokenizer_spells_it(name):
+    text = "".join(f" a{letter}z\n{letter}a\n\n{letter} {letter}\nb{letter}" for letter in map(chr, range(0x500)))
+    whole = encoder(name).tokenizer.encode(text, add_special_tokens=False)
+    assert encoder(name).encode(pa.array([text])).ids.tolist() == whole.ids
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_an_added_token_is_found_inside_a_word(name):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(name)), "one zorblax, two zorblaxes"
+    tokenizer.add_tokens(["zorblax"])
+    whole = tokenizer.encode(text, add_special_tokens=False)
+    assert Encoder(tokenizer.to_str()).encode(pa.array([text])).ids.tolist() == whole.ids
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])

@@ -2,6 +2,8 @@
 
 import codecs
 import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,19 +13,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerloom.llm.arrays import bounds_of, positions_in, text_slices
 
 # Beyond the first number, only as many words as the second stay known: the earliest, which include the commonest.
 _MAX_KNOWN_WORDS, _LASTING_WORDS = 500_000, 250_000
 _WORDS_PER_CALL = 256
-# A space and Latin or Cyrillic letters, which byte-level pre-tokenization never splits.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-žЁА-яё]+$"
+# Latin and Cyrillic letters, except the dotted capital I, whose lower case is two characters.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žЁА-яё]"
+_PLAIN_WORD = f"^ ?{_PLAIN_LETTER}+$"
+# What tokenizers do to plain words before they spell them: nothing, or lower their case and drop their spaces.
+_NORMALIZATIONS = (str, lambda words: words.lower().replace(" ", ""))
 # Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible as the next one from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
-_TRIAL_TEXT = "It's one, two.  Three...\n\n4.5 é É,é  x\t'll \n y\r\nΟΔΟΣ. end "
+_TRIAL_TEXT = "It's one, two.  Three...\n\n4.5 é É,é  x\t'll \n y\r\nΟΔΟΣ.\nThe end "
 
 
 class Tokens(NamedTuple):
@@ -62,7 +66,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        self._normalize = _plain_normalization(self.tokenizer)
         self._words = pa.array([], pa.large_string())
         self._ids = np.empty(0, np.uint32)
         self._starts, self._lengths = np.empty((2, 0), np.int32)
@@ -102,7 +106,7 @@ class Encoder:
         return places
 
     def _learn(self, words: pa.Array) -> None:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._is_byte_level
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & (self._normalize is not None)
         texts, (starts, lengths) = words.to_numpy(False), np.empty((2, len(words)), np.int32)
         for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
             ids, bounds = encode(texts[chosen].tolist())
@@ -113,9 +117,8 @@ class Encoder:
 
     def _encode_plain(self, words: list[str]) -> Tokens:
         """Hand words that need no splitting straight to the tokenizer's model, which is twice as fast."""
-        spelled = codecs.charmap_decode("\n".join(words).encode(), "strict", _BYTE_SPELLINGS)[0]
         ids, lengths = [], []
-        for tokens in map(self.tokenizer.model.tokenize, spelled.replace(_BYTE_SPELLINGS[ord("\n")], " ").split()):
+        for tokens in map(self.tokenizer.model.tokenize, _spelled(words, self._normalize) if words else []):
             ids += [token.id for token in tokens]
             lengths.append(len(tokens))
         return Tokens(np.array(ids, np.uint32), bounds_of(lengths))
@@ -137,6 +140,23 @@ def worker_encoder(definition: Broadcast) -> Encoder:
     return definition.encoder
 
 
+def _plain_normalization(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+    """The one of ``_NORMALIZATIONS`` after which the tokenizer's model gets a plain word in one piece, if any."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(re.fullmatch(f" ?{_PLAIN_LETTER}*", token) for token in added):
+        return None
+    letters = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500)))))
+    words = [letters, f" {letters[::-1]}"]
+    normalized = words if tokenizer.normalizer is None else map(tokenizer.normalizer.normalize_str, words)
+    pieces = [piece for word in normalized for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+    return next((normalize for normalize in _NORMALIZATIONS if _spelled(words, normalize) == pieces), None)
+
+
+def _spelled(words: list[str], normalize: Callable[[str], str]) -> list[str]:
+    spelled = codecs.charmap_decode(normalize("\n".join(words)).encode(), "strict", _BYTE_SPELLINGS)[0]
+    return spelled.replace(_BYTE_SPELLINGS[ord("\n")], " ").split()
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts as one array of words with their leading white space, and the bounds of each text in it."""
     texts = texts.cast(pa.large_string())
@@ -152,6 +172,9 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
     cuts[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
+    # A lone line break is a word of its own, which leaves the first word of the next line plain.
+    opens_visible = ((data[2:] > 0x20) & (data[2:] < 0x7F)) | (data[2:] == 0xC3)
+    cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & opens_visible
     cuts[offsets - offsets[0]] = True
     bounds = np.flatnonzero(cuts)
     words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
