@@ -1,6 +1,7 @@
 """Word-by-word encoding, and the seekable files that hold token ids."""
 
 import io
+import string
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -22,7 +23,7 @@ from tickerloom.llm.seekable import CorruptTokenFile, FrameReader, FrameWriter
 from tickerloom.llm.token_files import read_token_files, write_token_files
 from tickerloom.llm.tokens import Encoder, tokenizer_file
 
-FRAGMENTS = [*"aZs.,' \n\t\r1é\u0301\u00a0\u0085\u2003\u3000Σİ中📈\x00\x1f", "<|endoftext|>", "'ll"]
+FRAGMENTS = [*"aZs.,!<|_' \n\t\r1é\u0301\u00a0\u0085\u2003\u3000Σİ中📈\x00\x1f", "<|endoftext|>", "'ll"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30)
 
 
@@ -48,16 +49,18 @@ def test_every_letter_is_spelled_as_the_tokenizer_spells_it(name):
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
-def test_an_added_token_is_found_inside_a_word(name):
-    tokenizer, text = Tokenizer.from_file(tokenizer_file(name)), "one zorblax, two zorblaxes"
-    tokenizer.add_tokens(["zorblax"])
+@pytest.mark.parametrize("token", ["zorblax", "zorb.lax", "zorb lax"])
+def test_an_added_token_is_found_inside_a_word(name, token):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(name)), f"one {token}, two {token}es"
+    tokenizer.add_tokens([token])
     whole = tokenizer.encode(text, add_special_tokens=False)
     assert Encoder(tokenizer.to_str()).encode(pa.array([text])).ids.tolist() == whole.ids
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_cutting_between_any_letter_and_a_stop_changes_no_id(name):
-    text = "".join(f" a{chr(point)}. {chr(point)},b" for point in range(0x500))
+    text = "".join(f" a{chr(point)}{stop}b" for point in range(0x500) for stop in string.punctuation)
+    text += "".join(f" a{chr(point)}. {chr(point)},b" for point in range(0x500))
     whole = encoder(name).tokenizer.encode(text, add_special_tokens=False)
     assert encoder(name).encode(pa.array([text])).ids.tolist() == whole.ids
 

@@ -139,5 +139,6 @@ class InvertedIndex:
         dense = self._dense_row[terms]
         listed = terms[dense < 0]
         hits = positions_in(self._list_starts[listed], self._list_lengths[listed])
-        common = self._dense[dense[dense >= 0]].sum(axis=0).astype(float)
-        return common + np.bincount(self._rows[hits], self._weights[hits], self._size)
+        scores = self._dense.take(dense[dense >= 0], axis=0).sum(axis=0)
+        np.add.at(scores, self._rows.take(hits), self._weights.take(hits))
+        return scores

@@ -3,6 +3,7 @@
 import codecs
 import os
 import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickerloom.llm.arrays import bounds_of, positions_in, text_slices
+from tickerloom.llm.arrays import bounds_of, positions_in
 
 # Beyond the first number, only as many words as the second stay known: the earliest, which include the commonest.
 _MAX_KNOWN_WORDS, _LASTING_WORDS = 500_000, 250_000
@@ -27,6 +28,8 @@ _NORMALIZATIONS = (str, lambda words: words.lower().replace(" ", ""))
 # Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible as the next one from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
+# The marks that end a word. Some tokenizers count an apostrophe or an underscore as part of it.
+_STOPS = frozenset(string.punctuation) - {"'", "_"}
 _TRIAL_TEXT = "It's one, two.  Three...\n\n4.5 é É,é  x\t'll \n y\r\nΟΔΟΣ.\nThe end "
 
 
@@ -66,20 +69,19 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._normalize = _plain_normalization(self.tokenizer)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        stops = sorted(_STOPS.difference(*added))
+        self._is_stop = bytes(chr(byte) in stops for byte in range(256))
+        self._normalize = _plain_normalization(self.tokenizer, added)
         self._words = pa.array([], pa.large_string())
         self._ids = np.empty(0, np.uint32)
         self._starts, self._lengths = np.empty((2, 0), np.int32)
-        by_word = self._encode_by_word(pa.array([_TRIAL_TEXT]))
-        self._cuts_are_safe = np.array_equal(by_word.ids, self._encode_each([_TRIAL_TEXT]).ids)
+        trial = [_TRIAL_TEXT, *(f"one{stop}" for stop in stops), *(f"one {token} two" for token in added)]
+        self._cuts_are_safe = np.array_equal(self._encode_by_word(pa.array(trial)).ids, self._encode_each(trial).ids)
 
     def encode(self, texts: pa.Array) -> Tokens:
-        """The unsigned 32-bit ids of texts that are not null."""
-        if not self._cuts_are_safe:
-            return self._encode_each(texts.to_pylist())
-        parts = [self._encode_by_word(some[0]) for some in text_slices([pa.record_batch({"text": texts})], 1 << 20)]
-        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
-        return Tokens(np.concatenate([part.ids for part in parts]), bounds_of(lengths))
+        """The unsigned 32-bit ids of texts that are not null. Each call goes through the known words once."""
+        return self._encode_by_word(texts) if self._cuts_are_safe else self._encode_each(texts.to_pylist())
 
     def _forget_after(self, count: int) -> None:
         self._words, self._starts, self._lengths = self._words[:count], self._starts[:count], self._lengths[:count]
@@ -88,7 +90,7 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> Tokens:
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget_after(_LASTING_WORDS)
-        words, first_words = _cut_after_words(texts)
+        words, first_words = _cut_after_words(texts, self._is_stop)
         coded = words.dictionary_encode()
         places = self._places_of(coded.dictionary)
         starts, lengths = self._starts[places], self._lengths[places]
@@ -140,9 +142,8 @@ def worker_encoder(definition: Broadcast) -> Encoder:
     return definition.encoder
 
 
-def _plain_normalization(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+def _plain_normalization(tokenizer: Tokenizer, added: list[str]) -> Callable[[str], str] | None:
     """The one of ``_NORMALIZATIONS`` after which the tokenizer's model gets a plain word in one piece, if any."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if tokenizer.pre_tokenizer is None or any(re.fullmatch(f" ?{_PLAIN_LETTER}*", token) for token in added):
         return None
     letters = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500)))))
@@ -157,7 +158,7 @@ def _spelled(words: list[str], normalize: Callable[[str], str]) -> list[str]:
     return spelled.replace(_BYTE_SPELLINGS[ord("\n")], " ").split()
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_after_words(texts: pa.Array, is_stop: bytes) -> tuple[pa.Array, np.ndarray]:
     """All texts as one array of words with their leading white space, and the bounds of each text in it."""
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
@@ -166,12 +167,12 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # A byte certainly ends a visible character if it is printable ASCII or closes one of U+00C0 to U+07FF.
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    letter, following = (data >= ord("a")) & (data <= ord("z")), data[1:]
-    # U+00DF to U+00F6 are the letters from ß to ö.
-    letter[1:] |= (data[:-1] == 0xC3) & (following >= 0x9F) & (following <= 0xB6)
+    letter, following = (data | 0x20) - ord("a") < 26, data[1:]
+    # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    letter[1:] |= (data[:-1] == 0xC3) & ((following | 0x20) != 0xB7)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    cuts[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
+    cuts[1:-1] |= letter[:-1] & np.frombuffer(following.tobytes().translate(is_stop), bool)
     # A lone line break is a word of its own, which leaves the first word of the next line plain.
     opens_visible = ((data[2:] > 0x20) & (data[2:] < 0x7F)) | (data[2:] == 0xC3)
     cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & opens_visible
