@@ -42,6 +42,21 @@ def test_no_expression(text):
     assert evaluate(text) is None
 
 
+def test_exceptions_are_no_licences():
+    assert evaluate("(mit or isc) with (one and two) and gpl-2.0 with three").licences == {"mit", "isc", "gpl-2.0"}
+
+
+def test_a_very_long_expression_is_read_to_its_end():
+    licences = [*(f"own-{number}" for number in range(100_000)), "mit"]
+    assert evaluate(" or ".join(licences))[1:] == (frozenset(licences), 0.1)
+
+
+def test_an_expression_ends_where_the_next_tag_begins(spark):
+    rows = [(1, "SPDX-License-Identifier: SPDX-License-Identifier: ISC"), (2, "SPDX-License-Identifier:MIT or " * 9000)]
+    found = values_of(scan_licences(documents(spark, rows)), "doc_id", "expressions", "labels")
+    assert found == [(1, ["isc"], ["isc"]), (2, ["mit"] * 9000, ["mit"])]
+
+
 def test_notices_are_found_wherever_their_words_follow_one_another(spark):
     texts = [
         *ODD_TEXTS,

@@ -1,7 +1,9 @@
 """Reads SPDX licence expressions with the shunting-yard algorithm, and rates how much they restrict reuse."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 # Restriction by the start of an identifier, the first fitting one counting: from the public domain at 0, over
@@ -31,6 +33,14 @@ class Expression(NamedTuple):
     restriction: float
 
 
+class _Operand(NamedTuple):
+    """A part of an expression, by the places of its first and last word."""
+
+    first: int
+    last: int
+    restriction: float
+
+
 def restriction_of(licence: str) -> float:
     """How much one licence restricts reuse, from 0 to 1."""
     for starts, restriction in RESTRICTIONS.items():
@@ -39,30 +49,40 @@ def restriction_of(licence: str) -> float:
     return UNKNOWN_RESTRICTION
 
 
-def evaluate(text: str, start: int = 0) -> Expression | None:
-    """The longest well-formed expression that begins at ``start`` in lower-case text, if there is one.
+def evaluate(text: str) -> Expression | None:
+    """The longest well-formed expression with which a lower-case text begins, if any. Takes linear time.
 
     ``with`` binds tighter than ``and``, and that tighter than ``or``. A user may choose either side of ``or`` but
     must obey both sides of ``and``, so they take the lesser and the greater restriction.
     """
-    operands: list[Expression] = []
-    for token in _postfix(_well_formed(text, start)):
+    tokens = _well_formed(text)
+    words = [token for token in tokens if token not in "()"]
+    opened, closed, places = [0] * len(words), [0] * len(words), count(step=2)
+    operands: list[_Operand] = []
+    licence_places: list[int] = []
+    for token in _postfix(tokens):
         if token not in _PRECEDENCE:
-            operands.append(Expression(token, frozenset([token]), restriction_of(token.rstrip("+"))))
+            licence_places.append(place := next(places))
+            operands.append(_Operand(place, place, restriction_of(token.rstrip("+"))))
             continue
         right, left = operands.pop(), operands.pop()
         if token == "with":
-            licences, restriction = left.licences, left.restriction * _LEFT_BY_EXCEPTION
+            restriction = left.restriction * _LEFT_BY_EXCEPTION
+            del licence_places[bisect_left(licence_places, right.first) :]
         else:
-            choose = min if token == "or" else max
-            licences, restriction = left.licences | right.licences, choose(left.restriction, right.restriction)
-        operands.append(Expression(f"({left.text} {token} {right.text})", licences, restriction))
-    return operands[0] if operands else None
+            restriction = (min if token == "or" else max)(left.restriction, right.restriction)
+        opened[left.first] += 1
+        closed[right.last] += 1
+        operands.append(_Operand(left.first, right.last, restriction))
+    if not operands:
+        return None
+    bracketed = " ".join("(" * before + word + ")" * after for before, word, after in zip(opened, words, closed))
+    return Expression(bracketed, frozenset(words[place] for place in licence_places), operands[0].restriction)
 
 
-def _well_formed(text: str, position: int) -> list[str]:
+def _well_formed(text: str) -> list[str]:
     """The tokens up to the last point at which operands and operators have alternated and all brackets are closed."""
-    tokens, complete, depth, wants_operand = [], 0, 0, True
+    tokens, position, complete, depth, wants_operand = [], 0, 0, 0, True
     while match := _TOKEN.match(text, position):
         token, position = match[1], match.end()
         depth += (token == "(") - (token == ")")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import Batches, text_slices
-from tickerloom.llm.licence_expressions import evaluate, restriction_of
+from tickerloom.llm.licence_expressions import Expression, evaluate, restriction_of
 
 # The customary wording of licence notices, and the label of each.
 NOTICES = {
@@ -85,20 +85,16 @@ def _spaced_words(text: bytes) -> str:
 
 
 def _findings(automaton: ahocorasick.Automaton, text: bytes) -> dict:
-    spaced, notices, after_tags = _spaced_words(text), [], set()
+    spaced, notices, tags = _spaced_words(text), [], []
     words_before, counted_to = 0, 0
     for end, (phrase, label, length) in automaton.iter(spaced):
         words_before, counted_to = words_before + spaced.count(" ", counted_to, end), end
         if label is None:
-            after_tags.add(words_before)
+            tags.append((words_before - length, words_before - 1))
         else:
             notices.append((words_before - length, phrase, label))
 
-    expressions = []
-    if after_tags:
-        lowered = text.decode("latin-1").translate(_LOWER_CASE)
-        ends = (word.end() for number, word in enumerate(_WORD.finditer(lowered), 1) if number in after_tags)
-        expressions = [found for end in ends if lowered.startswith(":", end) and (found := evaluate(lowered, end + 1))]
+    expressions = _expressions(text, tags) if tags else []
     labels = {label for _, _, label in notices}
     return {
         "n_words": spaced.count(" ") - 1,
@@ -107,3 +103,13 @@ def _findings(automaton: ahocorasick.Automaton, text: bytes) -> dict:
         "labels": sorted(labels.union(*(expression.licences for expression in expressions))),
         "restriction": max([0.0, *map(restriction_of, labels), *(found.restriction for found in expressions)]),
     }
+
+
+def _expressions(text: bytes, tags: list[tuple[int, int]]) -> list[Expression]:
+    """The expression after each tag, which is given by its first and last word. None runs on into the next tag."""
+    lowered = text.decode("latin-1").translate(_LOWER_CASE)
+    wanted = {number for tag in tags for number in tag}
+    words = {number: word for number, word in enumerate(_WORD.finditer(lowered)) if number in wanted}
+    limits = [*(words[first].start() for first, _ in tags[1:]), len(lowered)]
+    rests = (lowered[words[last].end() : limit] for (_, last), limit in zip(tags, limits))
+    return [found for rest in rests if rest.startswith(":") and (found := evaluate(rest[1:]))]
