@@ -98,6 +98,19 @@ def test_the_indicator_stream_goes_on_from_the_table_that_it_finds(spark, catalo
     assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + fetched)))
 
 
+def test_a_batch_writes_the_tails_of_its_own_tickers_only_and_may_be_replayed(spark, catalog, land):
+    past, stream = history("A", 50) + history("IDLE", 50), IndicatorStream(catalog)
+    first, second = history("A", 2, march(12)), history("IDLE", 3, march(13)) + history("A", 1, march(13))
+    stream.load_history(landed(spark, past))
+    stream.tails.upsert = stopping_after(stream.tails.upsert)
+    assert_fails(stream.start(land(schemas.LANDED_BARS, first)))
+    newest_write = os.path.join(stream.tails.path, max(os.listdir(stream.tails.path)))
+    assert pq.read_table(newest_write)["ticker"].to_pylist() == ["A"]
+
+    await_all([IndicatorStream(catalog).start(land(schemas.LANDED_BARS, second))])
+    assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + first + second)))
+
+
 @pytest.mark.parametrize("order", [1, -1], ids=["in order", "reversed"])
 def test_the_live_snapshot_takes_the_latest_fetch_of_the_newest_days(catalog, land, order):
     corrected = history("A", 3, march(12), volume=1, fetched_at=at(12))

@@ -8,8 +8,18 @@ same indicator expressions as the batch jobs.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, clean_bars, last_fetched, newest_bars, usable_rows
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from tickerloom.operators.bars import (
+    KEY,
+    PRECEDENCE,
+    VALUES,
+    clean_bars,
+    last_fetched,
+    newest_bars,
+    of_tickers,
+    usable_rows,
+)
 from tickerloom.operators.indicators import (
     LATER_BARS,
     STATE,
@@ -23,11 +33,14 @@ from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.scratch import staged
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import Partition, Table
 from tickerloom.streaming.batches import start_stream
 
 # Rows are ranked by how early they were delivered. Those accepted before outrank every delivery.
 _ACCEPTED_BEFORE = 2**63 - 1
+# A ticker's last bars are one row, so a batch can replace the tails of its own tickers and leave the others.
+_TAIL_BAR = schemas.extend(schemas.BARS, **{STATE: state_type()})
+_TAILS = StructType([schemas.BARS["ticker"], StructField("bars", ArrayType(_TAIL_BAR))])
 
 
 class IndicatorStream:
@@ -41,7 +54,8 @@ class IndicatorStream:
 
     def __init__(self, catalog: Catalog):
         self.prices = catalog.prices()
-        self.tails = catalog.folder("stream_tails", schemas.extend(schemas.BARS, **{STATE: state_type()}))
+        layout = [Partition.by_hash("ticker", catalog.buckets)]
+        self.tails = catalog.folder("stream_ticker_tails", _TAILS, ["ticker"], partitions=layout)
         self.checkpoint = catalog.checkpoint("indicators")
 
     def load_history(self, landed: DataFrame) -> None:
@@ -53,14 +67,21 @@ class IndicatorStream:
         """Follow a stream of landed rows from where the last run ended, or else from the table as it is."""
         if self.tails.version() is None:
             stored = self.prices.read().selectExpr(*KEY, *VALUES, "false AS is_new")
-            self.tails.replace(with_state(stored, "is_new", keep_last=lookback()))
+            self.tails.replace(_tails(with_state(stored, "is_new", keep_last=lookback())))
         return start_stream(landed, self.extend, self.checkpoint, interval)
 
     def extend(self, landed: DataFrame, label: str) -> None:
-        """Append the accepted bars of some deliveries, then keep each ticker's last bars for the next ones."""
-        with staged(with_state(_accepted(self.tails.read(), landed), "is_new", keep_last=lookback())) as ends:
-            self.prices.append_once(from_state(ends, "is_new"), label)
-            self.tails.replace(ends.where(F.col(LATER_BARS) < lookback()))
+        """Append the accepted bars of some deliveries, then keep the last bars of their tickers for the next ones."""
+        with staged(landed.selectExpr("symbol AS ticker").distinct()) as delivered:
+            tails = of_tickers(self.tails.read_near(delivered), delivered).select(F.inline("bars"))
+            with staged(with_state(_accepted(tails, landed), "is_new", keep_last=lookback())) as ends:
+                self.prices.append_once(from_state(ends, "is_new"), label)
+                self.tails.upsert(_tails(ends))
+
+
+def _tails(ends: DataFrame) -> DataFrame:
+    last_bars = ends.where(F.col(LATER_BARS) < lookback())
+    return last_bars.groupBy("ticker").agg(F.collect_list(F.struct(*_TAIL_BAR.names)).alias("bars"))
 
 
 def _accepted(tails: DataFrame, landed: DataFrame) -> DataFrame:
