@@ -36,6 +36,16 @@ def test_fields_are_typed_and_unreadable_ones_are_null(spark):
     ]
 
 
+def test_the_cards_of_a_large_batch_are_sent_on_in_small_parts(spark):
+    listed = [card(f"n{i}") for i in range(100)]
+    captures = [capture(*listed, seq=seq % 150) for seq in range(170)]
+    batches = pages(spark, *captures).toArrow().combine_chunks().to_batches()
+    parts = list(cards._parse_batches(iter(batches)))
+    assert max(len(part["cards"].flatten()) for part in parts) < 5000
+    found = [(row["capture_seq"], len(row["cards"])) for part in parts for row in part.to_pylist()]
+    assert found == [(seq, 100) for seq in range(150)]
+
+
 def test_bytes_that_are_not_utf_8_do_not_end_the_run(spark):
     # The damaged byte is made up for the test.
     damaged = F.lit(card("a", title="caf?").encode().replace(b"?", b"\xe9")).cast("string")

@@ -3,7 +3,6 @@
 A ragged array is a flat array with ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-import time
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from typing import TypeVar
@@ -43,27 +42,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def returning_memory(results: Iterator[T]) -> Iterator[T]:
-    """A task's results. What it has freed goes back to the system every second and at its end.
-
-    A worker lives on for later tasks, and would otherwise keep the most that any of them has needed.
-    """
-    usual, system, released_at = pa.default_memory_pool(), pa.system_memory_pool(), time.monotonic()
-    pa.set_memory_pool(system)
-    try:
-        for result in results:
-            yield result
-            del result
-            if time.monotonic() - released_at > 1:
-                usual.release_unused()
-                system.release_unused()
-                released_at = time.monotonic()
-    finally:
-        pa.set_memory_pool(usual)
-        usual.release_unused()
-        system.release_unused()
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Batches:
     """The batches cut so that each holds about ``size`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, bounds_of, positions_in, run_bounds, scramble, text_slices
-from tickerloom.llm.frames import map_batches
+from tickerloom.operators.workers import map_batches
 
 TERM_SLOTS = 1 << 18
 # BM25's customary saturation of term frequency and strength of length normalization.

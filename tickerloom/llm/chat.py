@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickerloom.llm.arrays import Batches, bounds_of, text_slices
-from tickerloom.llm.frames import map_batches
 from tickerloom.llm.tokens import Encoder, Tokens, share_tokenizer
+from tickerloom.operators.workers import map_batches
 
 # What opens and closes a turn of each usual role. Any other role is spelled out between the first two of OTHER_ROLE.
 ROLE_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches
 from tickerloom.llm.chat import format_conversations, parted_turns, read_conversations
-from tickerloom.llm.frames import broadcast_if_small, map_batches
+from tickerloom.llm.frames import broadcast_if_small
+from tickerloom.operators.workers import map_batches
 from tickerloom.sources.scratch import materialize
 
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"

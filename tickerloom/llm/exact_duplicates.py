@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches
-from tickerloom.llm.frames import broadcast_if_small, identified_texts, map_batches
+from tickerloom.llm.frames import broadcast_if_small, identified_texts
 from tickerloom.operators.rows import with_group_totals
+from tickerloom.operators.workers import map_batches
 from tickerloom.sources.scratch import materialize, materialize_result
 
 PRIME = (1 << 61) - 1

@@ -6,13 +6,11 @@ from collections.abc import Callable, Sequence
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickerloom.llm.arrays import Batches, T, returning_memory
+from tickerloom.llm.arrays import T
 from tickerloom.sources.scratch import materialize
 
 BROADCAST_CELLS = 4_000_000
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
@@ -21,18 +19,6 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for texts: it keeps both the batches and the idle workers small."""
-    limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: returning_memory(work(batches)), schema)
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have the session send Python at most 4 MB at a time, unless it has been given a limit of its own."""
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, 4 << 20)
-
-
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     """Mark stored rows of numbers for broadcast if they hold at most ``BROADCAST_CELLS`` values; else leave them be.
 

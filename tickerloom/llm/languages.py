@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import Batches, returning_memory, sorted_groups, text_slices
-from tickerloom.llm.frames import broadcast_if_small, limit_batches, map_batches, share
+from tickerloom.llm.arrays import Batches, sorted_groups, text_slices
+from tickerloom.llm.frames import broadcast_if_small, share
 from tickerloom.llm.language_model import FEATURE_BITS, Contest, LanguageModel, featurize, train_machine
 from tickerloom.operators.rows import with_group_totals
+from tickerloom.operators.workers import limit_batches, map_batches, returning_memory
 from tickerloom.sources.scratch import materialize, scratch_scope
 
 # ISO 639-1 codes by language family. Any other language is a family of its own.

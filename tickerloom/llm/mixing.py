@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, positions_in, scramble
-from tickerloom.llm.frames import map_batches, with_offsets
+from tickerloom.llm.frames import with_offsets
 from tickerloom.llm.words import WORD
+from tickerloom.operators.workers import map_batches
 from tickerloom.sources.scratch import materialize
 
 MAX_SOURCES = 100_000

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, bounds_of, positions_in, sorted_groups, text_slices
-from tickerloom.llm.frames import broadcast_if_small, identified_texts, map_batches
+from tickerloom.llm.frames import broadcast_if_small, identified_texts
 from tickerloom.llm.minhash import Similarity, hashed_shingles, numbered_shingles, plausible_pairs, signatures
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.rows import salted_join, with_group_totals
+from tickerloom.operators.workers import map_batches
 from tickerloom.sources.scratch import materialize, materialize_result
 
 # A document weighs as much as its shingles but no less than this, which bounds both the text and the pairs of a tile.

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import Batches, bounds_of, run_bounds, scramble, sorted_runs, text_slices
 from tickerloom.llm.bm25 import InvertedIndex, Statistics, corpus_statistics, postings_of
-from tickerloom.llm.frames import identified_texts, map_batches, share
+from tickerloom.llm.frames import identified_texts, share
 from tickerloom.llm.tokens import Tokens, share_tokenizer, worker_encoder
+from tickerloom.operators.workers import map_batches
 
 _PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SHARDS_PER_TASK = 12

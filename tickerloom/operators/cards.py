@@ -17,12 +17,16 @@ from tickerloom.functions.markup import RAW_FIELDS, find_cards
 from tickerloom.functions.numbers import plain_integer
 from tickerloom.functions.text import strip
 from tickerloom.operators.rows import least_per_key, spread, with_group_totals
+from tickerloom.operators.workers import map_batches
 from tickerloom.sources.scratch import materialize
 
 VISIT = ("tag", "crawl_id")
 CAPTURE = (*VISIT, "capture_seq")
 FIELDS = ("news_url", "title", "publish_time", "author_url", "author_name", "source_article_description", "reach")
 
+# As Python objects cards take several times their size, so they are sent on once there are this many.
+_HELD_CARDS = 4096
+
 # The fields whose absence shows that the markup has changed, under the names of their counts.
 _WATCHED_FIELDS = {
     "no_url": "news_url",
@@ -55,13 +59,13 @@ def of_tags(pages: DataFrame, site: Site) -> DataFrame:
 def parse_captures(pages: DataFrame) -> DataFrame:
     """Each capture with the array ``cards`` of raw fields in place of its HTML. Works on streams too.
 
-    Pages are parsed where they are read, so only the extracted fields are ever shuffled. Repeated
-    captures may remain.
+    Pages are parsed where they are read, a few megabytes at a time, so only the extracted fields are ever shuffled
+    and a worker's memory does not grow with its share of the pages. Repeated captures may remain.
     """
     card = ", ".join(f"{name}: string" for name in RAW_FIELDS)
     schema = f"tag string, crawl_id string, capture_seq int, fetched_at timestamp, cards array<struct<{card}>>"
     readable = spread(pages).select(*CAPTURE, "fetched_at", F.make_valid_utf8("html").alias("html"))
-    return readable.mapInArrow(_parse_batches, schema)
+    return map_batches(readable, _parse_batches, schema)
 
 
 def card_fields(card: Column, site: Site) -> list[Column]:
@@ -166,6 +170,12 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     cards_type = pa.list_(pa.struct([(name, pa.string()) for name in RAW_FIELDS]))
     for batch in batches:
         keys = zip(*(batch[name].to_pylist() for name in CAPTURE))
-        distinct = batch.take(pa.array({key: row for row, key in enumerate(keys)}.values(), pa.int64()))
-        cards = pa.array(list(find_cards(html.as_py() for html in distinct["html"])), cards_type)
-        yield distinct.drop_columns("html").append_column("cards", cards)
+        distinct = list({key: row for row, key in enumerate(keys)}.values())
+        html, captures = batch["html"], batch.drop_columns("html")
+        held, held_cards = {}, 0
+        for row, cards in zip(distinct, find_cards(html[row].as_py() for row in distinct)):
+            held[row] = cards
+            held_cards += len(cards)
+            if held_cards >= _HELD_CARDS or row == distinct[-1]:
+                yield captures.take(list(held)).append_column("cards", pa.array(list(held.values()), cards_type))
+                held, held_cards = {}, 0
