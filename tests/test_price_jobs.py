@@ -188,6 +188,34 @@ class TestTails:
         stored = list({(row["symbol"], row["date"]): row for row in stored + corrected}.values())
         check_day(history("LONG", 1, march(12)) + history("YOUNG", 2, march(12)))
 
+    def test_a_backfill_makes_the_tails_without_reading_the_table_again(self, spark, catalog):
+        tails, unreadable, screens = Tails(catalog, reach=6), catalog.prices(), Screens(min_rows=1, max_missing_days=9)
+        unreadable.read = unreadable.read_near = stop
+        sources = universe_of(spark, "LONG", "YOUNG"), landed(spark, self.STORED)
+        run = backfill(*sources, unreadable, catalog.snapshot(), NOON, screens, tails)
+        prices, nothing = catalog.prices(), bars(spark, [])
+        assert run.rows.columns == prices.read().columns == prices.schema.names
+        assert sorted(tails.histories(prices, nothing, nothing).collect()) == sorted(tails.rebuild(prices).collect())
+
+    def test_a_daily_run_stores_the_state_only_where_it_is_read_again(self, run_day, monkeypatch):
+        places = []
+
+        def save(tails, ends, prices):
+            places.extend(values_of(ends.where("indicator_state IS NOT NULL"), "ticker", "later_bars"))
+
+        monkeypatch.setattr(Tails, "save", save)
+        run_day(history("LONG", 1, march(11)))
+        assert places == [("LONG", 0), ("LONG", 39)]
+
+    def test_a_fetch_of_stored_bars_of_any_age_computes_nothing(self, catalog, run_day, monkeypatch):
+        monkeypatch.setattr("tickerloom.plans.prices.with_state", lambda *arguments, **options: stop())
+        assert run_day(self.STORED).isEmpty()
+        assert_same_rows(catalog.snapshot().read(), newest(self.STORED))
+
+    def test_stored_bars_from_before_the_tail_are_not_appended_again(self, run_day):
+        added = history("LONG", 1, march(11))
+        assert_same_rows(run_day(self.STORED + added), rows_for(self.STORED, added))
+
     def test_a_write_by_another_job_makes_the_tails_void(self, spark, catalog, run_day):
         corrected = history("LONG", 50, date(2023, 9, 30), volume=1)
         apply_corrections(landed(spark, corrected), catalog.prices())

@@ -15,6 +15,7 @@ from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import finite
 from tickerloom.operators.rows import computed_once, greatest_per_key, quoted
 from tickerloom.sources import schemas
+from tickerloom.sources.scratch import materialize
 
 KEY = ("ticker", "date")
 VALUES = ("open", "high", "low", "close", "volume", "adjclose")
@@ -23,6 +24,8 @@ REQUIRED = ("high", "low", "close", "volume")
 # Among the rows of one day the greatest wins. Volume leads because it grows until the day is complete.
 PRECEDENCE = ("volume", "close", "high", "low", "open", "adjclose")
 SNAPSHOT_BARS = 30
+# Over 27 years of days: a ticker with more landed rows than this mostly repeats itself.
+_CROWDED_ROWS = 10_000
 
 
 def by_ticker() -> WindowSpec:
@@ -77,9 +80,7 @@ def clean_bars(
     the rest out of the shuffle. The landed columns named in ``extras`` are kept too, and break ties in that order.
     """
     deciding = PRECEDENCE if extras else PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
-    rows = usable_rows(landed).selectExpr(*KEY, *deciding, *quoted(extras))
-    if until is not None:
-        rows = rows.where(F.col("date") <= until)
+    rows = _candidates(landed, [*deciding, *extras], until)
     if newest is None:
         return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values, *quoted(extras))
     # A day that is not among the newest of its own input partition cannot be among the newest of all.
@@ -89,6 +90,32 @@ def clean_bars(
     return newest_bars(greatest_per_key(candidates, KEY, deciding), newest).selectExpr(*KEY, *values, *quoted(extras))
 
 
+def clean_histories(
+    landed: DataFrame, until: date | None = None, extras: Sequence[str] = (), tickers: DataFrame | None = None
+) -> DataFrame:
+    """The rows of :func:`clean_bars` from a shuffle by ticker, which also serves the windows that follow.
+
+    This suits whole histories, in which few days repeat. The tickers' rows are counted now, and those of a crowded
+    ticker are reduced to days beforehand, so that no task gets all the rows of one that was fetched very often.
+    Given ``tickers``, only their bars are made.
+    """
+    sizes = landed.groupBy(F.col("symbol").alias("ticker")).count()
+    # This list is shorter than the landed rows by a factor of at least _CROWDED_ROWS.
+    crowded = materialize(sizes.where(F.col("count") > _CROWDED_ROWS).select("ticker"))
+    rows = _candidates(landed, [*PRECEDENCE, *extras], until)
+    if not crowded.isEmpty():
+        reduced = greatest_per_key(of_tickers(rows, F.broadcast(crowded)), KEY, PRECEDENCE)
+        rows = rows.join(F.broadcast(crowded), "ticker", "left_anti").unionByName(reduced)
+    if tickers is not None:
+        rows = of_tickers(rows, tickers)
+    return greatest_per_key(rows.repartition("ticker"), KEY, PRECEDENCE).selectExpr(*KEY, *VALUES, *quoted(extras))
+
+
+def _candidates(landed: DataFrame, columns: Sequence[str], until: date | None) -> DataFrame:
+    rows = usable_rows(landed).selectExpr(*KEY, *quoted(columns))
+    return rows if until is None else rows.where(F.col("date") <= until)
+
+
 def last_fetched(usable: DataFrame) -> DataFrame:
     """One bar per ticker and day, from the latest fetch that has one: the provider's last word."""
     return greatest_per_key(usable, KEY, ("fetched_at", *PRECEDENCE))

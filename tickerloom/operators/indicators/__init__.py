@@ -35,6 +35,7 @@ from tickerloom.operators.indicators.evaluation import (
     lookback,
     state_type,
     with_state,
+    without_spare_state,
 )
 
 __all__ = [
@@ -65,4 +66,5 @@ __all__ = [
     "stochastic",
     "vwap",
     "with_state",
+    "without_spare_state",
 ]

@@ -37,24 +37,41 @@ class BarColumns:
         """SQL for the window of each series in date order."""
         return f"PARTITION BY {', '.join(quoted(self.series))} ORDER BY `{self.date}`"
 
+    @property
+    def whole_series(self) -> str:
+        """SQL for that window with all of the series as its frame."""
+        return f"{self.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def add_indicators(
     bars: DataFrame,
     indicators: Sequence[Indicator] = ALL,
     columns: BarColumns = BarColumns(),
     keep: Sequence[str] | None = None,
+    tail: int = 0,
 ) -> DataFrame:
-    """Every bar with its own columns, or those in ``keep``, followed by one column per indicator."""
+    """Every bar with its own columns, or those in ``keep``, followed by one column per indicator.
+
+    With a ``tail``, that many last bars of each series also get ``LATER_BARS``, and the first of a full tail its
+    ``STATE``, as in :func:`with_state`. Both are null elsewhere. A tail is enough to continue its series.
+    """
     kept = bars.columns if keep is None else list(keep)
     if len({*kept, *_names(indicators)}) < len(kept) + len(indicators):
         raise ValueError("Indicator names must differ from each other and from the columns of the bars.")
     windowed = [indicator for indicator in indicators if not indicator.is_recursive]
-    rows = _plus(_numbered(bars, columns), _measures(indicators, columns))
-    rows = _with_totals(rows, _inputs(indicators, Total), columns)
+    totals, averages = _inputs(indicators, Total), _inputs(indicators, Average)
+    counted = [f"int(count(*) OVER ({columns.whole_series})) AS _bars"] if tail else []
+    rows = _plus(_numbered(bars, columns, *counted), _measures(indicators, columns))
+    rows = _with_totals(rows, totals, columns)
     rows = with_rolling(rows, columns.window, _inputs(indicators, Rolling))
     rows = _plus(rows, [indicator.sql for indicator in windowed])
-    rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(windowed)], _inputs(indicators, Average), columns)
+    for_tail = ["_bars", *_names(totals)] if tail else []
+    rows = _smoothed(rows, [*kept, BAR_NUMBER, *_names(windowed), *for_tail], averages, columns)
     values = [indicator.sql if indicator.is_recursive else f"`{indicator.name}`" for indicator in indicators]
+    if tail:
+        later, state = f"_bars - {BAR_NUMBER}", f"struct({', '.join([BAR_NUMBER, *_names([*totals, *averages])])})"
+        values.append(f"if({later} < {tail}, {later}, NULL) AS {LATER_BARS}")
+        values.append(f"if({later} = {tail - 1}, {state}, NULL) AS {STATE}")
     return rows.selectExpr(*quoted(kept), *values)
 
 
@@ -83,8 +100,7 @@ def with_state(
     If a series' first bar comes with a ``STATE`` from an earlier call, it stands for the whole history
     before it, and the results are the same to the last bit.
     """
-    window, day = columns.window, f"`{columns.date}`"
-    whole_series = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    window, whole_series, day = columns.window, columns.whole_series, f"`{columns.date}`"
     resumes = STATE in bars.columns
     known_number = f"{STATE}.{BAR_NUMBER}" if resumes else "int(NULL)"
     rows = _numbered(
@@ -113,6 +129,14 @@ def with_state(
     return rows.selectExpr(*quoted(kept), f"struct({', '.join([BAR_NUMBER, *carried])}) AS {STATE}")
 
 
+def without_spare_state(ends: DataFrame, wanted: str, tail: int) -> DataFrame:
+    """Rows of :func:`with_state` at a third of their size, for storing.
+
+    ``STATE`` stays only where it is read again: on the ``wanted`` bars, and on the first of a series' last ``tail``.
+    """
+    return ends.withColumn(STATE, F.expr(f"if(`{wanted}` OR {LATER_BARS} = {tail - 1}, {STATE}, NULL)"))
+
+
 def from_state(
     ends: DataFrame, wanted: str, indicators: Sequence[Indicator] = ALL, columns: BarColumns = BarColumns()
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from tickerloom.operators.bars import (
     SNAPSHOT_BARS,
     by_ticker,
     clean_bars,
+    clean_histories,
     last_fetched,
     newest_bars,
     of_tickers,
@@ -26,7 +27,14 @@ from tickerloom.operators.bars import (
     rejected_rows,
     usable_rows,
 )
-from tickerloom.operators.indicators import LATER_BARS, add_indicators, from_state, with_state
+from tickerloom.operators.indicators import (
+    LATER_BARS,
+    STATE,
+    add_indicators,
+    from_state,
+    with_state,
+    without_spare_state,
+)
 from tickerloom.operators.price_updates import last_month, restated_rows, stale_rows, with_unstored
 from tickerloom.operators.screening import Screens, funnel, kept_tickers, screen_tickers
 from tickerloom.operators.snapshots import is_fresh, tracked_tickers
@@ -87,17 +95,24 @@ def backfill(
     with staged(screen_tickers(universe, landed, as_of, screens)) as verdicts:
         tickers_left = {row.stage: row.tickers for row in funnel(verdicts).collect()}
         log.info("Tickers left after each screen: %s", tickers_left)
-        bars = of_tickers(_bars_for(prices, landed, as_of, carry_columns), kept_tickers(verdicts))
-        rows = prices.replace(add_indicators(bars))
-    snapshot.replace(tails.rebuild(prices).where(_IN_SNAPSHOT) if tails else newest_bars(rows))
+        extras = _carried(prices, landed, carry_columns)
+        bars = clean_histories(landed, as_utc(as_of).date(), extras, kept_tickers(verdicts))
+        written = prices.replace(add_indicators(bars, tail=tails.length if tails else 0))
+    rows = written.drop(LATER_BARS, STATE)
+    snapshot.replace(tails.adopt(written, prices).where(_IN_SNAPSHOT) if tails else newest_bars(rows))
     return BackfillRun(rows, tickers_left)
 
 
 def _bars_for(prices: Table, landed: DataFrame, as_of: datetime, carry_columns: bool) -> DataFrame:
     """The landed bars up to ``as_of``. If they are to carry the provider's columns, the table is widened for them."""
+    return clean_bars(landed, until=as_utc(as_of).date(), extras=_carried(prices, landed, carry_columns))
+
+
+def _carried(prices: Table, landed: DataFrame, carry_columns: bool) -> list[str]:
+    """Widen the table for the provider's columns that the bars are to carry, and return their names."""
     extras = provider_columns(landed.columns) if carry_columns else []
     prices.widen([landed.schema[name] for name in extras])
-    return clean_bars(landed, until=as_utc(as_of).date(), extras=extras)
+    return extras
 
 
 def daily_update(
@@ -125,21 +140,25 @@ def daily_update(
         log.info("Daily run of %s skipped: the snapshot is fresh.", as_of)
         return DailyRun(as_of, True, prices.no_rows(), 0)
 
-    tracked = tracked_tickers(recent)
-    fetched = of_tickers(_bars_for(prices, landed, as_of, carry_columns), tracked)
-    if span == "max":
-        stored = tails.histories(prices, usable_rows(landed), tracked) if tails else prices.read()
-        bars = with_unstored(of_tickers(stored, tracked), fetched, newest_only)
-        appended, tickers = _continue_histories(bars, prices, snapshot, tails)
-    else:
-        appended, tickers = _restart_histories(fetched, prices, snapshot, as_of.date(), newest_only)
+    # Written out, the tickers have a known size, so bars are filtered by them instead of shuffled.
+    with staged(tracked_tickers(recent).select("ticker")) as tracked:
+        fetched = of_tickers(_bars_for(prices, landed, as_of, carry_columns), tracked)
+        if span == "1mo":
+            appended, tickers = _restart_histories(fetched, prices, snapshot, as_of.date(), newest_only)
+        elif tails and prices.version() is not None:
+            appended, tickers = _continue_tails(newest_bars(fetched, 1) if newest_only else fetched, prices, tails)
+            snapshot.replace(of_tickers(tails.current(prices).where(_IN_SNAPSHOT), tracked))
+        else:
+            stored = tails.histories(prices, usable_rows(landed), tracked) if tails else prices.read()
+            bars = with_unstored(of_tickers(stored, tracked), fetched, newest_only)
+            appended, tickers = _continue_histories(bars, prices, snapshot, tails)
     log.info("Daily run of %s done: %d tickers got rows.", as_of, tickers)
     return DailyRun(as_of, False, appended, tickers)
 
 
 def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails: Tails | None) -> tuple[DataFrame, int]:
     """One pass over the stored and new bars yields the rows to append, the tails and the snapshot."""
-    with staged(with_state(bars, "is_new", keep_last=tails.length if tails else SNAPSHOT_BARS)) as ends:
+    with staged(_ends(bars, tails.length if tails else SNAPSHOT_BARS)) as ends:
         tickers = _count_tickers(ends.where("is_new"))
         appended = prices.append(from_state(ends, "is_new")) if tickers else prices.no_rows()
         if tails and tickers:
@@ -148,6 +167,23 @@ def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails:
     return appended, tickers
 
 
+def _continue_tails(fetched: DataFrame, prices: Table, tails: Tails) -> tuple[DataFrame, int]:
+    """Append the unstored bars. Only they and the tails of their own tickers go through the indicators."""
+    with tails.unstored(prices, fetched) as new:
+        tickers = _count_tickers(new)
+        if not tickers:
+            return prices.no_rows(), 0
+        bars = of_tickers(with_unstored(tails.histories(prices, new, new), new), new)
+        with staged(_ends(bars, tails.length)) as ends:
+            appended = prices.append(from_state(ends, "is_new"))
+            tails.save(ends, prices)
+    return appended, tickers
+
+
+def _ends(bars: DataFrame, length: int) -> DataFrame:
+    return without_spare_state(with_state(bars, "is_new", keep_last=length), "is_new", length)
+
+
 def _restart_histories(
     fetched: DataFrame, prices: Table, snapshot: Table, today: date, newest_only: bool
 ) -> tuple[DataFrame, int]:

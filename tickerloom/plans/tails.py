@@ -11,7 +11,7 @@ from tickerloom.operators.bars import KEY, VALUES, of_tickers
 from tickerloom.operators.indicators import LATER_BARS, STATE, lookback, state_type, with_state
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialize, staged
 from tickerloom.sources.tables import Table
 
 
@@ -33,6 +33,35 @@ class Tails:
         """Make the tails from the whole table, and return them."""
         return self._table.replace(self._cut(self._ends(prices.read())), prices.version())
 
+    def adopt(self, written: DataFrame, prices: Table) -> DataFrame:
+        """Take the tails from the rows that have just replaced the table, if they are marked there, and return them."""
+        if STATE not in written.columns:
+            return self.rebuild(prices)
+        return self._table.replace(self._cut(written), prices.version())
+
+    def current(self, prices: Table) -> DataFrame:
+        """The tails of the table as it is now."""
+        return self._table.read() if self._describes(prices) else self.rebuild(prices)
+
+    @contextmanager
+    def unstored(self, prices: Table, fetched: DataFrame) -> Iterator[DataFrame]:
+        """Stage the ``fetched`` bars that the table lacks. It is asked only if one is older than its ticker's tail."""
+        # Within a run of consecutive days, a bar's date plus the number of later bars stays the same.
+        runs = self.current(prices).groupBy(F.col("ticker").alias("_ticker"), F.date_add("date", LATER_BARS))
+        bounds = F.min("date").alias("_from"), F.max("date").alias("_to"), F.max(LATER_BARS).alias("_depth")
+        same_ticker, day = F.col("ticker") == F.col("_ticker"), F.col("date")
+        with (
+            staged(runs.agg(*bounds).select("_ticker", "_from", "_to", "_depth")) as known,
+            staged(fetched.join(known, same_ticker & day.between(F.col("_from"), F.col("_to")), "left_anti")) as rest,
+        ):
+            starts = known.where(F.col("_depth") == self.length - 1)
+            older = rest.join(starts, same_ticker & (day < F.col("_from")), "left_semi")
+            if older.isEmpty():
+                yield rest
+            else:
+                with staged(older.select(*KEY)) as asked, staged(asked.subtract(prices.unstored(asked))) as stored:
+                    yield rest.join(stored, list(KEY), "left_anti")
+
     def histories(self, prices: Table, fetched: DataFrame, tracked: DataFrame) -> DataFrame:
         """Enough stored bars to place the ``fetched`` rows of the ``tracked`` tickers.
 
@@ -41,7 +70,7 @@ class Tails:
         """
         if prices.version() is None and self._table.label() is None:
             return prices.read()
-        tails = self._table.read() if self._describes(prices) else self.rebuild(prices)
+        tails = self.current(prices)
         marks = tails.where(F.col(LATER_BARS).isin(self.reach, self.length - 1)).groupBy("ticker")
         reaches = marks.agg(F.when(F.count("*") == 2, F.max("date")).alias("oldest_day"))
         old = fetched.select(*KEY).distinct().join(reaches, "ticker").where(F.col("date") < F.col("oldest_day"))
@@ -55,8 +84,10 @@ class Tails:
     def save(self, ends: DataFrame, prices: Table) -> None:
         """Renew the tails of the tickers in ``ends``, rows of :func:`with_state`, after a write to them alone."""
         if prices.version() is not None:
-            others = self._table.read().join(ends.where(F.col(LATER_BARS) == 0), "ticker", "left_anti")
-            self._table.replace(self._cut(ends).unionByName(others), prices.version())
+            # Written out, the tickers have a known size, so the old tails are filtered instead of shuffled.
+            with staged(ends.where(F.col(LATER_BARS) == 0).select("ticker")) as renewed:
+                others = self._table.read().join(renewed, "ticker", "left_anti")
+                self._table.replace(self._cut(ends).unionByName(others), prices.version())
 
     @contextmanager
     def renewing(self, prices: Table, tickers: DataFrame) -> Iterator[None]:

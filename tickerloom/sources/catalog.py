@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.indicators import LATER_BARS, STATE
 from tickerloom.sources import files, schemas
 from tickerloom.sources.connectors import ConnectorTable, DocumentCollection, RelationalTable
 from tickerloom.sources.scratch import new_folder
@@ -45,7 +46,7 @@ class Catalog:
     def prices(self) -> Table:
         """Daily bars with their 15 indicators."""
         layout = [Partition.by_hash("ticker", self.buckets), Partition("bar_year", "date", "year(date)")]
-        return self._relational("ticker_data", schemas.PRICES, _BAR_KEY, layout)
+        return self._relational("ticker_data", schemas.PRICES, _BAR_KEY, layout, notes=(LATER_BARS, STATE))
 
     def listings(self) -> FolderTable:
         """The names under which the screener listed each ticker on each refresh day."""
@@ -123,15 +124,22 @@ class Catalog:
         file_format: str = "parquet",
         initial: DataFrame | None = None,
         partitions: Sequence[Partition] = (),
+        notes: Sequence[str] = (),
     ) -> FolderTable:
         """The folder table ``name``."""
-        return FolderTable(self.spark, files.join(self.root, name), schema, keys, file_format, initial, partitions)
+        path = files.join(self.root, name)
+        return FolderTable(self.spark, path, schema, keys, file_format, initial, partitions, notes)
 
     def _relational(
-        self, name: str, schema: StructType, keys: Sequence[str], partitions: Sequence[Partition] = ()
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partitions: Sequence[Partition] = (),
+        notes: Sequence[str] = (),
     ) -> Table:
         if self.jdbc is None:
-            return self.folder(name, schema, keys, partitions=partitions)
+            return self.folder(name, schema, keys, partitions=partitions, notes=notes)
         shared = {key: value for key, value in self.jdbc.items() if not isinstance(value, Mapping)}
         options = {"dbtable": name, **shared, **self.jdbc.get(name, {})}
         return RelationalTable(self.spark, "jdbc", options, schema, keys)

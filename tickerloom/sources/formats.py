@@ -115,6 +115,9 @@ def write_files(rows: DataFrame, folder: str, file_format: str = "parquet", part
     if file_format == "parquet":
         # Prices and indicators hardly repeat, so Parquet would build dictionaries only to give them up.
         options |= {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+        # Snappy, Spark's default, finds little to save in prices, be they columns or nested in arrays.
+        if "close:double" in rows.schema.simpleString():
+            options["compression"] = "zstd"
     writer = rows.write.format(file_format).options(**options)
     writer.save(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
 

@@ -115,6 +115,9 @@ class FolderTable(Table):
 
     ``initial`` adopts rows kept elsewhere, without copying them, until the first ``replace``. A ``replace``, which
     holds the bulk of the rows, is laid out in ``partitions``.
+
+    ``notes`` names columns that are no part of the table. A write whose rows have them stores and returns them too,
+    so that a job can take a by-product from the pass that made the rows. Reads never show them.
     """
 
     # Upserts are merged on reading. From this many on, the table is rewritten once they make up a third of it.
@@ -131,12 +134,14 @@ class FolderTable(Table):
         file_format: str = "parquet",
         initial: DataFrame | None = None,
         partitions: Sequence[Partition] = (),
+        notes: Sequence[str] = (),
     ):
         super().__init__(spark, schema, keys)
         self.path = path
         self.file_format = file_format
         self.initial = initial
         self.partitions = partitions
+        self.notes = notes
         self._declared = schema.names
         if widened := [write.path for write in self._writes() if write.mode == "widen" and self._finished(write)]:
             self.schema = spark.read.parquet(widened[-1]).schema
@@ -224,12 +229,12 @@ class FolderTable(Table):
                 break
         return current[::-1]
 
-    def _scan(self, paths: str | list[str]) -> DataFrame:
-        return formats.read_written(self.spark, paths, self.schema, self.file_format)
+    def _scan(self, paths: str | list[str], *notes: StructField) -> DataFrame:
+        return formats.read_written(self.spark, paths, StructType([*self.schema, *notes]), self.file_format)
 
-    def _scan_partitions(self, path: str, wanted: Mapping[str, list[int]]) -> DataFrame:
+    def _scan_partitions(self, path: str, wanted: Mapping[str, list[int]], *notes: StructField) -> DataFrame:
         levels = [StructField(part.name, IntegerType()) for part in self.partitions]
-        rows = formats.read_written(self.spark, path, StructType([*self.schema, *levels]), self.file_format)
+        rows = formats.read_written(self.spark, path, StructType([*self.schema, *notes, *levels]), self.file_format)
         for name, values in wanted.items():
             # A level is null throughout a folder that was written with another layout.
             rows = rows.where(F.col(name).isin(values) | F.col(name).isNull())
@@ -239,15 +244,15 @@ class FolderTable(Table):
         rows = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
         return greatest_per_key(rows, self.keys, ["_file"]).drop("_file")
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, *notes: str) -> DataFrame:
         """The rows with the table's columns. They may lack those that the table has gained since it was declared."""
         if self.schema.names == self._declared:
-            return rows.selectExpr(self._declared)
+            return rows.selectExpr(*self._declared, *notes)
         gained = [
             (F.col(f"`{field.name}`") if field.name in rows.columns else F.lit(None)).cast(field.dataType)
             for field in self.schema[len(self._declared) :]
         ]
-        return rows.select(*self._declared, *gained).toDF(*self.schema.names)
+        return rows.select(*self._declared, *gained, *notes).toDF(*self.schema.names, *notes)
 
     def _next_write(self, mode: str, label: str | None = None) -> _Write:
         number = 1 + max((write.number for write in self._writes()), default=0)
@@ -255,10 +260,11 @@ class FolderTable(Table):
         return _Write(number, mode, label, files.join(self.path, name))
 
     def _write(self, rows: DataFrame, mode: str, label: str | None = None) -> DataFrame:
-        path, rows = self._next_write(mode, label).path, self._conformed(rows)
+        notes = [field for field in rows.schema if field.name in self.notes]
+        path, rows = self._next_write(mode, label).path, self._conformed(rows, *(note.name for note in notes))
         levels = {part.name: F.expr(part.sql) for part in self.partitions if mode == "replace"}
         formats.write_files(rows.withColumns(levels) if levels else rows, path, self.file_format, list(levels))
-        return self._scan_partitions(path, {}) if levels else self._scan(path)
+        return self._scan_partitions(path, {}, *notes) if levels else self._scan(path, *notes)
 
 
 class IndexedTable(FolderTable):
