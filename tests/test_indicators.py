@@ -4,6 +4,7 @@ import math
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,10 @@ def test_averages_carry_over_from_chunk_to_chunk(spark, chunk_rows):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [row["halving"] for row in result] == [row["x"] - 1 + 0.5 ** (row["x"] - 1) for row in rows]
+
+
+def test_a_chunk_of_wide_rows_is_bounded_by_its_size():
+    batch = pa.record_batch({"remark": ["x" * 1000] * 1000})
+    chunks = list(smoothing._chunks([batch] * 50, smoothing.CHUNK_ROWS))
+    assert sum(chunk.num_rows for chunk in chunks) == 50_000
+    assert max(chunk.num_rows for chunk in chunks) <= 10_000

@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.operators.workers import returning_memory
+
 # Columns that the input must have: a row's number in its series, and whether it is the series' first row.
 BAR_NUMBER = "_bar_number"
 IS_FIRST = "_is_first"
 
 CHUNK_ROWS = 131_072
+# Rows may carry any number of further columns, so their number alone does not bound a chunk.
+CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ def with_averages(
             result = chunk.select(list(columns))
             yield from (result if only is None else result.filter(chunk[only])).to_batches()
 
-    return rows.mapInArrow(smooth, schema)
+    return rows.mapInArrow(lambda batches: returning_memory(smooth(batches)), schema)
 
 
 def _depth(average: Average) -> int:
@@ -81,13 +85,14 @@ def _depth(average: Average) -> int:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
-    held, held_rows = [], 0
+    held, held_rows, held_bytes = [], 0, 0
     for batch in batches:
         held.append(batch)
         held_rows += batch.num_rows
-        if held_rows >= chunk_rows:
+        held_bytes += batch.nbytes
+        if held_rows >= chunk_rows or held_bytes >= CHUNK_BYTES:
             yield pa.Table.from_batches(held)
-            held, held_rows = [], 0
+            held, held_rows, held_bytes = [], 0, 0
     if held_rows:
         yield pa.Table.from_batches(held)
 
