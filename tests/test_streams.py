@@ -98,6 +98,23 @@ def test_the_indicator_stream_goes_on_from_the_table_that_it_finds(spark, catalo
     assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + fetched)))
 
 
+def test_a_loaded_history_is_continued_without_reading_the_table(spark, catalog, land):
+    past, stream = history("A", 50) + history("FULL", 34) + history("YOUNG", 33), IndicatorStream(catalog)
+    fetched = [row for name in ("A", "FULL", "YOUNG") for row in history(name, 2, march(12))]
+    stream.prices.read = stop
+    stream.load_history(landed(spark, past))
+    await_all([stream.start(land(schemas.LANDED_BARS, fetched))])
+    assert_same_rows(catalog.prices().read(), with_indicators(as_bars(past + fetched)))
+
+
+def test_rows_written_between_the_history_and_the_start_are_continued_too(spark, catalog, land):
+    stored, fetched, stream = history("A", 51, march(11)), history("A", 2, march(12)), IndicatorStream(catalog)
+    stream.load_history(landed(spark, stored[:-1]))
+    catalog.prices().replace(add_indicators(bars(spark, stored)))
+    await_all([stream.start(land(schemas.LANDED_BARS, fetched))])
+    assert_same_rows(catalog.prices().read(), with_indicators(as_bars(stored + fetched[1:])))
+
+
 def test_a_batch_writes_the_tails_of_its_own_tickers_only_and_may_be_replayed(spark, catalog, land):
     past, stream = history("A", 50) + history("IDLE", 50), IndicatorStream(catalog)
     first, second = history("A", 2, march(12)), history("IDLE", 3, march(13)) + history("A", 1, march(13))

@@ -14,7 +14,7 @@ from tickerloom.operators.bars import (
     KEY,
     PRECEDENCE,
     VALUES,
-    clean_bars,
+    clean_histories,
     last_fetched,
     newest_bars,
     of_tickers,
@@ -28,12 +28,13 @@ from tickerloom.operators.indicators import (
     lookback,
     state_type,
     with_state,
+    without_spare_state,
 )
 from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.scratch import staged
-from tickerloom.sources.tables import Partition, Table
+from tickerloom.sources.tables import FolderTable, Partition, Table
 from tickerloom.streaming.batches import start_stream
 
 # Rows are ranked by how early they were delivered. Those accepted before outrank every delivery.
@@ -57,28 +58,41 @@ class IndicatorStream:
         layout = [Partition.by_hash("ticker", catalog.buckets)]
         self.tails = catalog.folder("stream_ticker_tails", _TAILS, ["ticker"], partitions=layout)
         self.checkpoint = catalog.checkpoint("indicators")
+        # The loaded history with its tails marked, under the version of the table that holds just that.
+        self._loaded: dict[str, DataFrame] = {}
 
     def load_history(self, landed: DataFrame) -> None:
         """Take whole histories as the first delivery, unless the table or the stream has been started already."""
         if self.prices.version() is None and self.tails.version() is None:
-            self.prices.append_once(add_indicators(clean_bars(landed)), "history")
+            rows = add_indicators(clean_histories(landed), tail=lookback())
+            if isinstance(self.prices, FolderTable):
+                written = self.prices.append(rows)
+                self._loaded = {self.prices.version(): written}
+            else:
+                self.prices.append_once(rows, "history")
 
     def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of landed rows from where the last run ended, or else from the table as it is."""
         if self.tails.version() is None:
-            stored = self.prices.read().selectExpr(*KEY, *VALUES, "false AS is_new")
-            self.tails.replace(_tails(with_state(stored, "is_new", keep_last=lookback())))
+            ends = self._loaded.get(self.prices.version())
+            if ends is None:
+                ends = _ends(self.prices.read().selectExpr(*KEY, *VALUES, "false AS is_new"))
+            self.tails.replace(_tails(ends))
         return start_stream(landed, self.extend, self.checkpoint, interval)
 
     def extend(self, landed: DataFrame, label: str) -> None:
         """Append the accepted bars of some deliveries, then keep the last bars of their tickers for the next ones."""
         with staged(landed.selectExpr("symbol AS ticker").distinct()) as delivered:
             tails = of_tickers(self.tails.read_near(delivered), delivered).select(F.inline("bars"))
-            with staged(with_state(_accepted(tails, landed), "is_new", keep_last=lookback())) as ends:
+            with staged(_ends(_accepted(tails, landed))) as ends:
                 self.prices.append_once(from_state(ends, "is_new"), label)
                 self.tails.upsert(_tails(ends))
 
 
+def _ends(bars: DataFrame) -> DataFrame:
+    return without_spare_state(with_state(bars, "is_new", keep_last=lookback()), "is_new", lookback())
+
+
 def _tails(ends: DataFrame) -> DataFrame:
     last_bars = ends.where(F.col(LATER_BARS) < lookback())
     return last_bars.groupBy("ticker").agg(F.collect_list(F.struct(*_TAIL_BAR.names)).alias("bars"))
