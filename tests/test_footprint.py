@@ -1,12 +1,16 @@
 """What the jobs hold in memory, shuffle and write must not be more than their work needs."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import capture, card, pages
-from tests.comparing import values_of
+from tests.builders import NOON, capture, card, history, landed, pages, universe_of
+from tests.comparing import assert_same_rows, values_of
 from tickerloom.operators import cards
+from tickerloom.operators.bars import clean_bars, clean_histories
+from tickerloom.operators.screening import Screens
 from tickerloom.plans.news import refresh_reach
+from tickerloom.plans.prices import backfill
 
 
 @pytest.fixture
@@ -30,3 +34,20 @@ def bulky_pages(spark, tmp_path, monkeypatch):
 def test_view_counts_are_refreshed_from_a_few_pages_at_a_time(spark, catalog, bulky_pages):
     merged = refresh_reach(spark.read.parquet(bulky_pages), catalog.articles())
     assert values_of(merged, "action", "reach") == [("inserted", 7)] * 40
+
+
+def test_a_table_with_the_providers_columns_is_compressed(spark, catalog, tmp_path):
+    sources = universe_of(spark, "A"), landed(spark, history("A", 40)).withColumn("venue", F.lit("x"))
+    backfill(*sources, catalog.prices(), catalog.snapshot(), NOON, Screens(min_rows=1), carry_columns=True)
+    written = [pq.read_metadata(path) for path in tmp_path.glob("tables/ticker_data/*-replace/*/*/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in written} == {"ZSTD"}
+
+
+def test_histories_keep_the_same_rows_and_further_columns_with_a_crowded_ticker(spark):
+    def fetched(rows, times):
+        return landed(spark, rows).crossJoin(spark.range(times).toDF("the fetch"))
+
+    rows = fetched(history("HOT", 3) + history("HOT", 1, volume=10**6), 3000).union(fetched(history("A", 5), 2))
+    histories = clean_histories(rows, extras=["the fetch"])
+    assert_same_rows(histories, clean_bars(rows, extras=["the fetch"]))
+    assert values_of(histories, "ticker", "`the fetch`") == [("A", 1)] * 5 + [("HOT", 2999)] * 3
