@@ -11,6 +11,10 @@ from tickerloom.operators.bars import clean_bars, clean_histories
 from tickerloom.operators.screening import Screens
 from tickerloom.plans.news import refresh_reach
 from tickerloom.plans.prices import backfill
+from tickerloom.sources import schemas
+from tickerloom.sources.formats import stream_files
+from tickerloom.streaming.batches import await_all
+from tickerloom.streaming.news import start_crawl_progress
 
 
 @pytest.fixture
@@ -51,3 +55,9 @@ def test_histories_keep_the_same_rows_and_further_columns_with_a_crowded_ticker(
     histories = clean_histories(rows, extras=["the fetch"])
     assert_same_rows(histories, clean_bars(rows, extras=["the fetch"]))
     assert values_of(histories, "ticker", "`the fetch`") == [("A", 1)] * 5 + [("HOT", 2999)] * 3
+
+
+def test_crawl_progress_follows_a_few_pages_at_a_time(spark, catalog, bulky_pages):
+    captures = stream_files(spark, bulky_pages, schemas.LISTING_PAGES)
+    await_all([start_crawl_progress(captures, catalog.crawl_progress(), catalog.checkpoint("progress"))])
+    assert values_of(catalog.crawl_progress().read(), "captures", "articles") == [(40, 40)]
