@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, capture, card, history, landed, pages, universe_of
 from tests.comparing import assert_same_rows, values_of
+from tests.test_physical_plans import explained
 from tickerloom.operators import cards
 from tickerloom.operators.bars import clean_bars, clean_histories
 from tickerloom.operators.screening import Screens
@@ -61,3 +62,16 @@ def test_crawl_progress_follows_a_few_pages_at_a_time(spark, catalog, bulky_page
     captures = stream_files(spark, bulky_pages, schemas.LISTING_PAGES)
     await_all([start_crawl_progress(captures, catalog.crawl_progress(), catalog.checkpoint("progress"))])
     assert values_of(catalog.crawl_progress().read(), "captures", "articles") == [(40, 40)]
+
+
+def test_a_backfill_shuffles_its_bars_once(spark, catalog):
+    prices, plans = catalog.prices(), []
+
+    def replace(rows):
+        plans.append(explained(rows))
+        return catalog.prices().replace(rows)
+
+    prices.replace = replace
+    sources = universe_of(spark, "A"), landed(spark, history("A", 40) * 2)
+    assert backfill(*sources, prices, catalog.snapshot(), NOON, Screens(min_rows=1)).rows.count() == 40
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
