@@ -75,3 +75,8 @@ def test_a_backfill_shuffles_its_bars_once(spark, catalog):
     sources = universe_of(spark, "A"), landed(spark, history("A", 40) * 2)
     assert backfill(*sources, prices, catalog.snapshot(), NOON, Screens(min_rows=1)).rows.count() == 40
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+def test_cards_are_counted_from_a_few_pages_at_a_time(spark, bulky_pages):
+    counts = cards.cards_per_tag(spark.read.parquet(bulky_pages)).where("tag = 'markets'")
+    assert values_of(counts, "captures", "cards", "articles") == [(40, 40, 40)]
