@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import Stop, at, bars, frame, landed_row, march, stop
 from tests.comparing import values_of
+from tests.test_physical_plans import explained
 from tickerloom.operators.market_index import index_levels, index_members, market_betas
 from tickerloom.plans.universe import merge_history
 
@@ -36,6 +37,16 @@ def test_members_need_two_positive_closes_and_a_cap_from_before_their_day(spark)
     ]
 
 
+def test_members_come_from_one_sort_and_no_hash_table_even_if_bars_repeat(spark):
+    closes = [(1, 10.0), (1, 5.0), (2, None), (2, 20.0), (2, 20.0), (3, None), (4, 8.0), (5, 4.0)]
+    rows = bars(spark, [landed_row("A", march(day), close) for day, close in closes])
+    quotes = frame(spark, [quote("A", at(1), market_cap=7), quote("A", at(2), market_cap=9)], QUOTES)
+    members = index_members(rows, quotes)
+    last_stage = explained(members).partition("Exchange")[0]
+    assert "HashAggregate" not in last_stage and last_stage.count("Sort [") == 1
+    assert values_of(members, "date", "daily_return", "weight") == [(march(2), 100.0, 7.0), (march(5), -50.0, 9.0)]
+
+
 def test_betas_need_enough_days_and_correlations_a_moving_price(spark):
     members = [
         {"ticker": ticker, "date": march(1) + timedelta(days=day), "daily_return": factor * move, "weight": 1.0}

@@ -23,11 +23,15 @@ def index_members(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     capped = quotes.where((F.col("market_cap") > 0) & F.col("ticker").isNotNull())
     dated = capped.select("ticker", known_from, "fetched_at", "payload_id", "pos", "priority", "market_cap")
     caps = greatest_per_key(dated, ["ticker", "date"], QUOTE_PRECEDENCE).select("ticker", "date", "market_cap")
-    # Caps and bars are merged into one timeline per ticker, which has at most one row per calendar day.
-    timeline = caps.unionByName(bars.select("ticker", "date", "close"), allowMissingColumns=True).repartition("ticker")
-    days = timeline.groupBy("ticker", "date").agg(F.max("market_cap").alias("cap"), F.max("close").alias("close"))
+    # Caps and bars are merged into one timeline per ticker, in which a day's last row stands for the day.
+    # Grouping by day instead would hold a task's rows in two hash tables besides the sort.
+    timeline = caps.unionByName(bars.select("ticker", "date", "close"), allowMissingColumns=True)
+    caps_first = Window.partitionBy("ticker").orderBy("date", "close")
+    weight = F.last("market_cap", True).over(caps_first.rowsBetween(Window.unboundedPreceding, 0))
+    ends_day = ~F.lead("date").over(caps_first).eqNullSafe(F.col("date"))
+    days = timeline.withColumns({"weight": weight, "ends_day": ends_day}).where("ends_day")
     close_before = F.when(F.datediff("date", F.lag("date").over(by_ticker())) == 1, F.lag("close").over(by_ticker()))
-    weighted = days.withColumns({"before": close_before, "weight": F.last("cap", True).over(by_ticker())})
+    weighted = days.withColumn("before", close_before)
     members = weighted.where((F.col("close") > 0) & (F.col("before") > 0) & F.col("weight").isNotNull())
     change = percent_change(F.col("close"), F.col("before")).alias("daily_return")
     return members.select("ticker", "date", change, F.col("weight").cast("double"))
