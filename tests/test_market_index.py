@@ -47,6 +47,13 @@ def test_members_come_from_one_sort_and_no_hash_table_even_if_bars_repeat(spark)
     assert values_of(members, "date", "daily_return", "weight") == [(march(2), 100.0, 7.0), (march(5), -50.0, 9.0)]
 
 
+def test_betas_keep_no_hash_table_of_every_ticker_and_day(spark):
+    rows = bars(spark, [landed_row("A", march(day), close) for day, close in {1: 4.0, 2: 8.0, 3: 2.0}.items()])
+    betas = market_betas(index_members(rows, frame(spark, [quote("A", at(1), market_cap=7)], QUOTES)), min_days=2)
+    assert "HashAggregate(keys=[ticker" not in explained(betas)
+    assert values_of(betas, "date", "beta") == [(march(2), None), (march(3), pytest.approx(1))]
+
+
 def test_betas_need_enough_days_and_correlations_a_moving_price(spark):
     members = [
         {"ticker": ticker, "date": march(1) + timedelta(days=day), "daily_return": factor * move, "weight": 1.0}
