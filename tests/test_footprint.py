@@ -36,6 +36,16 @@ def bulky_pages(spark, tmp_path, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Tasks that are meant for 100 rows, so that a small table stands in for a large one."""
+    monkeypatch.setattr("tickerloom.operators.rows.ROWS_PER_TASK", 100, raising=False)
+
+
+def most_rows_of_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_view_counts_are_refreshed_from_a_few_pages_at_a_time(spark, catalog, bulky_pages):
     merged = refresh_reach(spark.read.parquet(bulky_pages), catalog.articles())
     assert values_of(merged, "action", "reach") == [("inserted", 7)] * 40
@@ -80,3 +90,11 @@ def test_a_backfill_shuffles_its_bars_once(spark, catalog):
 def test_cards_are_counted_from_a_few_pages_at_a_time(spark, bulky_pages):
     counts = cards.cards_per_tag(spark.read.parquet(bulky_pages)).where("tag = 'markets'")
     assert values_of(counts, "captures", "cards", "articles") == [(40, 40, 40)]
+
+
+@pytest.mark.parametrize("tickers", [300, 1200])
+def test_a_task_gets_no_more_histories_as_the_tickers_grow(spark, small_tasks, tickers):
+    rows = landed(spark, [row for i in range(tickers) for row in history(f"T{i}", 5)]).withColumn("venue", F.lit("x"))
+    histories = clean_histories(rows, extras=["venue"])
+    assert most_rows_of_a_task(histories) <= 200
+    assert_same_rows(histories, clean_bars(rows, extras=["venue"]))

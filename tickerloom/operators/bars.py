@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.rows import computed_once, greatest_per_key, quoted
+from tickerloom.operators.rows import computed_once, dealt_by, greatest_per_key, quoted
 from tickerloom.sources import schemas
 from tickerloom.sources.scratch import materialize
 
@@ -97,18 +97,22 @@ def clean_histories(
 
     This suits whole histories, in which few days repeat. The tickers' rows are counted now, and those of a crowded
     ticker are reduced to days beforehand, so that no task gets all the rows of one that was fetched very often.
-    Given ``tickers``, only their bars are made.
+    The count also sets the number of tasks. Given ``tickers``, only their bars are made.
     """
     sizes = landed.groupBy(F.col("symbol").alias("ticker")).count()
-    # This list is shorter than the landed rows by a factor of at least _CROWDED_ROWS.
-    crowded = materialize(sizes.where(F.col("count") > _CROWDED_ROWS).select("ticker"))
+    # Written out, the wanted tickers have a known size, so rows are filtered by them instead of shuffled.
+    sizes = materialize(sizes if tickers is None else of_tickers(sizes, tickers))
+    size, most = sizes.agg(F.sum(F.least("count", F.lit(_CROWDED_ROWS))), F.max("count")).first()
     rows = _candidates(landed, [*PRECEDENCE, *extras], until)
-    if not crowded.isEmpty():
+    if (most or 0) > _CROWDED_ROWS:
+        # This list is shorter than the landed rows by a factor of at least _CROWDED_ROWS.
+        crowded = sizes.where(F.col("count") > _CROWDED_ROWS).select("ticker")
         reduced = greatest_per_key(of_tickers(rows, F.broadcast(crowded)), KEY, PRECEDENCE)
         rows = rows.join(F.broadcast(crowded), "ticker", "left_anti").unionByName(reduced)
     if tickers is not None:
-        rows = of_tickers(rows, tickers)
-    return greatest_per_key(rows.repartition("ticker"), KEY, PRECEDENCE).selectExpr(*KEY, *VALUES, *quoted(extras))
+        rows = of_tickers(rows, sizes)
+    bars = greatest_per_key(dealt_by(rows, "ticker", size or 0), KEY, PRECEDENCE)
+    return bars.selectExpr(*KEY, *VALUES, *quoted(extras))
 
 
 def _candidates(landed: DataFrame, columns: Sequence[str], until: date | None) -> DataFrame:

@@ -1,11 +1,14 @@
 """General helpers for groups of any size, and for control over where and how often rows are parsed."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 4096
+# A task sorts this many bars, with all their indicators, in about 500 MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def quoted(names: Iterable[str]) -> list[str]:
@@ -62,6 +65,18 @@ def _salted(rows: DataFrame, member: str | Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(member), _SALTS).cast("short"))
 
 
+def dealt_by(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Shuffle about ``size`` rows by ``key`` into so many partitions that a task can sort its own in memory.
+
+    The session's number of partitions is fixed, so under it a task's rows grow with the input until they spill.
+    A power of two is taken, which agrees with the buckets of a table.
+    """
+    spark, needed = rows.sparkSession, math.ceil(size / ROWS_PER_TASK)
+    if needed <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism):
+        return rows.repartition(key)
+    return rows.repartition(1 << (needed - 1).bit_length(), key)
+
+
 def computed_once(value: Column) -> Column:
     """A costly expression for ``withColumn`` that later filters must not evaluate again.
 
