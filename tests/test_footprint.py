@@ -4,16 +4,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, capture, card, history, landed, pages, universe_of
+from tests.builders import NOON, at, capture, card, history, landed, march, pages, session_settings, universe_of
 from tests.comparing import assert_same_rows, values_of
 from tests.test_physical_plans import explained
 from tickerloom.operators import cards
 from tickerloom.operators.bars import clean_bars, clean_histories
 from tickerloom.operators.screening import Screens
 from tickerloom.plans.news import refresh_reach
-from tickerloom.plans.prices import backfill
+from tickerloom.plans.prices import backfill, daily_update
+from tickerloom.plans.tails import Tails
 from tickerloom.sources import schemas
 from tickerloom.sources.formats import stream_files
+from tickerloom.sources.scratch import staged
 from tickerloom.streaming.batches import await_all
 from tickerloom.streaming.news import start_crawl_progress
 
@@ -98,3 +100,23 @@ def test_a_task_gets_no_more_histories_as_the_tickers_grow(spark, small_tasks, t
     histories = clean_histories(rows, extras=["venue"])
     assert most_rows_of_a_task(histories) <= 200
     assert_same_rows(histories, clean_bars(rows, extras=["venue"]))
+
+
+@pytest.mark.parametrize(("broadcast_limit", "filters_ahead"), [("10m", 2), ("-1", 0)])
+def test_a_daily_run_drops_stored_days_ahead_of_its_shuffle_if_it_can_broadcast_them(
+    spark, catalog, monkeypatch, broadcast_limit, filters_ahead
+):
+    targets, tails, plans = (catalog.prices(), catalog.snapshot()), Tails(catalog), []
+    backfill(universe_of(spark, "A"), landed(spark, history("A", 40)), *targets, NOON, Screens(min_rows=1), tails)
+    fetches = history("A", 30, march(12)) * 2 + history("A", 5, march(12), volume=10**6) + history("B", 3, march(12))
+
+    def recorded(rows):
+        plans.append(explained(rows))
+        return staged(rows)
+
+    monkeypatch.setattr("tickerloom.plans.tails.staged", recorded)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        appended = daily_update(landed(spark, fetches), *targets, at(12), tails=tails).appended
+    assert values_of(appended, "ticker", "date", "volume") == [("A", march(11), 10**6), ("A", march(12), 10**6)]
+    (ahead,) = [plan.partition("partial_max(struct")[2] for plan in plans if "partial_max(struct" in plan]
+    assert ahead.count("LeftSemi") + ahead.count("LeftAnti") == filters_ahead

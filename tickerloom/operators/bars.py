@@ -80,7 +80,7 @@ def clean_bars(
     the rest out of the shuffle. The landed columns named in ``extras`` are kept too, and break ties in that order.
     """
     deciding = PRECEDENCE if extras else PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
-    rows = _candidates(landed, [*deciding, *extras], until)
+    rows = candidate_rows(landed, [*deciding, *extras], until)
     if newest is None:
         return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values, *quoted(extras))
     # A day that is not among the newest of its own input partition cannot be among the newest of all.
@@ -103,7 +103,7 @@ def clean_histories(
     # Written out, the wanted tickers have a known size, so rows are filtered by them instead of shuffled.
     sizes = materialize(sizes if tickers is None else of_tickers(sizes, tickers))
     size, most = sizes.agg(F.sum(F.least("count", F.lit(_CROWDED_ROWS))), F.max("count")).first()
-    rows = _candidates(landed, [*PRECEDENCE, *extras], until)
+    rows = candidate_rows(landed, [*PRECEDENCE, *extras], until)
     if (most or 0) > _CROWDED_ROWS:
         # This list is shorter than the landed rows by a factor of at least _CROWDED_ROWS.
         crowded = sizes.where(F.col("count") > _CROWDED_ROWS).select("ticker")
@@ -115,7 +115,8 @@ def clean_histories(
     return bars.selectExpr(*KEY, *VALUES, *quoted(extras))
 
 
-def _candidates(landed: DataFrame, columns: Sequence[str], until: date | None) -> DataFrame:
+def candidate_rows(landed: DataFrame, columns: Sequence[str], until: date | None) -> DataFrame:
+    """The key and ``columns`` of the usable rows up to ``until``, repeats included."""
     rows = usable_rows(landed).selectExpr(*KEY, *quoted(columns))
     return rows if until is None else rows.where(F.col("date") <= until)
 
@@ -135,8 +136,8 @@ def newest_bars(bars: DataFrame, count: int = SNAPSHOT_BARS) -> DataFrame:
 def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows whose ticker is among ``tickers``.
 
-    Apply it to bars, not to landed rows. Spark moves it down to the scan if ``tickers`` is small enough
-    to broadcast; otherwise it meets no hot key, and its shuffle also serves the windows that follow.
+    Apply it to bars, not to landed rows. If ``tickers`` is too large to broadcast, it then meets no hot key,
+    and its shuffle also serves the windows that follow.
     """
     return rows.join(tickers.select("ticker"), "ticker", "left_semi")
 

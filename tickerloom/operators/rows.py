@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 _SALTS = 4096
 # A task sorts this many bars, with all their indicators, in about 500 MB.
 ROWS_PER_TASK = 1_000_000
@@ -16,13 +18,18 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: KeyFilter | None = None
+) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, a list of columns or SQL terms. Null is least.
 
     The other columns break ties, so the choice never depends on row order. As an aggregate it runs
     before the shuffle too: a key that holds a third of all rows sends one row per input partition.
+
+    ``only`` picks keys by semi or anti joins. Spark moves those that it can broadcast ahead of the shuffle, which it
+    does not do for a join on the result.
     """
-    return _one_per_key(rows, keys, order, "max")
+    return _one_per_key(rows, keys, order, "max", only)
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,10 +37,13 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "min")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str, only: KeyFilter | None = None
+) -> DataFrame:
     others = quoted(name for name in rows.columns if name not in (*keys, *order))
     chosen = rows.groupBy(*keys).agg(F.expr(f"{aggregate}(struct({', '.join([*order, *others])})) AS _row"))
-    return chosen.selectExpr([name if name in keys else f"_row.`{name}`" for name in rows.columns])
+    kept = only(chosen) if only else chosen
+    return kept.selectExpr([name if name in keys else f"_row.`{name}`" for name in rows.columns])
 
 
 def with_group_totals(

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import as_utc
 from tickerloom.operators.bars import (
     SNAPSHOT_BARS,
+    VALUES,
     by_ticker,
+    candidate_rows,
     clean_bars,
     clean_histories,
     last_fetched,
@@ -142,11 +144,13 @@ def daily_update(
 
     # Written out, the tickers have a known size, so bars are filtered by them instead of shuffled.
     with staged(tracked_tickers(recent).select("ticker")) as tracked:
-        fetched = of_tickers(_bars_for(prices, landed, as_of, carry_columns), tracked)
+        extras = _carried(prices, landed, carry_columns)
+        fetched = of_tickers(clean_bars(landed, until=as_of.date(), extras=extras), tracked)
         if span == "1mo":
             appended, tickers = _restart_histories(fetched, prices, snapshot, as_of.date(), newest_only)
         elif tails and prices.version() is not None:
-            appended, tickers = _continue_tails(newest_bars(fetched, 1) if newest_only else fetched, prices, tails)
+            rows = newest_bars(fetched, 1) if newest_only else candidate_rows(landed, [*VALUES, *extras], as_of.date())
+            appended, tickers = _continue_tails(rows, tracked, prices, tails)
             snapshot.replace(of_tickers(tails.current(prices).where(_IN_SNAPSHOT), tracked))
         else:
             stored = tails.histories(prices, usable_rows(landed), tracked) if tails else prices.read()
@@ -167,9 +171,9 @@ def _continue_histories(bars: DataFrame, prices: Table, snapshot: Table, tails:
     return appended, tickers
 
 
-def _continue_tails(fetched: DataFrame, prices: Table, tails: Tails) -> tuple[DataFrame, int]:
+def _continue_tails(fetched: DataFrame, tracked: DataFrame, prices: Table, tails: Tails) -> tuple[DataFrame, int]:
     """Append the unstored bars. Only they and the tails of their own tickers go through the indicators."""
-    with tails.unstored(prices, fetched) as new:
+    with tails.unstored(prices, fetched, tracked) as new:
         tickers = _count_tickers(new)
         if not tickers:
             return prices.no_rows(), 0

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tickerloom.operators.bars import KEY, VALUES, of_tickers
+from tickerloom.operators.bars import KEY, PRECEDENCE, VALUES, of_tickers
 from tickerloom.operators.indicators import LATER_BARS, STATE, lookback, state_type, with_state
+from tickerloom.operators.rows import greatest_per_key
 from tickerloom.sources import schemas
 from tickerloom.sources.catalog import Catalog
 from tickerloom.sources.scratch import materialize, staged
@@ -44,15 +45,24 @@ class Tails:
         return self._table.read() if self._describes(prices) else self.rebuild(prices)
 
     @contextmanager
-    def unstored(self, prices: Table, fetched: DataFrame) -> Iterator[DataFrame]:
-        """Stage the ``fetched`` bars that the table lacks. It is asked only if one is older than its ticker's tail."""
+    def unstored(self, prices: Table, fetched: DataFrame, tracked: DataFrame) -> Iterator[DataFrame]:
+        """Stage a bar for each day of the ``tracked`` tickers that the ``fetched`` rows have and the table lacks.
+
+        Fetches overlap, so most of their days are stored, and these are dropped ahead of the shuffle that picks a
+        day's row. The table is asked only if a day is older than its ticker's tail.
+        """
         # Within a run of consecutive days, a bar's date plus the number of later bars stays the same.
         runs = self.current(prices).groupBy(F.col("ticker").alias("_ticker"), F.date_add("date", LATER_BARS))
         bounds = F.min("date").alias("_from"), F.max("date").alias("_to"), F.max(LATER_BARS).alias("_depth")
         same_ticker, day = F.col("ticker") == F.col("_ticker"), F.col("date")
+
+        def unknown(days: DataFrame) -> DataFrame:
+            in_run = same_ticker & day.between(F.col("_from"), F.col("_to"))
+            return of_tickers(days, tracked).join(known, in_run, "left_anti")
+
         with (
             staged(runs.agg(*bounds).select("_ticker", "_from", "_to", "_depth")) as known,
-            staged(fetched.join(known, same_ticker & day.between(F.col("_from"), F.col("_to")), "left_anti")) as rest,
+            staged(greatest_per_key(fetched, KEY, PRECEDENCE, only=unknown)) as rest,
         ):
             starts = known.where(F.col("_depth") == self.length - 1)
             older = rest.join(starts, same_ticker & (day < F.col("_from")), "left_semi")
