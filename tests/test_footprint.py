@@ -4,18 +4,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, at, capture, card, history, landed, march, pages, session_settings, universe_of
+from tests.builders import NOON, at, capture, card, frame, history, landed, march, pages, session_settings, universe_of
 from tests.comparing import assert_same_rows, values_of
+from tests.test_market_index import QUOTES, quote
 from tests.test_physical_plans import explained
 from tickerloom.operators import cards
 from tickerloom.operators.bars import clean_bars, clean_histories
-from tickerloom.operators.screening import Screens
+from tickerloom.operators.market_index import index_members, market_betas
+from tickerloom.operators.screening import Screens, screened_bars, screened_histories
 from tickerloom.plans.news import refresh_reach
 from tickerloom.plans.prices import backfill, daily_update
 from tickerloom.plans.tails import Tails
 from tickerloom.sources import schemas
 from tickerloom.sources.formats import stream_files
-from tickerloom.sources.scratch import staged
+from tickerloom.sources.scratch import materialize, staged
 from tickerloom.streaming.batches import await_all
 from tickerloom.streaming.news import start_crawl_progress
 
@@ -120,3 +122,23 @@ def test_a_daily_run_drops_stored_days_ahead_of_its_shuffle_if_it_can_broadcast_
     assert values_of(appended, "ticker", "date", "volume") == [("A", march(11), 10**6), ("A", march(12), 10**6)]
     (ahead,) = [plan.partition("partial_max(struct")[2] for plan in plans if "partial_max(struct" in plan]
     assert ahead.count("LeftSemi") + ahead.count("LeftAnti") == filters_ahead
+
+
+@pytest.mark.parametrize("tickers", [400, 1200])
+def test_a_task_gets_no_more_members_or_betas_as_the_tickers_grow(spark, small_tasks, tickers):
+    closes = clean_bars(landed(spark, [row for i in range(tickers) for row in history(f"T{i}", 5)]), ["close"])
+    members = index_members(closes, frame(spark, [quote(f"T{i}", at(1), market_cap=7) for i in range(tickers)], QUOTES))
+    betas = market_betas(materialize(members), min_days=2).where("days > 0")
+    assert most_rows_of_a_task(members) <= 200 and most_rows_of_a_task(betas) <= 200
+    assert tuple(betas.agg(F.count("*"), F.avg("beta")).first()) == (4 * tickers, pytest.approx(1))
+
+
+def test_screened_closes_take_one_shuffle_and_no_sort_of_the_scanned_rows(spark):
+    revised = [row | {"close": 1.0} for row in history("A", 3, volume=10**6)]
+    rows = history("A", 40) * 2 + revised + history("YOUNG", 40) + history("UNLISTED", 40)
+    sources = universe_of(spark, "A", YOUNG=march(1)), landed(spark, rows), NOON, ["close"]
+    closes = screened_histories(*sources, screens=Screens(min_rows=1))
+    _, ahead = explained(closes).split("Exchange hashpartitioning")
+    assert "Sort" not in ahead
+    assert closes.count() == 40
+    assert_same_rows(closes, screened_bars(*sources, screens=Screens(min_rows=1)))

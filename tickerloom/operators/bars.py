@@ -79,7 +79,7 @@ def clean_bars(
     Asking for fewer ``values``, or only for each ticker's ``newest`` bars, picks the same rows but leaves
     the rest out of the shuffle. The landed columns named in ``extras`` are kept too, and break ties in that order.
     """
-    deciding = PRECEDENCE if extras else PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
+    deciding = _deciding(values, extras)
     rows = candidate_rows(landed, [*deciding, *extras], until)
     if newest is None:
         return greatest_per_key(rows, KEY, deciding).selectExpr(*KEY, *values, *quoted(extras))
@@ -91,7 +91,11 @@ def clean_bars(
 
 
 def clean_histories(
-    landed: DataFrame, until: date | None = None, extras: Sequence[str] = (), tickers: DataFrame | None = None
+    landed: DataFrame,
+    until: date | None = None,
+    extras: Sequence[str] = (),
+    tickers: DataFrame | None = None,
+    values: Sequence[str] = VALUES,
 ) -> DataFrame:
     """The rows of :func:`clean_bars` from a shuffle by ticker, which also serves the windows that follow.
 
@@ -103,16 +107,22 @@ def clean_histories(
     # Written out, the wanted tickers have a known size, so rows are filtered by them instead of shuffled.
     sizes = materialize(sizes if tickers is None else of_tickers(sizes, tickers))
     size, most = sizes.agg(F.sum(F.least("count", F.lit(_CROWDED_ROWS))), F.max("count")).first()
-    rows = candidate_rows(landed, [*PRECEDENCE, *extras], until)
+    deciding = _deciding(values, extras)
+    rows = candidate_rows(landed, [*deciding, *extras], until)
     if (most or 0) > _CROWDED_ROWS:
         # This list is shorter than the landed rows by a factor of at least _CROWDED_ROWS.
         crowded = sizes.where(F.col("count") > _CROWDED_ROWS).select("ticker")
-        reduced = greatest_per_key(of_tickers(rows, F.broadcast(crowded)), KEY, PRECEDENCE)
+        reduced = greatest_per_key(of_tickers(rows, F.broadcast(crowded)), KEY, deciding)
         rows = rows.join(F.broadcast(crowded), "ticker", "left_anti").unionByName(reduced)
     if tickers is not None:
         rows = of_tickers(rows, sizes)
-    bars = greatest_per_key(dealt_by(rows, "ticker", size or 0), KEY, PRECEDENCE)
-    return bars.selectExpr(*KEY, *VALUES, *quoted(extras))
+    bars = greatest_per_key(dealt_by(rows, "ticker", size or 0), KEY, deciding)
+    return bars.selectExpr(*KEY, *values, *quoted(extras))
+
+
+def _deciding(values: Sequence[str], extras: Sequence[str]) -> Sequence[str]:
+    """As much of ``PRECEDENCE`` as it takes to settle a day's ``values`` and ``extras``."""
+    return PRECEDENCE if extras else PRECEDENCE[: 1 + max(map(PRECEDENCE.index, values))]
 
 
 def candidate_rows(landed: DataFrame, columns: Sequence[str], until: date | None) -> DataFrame:

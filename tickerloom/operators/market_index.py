@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numbers import finite, percent_change
 from tickerloom.operators.bars import by_ticker
-from tickerloom.operators.rows import greatest_per_key
+from tickerloom.operators.rows import dealt_by, greatest_per_key
 from tickerloom.operators.universe import QUOTE_PRECEDENCE
+from tickerloom.sources.scratch import materialize
 
 # Returns that deviate by less than this many percent are flat, and nothing can be measured against them.
 _FLAT = 1e-4
@@ -25,7 +26,8 @@ def index_members(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     caps = greatest_per_key(dated, ["ticker", "date"], QUOTE_PRECEDENCE).select("ticker", "date", "market_cap")
     # Caps and bars are merged into one timeline per ticker, in which a day's last row stands for the day.
     # Grouping by day instead would hold a task's rows in two hash tables besides the sort.
-    timeline = caps.unionByName(bars.select("ticker", "date", "close"), allowMissingColumns=True)
+    merged = materialize(caps.unionByName(bars.select("ticker", "date", "close"), allowMissingColumns=True))
+    timeline = dealt_by(merged, "ticker", merged.count())
     caps_first = Window.partitionBy("ticker").orderBy("date", "close")
     weight = F.last("market_cap", True).over(caps_first.rowsBetween(Window.unboundedPreceding, 0))
     ends_day = ~F.lead("date").over(caps_first).eqNullSafe(F.col("date"))
@@ -52,10 +54,11 @@ def market_betas(members: DataFrame, days: int = 90, min_days: int = 60) -> Data
     """Each member's ``beta`` and ``correlation`` against the index over the calendar ``days`` ending on each date.
 
     Both are null with fewer than ``min_days`` rows in that span, and where the returns they divide by are flat.
-    ``members`` is read twice.
+    ``members`` is counted now and then read twice, so pass it materialized.
     """
+    returns = dealt_by(members.select("ticker", "date", "daily_return"), "ticker", members.count())
     # The index has one row per calendar day.
-    rows = members.join(F.broadcast(index_levels(members).select("date", "index_return")), "date")
+    rows = returns.join(F.broadcast(index_levels(members).select("date", "index_return")), "date")
     span = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
     moments = rows.withColumns(
         {

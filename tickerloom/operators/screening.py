@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import as_utc, utc_midnight
-from tickerloom.operators.bars import VALUES, clean_bars, of_tickers, typed_rows
+from tickerloom.operators.bars import VALUES, clean_bars, clean_histories, of_tickers, typed_rows
 
 KEPT = "kept"
 # The stages of the funnel after the universe itself, each with the verdict of the tickers that it drops.
@@ -74,6 +74,18 @@ def screened_bars(
     return of_tickers(clean_bars(landed, values, as_utc(as_of).date(), newest), kept)
 
 
+def screened_histories(
+    universe: DataFrame,
+    landed: DataFrame,
+    as_of: datetime,
+    values: Sequence[str] = VALUES,
+    screens: Screens = Screens(),
+) -> DataFrame:
+    """All rows of :func:`screened_bars`, by way of :func:`clean_histories`. The tickers are screened now."""
+    kept = kept_tickers(screen_tickers(universe, landed, as_of, screens))
+    return clean_histories(landed, as_utc(as_of).date(), tickers=kept, values=values)
+
+
 def funnel(verdicts: DataFrame) -> DataFrame:
     """Five rows: the size of the universe, then the number of tickers left after each stage."""
     counts, dropped = {"universe": F.count("*")}, []

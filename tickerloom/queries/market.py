@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import correlation, indicators, market, market_index
 from tickerloom.operators.bars import REQUIRED, clean_bars
 from tickerloom.operators.correlated_groups import correlated_groups
-from tickerloom.operators.screening import screened_bars
+from tickerloom.operators.screening import screened_bars, screened_histories
 from tickerloom.operators.universe import sourced_quotes
 from tickerloom.plans.market import build_index
 from tickerloom.queries import BACKFILL_TIME, LAST_COMPLETE_DAY
@@ -92,7 +92,7 @@ def correlated_ticker_groups(spark: SparkSession, folder: str, last_day: date =
 
 
 def _screened_closes(landing: Landing, as_of: datetime) -> DataFrame:
-    return screened_bars(landing.stored_universe(), landing.raw_bars(), as_of, ["close"])
+    return screened_histories(landing.stored_universe(), landing.raw_bars(), as_of, ["close"])
 
 
 def _all_quotes(landing: Landing) -> DataFrame:
